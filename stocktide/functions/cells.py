@@ -59,9 +59,10 @@ def clean_text(column: str) -> Column:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     stripped = f"btrim({cell}, '{WHITE_SPACE}')"
     composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {stripped}, true)"
+    unpadded_ascii = f"octet_length({cell}) = length({cell}) AND {cell} >= '!' AND substr({cell}, -1) >= '!'"
     return F.expr(
         f"""CASE WHEN {cell} IS NULL OR {cell} IN ({markers}) THEN NULL
-                 WHEN {_matches(cell, _ALREADY_CLEAN)} THEN {cell}
+                 WHEN ({unpadded_ascii}) OR {_matches(cell, _ALREADY_CLEAN)} THEN {cell}
                  WHEN {stripped} <> '' THEN replace({composed}, '\N{HYPHEN}', '-') END"""
     )
 

@@ -14,9 +14,9 @@ OPEN = "status IN ('quotation', 'confirming')"
 SHIP_DAY = "coalesce(actual_ship_date, estimated_ship_date)"
 
 # DuckDB composes text but has no NFKC, so the compatibility forms common in Japanese offices are
-# replaced first: wide spaces, the no-break hyphen, circled digits, width variants and company marks.
+# replaced first: wide spaces, the no-break hyphen, circled digits, width variants, marks and ligatures.
 _SINGLE_FORMS = "".join(map(chr, (0xA0, 0x2011, *range(0x2460, 0x2469), 0x3000, *range(0xFF01, 0xFFA0))))
-_LONG_FORMS = "㈱㈲№℡㎜㎏"
+_LONG_FORMS = "㈱㈲№℡㎜㎏ﬁﬂ"
 _SPACE = r"[\t-\r\x1c-\x20\x85\pZ]"
 
 

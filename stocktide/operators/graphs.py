@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.skew import lookup
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 # With Arrow's usual 10,000 rows per batch, a task holds at most a million links at a time.
 BATCHES_PER_CHUNK = 100
@@ -33,17 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         proposals = remaining.select("a", "b", rank_a.alias("rank_a"), rank_b.alias("rank_b")).mapInArrow(
             _merge_chunks, "node string, component string"
         )
-        merge = checkpoint(proposals.groupBy("node").agg(F.min_by("component", rank_pick).alias("component")))
+        merge = materialize(proposals.groupBy("node").agg(F.min_by("component", rank_pick).alias("component")))
         merges.append(merge)
         remaining = _distinct_links(_relabel(_relabel(remaining, "a", "b", merge), "b", "a", merge))
         if remaining.isEmpty():
             break
-    return reduce(lambda later, earlier: checkpoint(_relabel(earlier, "component", "node", later)), reversed(merges))
+    return reduce(lambda later, earlier: materialize(_relabel(earlier, "component", "node", later)), reversed(merges))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.distinct())
+    return materialize(ordered.distinct())
 
 
 def _relabel(rows: DataFrame, column: str, other: str, merge: DataFrame) -> DataFrame:
@@ -81,12 +81,12 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     """
     ahead = steps.selectExpr("node AS end", "true AS is_open")
     first = lookup(steps.selectExpr("node", "next AS end", "1L AS hops"), ahead, "end", "node")
-    latest = checkpoint(first.fillna({"is_open": False}))
+    latest = materialize(first.fillna({"is_open": False}))
     known, open_before = latest, None
     while (open_now := latest.where("is_open").count()) not in (0, open_before):
         ahead = known.selectExpr("node AS end", "end AS further_end", "hops AS further_hops", "is_open")
         jumped = lookup(latest.where("is_open").drop("is_open"), ahead, "end", "node", "inner")
-        latest = checkpoint(jumped.selectExpr("node", "further_end AS end", "hops + further_hops AS hops", "is_open"))
+        latest = materialize(jumped.selectExpr("node", "further_end AS end", "hops + further_hops AS hops", "is_open"))
         known, open_before = known.where("NOT is_open").unionByName(latest), open_now
     closed = ~F.col("is_open")
     return known.select("node", *(F.when(closed, F.col(name)).alias(name) for name in ("end", "hops")))

@@ -7,7 +7,7 @@ work near the size of the answer instead:
 * Each item sets aside its ``min_baskets - 1`` largest baskets if they are large. A frequent pair must
   also meet in a basket that neither item set aside (the prefix filter of Chaudhuri, Ganti and
   Kaushik, 2006), so those baskets only confirm candidates and never propose any.
-* What a basket does propose is cut into tiles of bounded size, so no task handles a whole basket.
+* What a basket does propose is cut into tiles of bounded size, so no task handles a large basket whole.
 * Triples are the same search again, inside the baskets of each item and among its frequent partners.
 """
 
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.skew import lookup
-from stocktide.session import checkpoint
+from stocktide.session import materialize, shuffle_partitions
 
-TILE_ITEMS = 64
+TILE_ITEMS = 256
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -29,57 +29,64 @@ def frequent_sets(members: DataFrame, min_baskets: int, tile_items: int = TILE_I
 
     ``members`` is ``(basket, item)`` without nulls; repeats do not matter.
     """
-    distinct = checkpoint(members.select("basket", "item").distinct())
+
+    def frequent(rows: DataFrame, *items: str) -> DataFrame:
+        return rows.groupBy(*items).count().where(F.col("count") >= min_baskets)
+
+    distinct = materialize(members.select("basket", "item").distinct())
     all_baskets = distinct.select("basket").distinct().count()
-    supports = distinct.groupBy("item").count().where(F.col("count") >= min_baskets)
     # An item carries its support from here on. That sorts rare items first and spares a join for the lift.
-    ranked = lookup(distinct, supports, "item", "basket", "inner").select(
+    ranked = lookup(distinct, frequent(distinct, "item"), "item", "basket", "inner").select(
         "basket", F.struct("count", F.col("item").alias("name")).alias("item")
     )
-    pairs = checkpoint(_frequent_meetings(checkpoint(ranked), [], min_baskets, tile_items))
-    partners = pairs.selectExpr("a AS anchor", "basket", "b AS item")
-    triples = _frequent_meetings(partners, ["anchor"], min_baskets, tile_items)
-
-    sets = pairs.select(F.array("a", "b").alias("members")).union(triples.select(F.array("anchor", "a", "b")))
-    by_chance = F.aggregate("members", F.lit(float(all_baskets)), lambda so_far, item: so_far * item["count"] / all_baskets)
-    return (
-        sets.groupBy("members")
-        .agg(F.count("*").alias("baskets"))
-        .select(F.sort_array("members.name").alias("items"), "baskets", (F.col("baskets") / by_chance).alias("lift"))
+    meetings = materialize(_meetings(materialize(ranked), [], min_baskets, tile_items))
+    pairs = materialize(frequent(meetings, "a", "b"))
+    partners = lookup(meetings, pairs, ["a", "b"], "basket", "left_semi").selectExpr("a AS anchor", "basket", "b AS item")
+    triples = frequent(_meetings(materialize(partners), ["anchor"], min_baskets, tile_items), "anchor", "a", "b")
+
+    sets = pairs.selectExpr("array(a, b) AS members", "count").union(triples.selectExpr("array(anchor, a, b)", "count"))
+    shares = F.transform("members", lambda item: item["count"] / all_baskets)
+    by_chance = F.aggregate(shares, F.lit(float(all_baskets)), lambda baskets, share: baskets * share)
+    return sets.select(
+        F.sort_array("members.name").alias("items"),
+        F.col("count").alias("baskets"),
+        (F.col("count") / by_chance).alias("lift"),
     )
 
 
-def _frequent_meetings(members: DataFrame, scope: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
-    """Within each scope, every basket of every pair ``a < b`` that shares at least ``min_baskets``."""
-    basket, pair = [*scope, "basket"], [*scope, "a", "b"]
-    large = members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
-    sized = lookup(members, large, basket, "item")
+def _meetings(members: DataFrame, scope: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
+    """Within each scope, the baskets in which items ``a < b`` meet; complete for every frequent pair."""
+    basket = [*scope, "basket"]
+    large = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > tile_items))
+    if large.isEmpty():
+        return _tiled_pairs(members.withColumn("tiles", F.lit(1)), basket)
+
+    tiles = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
+    sized = lookup(members, large, basket, "item").withColumn("tiles", tiles)
     largest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("size"), "basket")
-    set_aside = checkpoint(
+    set_aside = materialize(
         sized.where("size IS NOT NULL")
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .select(*basket, "item")
     )
-    proposed = checkpoint(_meetings(sized.join(set_aside, [*basket, "item"], "left_anti"), basket, tile_items))
-    meetings = proposed.unionByName(_confirmed(proposed, members, set_aside, scope, min_baskets))
-    frequent = meetings.groupBy(*pair).count().where(F.col("count") >= min_baskets)
-    return lookup(meetings, frequent, pair, "basket", "left_semi")
-
-
-def _meetings(members: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
-    """The pairs that each basket proposes, one tile of its items against another at a time."""
-    tiles = (
-        members.withColumn("tiles", F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1)))
-        .groupBy(*basket, "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    left = tiles.selectExpr(*basket, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items AS left")
-    right = tiles.selectExpr(*basket, "explode(sequence(0, tile)) AS low", "tile AS high", "items AS right")
+    proposed = materialize(_tiled_pairs(sized.join(set_aside, [*basket, "item"], "left_anti"), basket))
+    return proposed.unionByName(_confirmed(proposed, members, set_aside, scope, min_baskets))
+
+
+def _tiled_pairs(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The pairs that each basket proposes, one of its ``tiles`` against another at a time."""
+    cell = [*basket, "low", "high"]
+    sides = (F.collect_list(F.when(F.col("tile") == F.col(side), F.col("item"))).alias(f"{side}s") for side in cell[-2:])
     return (
-        left.join(right.hint("merge"), [*basket, "low", "high"])
-        .withColumn("x", F.explode("left"))
-        .withColumn("y", F.explode("right"))
+        members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+        .withColumn("other_tile", F.explode(F.expr("sequence(0, tiles - 1)")))
+        .withColumns({"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")})
+        .repartition(shuffle_partitions(members.sparkSession), *cell)
+        .groupBy(*cell)
+        .agg(*sides)
+        .withColumn("x", F.explode("lows"))
+        .withColumn("y", F.explode("highs"))
         .where("low < high OR x < y")
         .select(*basket, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )
@@ -90,14 +97,13 @@ def _confirmed(
 ) -> DataFrame:
     """The set-aside baskets that hold both items of a proposed pair which could still become frequent."""
     pair = [*scope, "a", "b"]
-    lists = set_aside.groupBy(*scope, "item").agg(F.collect_list("basket").alias("baskets"))
+    lists = set_aside.groupBy(*scope, "item").agg(F.collect_list("basket"))
     candidates = proposed.groupBy(*pair).count()
     for side, other in ("ab", "ba"):
         candidates = lookup(candidates, lists.toDF(*scope, side, f"{side}_aside"), [*scope, side], other)
     unseen = F.array_union(*(F.coalesce(f"{side}_aside", F.array()) for side in "ab"))
-    probes = candidates.where(F.col("count") + F.size(unseen) >= min_baskets).select(
-        *pair, F.explode(unseen).alias("basket")
-    )
+    hopeful = candidates.where(F.col("count") + F.size(unseen) >= min_baskets)
+    probes = materialize(hopeful.select(*pair, F.explode(unseen).alias("basket")))
     for side, other in ("ab", "ba"):
         probes = lookup(probes, members.withColumnRenamed("item", side), [*scope, "basket", side], other, "left_semi")
     return probes

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 BLOCK = "_block"
 _PLACE = "_place"
@@ -54,10 +54,10 @@ _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max:
 def in_blocks(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add the column ``BLOCK``, which never falls along ``order``.
 
-    Range boundaries come from a sample, so the result is checkpointed: every reader, and every
+    Range boundaries come from a sample, so the result is written down: every reader, and every
     task that runs again, then sees the same cuts.
     """
-    return checkpoint(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    return materialize(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def running(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
@@ -117,7 +117,7 @@ def number_ranges(ranged: DataFrame, name: str, order: Sequence[str], where: Col
     the range boundaries does not repeat it.
     """
     counted = F.lit(True) if where is None else where
-    blocks = checkpoint(
+    blocks = materialize(
         ranged.sortWithinPartitions(~counted, *order).withColumns(
             {BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
         )

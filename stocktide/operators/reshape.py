@@ -1,15 +1,16 @@
-"""Changes of shape: stacking tables, one row per cell, and column profiles."""
+"""Changes of shape: stacking tables, one row per cell, and whole tables made ready for display."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktide.functions.cells import quoted
+from stocktide.functions.display import blank_if_null, date_text, number_text
 
 COLUMN_PADDING = 2
 
@@ -25,6 +26,19 @@ def to_cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> Dat
     return rows.select(*ids, F.explode(cells).alias("column_name", "raw_value"))
 
 
+def format_values(rows: DataFrame) -> DataFrame:
+    """Every column as text for people: dates as ``yyyy-MM-dd``, whole numbers with commas, nulls blank."""
+
+    def text(column: T.StructField) -> Column:
+        name = quoted(column.name)
+        if isinstance(column.dataType, T.DateType):
+            return date_text(name)
+        is_whole = isinstance(column.dataType, T.IntegralType)
+        return number_text(name) if is_whole else blank_if_null(F.col(name).cast("string"))
+
+    return rows.withColumns({column.name: text(column) for column in rows.schema})
+
+
 def column_widths(rows: DataFrame) -> DataFrame:
     """Each column's longest rendered value, and a width that fits it and the header, in one pass.
 

@@ -23,15 +23,15 @@ def lookup(
 ) -> DataFrame:
     """Join facts, told apart by ``row_id``, to a table with one row per key.
 
-    A dimension whose sources fit the session's broadcast limit is left to Spark, which then does
-    not group the facts by key at all. Beyond that size, one fixed-memory pass finds the hot keys.
-    Their facts are scattered over all tasks and only their dimension rows are copied.
+    The dimension is broadcast if everything it is computed from fits the session's broadcast limit.
+    Beyond that size, one fixed-memory pass finds the hot keys. Their facts are scattered over all
+    tasks and only their dimension rows are copied.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
+        return facts.join(F.broadcast(dimension), keys, how)
 
     width = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*keys)

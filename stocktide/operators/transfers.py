@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocktide.operators.graphs import connected_components
 from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, running
 from stocktide.operators.skew import lookup
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 MAX_ROUTES_PER_TASK = 20_000
 _PLAN = "giver string, taker string, units bigint"
@@ -27,7 +27,7 @@ def greatest_transfer(routes: DataFrame, max_routes_per_task: int = MAX_ROUTES_P
     networks = connected_components(routes.selectExpr("giver AS a", "taker AS b")).toDF("giver", "network")
     labelled = lookup(routes, networks, "giver", "taker", "inner").withColumn("route", F.xxhash64("giver", "taker"))
     sizes = labelled.groupBy("network").agg((F.count("*") <= max_routes_per_task).alias("is_small"))
-    sized = checkpoint(lookup(labelled, sizes, "network", "route", "inner"))
+    sized = materialize(lookup(labelled, sizes, "network", "route", "inner"))
     plan = sized.where("is_small").groupBy("network").applyInPandas(_solve_network, _PLAN)
     large = sized.where("NOT is_small").select(*routes.columns)
     return plan if large.isEmpty() else plan.unionByName(_solve_by_levels(large))
@@ -76,17 +76,17 @@ def _solve_by_levels(routes: DataFrame) -> DataFrame:
     """
     first_choice = routes.groupBy("giver").agg(F.min("taker").alias("first_choice"))
     start = F.when(F.col("taker") == F.col("first_choice"), F.col("spare")).otherwise(0)
-    flows = checkpoint(lookup(routes, first_choice, "giver", "taker").select("giver", "taker", start.alias("units")))
+    flows = materialize(lookup(routes, first_choice, "giver", "taker").select("giver", "taker", start.alias("units")))
     takers = routes.groupBy("taker").agg(F.min("need").alias("need"), F.lit(0).alias("level"))
     while True:
-        takers = checkpoint(_raise_levels(flows, takers))
+        takers = materialize(_raise_levels(flows, takers))
         if not _can_improve(takers):
             break
         offers = _with_lowest_option(flows, takers)
         returned = _take_excess(offers, takers, F.col("option.level") < F.col("level"))
         kept = returned.selectExpr("giver", "taker", "units - taken AS units")
         rerouted = returned.where("taken > 0").selectExpr("giver", "option.taker", "taken AS units")
-        flows = checkpoint(kept.unionByName(rerouted).groupBy("giver", "taker").agg(F.sum("units").alias("units")))
+        flows = materialize(kept.unionByName(rerouted).groupBy("giver", "taker").agg(F.sum("units").alias("units")))
     return _take_excess(flows, takers, F.lit(True)).selectExpr("giver", "taker", "units - taken AS units")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import first_present, total
-from stocktide.functions.cells import is_over_long, quoted, read_as, read_number
+from stocktide.functions.cells import MAX_TEXT_UNITS, is_over_long, quoted, read_as, read_number
 from stocktide.functions.text import composite_label, fill_year
 from stocktide.operators.cleansing import clean_columns, map_columns
 from stocktide.operators.dedup import flag_first, keep_first
@@ -38,15 +38,14 @@ def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
         return _check_merged(consolidate(coerce_cells(sheet, spec), spec), spec)
     typed = {column.name: f"_typed_{column.name}" for column in spec.columns if column.type is not CellType.TEXT}
     readings = {typed[c.name]: read_as(c.name, c.type) for c in spec.columns if c.name in typed}
+    # Naming faults takes more generated code than the JVM will compile, so a cheap test comes first.
+    is_suspect = F.expr(" OR ".join(_suspicion(name, typed.get(name)) for name in spec.column_names))
+    faults = F.array_compact(F.array(*(_fault(column, typed.get(column.name)) for column in spec.columns)))
     return (
         _cleaned(sheet, spec)
         .withColumns(readings)
-        .withColumns(
-            {
-                FAULTS: F.concat_ws(",", *(_fault(column, typed.get(column.name)) for column in spec.columns)),
-                **{name: F.col(quoted(reading)) for name, reading in typed.items()},
-            }
-        )
+        .withColumn(FAULTS, F.when(is_suspect, F.array_join(faults, ",")).otherwise(""))
+        .withColumns({name: F.col(quoted(reading)) for name, reading in typed.items()})
         .drop(*readings)
     )
 
@@ -56,11 +55,17 @@ def _cleaned(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     return clean_columns(map_columns(sheet, spec).withColumn(RAW, raw), spec.column_names)
 
 
+def _suspicion(name: str, reading: str | None) -> str:
+    if reading is None:
+        return f"octet_length({quoted(name)}) > {MAX_TEXT_UNITS}"
+    return f"({quoted(name)} IS NOT NULL AND {quoted(reading)} IS NULL)"
+
+
 def _fault(column: ColumnSpec, reading: str | None) -> Column:
     name = column.name
     if reading is None:
         return _length_fault(name)
-    unreadable = F.expr(f"{quoted(name)} IS NOT NULL AND {quoted(reading)} IS NULL")
+    unreadable = F.expr(_suspicion(name, reading))
     if column.type is CellType.DATE:
         return F.when(unreadable, f"{name}:bad_date")
     no_number = F.isnull(read_number(name))

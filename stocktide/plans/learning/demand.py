@@ -20,7 +20,7 @@ from stocktide.functions.order_lines import STATUSES, OrderStatuses
 from stocktide.horizon import closed_months
 from stocktide.plans.learning.registry import Trained, aggregate_scores
 from stocktide.plans.stock.parts import known_parts
-from stocktide.session import checkpoint, in_parallel
+from stocktide.session import in_parallel, materialize
 
 HISTORY_MONTHS = 24
 FORECAST_MONTHS = 3
@@ -79,7 +79,7 @@ def learn_demand_forecast(demand: DataFrame, as_of: date) -> Trained:
     """
     known = HISTORY_MONTHS - FORECAST_MONTHS
     training_mean = _sum(F.slice("months", 1, known)) / known
-    parts = checkpoint(demand.where(training_mean > 0).withColumn("weight", 1 / (1 + training_mean)))
+    parts = materialize(demand.where(training_mean > 0).withColumn("weight", 1 / (1 + training_mean)))
     held_out = _forecast_cases(parts, [known])
 
     model = None
@@ -134,9 +134,9 @@ def learn_demand_segments(demand: DataFrame, segments: int = 4, starts: int = 3)
     periods = HISTORY_MONTHS // 3
     shares = F.array(*(_sum(F.slice("months", 3 * period + 1, 3)) / F.col("units") for period in range(periods)))
     units = F.aggregate("months", F.lit(0).cast("long"), lambda so_far, value: so_far + value)
-    parts = checkpoint(demand.withColumn("units", units).select("part_no", "units", shares.alias("profile")))
+    parts = materialize(demand.withColumn("units", units).select("part_no", "units", shares.alias("profile")))
     features = {"features": array_to_vector("profile")}
-    profiles = checkpoint(parts.groupBy("profile").count().withColumns(features))
+    profiles = materialize(parts.groupBy("profile").count().withColumns(features))
 
     model = None
     if not profiles.isEmpty():
@@ -146,7 +146,7 @@ def learn_demand_segments(demand: DataFrame, segments: int = 4, starts: int = 3)
     grouped = model.transform(parts.withColumns(features)) if model else parts.withColumn("segment", F.lit(0))
 
     mean_profile = F.array(*(F.avg(F.col("profile")[period]) for period in range(periods)))
-    means = checkpoint(grouped.groupBy("segment").agg(F.count("*").alias("parts"), mean_profile.alias("mean_profile")))
+    means = materialize(grouped.groupBy("segment").agg(F.count("*").alias("parts"), mean_profile.alias("mean_profile")))
     distance = F.sqrt(_sum(F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))))
     # One row per segment, whatever the size of the catalogue.
     predictions = grouped.join(F.broadcast(means), "segment").select("part_no", "units", "segment", distance.alias("distance"))

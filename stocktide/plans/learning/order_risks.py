@@ -17,7 +17,7 @@ from stocktide.functions.order_lines import STATUSES, OrderStatuses
 from stocktide.operators.cleansing import coerce_dates
 from stocktide.operators.skew import lookup
 from stocktide.plans.learning.registry import Scores, Trained
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 # Factor values are hashed, so the model's size is fixed and unseen values need no special case.
 HASHED_FEATURES = 1 << 14
@@ -75,7 +75,7 @@ def _learn_risk(
         outcome.alias(outcome_name),
         *(F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in factors.items()),
     )
-    cells = checkpoint(
+    cells = materialize(
         rows.where(~F.col("is_held_out") & F.isnotnull(outcome_name))
         .groupBy(*factors, F.col(outcome_name).cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))

@@ -7,9 +7,9 @@ business date is certain, and three things that have not are learned from histor
 * An unshipped or open line may be cancelled, as lines with the same reply status have been.
 * Lines not yet placed arrive at the part's rate of the past year, and ship after the usual wait.
 
-Each adds a mean and a variance to the week's balance in closed form, and a normal approximation turns
-those into a probability. Nothing is simulated, so the result is repeatable and the cost is that of a
-few aggregations.
+Each shifts the week's balance by a mean and a variance in closed form, and a normal approximation
+turns those into a probability. Nothing is simulated, so the result is repeatable and costs about as
+much as the projection itself. The probability is roughest for parts with only a few movements.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from stocktide.functions.order_lines import ship_day, ships_in
 from stocktide.horizon import Period, closed_months
 from stocktide.operators.skew import lookup
 from stocktide.plans.stock.inbound import with_slip
-from stocktide.plans.stock.projection import StockPlan
+from stocktide.plans.stock.projection import StockPlan, by_part_and_day, running_balance
+from stocktide.session import materialize
 
 # Slips are told apart up to this many days either way; longer ones count as this long.
 SLIP_RANGE = 120
@@ -33,21 +34,25 @@ SLIP_RANGE = 120
 def shortage_risk(plan: StockPlan) -> DataFrame:
     """Per merged part and ``week_end``: the planned and the expected balance, its spread and the risk."""
     weeks = week_ends(Period(plan.as_of, plan.horizon.end))
-    outlook = plan.ledger(
-        _per_week(plan.opening(), weeks, F.lit(1.0)),
-        _arrivals(plan, weeks),
-        _known_lines(plan, weeks),
-        _future_lines(plan, weeks),
+    ledger = plan.ledger(*plan.movements(), _late_arrivals(plan, weeks), _doubtful_lines(plan), _order_rates(plan))
+    lasting = ("doubt_shift", "doubt_variance", "daily_units", "daily_squares")
+    exposure = F.map_from_arrays(F.lit(weeks), F.lit(_days_of_new_orders_shipped(plan, weeks)))
+    weekly = (
+        running_balance(ledger, plan.horizon)
+        .withColumns({name: F.sum(name).over(by_part_and_day()) for name in lasting})
+        .select("*", F.explode(exposure).alias("week_end", "new_order_days"))
+        .where("week_end BETWEEN day AND last_day")
     )
-    deviation = F.sqrt("variance")
+    mean = F.expr("balance - IF(week_end = day, late_units, 0) + doubt_shift - new_order_days * daily_units")
+    variance = F.expr("IF(week_end = day, late_variance, 0) + doubt_variance + new_order_days * daily_squares")
     # Balances are whole numbers, so being short means lying below -0.5.
-    margin = (-0.5 - F.col("mean")) / F.greatest(deviation, F.lit(1e-6))
-    return outlook.select(
+    margin = (-0.5 - mean) / F.greatest(F.sqrt(variance), F.lit(1e-6))
+    return weekly.select(
         "part_no",
-        F.col("day").alias("week_end"),
-        F.col("planned").alias("planned_balance"),
-        F.col("mean").alias("expected_balance"),
-        deviation.alias("balance_deviation"),
+        "week_end",
+        F.col("balance").alias("planned_balance"),
+        mean.alias("expected_balance"),
+        F.sqrt(variance).alias("balance_deviation"),
         _normal_probability(margin).alias("shortage_probability"),
     )
 
@@ -62,84 +67,85 @@ def _normal_probability(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * F.pow(z, 3)))
 
 
-def _per_week(movements: DataFrame, weeks: list[date], chance: Column, is_planned: Column | None = None) -> DataFrame:
-    """What movements of ``units``, planned for ``day``, add to each week if they have happened by ``chance``."""
-    units, is_due = F.col("units"), F.col("day") <= F.col("week_end")
-    return movements.withColumn("week_end", F.explode(F.lit(weeks))).select(
-        "part_no",
-        F.col("week_end").alias("day"),
-        F.when(is_due if is_planned is None else is_due & is_planned, units).alias("planned"),
-        (chance * units).alias("mean"),
-        (chance * (1 - chance) * units * units).alias("variance"),
-    )
-
-
-def _arrivals(plan: StockPlan, weeks: list[date]) -> DataFrame:
-    """A pending shipment arrives like the past ones of its mode that slipped at least as far as it has."""
-
-    def clipped(days: Column) -> Column:
-        return F.least(F.greatest(days, F.lit(-SLIP_RANGE)), F.lit(SLIP_RANGE))
+def _late_arrivals(plan: StockPlan, weeks: list[date]) -> DataFrame:
+    """The units that are due by a week's end and may still be out then; they count for that week only.
 
-    def slipped_at_least(days: Column) -> Column:
-        return F.zeroifnull(F.get("at_least", days + SLIP_RANGE))
+    A pending shipment behaves like the past ones of its mode that slipped at least as far as it has.
+    """
 
     def tail(days: Column) -> Column:
         reaching = F.filter("histogram", lambda bar: bar["slip"] >= days)
         return F.aggregate(reaching, F.lit(0.0), lambda so_far, bar: so_far + bar["count"])
 
-    shipments = with_slip(plan.shipments).fillna({"ship_method": ""})
-    has_arrived = F.col("eta") <= plan.as_of
-    slips = (
-        shipments.where(has_arrived & F.isnotnull("slip"))
-        .groupBy("ship_method", clipped(F.col("slip")).alias("slip"))
+    def slipped_at_least(days: Column) -> Column:
+        return F.zeroifnull(F.get("at_least", days + SLIP_RANGE))
+
+    slip = F.least(F.greatest(F.zeroifnull("slip"), F.lit(-SLIP_RANGE)), F.lit(SLIP_RANGE))
+    arrived = plan.shipments.where((F.col("eta") <= plan.as_of) & F.isnotnull("original_eta"))
+    pending = plan.shipments.where((F.col("eta") > plan.as_of) & plan.horizon.holds("eta"))
+    arrived, pending = (with_slip(shipments).fillna({"ship_method": ""}) for shipments in (arrived, pending))
+    past_slips = materialize(
+        arrived.groupBy("ship_method", slip.alias("slip"))
         .count()
         .groupBy("ship_method")
         .agg(F.collect_list(F.struct("slip", "count")).alias("histogram"))
         .select("ship_method", F.transform(F.sequence(F.lit(-SLIP_RANGE), F.lit(SLIP_RANGE)), tail).alias("at_least"))
     )
-    due = shipments.where(plan.horizon.holds("eta")).withColumns(
-        {"day": F.col("eta"), "units": F.col("qty").cast("long"), "slip": clipped(F.zeroifnull("slip"))}
+    still_out = F.try_divide(slipped_at_least(slip + F.datediff("day", "eta") + 1), slipped_at_least(slip))
+    return (
+        lookup(pending, past_slips, "ship_method", "shipment_key")
+        .withColumn("day", F.explode(F.lit(weeks)))
+        .withColumn("chance", still_out)
+        .where("day >= eta AND chance > 0")
+        .selectExpr("part_no", "day", "chance * qty AS late_units", "chance * (1 - chance) * qty * qty AS late_variance")
     )
-    grace = F.datediff("week_end", "eta")
-    still_out = F.try_divide(slipped_at_least(F.col("slip") + grace + 1), slipped_at_least(F.col("slip")))
-    chance = F.when(has_arrived, 1.0).when(grace < 0, 0.0).otherwise(1 - F.zeroifnull(still_out))
-    return _per_week(lookup(due, slips, "ship_method", "shipment_key"), weeks, chance)
 
 
-def _known_lines(plan: StockPlan, weeks: list[date]) -> DataFrame:
-    """Shipped firm lines are certain; other firm and open lines ship on their day unless cancelled."""
+def _doubtful_lines(plan: StockPlan) -> DataFrame:
+    """From its ship day on, an unshipped firm line may give its units back and an open one may take them."""
     statuses = plan.statuses
-    orders = plan.orders.fillna({"reply_status": ""})
-    has_shipped = statuses.is_firm() & (F.col("actual_ship_date") <= plan.as_of)
-    survival = (
+    orders = plan.orders.fillna({"reply_status": ""}).withColumn("firm", statuses.is_firm().cast("double"))
+    survival = materialize(
         orders.where(~statuses.is_open() & (ship_day() <= plan.as_of))
         .groupBy("reply_status")
-        .agg(F.avg(statuses.is_firm().cast("double")).alias("survival"))
+        .agg(F.avg("firm").alias("chance"))
     )
-    lines = orders.where(~statuses.is_cancelled() & ships_in(plan.horizon)).withColumns(
-        {"day": ship_day(), "units": -F.col("quantity").cast("long")}
+    undecided = statuses.is_open() | (statuses.is_firm() & F.isnull("actual_ship_date"))
+    return (
+        lookup(orders.where(undecided & ships_in(plan.horizon)), survival, "reply_status", "line_id", "inner")
+        .withColumn("day", ship_day())
+        .selectExpr(
+            "part_no",
+            "day",
+            "(firm - chance) * quantity AS doubt_shift",
+            "chance * (1 - chance) * quantity * quantity AS doubt_variance",
+        )
     )
-    chance = F.when(F.col("day") > F.col("week_end"), 0.0).when(has_shipped, 1.0).otherwise(F.nvl("survival", F.lit(1.0)))
-    return _per_week(lookup(lines, survival, "reply_status", "line_id"), weeks, chance, statuses.is_firm())
 
 
-def _future_lines(plan: StockPlan, weeks: list[date]) -> DataFrame:
-    """Lines still to be placed, as a Poisson stream with the part's past rate and order sizes."""
-    year = closed_months(plan.as_of, 12)
-    history = plan.orders.where(plan.statuses.is_firm() & year.holds("order_date") & (F.col("quantity") > 0))
+def _past_year(plan: StockPlan) -> DataFrame:
+    ordered = closed_months(plan.as_of, 12).holds("order_date")
+    return plan.orders.where(plan.statuses.is_firm() & ordered & (F.col("quantity") > 0))
 
-    days_left = (plan.horizon.end - plan.as_of).days
-    wait = F.datediff(ship_day(), "order_date")
-    waits = dict(history.where(wait >= 0).groupBy(F.least(wait, F.lit(days_left))).count().collect())
-    shipped_within = accumulate(waits.get(days, 0) / max(sum(waits.values()), 1) for days in range(days_left))
-    # How many days' worth of new orders will have shipped after each further day.
-    exposure = list(accumulate(shipped_within, initial=0.0))
 
-    quantity = F.col("quantity").cast("double")
-    weekly = F.map_from_arrays(F.lit(weeks), F.lit([exposure[(week - plan.as_of).days] / year.day_count for week in weeks]))
-    return (
-        history.groupBy("part_no")
-        .agg(F.sum(quantity).alias("units"), F.sum(quantity * quantity).alias("squares"))
-        .select("*", F.explode(weekly).alias("day", "years"))
-        .selectExpr("part_no", "day", "-years * units AS mean", "years * squares AS variance")
+def _order_rates(plan: StockPlan) -> DataFrame:
+    """The mean and variance of one day's new orders, taken as a Poisson stream of the past year's lines."""
+    days = closed_months(plan.as_of, 12).day_count
+    return _past_year(plan).select(
+        "part_no",
+        F.lit(plan.horizon.start).alias("day"),
+        (F.col("quantity") / days).alias("daily_units"),
+        (F.pow("quantity", 2) / days).alias("daily_squares"),
     )
+
+
+def _days_of_new_orders_shipped(plan: StockPlan, weeks: list[date]) -> list[float]:
+    """How many days' worth of orders placed after the business date will have shipped by each week's end."""
+    days_left = (plan.horizon.end - plan.as_of).days
+    wait = F.datediff(ship_day(), "order_date")
+    # One collected row per horizon day at most.
+    waits = dict(_past_year(plan).where(wait >= 0).groupBy(F.least(wait, F.lit(days_left))).count().collect())
+    lines = max(sum(waits.values()), 1)
+    shipped_within = accumulate(waits.get(days, 0) / lines for days in range(days_left))
+    after_days = list(accumulate(shipped_within, initial=0.0))
+    return [after_days[(week - plan.as_of).days] for week in weeks]

@@ -36,7 +36,7 @@ def loaded_sheet(spec: TableSpec) -> str:
 _SHIPMENT_DATES = ("po_date", "ex_factory_date", "etd", "eta", "original_eta")
 _SHIPMENT_TEXTS = ("shipment_key", "item", "po_no", "part_no", "ship_method", "eta_year", "status")
 
-_COERCED_SHIPMENTS = f"""{cleaned_sheet(SHIPMENTS)},
+COERCED_SHIPMENTS = f"""{cleaned_sheet(SHIPMENTS)},
 typed_shipments AS (
   SELECT * REPLACE ({as_number("qty")} AS qty, {", ".join(f"{as_date(name)} AS {name}" for name in _SHIPMENT_DATES)})
   FROM clean_factory_shipment),
@@ -51,7 +51,7 @@ def loaded_shipments(keys: str = "part_no, eta") -> str:
         f"first(c.{name} ORDER BY c.row_id) FILTER (WHERE c.{name} IS NOT NULL) AS {name}"
         for name in (*_SHIPMENT_DATES, *_SHIPMENT_TEXTS)
     )
-    return f"""{_COERCED_SHIPMENTS},
+    return f"""{COERCED_SHIPMENTS},
     merged_shipments AS (
       SELECT min(row_id) AS first_row_id, count(*) AS row_count,
              TRY_CAST(trunc(coalesce(sum(qty), 0)) AS INT) AS qty, {firsts}
@@ -88,7 +88,7 @@ WITH {loaded_shipments()} SELECT first_row_id, {", ".join(SHIPMENTS.schema.names
 RECREATE_PRODUCT_TABLE_SQL = f"WITH {loaded_sheet(PRICE_LIST)} SELECT * EXCLUDE (saved_at) FROM new_product_info"
 
 COERCE_SHIPMENT_CELLS_SQL = f"""
-WITH {_COERCED_SHIPMENTS}
+WITH {COERCED_SHIPMENTS}
 SELECT row_id, t.part_no, t.qty, {", ".join(f"t.{name}" for name in _SHIPMENT_DATES)}, t.eta_year, shipment_key,
        {" + ".join(f"CAST(c.{name} IS NOT NULL AND t.{name} IS NULL AS INT)" for name in ("qty", *_SHIPMENT_DATES))}
          AS unreadable_cells

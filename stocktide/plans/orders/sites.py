@@ -9,7 +9,7 @@ from stocktide.functions.aggregates import most_frequent
 from stocktide.functions.cells import clean_text
 from stocktide.operators.graphs import connected_components
 from stocktide.operators.skew import lookup
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 MIN_PHONE_DIGITS = 9
 
@@ -22,7 +22,7 @@ def delivery_site_clusters(orders: DataFrame) -> DataFrame:
     """
     digits = F.regexp_replace(clean_text("contact_phone"), "[^0-9]", "")
     phone = F.when(F.length("digits") >= MIN_PHONE_DIGITS, F.concat(F.lit("phone:"), "digits"))
-    lines = checkpoint(
+    lines = materialize(
         orders.withColumns({"address": F.concat(F.lit("address:"), clean_text("contact_address")), "digits": digits})
         .withColumns({"phone": phone, "anchor": F.coalesce("address", phone, F.concat(F.lit("line:"), "line_id"))})
         .select("line_id", "anchor", "phone", "recipient")

@@ -16,8 +16,8 @@ from stocktide.operators.cleansing import clean_columns
 from stocktide.operators.skew import spread
 from stocktide.plans.quality import master, order_lines, repeats, sheets, workbooks
 from stocktide.sources.store import TableStore
-from stocktide.sources.tables import ALIASES, EXCLUSIONS, WORKBOOKS, read_sheet, read_table, read_tables
-from stocktide.sources.workbooks import scan_workbooks, workbook_cells
+from stocktide.sources.tables import ALIASES, EXCLUSIONS, read_sheet, read_table, read_tables
+from stocktide.sources.workbooks import scan_workbook_table, workbook_cells
 from stocktide.specs import CUSTOMERS, ORDERS, PRODUCTS, SHIPMENTS, STORED_TABLES, TableSpec
 
 
@@ -25,14 +25,10 @@ def _sheets(spark: SparkSession, data_dir: str, *specs: TableSpec) -> sheets.She
     return {spec: read_sheet(spark, data_dir, spec) for spec in specs}
 
 
-def _workbook_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_workbooks(spread(read_table(spark, data_dir, WORKBOOKS).select("file_id", "content"), "file_id"))
-
-
 def workbook_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every raw cell of every workbook. Files that cannot be opened go to the table ``unreadable_files``."""
     with TableStore(spark, target).transaction() as run:
-        readable, unreadable = run.stage_split("workbook_chunks", _workbook_chunks(spark, data_dir), F.isnull("problem"))
+        readable, unreadable = run.stage_split("workbook_chunks", scan_workbook_table(spark, data_dir), F.isnull("problem"))
         run.recreate("workbook_chunks", readable)
         run.recreate("unreadable_files", unreadable.select(["file_id", "problem"]))
     return workbook_cells(run.read("workbook_chunks"))
@@ -40,12 +36,12 @@ def workbook_scan(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def header_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each workbook's sheets and headers depart from the declared mapping."""
-    return workbooks.header_findings(_workbook_chunks(spark, data_dir), "file_id")
+    return workbooks.header_findings(scan_workbook_table(spark, data_dir), "file_id")
 
 
 def infer_date_columns(spark: SparkSession, data_dir: str, token: str = workbooks.DATE_HEADER_TOKEN) -> DataFrame:
     """The cells of workbook columns whose header contains ``token``, as ISO date text."""
-    cells = workbook_cells(_workbook_chunks(spark, data_dir)).where(workbooks.is_date_column(token))
+    cells = workbook_cells(scan_workbook_table(spark, data_dir)).where(workbooks.is_date_column(token))
     return (
         workbooks.rewrite_date_cells(cells, token)
         .withColumn("header", strip_text(F.col("header")))

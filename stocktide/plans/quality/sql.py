@@ -9,7 +9,7 @@ from stocktide.plans.loading.sql import unfit
 from stocktide.specs import CUSTOMERS, ORDERS, PRODUCTS, STORED_TABLES, CellType, TableSpec
 
 
-def _cells(*specs: TableSpec) -> str:
+def sheet_cells(*specs: TableSpec) -> str:
     """Defines ``cells``: every mapped cell of the sheets, raw and cleaned, and whether it is unfit."""
     raw = " UNION ALL ".join(
         f"""SELECT '{spec.sheet_table}' AS sheet, row_id, src_file, src_row, unnest({spec.column_names}) AS column_name,
@@ -25,12 +25,12 @@ def _cells(*specs: TableSpec) -> str:
 
 
 NORMALIZE_ORDER_TEXT_SQL = f"""
-WITH {_cells(ORDERS)}
+WITH {sheet_cells(ORDERS)}
 SELECT row_id, column_name, raw_value, clean_value FROM cells WHERE raw_value IS DISTINCT FROM clean_value
 """
 
 SHEET_QUALITY_PROFILE_SQL = f"""
-WITH {_cells(*STORED_TABLES)},
+WITH {sheet_cells(*STORED_TABLES)},
 declared(sheet, column_name) AS (
   VALUES {", ".join(str((spec.sheet_table, name)) for spec in STORED_TABLES for name in spec.column_names)})
 SELECT sheet, column_name, count(row_id) AS row_count, count(row_id) - count(clean_value) AS missing_cells,
@@ -40,7 +40,7 @@ FROM declared LEFT JOIN cells USING (sheet, column_name) GROUP BY sheet, column_
 """
 
 REJECTED_ROWS_SQL = f"""
-WITH {_cells(ORDERS, PRODUCTS, CUSTOMERS)},
+WITH {sheet_cells(ORDERS, PRODUCTS, CUSTOMERS)},
 faults AS (
   SELECT *, CASE WHEN kind = 'TEXT' THEN 'too_long' WHEN kind = 'DATE' THEN 'bad_date'
                  WHEN {as_number("clean_value")} IS NULL THEN 'bad_number' ELSE 'out_of_range' END AS reason
@@ -54,7 +54,7 @@ FROM (SELECT * FROM faults UNION ALL SELECT * FROM key_faults) WHERE reason IS N
 """
 
 KEY_SPELLING_CONFLICTS_SQL = f"""
-WITH {_cells(PRODUCTS, CUSTOMERS)}
+WITH {sheet_cells(PRODUCTS, CUSTOMERS)}
 SELECT sheet, translate(clean_value, '{ascii_uppercase}', '{ascii_lowercase}') AS loose_key, count(*) AS row_count,
        count(DISTINCT raw_value) AS raw_spellings, count(DISTINCT clean_value) AS clean_spellings,
        min(row_id) AS first_row_id, first(clean_value ORDER BY row_id) AS first_key

@@ -15,7 +15,12 @@ from stocktide.horizon import DEFAULT_RUN_TIME
 from stocktide.operators import reshape
 from stocktide.plans.loading.refresh import refresh_from_folder
 from stocktide.plans.reports.contractors import export_contractor_workbooks
-from stocktide.plans.reports.stock import publish_formatted_report, save_projection, saved_projections
+from stocktide.plans.reports.stock import (
+    publish_formatted_report,
+    publish_stock_workbook,
+    save_projection,
+    saved_projections,
+)
 from stocktide.plans.reports.summary import export_summary, order_summary
 from stocktide.plans.stock.projection import StockPlan
 from stocktide.sources.store import TableStore
@@ -73,6 +78,14 @@ def formatted_stock_report(
     return publish_formatted_report(plan, TableStore(spark, target), run_time)
 
 
+def inventory_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish projected balances as a part-by-day matrix, in Parquet and in styled workbooks."""
+    plan = StockPlan.from_folder(spark, data_dir, as_of=run_time.date())
+    return publish_stock_workbook(plan, TableStore(spark, target), run_time)
+
+
 def contractor_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the order lines as workbooks per contractor."""
     return export_contractor_workbooks(read_table(spark, data_dir, ORDERS.name), TableStore(spark, target))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from stocktide.functions.sql import as_date, cleaned
+from stocktide.horizon import DEFAULT_BUSINESS_DATE, planning_horizon
 from stocktide.plans.loading.sql import loaded_sheet
-from stocktide.plans.stock.sql import PROJECTED, PROJECTED_FROM_SHEETS, balances
+from stocktide.plans.stock.sql import INVENTORY_PROJECTION_SQL, PROJECTED, PROJECTED_FROM_SHEETS, balances, counted_parts
 from stocktide.specs import CUSTOMERS, ORDERS, PRODUCTS, UNIQUE_ORDERS
 
 
@@ -47,6 +48,28 @@ SELECT part_no, strftime(day, '%Y-%m-%d') AS day_text, coalesce(model, '') AS mo
 FROM balances LEFT JOIN product_info USING (part_no)
 """
 
+REPORT_ROWS = f"""
+WITH {counted_parts()},
+places AS (
+  SELECT merged_no, min(rule_no) AS first_rule,
+         coalesce(min(src_row) FILTER (WHERE kind IS NULL), arg_min(src_row, rule_no) FILTER (WHERE kind = 'pair'))
+           AS place
+  FROM counted LEFT JOIN product_aliases ON variant_no = part_no GROUP BY merged_no)
+SELECT merged_no AS part_no, place IS NULL AS is_created,
+       row_number() OVER (ORDER BY place IS NULL, coalesce(place, first_rule), merged_no) AS report_row
+FROM places
+"""
+
+_BALANCE_BY_DAY = ", ".join(
+    f"""any_value(balance) FILTER (WHERE day = DATE '{day}') AS "{day}" """
+    for day in planning_horizon(DEFAULT_BUSINESS_DATE).days()
+)
+
+INVENTORY_REPORT_SQL = f"""
+SELECT report_row, part_no, model, {_BALANCE_BY_DAY}
+FROM ({INVENTORY_PROJECTION_SQL}) JOIN ({REPORT_ROWS}) USING (part_no) GROUP BY ALL
+"""
+
 COLUMN_WIDTHS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {number} AS column_no,

@@ -20,6 +20,8 @@ from stocktide.sources.xlsx_writer import Style
 PROJECTION_REPORT = "stock_projection"
 FORMATTED_REPORT = "stock_report"
 MATRIX_REPORT = "stock_matrix"
+# With a column per day, this is close to a million cells.
+PARTS_PER_WORKBOOK = 5000
 
 
 def save_projection(plan: StockPlan, reports: TableStore, run_time: datetime) -> DataFrame:
@@ -78,7 +80,7 @@ def stock_matrix(plan: StockPlan) -> DataFrame:
 
 
 def publish_stock_workbook(plan: StockPlan, reports: TableStore, run_time: datetime) -> DataFrame:
-    """Save the matrix under the run time, as Parquet and as workbooks, and list the workbooks.
+    """Save the matrix under the run time, as Parquet and as workbooks, and return it as saved.
 
     Shortages are red, month ends are bold, the header stays in view and columns fit their values.
     """
@@ -88,6 +90,7 @@ def publish_stock_workbook(plan: StockPlan, reports: TableStore, run_time: datet
         name="stock",
         styles={str(day): Style.BOLD_BALANCE if day in month_ends else Style.BALANCE for day in plan.horizon.days()},
         widths=[column.width for column in column_widths(matrix).collect()],
+        rows_per_file=PARTS_PER_WORKBOOK,
     )
-    name = f"{MATRIX_REPORT}_workbooks/{run_stamp(run_time)}"
-    return publish_workbooks(matrix, reports, name, layout, order=["report_row"])
+    publish_workbooks(matrix, reports, f"{MATRIX_REPORT}_workbooks/{run_stamp(run_time)}", layout, ["report_row"])
+    return matrix

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.cleansing import coerce_dates
 from stocktide.operators.skew import lookup
-from stocktide.sources.reports import write_report
-from stocktide.sources.store import TableStore
+from stocktide.sources.reports import run_stamp, write_report
+from stocktide.sources.store import Snapshot, TableStore
+from stocktide.sources.workbook_export import SheetLayout, publish_workbooks
+from stocktide.specs import CUSTOMERS, ORDERS, PRODUCTS
 
 SUMMARY_REPORT = "order_summary"
+# Far below what a sheet can hold, so that files open quickly and many tasks share the writing.
+SUMMARY_LAYOUT = SheetLayout("summary", rows_per_file=20_000)
 SUMMARY_DATES = (
     "order_date",
     "actual_ship_date",
@@ -54,3 +58,23 @@ def export_summary(
     """
     rows = reports.spark.table(view) if isinstance(view, str) else view
     return write_report(coerce_dates(rows, date_columns), reports, name, run_time, "csv")
+
+
+def export_summary_workbooks(
+    view: DataFrame,
+    reports: TableStore,
+    run_time: datetime,
+    order: Sequence[str],
+    date_columns: Sequence[str] = SUMMARY_DATES,
+    name: str = SUMMARY_REPORT,
+) -> DataFrame:
+    """The same export as workbooks with typed cells, sorted by the key ``order``. Returns the files."""
+    stamped = f"{name}_workbooks/{run_stamp(run_time)}"
+    return publish_workbooks(coerce_dates(view, date_columns), reports, stamped, SUMMARY_LAYOUT, order)
+
+
+def create_summary_view(tables: Snapshot) -> None:
+    """Make a snapshot's tables, and ``order_summary`` over them, available by name."""
+    tables.create_views()
+    view = order_summary(*(tables.read(spec.name) for spec in (ORDERS, PRODUCTS, CUSTOMERS)))
+    view.createOrReplaceTempView(SUMMARY_REPORT)

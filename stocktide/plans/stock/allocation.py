@@ -18,7 +18,7 @@ from stocktide.functions.order_lines import ship_day, ships_in
 from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, running
 from stocktide.operators.skew import lookup
 from stocktide.plans.stock.projection import StockPlan, by_part_and_day
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 _QUEUE_ORDER = ("ship_day", "line_id")
 # Stands for supply without end, so that units beyond all real supply are pegged like any others.
@@ -125,13 +125,13 @@ def whole_line_allocation(plan: StockPlan) -> DataFrame:
     """
     arrived = F.filter("supply", lambda step: step["day"] <= F.col("ship_day"))
     supplied = F.element_at(arrived, -1)["supplied"]
-    queue = checkpoint(_queue(plan).withColumn("position", supplied - F.col("demanded")).drop("supply"))
+    queue = materialize(_queue(plan).withColumn("position", supplied - F.col("demanded")).drop("supply"))
 
     # Even if lines could be split, whatever exceeds supply would have to be passed over.
     unavoidable = F.max(F.least(-F.col("position"), "demanded"))
     starts = _block_starts(queue, unavoidable)
     while True:
-        walked = checkpoint(_walk_blocks(queue, starts))
+        walked = materialize(_walk_blocks(queue, starts))
         starts = _block_starts(walked, F.greatest(unavoidable, F.max(F.when(~F.col("served"), F.col("passed")))))
         assumed = walked.where("opens_block").select("part_no", BLOCK, "passed_before")
         if starts.join(assumed, assumed.columns, "left_anti").isEmpty():

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import first_present
@@ -10,6 +13,16 @@ from stocktide.functions.cells import read_integer
 from stocktide.operators.cleansing import clean_columns
 from stocktide.operators.ordering import number_rows
 from stocktide.operators.skew import lookup
+from stocktide.sources.tables import ALIASES, DECLARED_SCHEMAS, literal_rows
+
+
+def alias_rules(spark: SparkSession, pairs: Mapping[str, str], groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """An alias table from lists kept by hand: ``pairs`` by variant, and ``groups`` of variants by main part."""
+    rules = [(variant, main, "pair") for variant, main in pairs.items()]
+    rules += [(variant, main, "group") for main, variants in groups.items() for variant in variants]
+    if repeated := [variant for variant, times in Counter(rule[0] for rule in rules).items() if times > 1]:
+        raise ValueError(f"more than one rule for {repeated}")
+    return literal_rows(spark, [(*rule, number) for number, rule in enumerate(rules, 1)], DECLARED_SCHEMAS[ALIASES])
 
 
 def known_parts(rows: DataFrame, products: DataFrame) -> DataFrame:

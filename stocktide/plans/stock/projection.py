@@ -19,6 +19,7 @@ from stocktide.functions.order_lines import STATUSES, OrderStatuses, ship_day, s
 from stocktide.horizon import DEFAULT_BUSINESS_DATE, Period, planning_horizon
 from stocktide.operators.reshape import stack
 from stocktide.plans.stock.parts import apply_aliases, attach_master, exclude_parts, known_parts
+from stocktide.session import shuffle_partitions
 from stocktide.sources.store import Snapshot
 from stocktide.sources.tables import ALIASES, EXCLUSIONS, read_tables
 from stocktide.specs import ORDERS, PRODUCTS, SHIPMENTS
@@ -99,7 +100,9 @@ class StockPlan:
 
     def steps(self) -> DataFrame:
         """Each merged part's ``balance`` from ``day`` through ``last_day``, covering the horizon."""
-        return running_balance(self.ledger(*self.movements()), self.horizon)
+        ledger = self.ledger(*self.movements())
+        # A fixed width, since Spark would size tasks by the steps and not by the days they expand to.
+        return running_balance(ledger.repartition(shuffle_partitions(ledger.sparkSession), "part_no"), self.horizon)
 
 
 def by_part_and_day() -> WindowSpec:

@@ -11,7 +11,7 @@ from stocktide.operators.graphs import connected_components, follow_chains
 from stocktide.operators.skew import lookup
 from stocktide.operators.transfers import greatest_transfer
 from stocktide.plans.stock.projection import StockPlan
-from stocktide.session import checkpoint
+from stocktide.session import materialize
 
 
 def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def rework_allocation(plan: StockPlan) -> DataFrame:
         .where("giver <> taker")
         .distinct()
     )
-    lowest = checkpoint(plan.steps().groupBy("part_no").agg(F.min("balance").alias("balance")))
+    lowest = materialize(plan.steps().groupBy("part_no").agg(F.min("balance").alias("balance")))
     with_spare = lookup(listed, lowest.toDF("giver", "spare"), "giver", "taker", "inner")
     needs = lowest.selectExpr("part_no AS taker", "-balance AS need")
-    routes = checkpoint(lookup(with_spare, needs, "taker", "giver", "inner"))
+    routes = materialize(lookup(with_spare, needs, "taker", "giver", "inner"))
     transfers = greatest_transfer(routes.where("spare > 0 AND need > 0"))
     return routes.join(transfers, ["giver", "taker"], "left").select(
         F.col("giver").alias("from_part"), F.col("taker").alias("to_part"), F.zeroifnull("units").alias("units")

@@ -42,7 +42,7 @@ PROJECTED = f"{counted_parts()}, {balances()}"
 PROJECTED_FROM_SHEETS = f"""{loaded_sheet(ORDERS)}, {loaded_shipments()}, {loaded_sheet(PRODUCTS)},
 {counted_parts("new_")}, {balances("new_balances", "new_")}"""
 
-_MERGED_MOVEMENTS = f"""
+MERGED_MOVEMENTS = f"""
 lines AS (
   SELECT o.* REPLACE (merged_no AS part_no), {SHIP_DAY} AS ship_day FROM order_info o JOIN counted USING (part_no)),
 arrivals AS (SELECT s.* REPLACE (merged_no AS part_no) FROM factory_shipment s JOIN counted USING (part_no))"""
@@ -91,7 +91,7 @@ FROM lows LEFT JOIN product_info USING (part_no) WHERE balance < earlier_low
 """
 
 QUOTATION_EXPOSURE_SQL = f"""
-WITH {PROJECTED}, {_MERGED_MOVEMENTS}, {balances("with_open", demand=f"{FIRM} OR {OPEN}")},
+WITH {PROJECTED}, {MERGED_MOVEMENTS}, {balances("with_open", demand=f"{FIRM} OR {OPEN}")},
 quoted AS (
   SELECT part_no, count(*) AS open_lines, {summed("quantity")} AS open_units
   FROM lines WHERE {OPEN} AND ship_day {HORIZON} GROUP BY ALL)
@@ -103,7 +103,7 @@ GROUP BY part_no, open_lines, open_units
 """
 
 EXPEDITE_CANDIDATES_SQL = f"""
-WITH {PROJECTED}, {_MERGED_MOVEMENTS},
+WITH {PROJECTED}, {MERGED_MOVEMENTS},
 first_short AS (
   SELECT * FROM balances WHERE balance < 0 QUALIFY row_number() OVER (PARTITION BY part_no ORDER BY day) = 1)
 SELECT s.part_no, day AS short_day, -balance AS shortfall, shipment_key, eta, qty,
@@ -113,7 +113,7 @@ QUALIFY row_number() OVER (PARTITION BY s.part_no ORDER BY eta, shipment_key) =
 """
 
 STOCK_COVER_SQL = f"""
-WITH {PROJECTED}, {_MERGED_MOVEMENTS},
+WITH {PROJECTED}, {MERGED_MOVEMENTS},
 demand AS (
   SELECT part_no, ship_day AS day, sum(quantity) AS units FROM lines
   WHERE {FIRM} AND ship_day > DATE '2025-03-15' GROUP BY ALL),
@@ -128,7 +128,7 @@ SELECT part_no, on_hand, {summed("units")} AS coming_demand,
 FROM ahead GROUP BY part_no, on_hand
 """
 
-_QUEUES = f"""{counted_parts()}, {_MERGED_MOVEMENTS},
+QUEUES = f"""{counted_parts()}, {MERGED_MOVEMENTS},
 demand AS (
   SELECT line_id, part_no, ship_day, quantity,
          sum(quantity) OVER (PARTITION BY part_no ORDER BY ship_day, line_id) AS demanded
@@ -140,7 +140,7 @@ supply AS (
   UNION ALL SELECT part_no, 'shipment', shipment_key, eta, qty FROM arrivals WHERE qty > 0 AND eta {HORIZON})"""
 
 ORDER_COVER_DATES_SQL = f"""
-WITH {_QUEUES},
+WITH {QUEUES},
 so_far AS (SELECT part_no, day, sum(units) OVER (PARTITION BY part_no ORDER BY day) AS supplied FROM supply)
 SELECT line_id, d.part_no, ship_day, quantity, min(day) AS cover_day,
        CAST(CASE WHEN min(day) < ship_day THEN 0 ELSE min(day) - ship_day END AS INT) AS days_late
@@ -149,7 +149,7 @@ GROUP BY line_id, d.part_no, ship_day, quantity
 """
 
 SUPPLY_PEGGING_SQL = f"""
-WITH {_QUEUES},
+WITH {QUEUES},
 so_far AS (
   SELECT *, sum(units) OVER (PARTITION BY part_no ORDER BY day, shipment_key NULLS FIRST) AS supplied
   FROM supply WHERE units > 0),

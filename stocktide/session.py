@@ -65,13 +65,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that it outlives any executor."""
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if folder.removeprefix("file://") not in (context.getCheckpointDir() or ""):
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a table has a known size for planning joins, and can be read by column.
+    """
+    folder = new_folder(df.sparkSession, "scratch")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -12,6 +12,10 @@ from stocktide.session import is_local, new_folder
 SETTINGS_PREFIX = "spark.stocktide.jdbc."
 RELOAD_ATTEMPTS = 3
 
+# Filters stay in Spark. Many databases compare text without case or padding, and would take the
+# firm status "Cancel" for "cancel".
+_DEFAULT_OPTIONS = {"batchsize": "5000", "fetchsize": "5000", "pushDownPredicate": "false"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,11 +52,11 @@ class Database:
         return cls(f"jdbc:derby:/{folder.lstrip('/')};create=true")
 
     def _settings(self, table: str) -> dict[str, str]:
-        defaults = {"batchsize": "5000", "fetchsize": "5000", "numPartitions": str(self.connections)}
-        return {**defaults, **self.options, "url": self.url, "dbtable": table}
+        limit = {"numPartitions": str(self.connections)}
+        return {**_DEFAULT_OPTIONS, **limit, **self.options, "url": self.url, "dbtable": table}
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A table or view; the columns and filters that a job uses are pushed into the database.
+        """A table or view; only the columns that a job uses are fetched.
 
         With ``split_by``, a number or date column, each connection reads one range of its values.
         """

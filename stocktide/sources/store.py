@@ -96,6 +96,11 @@ class Snapshot:
             raise KeyError(f"no table {name!r} has been published; there are {sorted(self.tables)}")
         return self.tables[name].read(self.spark)
 
+    def create_views(self) -> None:
+        """Make the tables available to Spark SQL under their own names; saved reports are left out."""
+        for name in filter(str.isidentifier, self.tables):
+            self.read(name).createOrReplaceTempView(name)
+
 
 class Transaction(Snapshot):
     """The next version of a store while it is being written. It reads its own changes."""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from stocktide.functions.cells import SERIAL_EPOCH, quoted
 from stocktide.operators.ordering import Running, in_blocks, running
-from stocktide.session import checkpoint, shuffle_partitions
+from stocktide.session import materialize, shuffle_partitions
 from stocktide.sources.files import Folder, replacing_file
 from stocktide.sources.store import TableFiles, TableStore
 from stocktide.sources.workbooks import FILE_SCHEMA, named_files
@@ -83,7 +83,7 @@ def write_workbooks(
                 write_package(stream, layout.name, chain([header], map(itemgetter(2), own_lines)), layout.widths)
             yield pa.record_batch({"file_name": [file_name], "file_no": pa.array([file_no], pa.int32())})
 
-    return checkpoint(rendered.mapInArrow(write_files, "file_name string, file_no int"))
+    return materialize(rendered.mapInArrow(write_files, "file_name string, file_no int"))
 
 
 def _file_stem(sheet_name: str, by: str | None) -> Column:

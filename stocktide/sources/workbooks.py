@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktide.functions.cells import quoted, strip_text
+from stocktide.operators.skew import spread
 from stocktide.sources.files import Folder, empty_files
-from stocktide.sources.tables import literal_rows
+from stocktide.sources.tables import WORKBOOKS, literal_rows, read_table
 from stocktide.sources.xlsx_reader import UNREADABLE, Workbook
 from stocktide.specs import TableSpec
 
@@ -70,6 +71,11 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_scan, T.StructType([*origin, *from_arrow_schema(_CHUNK)]))
 
 
+def scan_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks of the workbooks that a data folder keeps as rows of a table, by ``file_id``."""
+    return scan_workbooks(spread(read_table(spark, data_dir, WORKBOOKS).select("file_id", "content"), "file_id"))
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         origins = batch.drop_columns("content")

@@ -7,8 +7,10 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache
 from io import BytesIO
 from math import floor
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -58,11 +60,12 @@ class Workbook:
     def rows(self, sheet_name: str) -> Iterator[Row]:
         """Each row with a non-empty cell, as its number and its raw texts by column; empty cells are null."""
         row_no, value_tag, cell_tag = 0, f"{self._ns}v", f"{self._ns}c"
+        column_number = cache(_column_number)
         for row in self._elements(self.sheets[sheet_name], "row"):
             row_no = int(row.get("r", row_no + 1))
             texts, column_no = {}, 0
             for cell in row.findall(cell_tag):
-                column_no = _column_number(cell.get("r", "")) or column_no + 1
+                column_no = column_number(cell.get("r", "").rstrip(digits)) or column_no + 1
                 if text := self._cell_text(cell, cell.findtext(value_tag)):
                     texts[column_no] = text
             if not 0 < row_no <= MAX_ROWS or max(texts, default=0) > MAX_COLUMNS:
@@ -124,9 +127,9 @@ class Workbook:
                     element.clear()
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

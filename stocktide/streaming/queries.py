@@ -25,7 +25,7 @@ def stream_order_validation(
 ) -> DataFrame:
     """Whether each arriving order row was accepted, with the main values of those that were."""
     store = TableStore(spark, target)
-    sheets.validate_orders(stream_table(spark, data_dir, ORDERS.sheet_table, files_per_batch), store).awaitTermination()
+    sheets.validate_orders(stream_table(spark, data_dir, ORDERS.sheet_table, files_per_batch), store)
     tables = store.snapshot()
     accepted = tables.read(sheets.ACCEPTED_ORDERS).select(
         "row_id", "src_file", F.lit(True).alias("accepted"), "part_no", "quantity", ship_day().alias("ship_day")
@@ -39,7 +39,7 @@ def stream_shipment_consolidation(
     """One consolidated row per part and arrival day."""
     store = TableStore(spark, target)
     rows = stream_table(spark, data_dir, SHIPMENTS.sheet_table, files_per_batch)
-    sheets.consolidate_shipments(rows, store).awaitTermination()
+    sheets.consolidate_shipments(rows, store)
     return store.read(sheets.CONSOLIDATED_SHIPMENTS).select(
         "first_row_id", "part_no", "eta", "qty", "po_no", "original_eta", "ship_method", "status", "row_count"
     )
@@ -51,7 +51,7 @@ def stream_latest_order_lines(
     """The newest version of each order line."""
     store = TableStore(spark, target)
     rows = stream_table(spark, data_dir, ORDERS.sheet_table, files_per_batch)
-    sheets.track_order_lines(rows, store).awaitTermination()
+    sheets.track_order_lines(rows, store)
     return store.read(sheets.CURRENT_ORDER_LINES)
 
 
@@ -61,7 +61,7 @@ def stream_weekly_demand(
     """Order intake per product category and week."""
     store = TableStore(spark, target)
     lines = stream_table(spark, data_dir, ORDERS.name, files_per_batch)
-    demand.track_weekly_demand(lines, read_table(spark, data_dir, PRODUCTS.name), store).awaitTermination()
+    demand.track_weekly_demand(lines, read_table(spark, data_dir, PRODUCTS.name), store)
     return store.read(demand.WEEKLY_DEMAND)
 
 
@@ -72,5 +72,5 @@ def stream_shortage_alerts(
     store = TableStore(spark, target)
     orders, shipments = (stream_table(spark, data_dir, spec.name, files_per_batch) for spec in (ORDERS, SHIPMENTS))
     plan = replace(StockPlan.from_folder(spark, data_dir, **rules), orders=orders, shipments=shipments)
-    demand.watch_shortages(plan, store).awaitTermination()
+    demand.watch_shortages(plan, store)
     return store.read(demand.SHORTAGE_ALERTS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.sources.store import TableStore, Transaction
+from stocktide.sources.tables import literal_rows
 
 
 def write_to_store(
@@ -17,11 +18,13 @@ def write_to_store(
     apply: Callable[[DataFrame, Transaction], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that calls ``apply`` with each batch's new or updated rows, inside one transaction.
+    """Call ``apply`` with each batch's new or updated rows, inside one transaction.
 
-    With an interval such as ``"1 minute"`` it runs until stopped; without one it ends when it has
-    caught up. Started again under the same name, it resumes. A batch's number is committed together
-    with its tables, so a batch that Spark replays after a crash is recognised and not applied twice.
+    With an interval such as ``"1 minute"`` the query is returned running. Without one it is returned
+    once it has caught up, and its tables then exist even if nothing has arrived yet.
+
+    Started again under the same name, it resumes. A batch's number is committed together with its
+    tables, so a batch that Spark replays after a crash is recognised and not applied twice.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -34,10 +37,16 @@ def write_to_store(
             run.batches[name] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(commit)
         .start()
     )
+    if not every:
+        query.awaitTermination()
+        if name not in store.snapshot().batches:
+            with store.transaction() as run:
+                apply(literal_rows(store.spark, [], stream.schema), run)
+    return query
