@@ -7,11 +7,12 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.plans.loading.database import INPUT_SOURCES, reload_table
-from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder
+from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder, ingest_staged
 from stocktide.plans.loading.refresh import audit_summary, refresh_from_folder
 from stocktide.plans.reports import stock, summary
 from stocktide.plans.stock.projection import StockPlan
@@ -39,16 +40,21 @@ STOCK_REPORTS = {
 }
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``query(spark, data_dir)`` of the library, by name."""
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a ``queries`` module defines."""
     return {
         name: function
-        for module in (import_module(f"stocktide.{package}.queries") for package in QUERY_PACKAGES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ``query(spark, data_dir)`` of the library, by name."""
+    modules = (import_module(f"stocktide.{package}.queries") for package in QUERY_PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's tables from a folder of xlsx workbooks."""
     tables = ingest_folder(TableStore(spark, args.store), args.folder, args.only)
@@ -56,6 +62,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     audit_summary(tables).show()
 
 
+def _ingest_staged(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a store's tables from the rows that `watch` has staged in it."""
+    audit_summary(ingest_staged(TableStore(spark, args.store), args.only)).show()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's tables from scanned sheets."""
     audit_summary(refresh_from_folder(TableStore(spark, args.store), args.data_dir, args.only)).show()
@@ -130,10 +141,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest = command("ingest", _ingest, "folder", "store")
+    staged = command("ingest-staged", _ingest_staged, "store")
     refresh = command("refresh", _refresh, "data_dir", "store")
     reload_database = command("reload-database", _reload_database, "data_dir", "store")
     reload_database.add_argument("--table-prefix", default="", help="put before each table's name, such as a schema")
-    for load in (ingest, refresh, reload_database):
+    for load in (ingest, staged, refresh, reload_database):
         load.add_argument("--only", type=choose_tables, default="all", help="one table's name, or all")
 
     watch = command("watch", _watch, "folder", "store")

@@ -29,7 +29,8 @@ def cleaned(cell: str) -> str:
     text = f"translate({stripped(cell)}, '{_SINGLE_FORMS}', '{plain}')"
     for form in _LONG_FORMS:
         text = f"replace({text}, '{form}', '{unicodedata.normalize('NFKC', form)}')"
-    return f"CASE WHEN {cell} NOT IN {MISSING_MARKERS} THEN nullif(replace(nfc_normalize({text}), chr(8208), '-'), '') END"
+    composed = f"replace(nfc_normalize({text}), chr(8208), '-')"
+    return f"CASE WHEN {cell} NOT IN {MISSING_MARKERS} THEN nullif({composed}, '') END"
 
 
 def as_date(cell: str) -> str:
@@ -41,7 +42,7 @@ def as_date(cell: str) -> str:
 
 def as_number(cell: str) -> str:
     return rf"""CASE WHEN regexp_full_match({cell}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-       AND abs(TRY_CAST({cell} AS DECIMAL(38, 6))) < 100000000000000000000 THEN TRY_CAST({cell} AS DECIMAL(38, 6)) END"""
+       AND abs(TRY_CAST({cell} AS DECIMAL(38, 6))) < {10**20} THEN TRY_CAST({cell} AS DECIMAL(38, 6)) END"""
 
 
 def as_integer(cell: str) -> str:

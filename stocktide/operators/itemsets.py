@@ -41,8 +41,9 @@ def frequent_sets(members: DataFrame, min_baskets: int, tile_items: int = TILE_I
     )
     meetings = materialize(_meetings(materialize(ranked), [], min_baskets, tile_items))
     pairs = materialize(frequent(meetings, "a", "b"))
-    partners = lookup(meetings, pairs, ["a", "b"], "basket", "left_semi").selectExpr("a AS anchor", "basket", "b AS item")
-    triples = frequent(_meetings(materialize(partners), ["anchor"], min_baskets, tile_items), "anchor", "a", "b")
+    frequent_meetings = lookup(meetings, pairs, ["a", "b"], "basket", "left_semi")
+    partners = materialize(frequent_meetings.selectExpr("a AS anchor", "basket", "b AS item"))
+    triples = frequent(_meetings(partners, ["anchor"], min_baskets, tile_items), "anchor", "a", "b")
 
     sets = pairs.selectExpr("array(a, b) AS members", "count").union(triples.selectExpr("array(anchor, a, b)", "count"))
     shares = F.transform("members", lambda item: item["count"] / all_baskets)
@@ -77,7 +78,7 @@ def _meetings(members: DataFrame, scope: Sequence[str], min_baskets: int, tile_i
 def _tiled_pairs(members: DataFrame, basket: Sequence[str]) -> DataFrame:
     """The pairs that each basket proposes, one of its ``tiles`` against another at a time."""
     cell = [*basket, "low", "high"]
-    sides = (F.collect_list(F.when(F.col("tile") == F.col(side), F.col("item"))).alias(f"{side}s") for side in cell[-2:])
+    sides = (F.expr(f"collect_list(item) FILTER (WHERE tile = {side}) AS {side}_items") for side in ("low", "high"))
     return (
         members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
         .withColumn("other_tile", F.explode(F.expr("sequence(0, tiles - 1)")))
@@ -85,8 +86,8 @@ def _tiled_pairs(members: DataFrame, basket: Sequence[str]) -> DataFrame:
         .repartition(shuffle_partitions(members.sparkSession), *cell)
         .groupBy(*cell)
         .agg(*sides)
-        .withColumn("x", F.explode("lows"))
-        .withColumn("y", F.explode("highs"))
+        .withColumn("x", F.explode("low_items"))
+        .withColumn("y", F.explode("high_items"))
         .where("low < high OR x < y")
         .select(*basket, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )

@@ -32,7 +32,7 @@ def is_accepted() -> Column:
 def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """Clean and type a sheet, and find the cells that do not fit their column.
 
-    If the table consolidates its rows, they merge first and the merged rows are judged.
+    If the table consolidates its rows, they merge first and the merged rows are checked.
     """
     if spec.consolidation:
         return _check_merged(consolidate(coerce_cells(sheet, spec), spec), spec)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stocktide.operators.skew import lookup
 from stocktide.plans.learning.registry import Trained, aggregate_scores
 from stocktide.plans.stock.inbound import with_slip
+from stocktide.session import materialize
 
 FACTORS = ["ship_method", "factory", "category"]
 
@@ -29,18 +30,17 @@ def learn_arrival_delay(shipments: DataFrame, products: DataFrame, held_out_from
     A few shipments are weeks late for reasons that nothing here shows. Delays are therefore clipped to
     their central range for training, which aims the model at the typical delay and not the mean.
     """
-    rows = shipment_factors(shipments.where("original_eta IS NOT NULL"), products)
     is_held_out = F.col("original_eta") >= held_out_from
-    history, later = rows.where(~is_held_out & F.isnotnull("slip")), rows.where(is_held_out)
+    history, later = (shipment_factors(shipments.where(period), products) for period in (~is_held_out, is_held_out))
+    slips = materialize(history.where("slip IS NOT NULL").groupBy(*FACTORS, "slip").count())
 
     model, median = None, 0
-    if limits := history.agg(F.percentile_approx("slip", [0.05, 0.5, 0.95])).first()[0]:
+    if limits := slips.agg(F.percentile("slip", [0.05, 0.5, 0.95], F.col("count"))).first()[0]:
         low, median, high = limits
         clipped = F.least(F.greatest("slip", F.lit(low)), F.lit(high))
-        cells = history.groupBy(FACTORS).agg(F.avg(clipped).alias("label"), F.count("*").alias("weight"))
         hasher = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=512)
-        regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
-        model = Pipeline(stages=[hasher, regression]).fit(cells)
+        regression = LinearRegression(weightCol="count", solver="normal", regParam=0.01)
+        model = Pipeline(stages=[hasher, regression]).fit(slips.withColumn("label", clipped))
 
     scored = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
     actual = F.col("actual_delay")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -20,7 +20,7 @@ from stocktide.functions.order_lines import STATUSES, OrderStatuses
 from stocktide.horizon import closed_months
 from stocktide.plans.learning.registry import Trained, aggregate_scores
 from stocktide.plans.stock.parts import known_parts
-from stocktide.session import in_parallel, materialize
+from stocktide.session import materialize
 
 HISTORY_MONTHS = 24
 FORECAST_MONTHS = 3
@@ -84,9 +84,7 @@ def learn_demand_forecast(demand: DataFrame, as_of: date) -> Trained:
 
     model = None
     if not parts.isEmpty():
-        regression = LinearRegression(
-            labelCol="actual_units", weightCol="weight", solver="normal", regParam=0.1, fitIntercept=True
-        )
+        regression = LinearRegression(labelCol="actual_units", weightCol="weight", solver="normal", regParam=0.1)
         model = Pipeline(stages=[regression]).fit(_forecast_cases(parts, range(13, known - FORECAST_MONTHS + 1)))
 
     scored = model.transform(held_out) if model else held_out.withColumn("prediction", F.lit(0.0))
@@ -125,11 +123,10 @@ def _forecast_cases(parts: DataFrame, origins: Iterable[int]) -> DataFrame:
     )
 
 
-def learn_demand_segments(demand: DataFrame, segments: int = 4, starts: int = 3) -> tuple[Trained, DataFrame]:
+def learn_demand_segments(demand: DataFrame, segments: int = 4) -> tuple[Trained, DataFrame]:
     """Group parts by their shares of demand per three months, and return each segment's mean profile too.
 
-    K-means runs on the distinct profiles, weighted by their parts, from a few random starts side by
-    side; the tightest grouping wins.
+    K-means runs on the distinct profiles, weighted by their parts, so a crowd of equal ones costs nothing.
     """
     periods = HISTORY_MONTHS // 3
     shares = F.array(*(_sum(F.slice("months", 3 * period + 1, 3)) / F.col("units") for period in range(periods)))
@@ -140,14 +137,13 @@ def learn_demand_segments(demand: DataFrame, segments: int = 4, starts: int = 3)
 
     model = None
     if not profiles.isEmpty():
-        attempts = [KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment") for seed in range(starts)]
-        fitted = in_parallel(demand.sparkSession, lambda attempt: attempt.fit(profiles), attempts)
-        model = PipelineModel([min(fitted, key=lambda grouping: grouping.summary.trainingCost)])
+        model = Pipeline(stages=[KMeans(k=segments, seed=0, weightCol="count", predictionCol="segment")]).fit(profiles)
     grouped = model.transform(parts.withColumns(features)) if model else parts.withColumn("segment", F.lit(0))
 
     mean_profile = F.array(*(F.avg(F.col("profile")[period]) for period in range(periods)))
     means = materialize(grouped.groupBy("segment").agg(F.count("*").alias("parts"), mean_profile.alias("mean_profile")))
     distance = F.sqrt(_sum(F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))))
     # One row per segment, whatever the size of the catalogue.
-    predictions = grouped.join(F.broadcast(means), "segment").select("part_no", "units", "segment", distance.alias("distance"))
+    beside_mean = grouped.join(F.broadcast(means), "segment")
+    predictions = beside_mean.select("part_no", "units", "segment", distance.alias("distance"))
     return Trained(model, predictions, aggregate_scores(summed_squared_distance=F.sum(F.pow("distance", 2)))), means

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -23,37 +23,41 @@ from stocktide.session import materialize
 HASHED_FEATURES = 1 << 14
 
 
-def learn_cancellation_risk(
-    orders: DataFrame, products: DataFrame, held_out_from: date, statuses: OrderStatuses = STATUSES
-) -> Trained:
-    """Score lines ordered from ``held_out_from`` on. Open lines have no outcome yet and never train."""
-    cancelled = F.when(~statuses.is_open(), statuses.is_cancelled())
-    factors = {
-        "contractor": F.col("contractor"),
-        "reply_status": F.col("reply_status"),
-        "category": F.col("category"),
-        "months_ahead": _band(F.datediff("estimated_ship_date", "order_date"), width=60, low=0, high=240),
-    }
-    lines = lookup(orders, products.select("part_no", "category"), "part_no", "line_id")
-    return _learn_risk(lines, "cancelled", cancelled, factors, held_out_from)
-
-
-def learn_late_delivery_risk(
-    orders: DataFrame, products: DataFrame, held_out_from: date, statuses: OrderStatuses = STATUSES
-) -> Trained:
-    """Score firm lines with a requested date, mainly by the slack between that date and the lead time."""
-    firm = lookup(orders.where(statuses.is_firm()), products.select("part_no", "category", "lead_days"), "part_no", "line_id")
-    lines = coerce_dates(firm, ["desired_delivery", "standard_delivery"]).where("desired_delivery IS NOT NULL")
+def cancellation_cases(orders: DataFrame, products: DataFrame, statuses: OrderStatuses = STATUSES) -> DataFrame:
+    """Each line, whether it was ``cancelled``, and its factors. An open line has no outcome yet."""
+    return _cases(
+        lookup(orders, products.select("part_no", "category"), "part_no", "line_id"),
+        F.when(~statuses.is_open(), statuses.is_cancelled()).alias("cancelled"),
+        contractor=F.col("contractor"),
+        reply_status=F.col("reply_status"),
+        category=F.col("category"),
+        months_ahead=_band(F.datediff("estimated_ship_date", "order_date"), width=60, low=0, high=240),
+    )
+
+
+def lateness_cases(orders: DataFrame, products: DataFrame, statuses: OrderStatuses = STATUSES) -> DataFrame:
+    """Each firm line with a requested date, whether it ``was_late``, and its factors.
+
+    The main one is the slack between the requested date and the part's lead time.
+    """
+    master = products.select("part_no", "category", "lead_days")
+    firm = lookup(orders.where(statuses.is_firm()), master, "part_no", "line_id")
     notice = F.datediff("desired_delivery", "order_date").cast("long")
     slack = F.coalesce(notice - F.col("lead_days"), F.datediff("desired_delivery", "standard_delivery"))
-    factors = {
-        "contractor": F.col("contractor"),
-        "category": F.col("category"),
-        "slack": _band(slack, width=3, low=-9, high=21),
-        "notice": _band(notice, width=30, low=0, high=210),
-        "size": F.floor(F.log(4.0, "quantity")),
-    }
-    return _learn_risk(lines, "was_late", F.col("delivery_date") > F.col("desired_delivery"), factors, held_out_from)
+    return _cases(
+        coerce_dates(firm, ["desired_delivery", "standard_delivery"]).where("desired_delivery IS NOT NULL"),
+        (F.col("delivery_date") > F.col("desired_delivery")).alias("was_late"),
+        contractor=F.col("contractor"),
+        category=F.col("category"),
+        slack=_band(slack, width=3, low=-9, high=21),
+        notice=_band(notice, width=30, low=0, high=210),
+        size=F.floor(F.log(4.0, "quantity")),
+    )
+
+
+def _cases(lines: DataFrame, outcome: Column, **factors: Column) -> DataFrame:
+    texts = (F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in factors.items())
+    return lines.select("line_id", outcome, *texts)
 
 
 def _band(days: Column, width: int, low: int, high: int) -> Column:
@@ -61,35 +65,30 @@ def _band(days: Column, width: int, low: int, high: int) -> Column:
     return F.floor(F.when(days < low, low).when(days > high, high).otherwise(days) / width)
 
 
-def _learn_risk(
-    lines: DataFrame, outcome_name: str, outcome: Column, factors: Mapping[str, Column], held_out_from: date
+def learn_risk(
+    cases_of: Callable[[DataFrame, DataFrame], DataFrame], orders: DataFrame, products: DataFrame, held_out_from: date
 ) -> Trained:
-    """Logistic regression on categorical factors.
+    """Fit a logistic regression to the cases ordered before ``held_out_from``, and score the later ones.
 
-    Lines with the same factors and outcome are counted first. The optimiser then iterates over those
+    Cases with the same factors and outcome are counted first. The optimiser then iterates over those
     weighted cells, whose number hardly grows with the order book.
     """
-    rows = lines.select(
-        "line_id",
-        (F.col("order_date") >= held_out_from).alias("is_held_out"),
-        outcome.alias(outcome_name),
-        *(F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in factors.items()),
-    )
-    cells = materialize(
-        rows.where(~F.col("is_held_out") & F.isnotnull(outcome_name))
-        .groupBy(*factors, F.col(outcome_name).cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    later, model, risk = rows.where("is_held_out"), None, F.lit(0.5)
+    is_held_out = F.col("order_date") >= held_out_from
+    history, later = (cases_of(orders.where(period), products) for period in (~is_held_out, is_held_out))
+    key, outcome, *factors = history.columns
+    label = F.col(outcome).cast("double").alias("label")
+    cells = materialize(history.dropna().groupBy(*factors, label).agg(F.count("*").alias("weight")))
+
+    model, risk = None, F.lit(0.5)
     if training_lines := cells.agg(F.sum("weight")).first()[0]:
-        hasher = FeatureHasher(inputCols=list(factors), outputCol="features", numFeatures=HASHED_FEATURES)
+        hasher = FeatureHasher(inputCols=factors, outputCol="features", numFeatures=HASHED_FEATURES)
         # The penalty is a fixed prior on each effect: it tames rare contractors and fades as lines accrue.
         regression = LogisticRegression(
             family="binomial", weightCol="weight", regParam=2 / training_lines, standardization=False, tol=1e-4
         )
         model = Pipeline(stages=[hasher, regression]).fit(cells)
         later, risk = model.transform(later), vector_to_array("probability")[1]
-    return Trained(model, later.select("line_id", outcome_name, risk.alias("risk")), _risk_scores)
+    return Trained(model, later.select(key, outcome, risk.alias("risk")), _risk_scores)
 
 
 def _risk_scores(predictions: DataFrame) -> Scores:

@@ -14,7 +14,7 @@ from stocktide.horizon import DEFAULT_BUSINESS_DATE, closed_months
 from stocktide.plans.learning import demand
 from stocktide.plans.learning.arrivals import learn_arrival_delay
 from stocktide.plans.learning.categories import learn_categories
-from stocktide.plans.learning.order_risks import learn_cancellation_risk, learn_late_delivery_risk
+from stocktide.plans.learning.order_risks import cancellation_cases, lateness_cases, learn_risk
 from stocktide.plans.learning.registry import publish_model
 from stocktide.plans.learning.shortage_risk import shortage_risk
 from stocktide.plans.stock.projection import StockPlan
@@ -44,7 +44,7 @@ def cancellation_risk(
 ) -> DataFrame:
     """The chance that each recent line or open quotation is cancelled."""
     tables = read_tables(spark, data_dir, ORDERS.name, PRODUCTS.name)
-    trained = learn_cancellation_risk(*tables, closed_months(as_of, HELD_OUT_ORDER_MONTHS).start)
+    trained = learn_risk(cancellation_cases, *tables, closed_months(as_of, HELD_OUT_ORDER_MONTHS).start)
     return publish_model(TableStore(spark, target), "cancellation_risk", trained)
 
 
@@ -53,7 +53,7 @@ def late_delivery_risk(
 ) -> DataFrame:
     """The chance that each recent firm line misses its requested date."""
     tables = read_tables(spark, data_dir, ORDERS.name, PRODUCTS.name)
-    trained = learn_late_delivery_risk(*tables, closed_months(as_of, HELD_OUT_ORDER_MONTHS).start)
+    trained = learn_risk(lateness_cases, *tables, closed_months(as_of, HELD_OUT_ORDER_MONTHS).start)
     return publish_model(TableStore(spark, target), "late_delivery_risk", trained)
 
 

@@ -4,7 +4,7 @@ The plain projection takes every date and order at its word. Here only what has
 business date is certain, and three things that have not are learned from history:
 
 * A shipment may slip further, as shipments by the same transport mode have done.
-* An unshipped or open line may be cancelled, as lines with the same reply status have been.
+* An unshipped line may be cancelled, and an open one lapse, like past lines with its reply status.
 * Lines not yet placed arrive at the part's rate of the past year, and ship after the usual wait.
 
 Each shifts the week's balance by a mean and a variance in closed form, and a normal approximation
@@ -35,7 +35,7 @@ def shortage_risk(plan: StockPlan) -> DataFrame:
     """Per merged part and ``week_end``: the planned and the expected balance, its spread and the risk."""
     weeks = week_ends(Period(plan.as_of, plan.horizon.end))
     ledger = plan.ledger(*plan.movements(), _late_arrivals(plan, weeks), _doubtful_lines(plan), _order_rates(plan))
-    lasting = ("doubt_shift", "doubt_variance", "daily_units", "daily_squares")
+    lasting = ("doubt_shift", "doubt_variance", "daily_lines", "daily_units", "daily_squares")
     exposure = F.map_from_arrays(F.lit(weeks), F.lit(_days_of_new_orders_shipped(plan, weeks)))
     weekly = (
         running_balance(ledger, plan.horizon)
@@ -43,30 +43,47 @@ def shortage_risk(plan: StockPlan) -> DataFrame:
         .select("*", F.explode(exposure).alias("week_end", "new_order_days"))
         .where("week_end BETWEEN day AND last_day")
     )
-    mean = F.expr("balance - IF(week_end = day, late_units, 0) + doubt_shift - new_order_days * daily_units")
-    variance = F.expr("IF(week_end = day, late_variance, 0) + doubt_variance + new_order_days * daily_squares")
-    # Balances are whole numbers, so being short means lying below -0.5.
-    margin = (-0.5 - mean) / F.greatest(F.sqrt(variance), F.lit(1e-6))
-    return weekly.select(
+    outlook = weekly.selectExpr(
+        "part_no",
+        "week_end",
+        "balance",
+        "balance - IF(week_end = day, late_units, 0) + doubt_shift AS known_mean",
+        "IF(week_end = day, late_variance, 0) + doubt_variance AS known_variance",
+        "new_order_days * daily_lines AS new_lines",
+        "new_order_days * daily_units AS new_mean",
+        "new_order_days * daily_squares AS new_variance",
+    )
+    return outlook.select(
         "part_no",
         "week_end",
         F.col("balance").alias("planned_balance"),
-        mean.alias("expected_balance"),
-        F.sqrt(variance).alias("balance_deviation"),
-        _normal_probability(margin).alias("shortage_probability"),
+        F.expr("known_mean - new_mean AS expected_balance"),
+        F.expr("sqrt(known_variance + new_variance) AS balance_deviation"),
+        _shortage_probability().alias("shortage_probability"),
     )
 
 
+def _shortage_probability() -> Column:
+    """Weigh two cases, no new line and at least one; a rarely ordered part is far from one bell curve."""
+    known_mean, known_variance, new_mean = F.col("known_mean"), F.col("known_variance"), F.col("new_mean")
+    any_new = -F.expm1(-F.col("new_lines"))
+    mean_if_any = F.try_divide(new_mean, any_new)
+    variance_if_any = F.try_divide(F.col("new_variance") + new_mean**2, any_new) - mean_if_any**2
+    short_if_any = _below_zero(known_mean - mean_if_any, known_variance + variance_if_any)
+    return (1 - any_new) * _below_zero(known_mean, known_variance) + F.zeroifnull(any_new * short_if_any)
+
+
+def _below_zero(mean: Column, variance: Column) -> Column:
+    """The chance that a roughly normal whole number is negative (approximation of Bowling et al., 2009)."""
+    z = (-0.5 - mean) / F.sqrt(F.greatest(variance, F.lit(1e-12)))
+    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z**3))
+
+
 def week_ends(period: Period) -> list[date]:
     """The Sundays of a period, and its last day."""
     return [day for day in period.days() if day.isoweekday() == 7 or day == period.end]
 
 
-def _normal_probability(z: Column) -> Column:
-    """The standard normal distribution function to within 0.0002 (Bowling et al., 2009)."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * F.pow(z, 3)))
-
-
 def _late_arrivals(plan: StockPlan, weeks: list[date]) -> DataFrame:
     """The units that are due by a week's end and may still be out then; they count for that week only.
 
@@ -97,23 +114,33 @@ def _late_arrivals(plan: StockPlan, weeks: list[date]) -> DataFrame:
         .withColumn("day", F.explode(F.lit(weeks)))
         .withColumn("chance", still_out)
         .where("day >= eta AND chance > 0")
-        .selectExpr("part_no", "day", "chance * qty AS late_units", "chance * (1 - chance) * qty * qty AS late_variance")
+        .selectExpr(
+            "part_no", "day", "chance * qty AS late_units", "chance * (1 - chance) * qty * qty AS late_variance"
+        )
     )
 
 
 def _doubtful_lines(plan: StockPlan) -> DataFrame:
-    """From its ship day on, an unshipped firm line may give its units back and an open one may take them."""
+    """From its ship day on, an unshipped firm line may give its units back and an open one may take them.
+
+    An open line must first be decided at all. How many never are shows in the share that is still
+    open after the ship day, against the share that is open before it.
+    """
     statuses = plan.statuses
+    is_open, is_past = statuses.is_open(), ship_day() <= plan.as_of
     orders = plan.orders.fillna({"reply_status": ""}).withColumn("firm", statuses.is_firm().cast("double"))
-    survival = materialize(
-        orders.where(~statuses.is_open() & (ship_day() <= plan.as_of))
-        .groupBy("reply_status")
-        .agg(F.avg("firm").alias("chance"))
+    open_after, open_before = (F.avg(F.when(period, is_open.cast("double"))) for period in (is_past, ~is_past))
+    rates = materialize(
+        orders.groupBy("reply_status").agg(
+            F.avg(F.when(is_past & ~is_open, F.col("firm"))).alias("survives"),
+            F.least(F.try_divide(open_after, open_before), F.lit(1.0)).alias("lapses"),
+        )
     )
-    undecided = statuses.is_open() | (statuses.is_firm() & F.isnull("actual_ship_date"))
+    undecided = is_open | (statuses.is_firm() & F.isnull("actual_ship_date"))
+    chance = F.col("survives") * F.when(is_open, 1 - F.col("lapses")).otherwise(1)
     return (
-        lookup(orders.where(undecided & ships_in(plan.horizon)), survival, "reply_status", "line_id", "inner")
-        .withColumn("day", ship_day())
+        lookup(orders.where(undecided & ships_in(plan.horizon)), rates, "reply_status", "line_id")
+        .withColumns({"day": ship_day(), "chance": chance})
         .selectExpr(
             "part_no",
             "day",
@@ -134,6 +161,7 @@ def _order_rates(plan: StockPlan) -> DataFrame:
     return _past_year(plan).select(
         "part_no",
         F.lit(plan.horizon.start).alias("day"),
+        F.lit(1 / days).alias("daily_lines"),
         (F.col("quantity") / days).alias("daily_units"),
         (F.pow("quantity", 2) / days).alias("daily_squares"),
     )

@@ -1,13 +1,20 @@
-"""Load a folder of xlsx workbooks into the stored tables."""
+"""Load workbooks into the stored tables, straight from a folder or from rows staged earlier.
+
+Either way the files count in order of their names, and merging and keys span all of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.ordering import number_rows
+from stocktide.operators.reshape import stack
+from stocktide.operators.skew import lookup
 from stocktide.plans.loading.refresh import audited, load_sheets
+from stocktide.session import materialize
 from stocktide.sources.store import Snapshot, TableStore
 from stocktide.sources.workbooks import complete_files, file_outcomes, scan_workbooks, sheet_rows, workbook_files
 from stocktide.sources.xlsx_reader import MAX_ROWS
@@ -17,20 +24,32 @@ SKIPPED_FILES = "skipped_files"
 
 
 def ingest_folder(store: TableStore, folder: str, specs: Sequence[TableSpec] = STORED_TABLES) -> Snapshot:
-    """Replace the tables from all workbooks in ``folder``, taken in order of file name, then row.
+    """Replace the tables from all workbooks in ``folder``, unzipping each once.
 
     A file that is unreadable or lacks a sheet adds nothing and is listed in ``skipped_files``.
-    Merging and keys span all files. Each file is unzipped once.
     """
     with audited(store) as run:
-        files = workbook_files(store.spark, folder)
-        turns = number_rows(files.select("src_file"), "file_no", ["src_file"])
-        chunks = run.stage("workbook_chunks", scan_workbooks(files).join(turns, "src_file")).read(store.spark)
+        chunks = materialize(scan_workbooks(workbook_files(store.spark, folder)))
         skipped = file_outcomes(chunks, specs).where("outcome <> 'staged'")
         run.recreate(SKIPPED_FILES, skipped.select("src_file", "outcome", "reason"))
-
         usable = complete_files(chunks, specs)
-        row_id = F.col("file_no") * MAX_ROWS + F.col("src_row")
-        sheets = {spec.name: sheet_rows(usable, spec).withColumn("row_id", row_id).drop("file_no") for spec in specs}
-        load_sheets(run, sheets, specs)
+        load_sheets(run, _in_load_order({spec.name: sheet_rows(usable, spec) for spec in specs}, usable), specs)
+    return run
+
+
+def ingest_staged(store: TableStore, specs: Sequence[TableSpec] = STORED_TABLES) -> Snapshot:
+    """Replace the tables from all the rows that watching a drop folder has staged in the store so far."""
+    with audited(store) as run:
+        staged = {spec.name: run.read(spec.staging_name) for spec in specs}
+        load_sheets(run, _in_load_order(staged, stack(staged.values())), specs)
     return run
+
+
+def _in_load_order(sheets: Mapping[str, DataFrame], files: DataFrame) -> dict[str, DataFrame]:
+    """Give rows a ``row_id``. Only the file names are ranked; the rows need no sort for it."""
+    turns = number_rows(files.select("src_file").distinct(), "file_no", ["src_file"])
+    row_id = F.col("file_no") * MAX_ROWS + F.col("src_row")
+    return {
+        name: lookup(rows, turns, "src_file", "src_row").withColumn("row_id", row_id).drop("file_no")
+        for name, rows in sheets.items()
+    }

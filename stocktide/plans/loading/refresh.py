@@ -56,7 +56,7 @@ def adopt_tables(store: TableStore, data_dir: str, specs: Sequence[TableSpec] =
     return store
 
 
-def judge_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
+def screen_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """A checked frame of a whole sheet, with the table's keys enforced and its serial numbers given."""
     if spec.serial and not spec.unique:
         ranged = check_rows(sheet.repartitionByRange("row_id"), spec)
@@ -73,6 +73,7 @@ def stage_checked(run: Transaction, checked: DataFrame, spec: TableSpec) -> tupl
     """Write a checked frame once, as its accepted rows and its rejects."""
     rows = explain_faults(checked, spec)
     if spec.position:
+        # The position column may share its name with an origin column, which rejects must keep.
         place_in_file = F.col(spec.position) if spec.position in rows.columns else None
         rows = rows.withColumn(spec.position, F.when(is_accepted(), F.col("row_id")).otherwise(place_in_file))
     accepted, rejected = run.stage_split(spec.name, rows, is_accepted())
@@ -80,7 +81,7 @@ def stage_checked(run: Transaction, checked: DataFrame, spec: TableSpec) -> tupl
 
 
 def _load_table(run: Transaction, sheet: DataFrame, spec: TableSpec, recreate: bool) -> None:
-    accepted, rejected = stage_checked(run, judge_rows(sheet, spec), spec)
+    accepted, rejected = stage_checked(run, screen_rows(sheet, spec), spec)
     # Tables made here keep ``row_id`` to trace a row to its sheet; adopted ones keep their definition.
     traced = recreate or spec.name not in run.tables or "row_id" in run.tables[spec.name].schema.names
     loaded = accepted.select([*spec.schema.names, *(["row_id"] if traced else [])])

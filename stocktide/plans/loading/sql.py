@@ -10,7 +10,8 @@ _READERS = {CellType.TEXT: str, CellType.DATE: as_date, CellType.INTEGER: as_int
 
 def unfit(cell: str, cell_type: CellType) -> str:
     """Whether a cleaned cell is present but cannot be stored as the type."""
-    return f"({cell} IS NOT NULL AND {too_long(cell) if cell_type is CellType.TEXT else _READERS[cell_type](cell) + ' IS NULL'})"
+    fault = too_long(cell) if cell_type is CellType.TEXT else f"{_READERS[cell_type](cell)} IS NULL"
+    return f"({cell} IS NOT NULL AND {fault})"
 
 
 def cleaned_sheet(spec: TableSpec) -> str:
@@ -97,11 +98,11 @@ FROM coerced_shipments t JOIN clean_factory_shipment c USING (row_id)
 
 
 def _audit_row(spec: TableSpec) -> str:
-    judged = "merged_shipments" if spec.consolidation else spec.sheet_table
+    checked = "merged_shipments" if spec.consolidation else spec.sheet_table
     return f"""
       SELECT table_name, (SELECT count(*) FROM {spec.name}) AS rows_before,
              (SELECT count(*) FROM {spec.sheet_table}) AS rows_read, row_count AS rows_loaded,
-             (SELECT count(*) FROM {judged}) - row_count AS rows_rejected, control_total
+             (SELECT count(*) FROM {checked}) - row_count AS rows_rejected, control_total
       FROM ({totals_of(spec, "new_" + spec.name)})"""
 
 

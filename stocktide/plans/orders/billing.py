@@ -14,7 +14,8 @@ _AMOUNTS = ("amount", "amount_with_tax")
 
 
 def _with_amounts(lines: DataFrame) -> DataFrame:
-    return clean_columns(lines, _AMOUNTS).withColumns({name: read_money(name).cast("decimal(38,2)") for name in _AMOUNTS})
+    summable = {name: read_money(name).cast("decimal(38,2)") for name in _AMOUNTS}
+    return clean_columns(lines, _AMOUNTS).withColumns(summable)
 
 
 def _amount_totals(where: Column | None = None) -> list[Column]:
@@ -53,19 +54,18 @@ def monthly_billing(orders: DataFrame, customers: DataFrame, statuses: OrderStat
     A line without a code takes its contractor's listed one. That is looked up once per contractor
     and month, after the lines have been summed.
     """
-    uncoded_contractor = F.when(F.isnull("customer_code"), F.col("contractor"))
+    # Coded lines need no match. Joining them on their code keeps them from piling up under a null key.
+    billed_to = F.coalesce("customer_code", "contractor").alias("billed_to")
+    unpriced = F.count_if(F.isnull("amount")).alias("unpriced_lines")
     monthly = (
         _with_amounts(orders.where(statuses.is_firm() & F.isnotnull("actual_ship_date")))
-        .groupBy("customer_code", uncoded_contractor.alias("contractor"), F.trunc("actual_ship_date", "month").alias("ship_month"))
-        .agg(F.count("*").alias("order_lines"), *_amount_totals(), F.count_if(F.isnull("amount")).alias("unpriced_lines"))
+        .groupBy("customer_code", billed_to, F.trunc("actual_ship_date", "month").alias("ship_month"))
+        .agg(F.count("*").alias("order_lines"), *_amount_totals(), unpriced)
     )
     listed = customers.selectExpr("contractor AS billed_to", "customer_code AS listed_code")
-    # Coded rows need no match. Joining them on their code keeps them from piling up under a null key.
-    billed_to = F.coalesce("customer_code", "contractor")
     year_so_far = Window.partitionBy("customer_code", F.year("ship_month")).orderBy("ship_month")
     return (
-        monthly.withColumn("billed_to", billed_to)
-        .join(listed, "billed_to", "left")
+        monthly.join(listed, "billed_to", "left")
         .groupBy(F.coalesce("customer_code", "listed_code").alias("customer_code"), "ship_month")
         .agg(*(F.sum(name).alias(name) for name in ("order_lines", "net_amount", "gross_amount", "unpriced_lines")))
         .withColumn("net_year_to_date", F.sum("net_amount").over(year_so_far))

@@ -27,8 +27,9 @@ def _sheets(spark: SparkSession, data_dir: str, *specs: TableSpec) -> sheets.She
 
 def workbook_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every raw cell of every workbook. Files that cannot be opened go to the table ``unreadable_files``."""
+    chunks = scan_workbook_table(spark, data_dir)
     with TableStore(spark, target).transaction() as run:
-        readable, unreadable = run.stage_split("workbook_chunks", scan_workbook_table(spark, data_dir), F.isnull("problem"))
+        readable, unreadable = run.stage_split("workbook_chunks", chunks, F.isnull("problem"))
         run.recreate("workbook_chunks", readable)
         run.recreate("unreadable_files", unreadable.select(["file_id", "problem"]))
     return workbook_cells(run.read("workbook_chunks"))

@@ -65,6 +65,7 @@ def quality_profile(sheets: Sheets) -> DataFrame:
         .groupBy(*column, "value")
         .agg(F.count("*").alias("cells"), F.count_if(F.col("value") != F.col("raw_value")).alias("rewritten"))
     )
+    # One row per declared column, whatever the size of the sheets.
     declared = literal_rows(
         cells.sparkSession,
         [(spec.sheet_table, mapped.name, mapped.type.name) for spec in sheets for mapped in spec.columns],
@@ -75,7 +76,7 @@ def quality_profile(sheets: Sheets) -> DataFrame:
         unfit = is_over_long("value") if kind is CellType.TEXT else F.isnull(read_as("value", kind))
         misfit = misfit.when(F.col("cell_type") == kind.name, unfit)
     return (
-        stack([values.join(declared, column), declared])
+        stack([values.join(F.broadcast(declared), column), declared])
         .groupBy(*column)
         .agg(
             total("cells").alias("row_count"),

@@ -150,7 +150,8 @@ WITH usual AS (
   QUALIFY row_number() OVER (PARTITION BY contractor ORDER BY count(*) DESC, customer_code) = 1)
 SELECT contractor, count(c.contractor) > 0 AS is_listed, any_value(c.customer_code) AS listed_code,
        count(line_id) AS order_lines, count(line_id) - count(o.customer_code) AS uncoded_lines,
-       count(*) FILTER (WHERE o.customer_code <> c.customer_code) AS differing_lines, any_value(usual_code) AS usual_code
+       count(*) FILTER (WHERE o.customer_code <> c.customer_code) AS differing_lines,
+       any_value(usual_code) AS usual_code
 FROM order_info o FULL JOIN customer_codes c USING (contractor) LEFT JOIN usual USING (contractor)
 WHERE contractor IS NOT NULL GROUP BY 1
 """

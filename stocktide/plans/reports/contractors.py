@@ -7,27 +7,32 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import total
 from stocktide.sources.store import TableStore
-from stocktide.sources.workbook_export import SheetLayout, publish_workbooks
+from stocktide.sources.workbook_export import SheetLayout, file_number, is_for_empty_text, publish_workbooks
 from stocktide.sources.workbooks import scan_workbooks
 
 CONTRACTOR_WORKBOOKS = "contractor_workbooks"
 ORDER_LAYOUT = SheetLayout("orders")
+_CONTROL_COLUMNS = ("line_id", "contractor", "quantity", "actual_ship_date")
 
 
-def export_contractor_workbooks(orders: DataFrame, reports: TableStore, layout: SheetLayout = ORDER_LAYOUT) -> DataFrame:
+def export_contractor_workbooks(
+    orders: DataFrame, reports: TableStore, layout: SheetLayout = ORDER_LAYOUT
+) -> DataFrame:
     """Write each contractor's lines in ``line_id`` order, and return control totals read back from every file."""
     files = publish_workbooks(orders, reports, CONTRACTOR_WORKBOOKS, layout, order=["line_id"], by="contractor")
+    column_no = {name: orders.columns.index(name) + 1 for name in _CONTROL_COLUMNS}
 
     def cell(name: str) -> Column:
-        return F.get("cells", orders.columns.index(name))
+        return F.get("cells", column_no[name] - 1)
 
     line_id = cell("line_id").cast("long")
-    # An empty name and no name both read back as a blank cell, but only a name gives the file a digest.
-    unnamed = F.when(F.col("src_file").contains(F.md5(F.lit(""))), "")
+    rows_or_error = F.when(F.isnull("problem"), F.col("rows")).otherwise(F.raise_error(F.col("problem")))
+    # An empty name and no name both read back as a blank cell; the file's name tells them apart.
+    contractor = F.coalesce(cell("contractor"), F.when(is_for_empty_text("file_name"), ""))
     return (
-        scan_workbooks(files)
-        .select("src_file", F.inline(F.when(F.isnull("problem"), F.col("rows")).otherwise(F.raise_error(F.col("problem")))))
-        .groupBy("src_file", F.coalesce(cell("contractor"), unnamed).alias("contractor"))
+        scan_workbooks(files, only_columns=column_no.values())
+        .select(F.col("src_file").alias("file_name"), F.inline(rows_or_error))
+        .groupBy("file_name", contractor.alias("contractor"))
         .agg(
             F.min(line_id).alias("first_line_id"),
             F.count("*").alias("line_count"),
@@ -35,14 +40,8 @@ def export_contractor_workbooks(orders: DataFrame, reports: TableStore, layout:
             total(cell("quantity").cast("long")).alias("units"),
             F.count_if(F.isnull(cell("actual_ship_date"))).alias("unshipped"),
         )
+        .withColumn("file_no", file_number("file_name"))
         .select(
-            "first_line_id",
-            "contractor",
-            F.regexp_extract("src_file", r"-(\d+)\.xlsx$", 1).cast("int").alias("file_no"),
-            "line_count",
-            "last_line_id",
-            "units",
-            "unshipped",
-            F.col("src_file").alias("file_name"),
+            "first_line_id", "contractor", "file_no", "line_count", "last_line_id", "units", "unshipped", "file_name"
         )
     )

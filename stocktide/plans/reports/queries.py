@@ -60,7 +60,10 @@ def load_then_project(
 
 
 def report_snapshots(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_times: Sequence[datetime] = DEFAULT_SNAPSHOT_TIMES
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_times: Sequence[datetime] = DEFAULT_SNAPSHOT_TIMES,
 ) -> DataFrame:
     """Save a projection for each run time in one report folder, and summarise all that it then holds."""
     reports = TableStore(spark, target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from stocktide.functions.sql import as_date, cleaned
 from stocktide.horizon import DEFAULT_BUSINESS_DATE, planning_horizon
 from stocktide.plans.loading.sql import loaded_sheet
-from stocktide.plans.stock.sql import INVENTORY_PROJECTION_SQL, PROJECTED, PROJECTED_FROM_SHEETS, balances, counted_parts
+from stocktide.plans.stock import sql as stock
 from stocktide.specs import CUSTOMERS, ORDERS, PRODUCTS, UNIQUE_ORDERS
 
 
@@ -26,13 +26,13 @@ WITH {loaded_sheet(UNIQUE_ORDERS)}, {loaded_sheet(PRODUCTS)}, {loaded_sheet(CUST
 """
 
 LOAD_THEN_PROJECT_SQL = f"""
-WITH {PROJECTED_FROM_SHEETS}
+WITH {stock.PROJECTED_FROM_SHEETS}
 SELECT part_no, day, model, balance, balance < 0 AS is_short
 FROM new_balances LEFT JOIN new_product_info USING (part_no)
 """
 
 REPORT_SNAPSHOTS_SQL = f"""
-WITH {PROJECTED}, {balances("april", start="2025-04-01")}
+WITH {stock.PROJECTED}, {stock.balances("april", start="2025-04-01")}
 SELECT run_stamp, part_no, min(day) AS first_day, count(*) AS day_count, min(balance) AS lowest_balance,
        last(balance ORDER BY day) AS closing_balance
 FROM (SELECT '2025-03-15_09-05' AS run_stamp, * FROM balances UNION ALL SELECT '2025-04-01_18-30', * FROM april)
@@ -40,7 +40,7 @@ GROUP BY run_stamp, part_no
 """
 
 FORMATTED_STOCK_REPORT_SQL = f"""
-WITH {PROJECTED}
+WITH {stock.PROJECTED}
 SELECT part_no, strftime(day, '%Y-%m-%d') AS day_text, coalesce(model, '') AS model_text,
        format('{{:,}}', balance) AS balance_text,
        CASE WHEN balance < 0 AND day = last_day(day) THEN 'short_month_end' WHEN balance < 0 THEN 'short'
@@ -49,7 +49,7 @@ FROM balances LEFT JOIN product_info USING (part_no)
 """
 
 REPORT_ROWS = f"""
-WITH {counted_parts()},
+WITH {stock.counted_parts()},
 places AS (
   SELECT merged_no, min(rule_no) AS first_rule,
          coalesce(min(src_row) FILTER (WHERE kind IS NULL), arg_min(src_row, rule_no) FILTER (WHERE kind = 'pair'))
@@ -67,7 +67,7 @@ _BALANCE_BY_DAY = ", ".join(
 
 INVENTORY_REPORT_SQL = f"""
 SELECT report_row, part_no, model, {_BALANCE_BY_DAY}
-FROM ({INVENTORY_PROJECTION_SQL}) JOIN ({REPORT_ROWS}) USING (part_no) GROUP BY ALL
+FROM ({stock.INVENTORY_PROJECTION_SQL}) JOIN ({REPORT_ROWS}) USING (part_no) GROUP BY ALL
 """
 
 COLUMN_WIDTHS_SQL = " UNION ALL ".join(

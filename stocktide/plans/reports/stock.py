@@ -66,7 +66,8 @@ def stock_matrix(plan: StockPlan) -> DataFrame:
     than a pivot with one aggregate per day.
     """
     stretch = F.struct("day", F.array_repeat("balance", step_days()).alias("balances"))
-    series = plan.steps().groupBy("part_no").agg(F.flatten(F.sort_array(F.collect_list(stretch))["balances"]).alias("days"))
+    in_order = F.sort_array(F.collect_list(stretch))
+    series = plan.steps().groupBy("part_no").agg(F.flatten(in_order["balances"]).alias("days"))
     return (
         attach_master(series, plan.products, "model")
         .join(report_order(plan.products, plan.aliases, plan.exclusions), "part_no")

@@ -80,7 +80,8 @@ def truncate_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_eta_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment row's arrival year, stated or taken from its date."""
-    return validation.coerce_cells(read_sheet(spark, data_dir, SHIPMENTS), SHIPMENTS).select("row_id", "eta", "eta_year")
+    coerced = validation.coerce_cells(read_sheet(spark, data_dir, SHIPMENTS), SHIPMENTS)
+    return coerced.select("row_id", "eta", "eta_year")
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ORDERS.name).select("line_id", label.alias("line_label"))
 
 
-# Judging rows
+# Checking rows
 
 
 def cast_to_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def enforce_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipment rows merged per part and arrival day, before their quantity is cut and judged."""
+    """Shipment rows merged per part and arrival day, before their quantity is cut and checked."""
     coerced = validation.coerce_cells(read_sheet(spark, data_dir, SHIPMENTS), SHIPMENTS)
     return validation.consolidate(coerced, SHIPMENTS).select("part_no", "eta", "qty", "po_no", "row_count")
 

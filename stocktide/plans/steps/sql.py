@@ -88,7 +88,8 @@ FROM ({loading.REFRESH_ALL_TABLES_SQL}) WHERE table_name <> 'total'
 """
 
 VIEW_SCAN_SQL = f"""
-SELECT s.* REPLACE (desired_delivery AS desired_date) FROM ({reports.SUMMARY_EXPORT_SQL}) s JOIN order_info USING (line_id)
+SELECT s.* REPLACE (desired_delivery AS desired_date)
+FROM ({reports.SUMMARY_EXPORT_SQL}) s JOIN order_info USING (line_id)
 """
 
 SELECT_INPUTS_SQL = f"""
@@ -177,13 +178,15 @@ REPORT_ORDER_SQL = reports.REPORT_ROWS
 PIVOT_REPORT_SQL = reports.INVENTORY_REPORT_SQL
 
 FORMAT_VALUES_SQL = """
-SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '') FROM (SELECT * REPLACE (format('{:,}', qty) AS qty) FROM factory_shipment)
+SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '')
+FROM (SELECT * REPLACE (format('{:,}', qty) AS qty) FROM factory_shipment)
 """
 
 REPORT_SNAPSHOT_SQL = stock.INVENTORY_PROJECTION_SQL
 
 WORKBOOK_SINK_SQL = f"""
 SELECT header, count(*) AS cells
-FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM ({reports.SUMMARY_EXPORT_SQL})) ON COLUMNS(*) INTO NAME header VALUE cell)
+FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM ({reports.SUMMARY_EXPORT_SQL}))
+      ON COLUMNS(*) INTO NAME header VALUE cell)
 WHERE cell <> '' GROUP BY header
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.aggregates import total
 from stocktide.functions.order_lines import ship_day
 from stocktide.horizon import add_months
 from stocktide.plans.stock.parts import attach_master

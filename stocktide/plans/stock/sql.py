@@ -176,26 +176,27 @@ FROM movements SEMI JOIN product_info USING (part_no) WHERE firm AND day {HORIZO
 """
 
 _WATCHED = ("QRM-2400-H", "QRM-2410-H", "NKB-0300-E", "JFN-0420-F", "VCB-0700-A")
+_WATCHED_SUMS = ", ".join(
+    summed("units", f"part_no = '{part}'") + " AS " + part.lower().replace("-", "_") for part in _WATCHED
+)
 
 PIVOT_MOVEMENTS_SQL = f"""
 WITH {IN_AND_OUT}, known AS (SELECT * FROM movements SEMI JOIN product_info USING (part_no) WHERE firm)
-SELECT direction, day,
-       {", ".join(summed("units", f"part_no = '{part}'") + " AS " + part.lower().replace("-", "_") for part in _WATCHED)},
-       {summed("units", f"part_no NOT IN {_WATCHED}")} AS other_parts
+SELECT direction, day, {_WATCHED_SUMS}, {summed("units", f"part_no NOT IN {_WATCHED}")} AS other_parts
 FROM (SELECT unnest(['in', 'out']) AS direction, day FROM {CALENDAR}) LEFT JOIN known USING (direction, day)
 GROUP BY direction, day
 """
 
 MOVEMENT_RECONCILIATION_SQL = f"""
 WITH {IN_AND_OUT},
-judged AS (
+classed AS (
   SELECT *, CASE WHEN NOT firm THEN 'not_firm' WHEN day IS NULL THEN 'undated'
                  WHEN day < DATE '2025-03-01' THEN 'before_horizon' WHEN day > DATE '2025-08-28' THEN 'after_horizon'
                  WHEN part_no IS NULL OR part_no NOT IN (SELECT part_no FROM product_info) THEN 'unknown_part'
                  WHEN part_no IN (SELECT part_no FROM product_exclusions) THEN 'excluded' ELSE 'counted' END AS outcome
   FROM movements)
 SELECT direction, outcome, count(*) AS row_count, {summed("units")} AS units, count(DISTINCT part_no) AS part_count
-FROM judged GROUP BY direction, outcome
+FROM classed GROUP BY direction, outcome
 """
 
 SUPPLY_DEMAND_ROLLUP_SQL = f"""

@@ -11,15 +11,20 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -68,11 +73,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
 
-    Unlike a checkpoint, a table has a known size for planning joins, and can be read by column.
+    Unlike a checkpoint, a table has a known size for planning joins, and can be read by column. The
+    new folder made for it here is removed when the application ends.
     """
-    folder = new_folder(df.sparkSession, "scratch")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    df.write.mode("errorifexists").parquet(folder.uri)
+    folder.file_system.deleteOnExit(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.uri)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -16,18 +16,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._path_type(str(path))
-        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(location).toString()
+        self.path = self._path_type(str(path))
+        self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self.file_system.makeQualified(self.path).toString()
 
     def _child(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
 
     def has(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
+        return self.file_system.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
+        stream = self.file_system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,12 +36,12 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; an existing one is never replaced."""
         draft = self._child(f"draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+        if self.has(name) or not self.file_system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
 

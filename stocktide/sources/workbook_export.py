@@ -95,6 +95,16 @@ def _file_stem(sheet_name: str, by: str | None) -> Column:
     return F.concat_ws("-", F.lit(sheet_name), readable, F.md5(value))
 
 
+def file_number(file_name: str) -> Column:
+    """Which of its group's files an exported workbook is, from 1."""
+    return F.regexp_extract(file_name, r"-(\d+)\.xlsx$", 1).cast("int")
+
+
+def is_for_empty_text(file_name: str) -> Column:
+    """Whether an exported workbook holds the group whose value is empty text rather than null."""
+    return F.col(file_name).contains(F.md5(F.lit("")))
+
+
 def _with_file_no(rows: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
     """Rank the rows of each group across the cluster, but only if some group overflows a file."""
     if rows.groupBy("_stem").count().where(F.col("count") > rows_per_file).isEmpty():

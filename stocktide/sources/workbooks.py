@@ -8,7 +8,8 @@ are DataFrame operations on the chunks, and need no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence, Set
+from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -65,10 +66,13 @@ def empty_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return literal_rows(spark, [(name, b"") for name in names], "src_file string, content binary")
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
-    """Open each ``content`` and return its chunks, keeping the files' other columns as their origin."""
-    origin = files.drop("content").schema
-    return files.mapInArrow(_scan, T.StructType([*origin, *from_arrow_schema(_CHUNK)]))
+def scan_workbooks(files: DataFrame, only_columns: Iterable[int] = ()) -> DataFrame:
+    """Open each ``content`` and return its chunks, keeping the files' other columns as their origin.
+
+    With ``only_columns``, numbered from 1, all other cells are skipped as if they were empty.
+    """
+    schema = T.StructType([*files.drop("content").schema, *from_arrow_schema(_CHUNK)])
+    return files.mapInArrow(partial(_scan, only_columns=frozenset(only_columns)), schema)
 
 
 def scan_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +80,14 @@ def scan_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_workbooks(spread(read_table(spark, data_dir, WORKBOOKS).select("file_id", "content"), "file_id"))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], only_columns: Set[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         origins = batch.drop_columns("content")
         for index, content in enumerate(batch["content"]):
             # A file is read to its end before any of it is passed on, as damage may lie anywhere.
             try:
-                chunks = [pa.RecordBatch.from_pylist([chunk], _CHUNK) for chunk in _chunks(content.as_py() or b"")]
+                book = Workbook(content.as_py() or b"")
+                chunks = [pa.RecordBatch.from_pylist([chunk], _CHUNK) for chunk in _chunks(book, only_columns)]
             except UNREADABLE as error:
                 chunks = [pa.RecordBatch.from_pylist([{"problem": f"{type(error).__name__}: {error}"}], _CHUNK)]
             origin = origins.take([index])
@@ -90,12 +95,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([*origin.columns, *chunk.columns], [*origin.schema.names, *_CHUNK.names])
 
 
-def _chunks(content: bytes) -> Iterator[dict]:
-    book = Workbook(content)
+def _chunks(book: Workbook, only_columns: Set[int]) -> Iterator[dict]:
     if not book.sheets:
         raise ValueError("the workbook has no sheet")
     for name in book.sheets:
-        rows = book.rows(name)
+        rows = book.rows(name, only_columns)
         top_row_no, headers = top_row = next(rows, (1, []))
         if top_row_no > 1:
             headers, rows = [], chain([top_row], rows)

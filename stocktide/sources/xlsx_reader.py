@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from datetime import date, timedelta
 from functools import cache
 from io import BytesIO
@@ -20,6 +20,7 @@ UNREADABLE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, LookupEr
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+_PIECE_BYTES = 1 << 14
 
 # The built-in number formats that show a calendar date, East Asian ones included (ECMA-376, 18.8.30).
 BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 34, 35, 36, *range(50, 59)}
@@ -54,18 +55,20 @@ class Workbook:
         counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._epoch = date(1904, 1, 1) if counts_from_1904 else date(1899, 12, 30)
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._children(parts["sharedStrings"], "*", "si") if "sharedStrings" in parts else ()
         self._strings = [self._string(item) for item in shared]
 
-    def rows(self, sheet_name: str) -> Iterator[Row]:
+    def rows(self, sheet_name: str, only_columns: Set[int] = frozenset()) -> Iterator[Row]:
         """Each row with a non-empty cell, as its number and its raw texts by column; empty cells are null."""
         row_no, value_tag, cell_tag = 0, f"{self._ns}v", f"{self._ns}c"
         column_number = cache(_column_number)
-        for row in self._elements(self.sheets[sheet_name], "row"):
+        for row in self._children(self.sheets[sheet_name], "*/{*}sheetData", "row"):
             row_no = int(row.get("r", row_no + 1))
             texts, column_no = {}, 0
             for cell in row.findall(cell_tag):
                 column_no = column_number(cell.get("r", "").rstrip(digits)) or column_no + 1
+                if only_columns and column_no not in only_columns:
+                    continue
                 if text := self._cell_text(cell, cell.findtext(value_tag)):
                     texts[column_no] = text
             if not 0 < row_no <= MAX_ROWS or max(texts, default=0) > MAX_COLUMNS:
@@ -118,13 +121,18 @@ class Workbook:
             for link in links
         }
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        tag = self._ns + name
+    def _children(self, part: str, parent_path: str, name: str) -> Iterator[Element]:
+        """Parse a part piece by piece, handing over and forgetting one element's children as they complete."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._zip.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while piece := stream.read(_PIECE_BYTES):
+                parser.feed(piece)
+                for parent in document.findall(parent_path):
+                    yield from (child for child in parent[:-1] if child.tag == self._ns + name)
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/{self._ns}{name}")
 
 
 def _column_number(letters: str) -> int:

@@ -63,7 +63,7 @@ _FROZEN_HEADER = (
 )
 
 # Characters that XML cannot carry, and the underscore of text that only looks like their escape.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
 
 def column_letters(number: int) -> str:

@@ -89,6 +89,11 @@ class TableSpec:
         """The table that quarantines rows which could not be stored in this one."""
         return f"{self.name}_rejects"
 
+    @property
+    def staging_name(self) -> str:
+        """The table in which raw rows from a watched drop folder wait to be loaded into this one."""
+        return f"{self.name}_staged"
+
     @property
     def schema(self) -> T.StructType:
         """The stored columns: the generated key if any, the mapped ones, then the load position."""

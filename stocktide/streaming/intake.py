@@ -16,10 +16,6 @@ from stocktide.streaming.sink import write_to_store
 INTAKE_LOG = "workbook_intake"
 
 
-def staging_table(spec: TableSpec) -> str:
-    return f"staged_{spec.sheet_table}"
-
-
 def watch_workbooks(
     folder: str,
     store: TableStore,
@@ -37,11 +33,14 @@ def watch_workbooks(
         empty = workbooks.empty_workbook_files(run.spark, folder)
         if INTAKE_LOG in run.tables:
             empty = empty.join(run.read(INTAKE_LOG).where("outcome = 'unreadable'"), "src_file", "left_anti")
-        chunks = run.stage("workbook_chunks", workbooks.scan_workbooks(files.unionByName(empty))).read(run.spark)
-        usable = workbooks.complete_files(chunks, specs)
-        additions = {staging_table(spec): workbooks.sheet_rows(usable, spec) for spec in specs}
-        additions[INTAKE_LOG] = workbooks.file_outcomes(chunks, specs)
-        in_parallel(run.spark, lambda name: run.append(name, additions[name]), list(additions))
+        chunks = workbooks.scan_workbooks(files.unionByName(empty)).persist()
+        try:
+            run.append(INTAKE_LOG, workbooks.file_outcomes(chunks, specs))
+            usable = workbooks.complete_files(chunks, specs)
+            staged = {spec.staging_name: workbooks.sheet_rows(usable, spec) for spec in specs}
+            in_parallel(run.spark, lambda name: run.append(name, staged[name]), list(staged))
+        finally:
+            chunks.unpersist()
 
     arrivals = workbooks.stream_workbook_files(store.spark, folder, files_per_batch)
     return write_to_store(arrivals, store, INTAKE_LOG, apply, every)

@@ -30,7 +30,8 @@ def stream_order_validation(
     accepted = tables.read(sheets.ACCEPTED_ORDERS).select(
         "row_id", "src_file", F.lit(True).alias("accepted"), "part_no", "quantity", ship_day().alias("ship_day")
     )
-    return stack([accepted, tables.read(sheets.QUARANTINED_ORDERS).selectExpr("row_id", "src_file", "false AS accepted")])
+    rejected = tables.read(sheets.QUARANTINED_ORDERS).selectExpr("row_id", "src_file", "false AS accepted")
+    return stack([accepted, rejected])
 
 
 def stream_shipment_consolidation(

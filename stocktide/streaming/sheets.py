@@ -80,8 +80,9 @@ def track_order_lines(rows: DataFrame, store: TableStore, every: str | None = No
 
 def _newest(versions: DataFrame) -> DataFrame:
     latest_then_lowest_id = F.struct("saved_at", F.bitwise_not("row_id"))
+    newest = F.max_by(F.struct(_LINE_VERSION), latest_then_lowest_id)
     return (
         versions.groupBy(_LINE_KEY)
-        .agg(F.max_by(F.struct(_LINE_VERSION), latest_then_lowest_id).alias("line"), F.sum("versions").alias("versions"))
+        .agg(newest.alias("line"), F.sum("versions").alias("versions"))
         .select(*_LINE_KEY, "line.*", "versions")
     )

@@ -22,8 +22,35 @@ HOT_PART = "QRM-2400-H"
 PLAIN_PARTS = [HOT_PART, "QRM-2410-H", "A", "B", "AB", "BA", "ABB", "ab", "007", "", "😀", "ﬁx", *"CDEFGH"]
 VARIANTS = ["A(free)", "B(free)", "GONE(free)", "(free)", "A(Brework)", "C(Brework)", "C(Drework)", "E(Drework)"]
 STRAY_PARTS = [None, "ＡＢ", " A", "A ", "QRM-2040-H", "QRM-240-H", "qrm-2400-hh", "N/A", "ZZZZZZ", "A2025-03-01"]
-TEXTS = [None, "", " ", "x", " pad　", "a,b", 'say "hi"', "two\r\nlines\n", "=1+1", "0", "#N/A", "ｶﾞｲﾄﾞ㈱", "😀", "\\", "#c"]
-STATUSES = [None, "ordered", "ordered", "ordered", "Cancel", "cancel ", "cancel", "double cancel", "quotation", "confirming"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "x",
+    " pad\u3000",
+    "a,b",
+    'say "hi"',
+    "two\r\nlines\n",
+    "=1+1",
+    "0",
+    "#N/A",
+    "ｶﾞｲﾄﾞ㈱",
+    "😀",
+    "\\",
+    "#c",
+]
+STATUSES = [
+    None,
+    "ordered",
+    "ordered",
+    "ordered",
+    "Cancel",
+    "cancel ",
+    "cancel",
+    "double cancel",
+    "quotation",
+    "confirming",
+]
 DATE_TEXTS = [
     "2025-03-04", "2025/3/4", "2025-3-31 23:59:59", "45717", "45730.75", "２０２５／４／１", " 2025-08-28\n", "9999-12-31",
 ]
@@ -41,7 +68,9 @@ SCHEMAS = {
     },
     "product_aliases": pa.schema({"variant_no": "string", "main_no": "string", "kind": "string", "rule_no": "int64"}),
     "product_exclusions": pa.schema({"part_no": "string"}),
-    "workbooks": pa.schema({"file_id": "int64", "file_name": "string", "saved_at": pa.timestamp("us"), "content": "binary"}),
+    "workbooks": pa.schema(
+        {"file_id": "int64", "file_name": "string", "saved_at": pa.timestamp("us"), "content": "binary"}
+    ),
 }
 
 
@@ -169,13 +198,20 @@ class AwkwardTables:
 
     def _origin(self, row_id: int) -> dict:
         file_no = self.random.randrange(6)
-        return {"row_id": row_id, "src_file": f"{file_no}.xlsx", "src_row": row_id % 97, "saved_at": datetime(2025, 3, 9, file_no)}
+        return {
+            "row_id": row_id,
+            "src_file": f"{file_no}.xlsx",
+            "src_row": row_id % 97,
+            "saved_at": datetime(2025, 3, 9, file_no),
+        }
 
     def _cells(self, spec: TableSpec) -> dict[str, str | None]:
         usual = {CellType.TEXT: TEXTS, CellType.DATE: [None, *DATE_TEXTS], CellType.INTEGER: [None, *NUMBER_TEXTS]}
         faulty = {CellType.TEXT: LONG_TEXTS, CellType.DATE: BAD_DATES, CellType.INTEGER: BAD_NUMBERS}
         cells = {column.name: self.pick(usual[column.type]) for column in spec.columns}
-        cells |= {name: value for name, value in [("part_no", self._part()), ("status", self.pick(STATUSES))] if name in cells}
+        cells |= {
+            name: value for name, value in [("part_no", self._part()), ("status", self.pick(STATUSES))] if name in cells
+        }
         for column in self.random.sample(spec.columns, self.pick([0, 0, 0, 0, 1, 2])):
             cells[column.name] = self.pick(faulty[column.type])
         return cells if self.random.random() < 0.98 else dict.fromkeys(cells)
@@ -184,7 +220,7 @@ class AwkwardTables:
         sheets = {"notes": [[], [None, "no header"]], "more": [["Due Date "], ["45717"]]}
         for spec in STORED_TABLES:
             columns = self.random.sample(spec.columns, len(spec.columns) - self.pick([0, 0, 1]))
-            headers = [self._hot(f"　{column.header} ", [column.header]) for column in columns]
+            headers = [self._hot(f"\u3000{column.header} ", [column.header]) for column in columns]
             rows = [self._cells(spec) for _ in range(self.pick([0, 6, 12]))]
             if self.random.random() < 0.93:
                 body = [[*(row[column.name] for column in columns), "extra"] for row in rows]

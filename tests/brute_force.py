@@ -1,4 +1,4 @@
-"""A plain maximum flow, to judge transfer plans by."""
+"""A plain maximum flow, to compare transfer plans with."""
 
 from __future__ import annotations
 

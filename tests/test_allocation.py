@@ -40,7 +40,12 @@ def test_whole_lines_of_one_part_cut_into_many_blocks(wide_spark, tmp_path):
         "product_info": [{"part_no": "A", "month_end_stock": -40, "src_row": 1}],
         "factory_shipment": [{"shipment_key": str(day), "part_no": "A", "eta": day, "qty": 611} for day in days[1:]],
         "order_info": [
-            {"line_id": number, "part_no": "A", "actual_ship_date": chance.choice(days), "quantity": chance.choice([7, 10, 10, 90])}
+            {
+                "line_id": number,
+                "part_no": "A",
+                "actual_ship_date": chance.choice(days),
+                "quantity": chance.choice([7, 10, 10, 90]),
+            }
             for number in range(500)
         ],
     }

@@ -29,9 +29,9 @@ def assert_reads(spark, expected: dict, *readers):
 
 
 def test_cleaning(spark):
-    widths = {"ＡＢ－１２": "AB-12", "ｶﾞｲﾄﾞ": "ガイド", "㈱①": "(株)1", "a　b": "a b"}
+    widths = {"ＡＢ－１２": "AB-12", "ｶﾞｲﾄﾞ": "ガイド", "㈱①": "(株)1", "a\u3000b": "a b"}
     hyphens = {"\N{HYPHEN}": "-", "\N{NON-BREAKING HYPHEN}": "-", "\N{MINUS SIGN}": "\N{MINUS SIGN}"}
-    padding = {"　a\t": "a", "\x1fa\nb\x85": "a\nb", " \r\n": None, "": None, None: None}
+    padding = {"\u3000a\t": "a", "\x1fa\nb\x85": "a\nb", " \r\n": None, "": None, None: None}
     markers = {"N/A": None, " N/A": "N/A", "Ｎ／Ａ": "N/A", "none": "none"}
     assert_reads(spark, widths | hyphens | padding | markers)
 
@@ -44,12 +44,26 @@ def test_every_character_cleans_as_in_python(spark):
 
 def test_dates(spark):
     march_4 = dict.fromkeys(["2025-3-4", "2025/03/04", "2025/3/4 23:59:59", "45720", "45720.99"], date(2025, 3, 4))
-    unreadable = ["TBD", "2025-02-30", "20250304", "2025-03/04", "1899-12-31", "2025-03-04 24:00:00", "2025-03-04T00:00:00"]
+    unreadable = [
+        "TBD",
+        "2025-02-30",
+        "20250304",
+        "2025-03/04",
+        "1899-12-31",
+        "2025-03-04 24:00:00",
+        "2025-03-04T00:00:00",
+    ]
     assert_reads(spark, march_4 | dict.fromkeys(unreadable), cells.read_date)
 
 
 def test_numbers(spark):
-    readable = {"12.0": 12, "1e3": 1000, "+.5": Decimal("0.5"), "-0.0000005": Decimal("-0.000001"), "9" * 20: 10**20 - 1}
+    readable = {
+        "12.0": 12,
+        "1e3": 1000,
+        "+.5": Decimal("0.5"),
+        "-0.0000005": Decimal("-0.000001"),
+        "9" * 20: 10**20 - 1,
+    }
     extreme = {"1e-99999999": 0, "0e999": 0, "1e99999999999": None, "1e20": None}
     assert_reads(spark, readable | extreme | dict.fromkeys(["1,200", "12d", "Infinity", "0x1", "."]), cells.read_number)
 

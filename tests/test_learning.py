@@ -1,4 +1,4 @@
-"""Models are judged on rows they never saw, and must give every row a usable answer."""
+"""Models are scored on rows they never saw, and must give every row a usable answer."""
 
 from __future__ import annotations
 
@@ -88,7 +88,8 @@ def test_awkward_rows_all_get_a_usable_prediction(spark, awkward_dir, model):
 
 def test_arrival_delay_beats_the_training_median_and_can_be_reloaded(spark, sample_dir, store):
     found = predict(queries.arrival_delay_model, spark, sample_dir, store.root)
-    ((median,),) = sql_rows(sample_dir, "SELECT median(eta - original_eta) FROM factory_shipment WHERE original_eta < '2024-12-01'")
+    training_median = "SELECT median(eta - original_eta) FROM factory_shipment WHERE original_eta < '2024-12-01'"
+    ((median,),) = sql_rows(sample_dir, training_median)
     error = (found.actual_delay - found.predicted_delay).abs().mean()
     assert error <= 0.9 * (found.actual_delay - median).abs().mean()
     assert saved_scores(store, "arrival_delay")["mean_absolute_error"] == pytest.approx(error)
@@ -98,7 +99,9 @@ def test_arrival_delay_beats_the_training_median_and_can_be_reloaded(spark, samp
     assert found.shipment_key.map(again).tolist() == pytest.approx(found.predicted_delay.tolist())
 
 
-@pytest.mark.parametrize(("model", "least_area"), [(queries.cancellation_risk, 0.62), (queries.late_delivery_risk, 0.75)])
+@pytest.mark.parametrize(
+    ("model", "least_area"), [(queries.cancellation_risk, 0.62), (queries.late_delivery_risk, 0.75)]
+)
 def test_risks_rank_held_out_lines(spark, sample_dir, store, model, least_area):
     labelled = predict(model, spark, sample_dir, store.root).dropna()
     outcomes = labelled.iloc[:, 1].astype(bool)
@@ -114,7 +117,8 @@ def test_the_forecast_beats_zero_and_the_last_month(spark, sample_dir, store):
                    FROM {DEMAND} WHERE order_date < '2024-12-01' GROUP BY ALL"""
     found = found.merge(pd.DataFrame(sql_rows(sample_dir, training), columns=["part_no", "usual", "november"]))
     own, *naive = (
-        ((found.actual_units - forecast) ** 2 / (1 + found.usual)).sum() for forecast in (found.forecast_units, 0, found.november)
+        ((found.actual_units - forecast) ** 2 / (1 + found.usual)).sum()
+        for forecast in (found.forecast_units, 0, found.november)
     )
     assert own < min(naive)
     assert saved_scores(store, "demand_forecast")["weighted_squared_error"] == pytest.approx(own)
@@ -132,7 +136,8 @@ def test_held_out_months_do_not_reach_the_forecast(spark, sample_dir):
 
 def test_segments_are_tight_and_distances_are_to_their_true_means(spark, sample_dir, store):
     found = predict(queries.demand_segments, spark, sample_dir, store.root).set_index("part_no").sort_index()
-    by_period = f"SELECT part_no, date_diff('month', DATE '2023-03-01', order_date) // 3, sum(quantity) FROM {DEMAND} GROUP BY ALL"
+    by_period = f"""SELECT part_no, date_diff('month', DATE '2023-03-01', order_date) // 3, sum(quantity)
+                    FROM {DEMAND} GROUP BY ALL"""
     units = pd.DataFrame(sql_rows(sample_dir, by_period)).pivot(index=0, columns=1, values=2).fillna(0)
     profiles = units.div(found.units, axis=0)
     by_segment = profiles.groupby(found.segment)
@@ -168,15 +173,22 @@ def test_shortage_risk_agrees_with_a_simulation(spark, tmp_path):
     due = [{"original_eta": week_end, "eta": week_end}] * 20
     tables = {
         "product_info": [{"part_no": "A", "month_end_stock": 33, "src_row": 1}],
-        "order_info": [{"line_id": n, "part_no": "A", "quantity": 2, **line} for n, line in enumerate(history + pending)],
-        "factory_shipment": [{"shipment_key": str(n), "part_no": "A", "qty": 3, **row} for n, row in enumerate(arrived + due)],
+        "order_info": [
+            {"line_id": n, "part_no": "A", "quantity": 2, **line} for n, line in enumerate(history + pending)
+        ],
+        "factory_shipment": [
+            {"shipment_key": str(n), "part_no": "A", "qty": 3, **row} for n, row in enumerate(arrived + due)
+        ],
     }
-    risk = queries.shortage_risk_forecast(spark, write_tables(tmp_path, tables)).where(F.col("week_end") == week_end).first()
+    forecast = queries.shortage_risk_forecast(spark, write_tables(tmp_path, tables))
+    risk = forecast.where(F.col("week_end") == week_end).first()
 
     draw, runs = np.random.default_rng(1), 200_000
     new_lines = draw.poisson(((week_end - today).days - 7) / 5, runs)
-    balances = 33 + 3 * draw.binomial(20, 0.5, runs) - 2 * draw.binomial(30, 0.8, runs) - 2 * new_lines
-    assert risk.planned_balance == 33 + 60 - 30
+    # The last line of the past year shipped in March, out of the opening stock.
+    on_hand = 33 - 2
+    balances = on_hand + 3 * draw.binomial(20, 0.5, runs) - 2 * draw.binomial(30, 0.8, runs) - 2 * new_lines
+    assert risk.planned_balance == on_hand + 60 - 30
     assert (risk.expected_balance, risk.balance_deviation) == pytest.approx((balances.mean(), balances.std()), abs=0.1)
     assert risk.shortage_probability == pytest.approx((balances < 0).mean(), abs=0.01)
 
@@ -196,7 +208,8 @@ def test_shortage_risk_foresees_past_shortages_better_than_the_projection(spark,
     shipments = actual.shipments.withColumn("eta", F.when(F.col("eta") > then, first_estimate).otherwise(F.col("eta")))
 
     came_to_pass = shortage_risk(actual).selectExpr("part_no", "week_end", "int(planned_balance < 0) AS was_short")
-    scored = shortage_risk(replace(actual, orders=orders, shipments=shipments)).join(came_to_pass, ["part_no", "week_end"])
+    foreseen = shortage_risk(replace(actual, orders=orders, shipments=shipments))
+    scored = foreseen.join(came_to_pass, ["part_no", "week_end"])
     own, plain = scored.selectExpr(
         "avg(pow(shortage_probability - was_short, 2))", "avg(pow(int(planned_balance < 0) - was_short, 2))"
     ).first()

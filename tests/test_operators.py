@@ -74,7 +74,9 @@ def test_first_rows_are_found_without_gathering_a_hot_key(skewed, skewed_rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(wide_spark, skewed, how):
-    names = literal_rows(wide_spark, [("hot", "H"), ("a", "A"), ("unused", "U"), (None, "N")], "key string, name string")
+    names = literal_rows(
+        wide_spark, [("hot", "H"), ("a", "A"), ("unused", "U"), (None, "N")], "key string, name string"
+    )
     facts = skewed.replace("b", None)
     assert_same_rows(rows_of(lookup(facts, names, "key", "id", how)), rows_of(facts.join(names, "key", how)))
 
@@ -106,7 +108,10 @@ def test_components_of_a_long_path_a_hub_and_scraps(wide_spark):
 def test_chains_end_or_run_into_cycles(spark):
     chain = [(f"n{number}", f"n{number + 1}") for number in range(70)]
     cyclic = [("a", "b"), ("b", "c"), ("c", "a"), ("into", "a"), ("self", "self")]
-    expected = [*((node, "n70", 70 - at) for at, (node, _) in enumerate(chain)), *((node, None, None) for node, _ in cyclic)]
+    expected = [
+        *((node, "n70", 70 - at) for at, (node, _) in enumerate(chain)),
+        *((node, None, None) for node, _ in cyclic),
+    ]
     assert_same_rows(rows_of(follow_chains(literal_rows(spark, chain + cyclic, "node string, next string"))), expected)
 
 
@@ -138,7 +143,9 @@ def test_nearest_entries_miss_no_match(spark):
         matches = [word] if word in entries else sorted(one_edit_from(word) & set(entries))
         if matches:
             expected.append((word, int(word not in entries), len(matches), matches[0]))
-    queries, dictionary = (literal_rows(spark, zip(side, side, strict=True), "id string, word string") for side in (words, entries))
+    queries, dictionary = (
+        literal_rows(spark, zip(side, side, strict=True), "id string, word string") for side in (words, entries)
+    )
     assert_same_rows(rows_of(nearest_entries(queries, dictionary)), expected)
 
 

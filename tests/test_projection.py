@@ -23,7 +23,13 @@ def march(day: int) -> date:
 
 @pytest.fixture(scope="module")
 def plan(spark) -> StockPlan:
-    products = [(1, "A", 10, "M-A"), (2, "A(free)", 2, "M-AF"), (4, "B", None, "M-B"), (3, "C(free)", 5, "M-C"), (5, "FEE", 99, "")]
+    products = [
+        (1, "A", 10, "M-A"),
+        (2, "A(free)", 2, "M-AF"),
+        (4, "B", None, "M-B"),
+        (3, "C(free)", 5, "M-C"),
+        (5, "FEE", 99, ""),
+    ]
     shipments = [
         ("A", date(2025, 2, 28), 100, "open"),
         ("A", march(1), 5, "open"),
@@ -43,7 +49,11 @@ def plan(spark) -> StockPlan:
         ("A", None, None, 1, "ordered"),
     ]
     return StockPlan(
-        literal_rows(spark, orders, "part_no string, actual_ship_date date, estimated_ship_date date, quantity int, status string"),
+        literal_rows(
+            spark,
+            orders,
+            "part_no string, actual_ship_date date, estimated_ship_date date, quantity int, status string",
+        ),
         literal_rows(spark, shipments, "part_no string, eta date, qty int, status string"),
         literal_rows(spark, products, "src_row long, part_no string, month_end_stock int, model string"),
         alias_rules(spark, {"A(free)": "A", "B(free)": "B", "C(free)": "C"}, {}),
@@ -81,7 +91,9 @@ def test_date_length_and_statuses_are_parameters(plan):
 
 def test_report_order_keeps_a_renamed_part_in_place_and_puts_a_created_one_last(spark, plan):
     def order(aliases) -> list[str]:
-        return [part for part, *_ in rows_of(report_order(plan.products, aliases, plan.exclusions).orderBy("report_row"))]
+        return [
+            part for part, *_ in rows_of(report_order(plan.products, aliases, plan.exclusions).orderBy("report_row"))
+        ]
 
     assert order(plan.aliases) == ["A", "C", "B"]
     assert order(alias_rules(spark, {}, {"C": ["C(free)"], "A": ["A(free)"]})) == ["A", "B", "C"]

@@ -37,7 +37,8 @@ def outcomes(request: pytest.FixtureRequest, spark: SparkSession, wide_spark: Sp
     pool = ThreadPoolExecutor(6)
 
     def start(name: str, data: str) -> Future:
-        return pool.submit(check, wide_spark if data == "awkward" else spark, name, request.getfixturevalue(f"{data}_dir"))
+        session = wide_spark if data == "awkward" else spark
+        return pool.submit(check, session, name, request.getfixturevalue(f"{data}_dir"))
 
     yield {(params["name"], params["data"]): start(**params) for params in selected}
     pool.shutdown(cancel_futures=True)

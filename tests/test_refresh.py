@@ -67,7 +67,8 @@ def test_shipments_merge_before_they_are_judged(store, tmp_path):
         rows_of(loaded.select("shipment_key", "eta", "qty", "po_no", "eta_year")),
         [("AB2025-03-04", date(2025, 3, 4), 12, "P2", "2025"), ("AB", None, 0, None, None)],
     )
-    assert [(row.src_row, row.reasons, row.raw_cells["qty"]) for row in rejects] == [(6, {"qty": "out_of_range"}, "2e9")]
+    (too_many,) = rejects
+    assert (too_many.src_row, too_many.reasons, too_many.raw_cells["qty"]) == (6, {"qty": "out_of_range"}, "2e9")
 
 
 def test_the_older_order_rule_keeps_the_first_line_and_records_repeats(store, tmp_path):
@@ -115,10 +116,13 @@ def test_another_layout_needs_a_recreate(store, awkward_dir):
         refresh_from_folder(store, awkward_dir, [PRICE_LIST])
     tables = refresh_from_folder(store, awkward_dir, [PRICE_LIST], recreate=True)
     assert tables.read(PRODUCTS.name).columns == [*PRICE_LIST.column_names, "row_id"]
-    assert tables.read(AUDIT).where("committed").first().unmapped_columns == ["remark", "pack_mark", "month_end_stock", "memo"]
+    audit = tables.read(AUDIT).where("committed").first()
+    assert audit.unmapped_columns == ["remark", "pack_mark", "month_end_stock", "memo"]
 
 
-@pytest.mark.parametrize(("merge", "spec"), [(queries.upsert_products, PRODUCTS), (queries.upsert_shipments, SHIPMENTS)])
+@pytest.mark.parametrize(
+    ("merge", "spec"), [(queries.upsert_products, PRODUCTS), (queries.upsert_shipments, SHIPMENTS)]
+)
 def test_merging_the_same_sheet_again_changes_nothing(spark, store, awkward_dir, merge, spec):
     merge(spark, awkward_dir, store.root)
     once = store.read(spec.name)

@@ -13,8 +13,10 @@ from tests.compare import rows_of, sql_rows
 def assert_reach_is_close(estimates, data_dir: str, since: str) -> None:
     exact = sql_rows(
         data_dir,
-        f"""SELECT part_no, CAST(date_trunc('quarter', order_date) AS DATE) AS quarter, count(*), count(DISTINCT station_name)
-            FROM order_info WHERE {FIRM} AND part_no IS NOT NULL AND station_name IS NOT NULL AND order_date >= '{since}'
+        f"""SELECT part_no, CAST(date_trunc('quarter', order_date) AS DATE) AS quarter,
+                   count(*), count(DISTINCT station_name)
+            FROM order_info
+            WHERE {FIRM} AND part_no IS NOT NULL AND station_name IS NOT NULL AND order_date >= '{since}'
             GROUP BY ROLLUP (part_no, quarter)""",
     )
     found = {(part, quarter): rest for part, quarter, *rest in rows_of(estimates)}
@@ -34,7 +36,8 @@ def test_lead_time_quantiles(case):
     exact = sql_rows(
         case[1],
         f"""SELECT part_no, lead_days, list_sort(list(delivery_date - order_date))
-            FROM order_info JOIN product_info USING (part_no) WHERE {FIRM} AND delivery_date >= order_date GROUP BY ALL""",
+            FROM order_info JOIN product_info USING (part_no)
+            WHERE {FIRM} AND delivery_date >= order_date GROUP BY ALL""",
     )
     found = {part: rest for part, *rest in rows_of(queries.approx_lead_time_quantiles(*case))}
     assert len(found) == len(exact)

@@ -66,7 +66,9 @@ def test_upserts_supersede_by_key_across_a_compaction(spark, store, monkeypatch)
 
 
 def test_csv_keeps_awkward_text_and_tells_null_from_empty(spark, store):
-    rows = [(text, number, text) for number, text in enumerate([*TEXTS, '"', '""', "\\N", "\r", "\t", 'a\\"', "x" * 9000])]
+    rows = [
+        (text, number, text) for number, text in enumerate([*TEXTS, '"', '""', "\\N", "\r", "\t", 'a\\"', "x" * 9000])
+    ]
     report = literal_rows(spark, rows, "first string, number int, last string")
     assert_same_rows(rows_of(write_report(report, store, "notes", RUN_TIME, "csv")), rows)
 

@@ -10,14 +10,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stocktide.plans.loading.ingest import ingest_folder, ingest_staged
 from stocktide.sources.files import Folder
 from stocktide.sources.store import TableStore
-from stocktide.specs import ORDERS, SHIPMENTS, STORED_TABLES
+from stocktide.specs import ORDERS, PRODUCTS, SHIPMENTS, STORED_TABLES
 from stocktide.streaming import queries, sql
-from stocktide.streaming.intake import INTAKE_LOG, staging_table, watch_workbooks
+from stocktide.streaming.intake import INTAKE_LOG, watch_workbooks
 from tests.awkward import add_file, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.xlsx_samples import mapped_rows, sheet_for, unpack
+from tests.xlsx_samples import is_complete, mapped_rows, unpack
 
 STREAMED = (ORDERS.name, SHIPMENTS.name, ORDERS.sheet_table, SHIPMENTS.sheet_table)
 
@@ -89,7 +90,7 @@ def test_each_workbook_is_staged_once_or_set_aside(store: TableStore, tmp_path:
     def outcome(sheets: dict | None) -> str:
         if sheets is None:
             return "unreadable"
-        return "staged" if all(sheet_for(sheets, spec) for spec in STORED_TABLES) else "incomplete"
+        return "staged" if is_complete(sheets) else "incomplete"
 
     log = store.read(INTAKE_LOG).collect()
     expected = [(name, outcome(sheets)) for name, sheets in (books | {"empty.xlsx": None}).items()]
@@ -102,5 +103,9 @@ def test_each_workbook_is_staged_once_or_set_aside(store: TableStore, tmp_path:
             if outcome(sheets) == "staged"
             for row in mapped_rows(sheets, spec)
         ]
-        assert_same_rows(rows_of(store.read(staging_table(spec))), staged)
+        assert_same_rows(rows_of(store.read(spec.staging_name)), staged)
         assert sum(row[f"{spec.name}_rows"] for row in log) == len(staged)
+
+    from_folder = ingest_folder(TableStore(store.spark), str(drop)).read(PRODUCTS.name)
+    from_staging = ingest_staged(store, [PRODUCTS]).read(PRODUCTS.name)
+    assert_same_rows(*(rows_of(table.select(PRODUCTS.column_names)) for table in (from_staging, from_folder)))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 from io import BytesIO
 from itertools import batched
 from pathlib import Path
 from zipfile import ZipFile
 
-import pytest
-
 from stocktide.plans.loading import sql as loading_sql
 from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder
 from stocktide.plans.loading.refresh import audit_summary
@@ -26,12 +24,13 @@ from stocktide.sources.xlsx_reader import Workbook, is_date_format
 from stocktide.sources.xlsx_writer import Style
 from stocktide.specs import ORDERS, PRODUCTS, STORED_TABLES
 from tests.awkward import TEXTS, sheet_of, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.plain_cells import to_date
-from tests.xlsx_samples import books_of, mapped_rows, package, read_cells, sheet_for, unpack, workbook_of
+from tests.xlsx_samples import books_of, is_complete, mapped_rows, package, read_cells, sheet_for, unpack, workbook_of
 
-STYLES = """<numFmts><numFmt numFmtId="164" formatCode="yyyy/m/d;@"/><numFmt numFmtId="165" formatCode="0&quot; days&quot;"/>
-    </numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+STYLES = """<numFmts><numFmt numFmtId="164" formatCode="yyyy/m/d;@"/>
+    <numFmt numFmtId="165" formatCode="0&quot; days&quot;"/></numFmts>
+    <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
 
 
 def body_cells(data_dir: str) -> list[tuple]:
@@ -45,7 +44,8 @@ def body_cells(data_dir: str) -> list[tuple]:
 
 
 def test_every_kind_of_cell():
-    strings = "<si><r><t>電</t></r><r><t>設</t></r><rPh><t>デンセツ</t></rPh></si><si><t>a_x000D__x005F_x0041_</t></si><si><t/></si>"
+    strings = """<si><r><t>電</t></r><r><t>設</t></r><rPh><t>デンセツ</t></rPh></si>
+        <si><t>a_x000D__x005F_x0041_</t></si><si><t/></si>"""
     rows = """
         <row r="2"><c r="B2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c></row>
         <row><c s="1"><v>45717.9</v></c><c s="2"><v>45718</v></c><c s="3"><v>30</v></c><c><v>1.50E+2</v></c></row>
@@ -66,14 +66,21 @@ def test_dates_counted_from_1904():
 
 def test_date_formats():
     assert all(map(is_date_format, ["yyyy-mm-dd h:mm", '[$-411]ggge"年"m"月"d"日"', "mmm"]))
-    assert not any(map(is_date_format, ["General", '0" days"', r"0\d", "#,##0;[Red]-#,##0", "h:mm", "[h]:mm", "0.0E+00"]))
+    assert not any(
+        map(is_date_format, ["General", '0" days"', r"0\d", "#,##0;[Red]-#,##0", "h:mm", "[h]:mm", "0.0E+00"])
+    )
 
 
 def test_a_file_damaged_in_its_last_sheet_gives_no_cells(spark):
     long_sheet = [["n"], *([str(number)] for number in range(1200))]
-    files = [(1, workbook_of({"long": long_sheet})), (2, package({"good": "<row/><row><c><v>1</v></c></row>", "bad": "<row>"}))]
+    files = [
+        (1, workbook_of({"long": long_sheet})),
+        (2, package({"good": "<row/><row><c><v>1</v></c></row>", "bad": "<row>"})),
+    ]
     chunks = scan_workbooks(literal_rows(spark, files, "file_id long, content binary"))
-    assert_same_rows(rows_of(workbook_cells(chunks)), [(1, "long", number + 2, 1, "n", str(number)) for number in range(1200)])
+    assert_same_rows(
+        rows_of(workbook_cells(chunks)), [(1, "long", number + 2, 1, "n", str(number)) for number in range(1200)]
+    )
     assert [row.file_id for row in chunks.where("problem LIKE 'ParseError%'").collect()] == [2]
 
 
@@ -132,7 +139,7 @@ def test_headers_are_trimmed_and_columns_mapped(spark, awkward_dir):
 def test_a_folder_loads_like_its_sheets_laid_end_to_end(case, tmp_path):
     session, data_dir = case
     books = unpack(data_dir, tmp_path / "drop 受注")
-    complete = {name: sheets for name, sheets in books.items() if sheets and all(sheet_for(sheets, spec) for spec in STORED_TABLES)}
+    complete = {name: sheets for name, sheets in books.items() if is_complete(sheets)}
     scanned = {
         spec.sheet_table: sheet_of([row for sheets in complete.values() for row in mapped_rows(sheets, spec)])
         for spec in STORED_TABLES
@@ -171,13 +178,14 @@ def test_contractor_workbooks_hold_every_line_once_and_in_order(wide_spark, awkw
             for column_no, value in enumerate(values, 1)
             if value not in (None, "")
         }
-        assert (row.first_line_id, row.last_line_id, row.line_count) == (filed[0]["line_id"], filed[-1]["line_id"], len(filed))
+        assert (row.first_line_id, row.last_line_id) == (filed[0]["line_id"], filed[-1]["line_id"])
+        assert row.line_count == len(filed)
         assert row.units == sum(line["quantity"] or 0 for line in filed)
         assert row.unshipped == sum(line["actual_ship_date"] is None for line in filed)
 
 
 def test_text_survives_as_text_and_a_repeated_export_replaces_the_set(spark, store):
-    texts = [text for text in (*TEXTS, "\x00\x1f￿", "_x0041_", "_x0041\x01", "a_b", "</t>&amp;", "007") if text]
+    texts = [text for text in (*TEXTS, "\x00\x1f\uffff", "_x0041_", "_x0041\x01", "a_b", "</t>&amp;", "007") if text]
     rows = literal_rows(spark, enumerate(texts), "id int, `a<b` string")
     publish_workbooks(rows, store, "set", SheetLayout("s"), ["id"], by="a<b")
     (file,) = publish_workbooks(rows, store, "set", SheetLayout("s"), ["id"]).collect()
@@ -195,4 +203,5 @@ def test_the_stock_workbook_is_the_matrix_with_bold_month_ends(spark, store, awk
         written = [cells.get((row_no, column_no), "") for column_no in range(1, len(values) + 1)]
         assert written == ["" if value is None else str(value) for value in values]
     xml = ZipFile(BytesIO(file.content)).read("xl/worksheets/sheet1.xml").decode()
-    assert cells[1, 34] == "2025-03-31" and f'r="AH2" s="{Style.BOLD_BALANCE}"' in xml and f'r="AG2" s="{Style.BALANCE}"' in xml
+    assert cells[1, 34] == "2025-03-31"
+    assert f'r="AH2" s="{Style.BOLD_BALANCE}"' in xml and f'r="AG2" s="{Style.BALANCE}"' in xml

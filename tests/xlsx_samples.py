@@ -11,7 +11,7 @@ from xml.dom import minidom
 from xml.sax.saxutils import escape
 from zipfile import BadZipFile, ZipFile
 
-from stocktide.specs import TableSpec
+from stocktide.specs import STORED_TABLES, TableSpec
 from tests.compare import sql_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -25,7 +25,9 @@ def package(sheets: dict[str, str], strings: str = "", styles: str = "", setting
     """A workbook from the inner XML of its sheets, shared strings and styles."""
 
     def links(*entries: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(entries))
+        items = (
+            f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(entries)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     listed = "".join(f'<sheet name="{name}" r:id="r{number}"/>' for number, name in enumerate(sheets))
@@ -33,7 +35,9 @@ def package(sheets: dict[str, str], strings: str = "", styles: str = "", setting
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{listed}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(*worksheets, ("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")),
+        "xl/_rels/workbook.xml.rels": links(
+            *worksheets, ("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")
+        ),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
     }
@@ -76,9 +80,15 @@ def read_cells(content: bytes) -> dict[str, Cells] | None:
 
     strings = [text_of(item, "t") for item in find("xl/sharedStrings.xml", "si")]
     custom = find("xl/styles.xml", "numFmt")
-    date_formats = {"14", *(item.getAttribute("numFmtId") for item in custom if "yy" in item.getAttribute("formatCode"))}
+    date_formats = {
+        "14",
+        *(item.getAttribute("numFmtId") for item in custom if "yy" in item.getAttribute("formatCode")),
+    }
     formats = [xf.getAttribute("numFmtId") for xf in find("xl/styles.xml", "xf") if xf.parentNode.tagName == "cellXfs"]
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in find("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in find("xl/_rels/workbook.xml.rels", "Relationship")
+    }
 
     sheets = {}
     for sheet in find("xl/workbook.xml", "sheet"):
@@ -97,14 +107,19 @@ def read_cells(content: bytes) -> dict[str, Cells] | None:
 
 def books_of(data_dir: str) -> dict[int, dict[str, Cells] | None]:
     """The cells of each workbook in a data folder's table, by ``file_id``."""
-    return {file_id: read_cells(content) for file_id, content in sql_rows(data_dir, "SELECT file_id, content FROM workbooks")}
+    return {
+        file_id: read_cells(content)
+        for file_id, content in sql_rows(data_dir, "SELECT file_id, content FROM workbooks")
+    }
 
 
 def unpack(data_dir: str, folder: Path) -> dict[str, dict[str, Cells] | None]:
     """Write a data folder's workbooks as files named in arrival order, and return their cells by name."""
     folder.mkdir()
     books = {}
-    for number, (name, content) in enumerate(sql_rows(data_dir, "SELECT file_name, content FROM workbooks ORDER BY file_id")):
+    for number, (name, content) in enumerate(
+        sql_rows(data_dir, "SELECT file_name, content FROM workbooks ORDER BY file_id")
+    ):
         path = folder / f"{number:04} {name}"
         path.write_bytes(content)
         books[path.name] = read_cells(content)
@@ -115,6 +130,10 @@ def sheet_for(sheets: dict[str, Cells], spec: TableSpec) -> Cells | None:
     return next((sheets[name] for name in spec.sheet_names if name in sheets), None)
 
 
+def is_complete(sheets: dict[str, Cells] | None) -> bool:
+    return sheets is not None and all(sheet_for(sheets, spec) is not None for spec in STORED_TABLES)
+
+
 def mapped_rows(sheets: dict[str, Cells], spec: TableSpec) -> list[dict]:
     """A table's data rows in a workbook, as ``src_row`` and the raw cells by stored name."""
     cells = sheet_for(sheets, spec) or {}
