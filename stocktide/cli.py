@@ -11,7 +11,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.plans.loading.database import INPUT_SOURCES, reload_table
+from stocktide.plans.loading.database import INPUT_SOURCES, publish_tables
 from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder, ingest_staged
 from stocktide.plans.loading.refresh import audit_summary, refresh_from_folder
 from stocktide.plans.reports import stock, summary
@@ -19,7 +19,7 @@ from stocktide.plans.stock.projection import StockPlan
 from stocktide.session import build_session
 from stocktide.sources.database import Database
 from stocktide.sources.store import TableStore
-from stocktide.sources.tables import ALIASES, EXCLUSIONS, read_sheet, read_tables
+from stocktide.sources.tables import ALIASES, EXCLUSIONS, read_tables
 from stocktide.specs import ORDERS, PRODUCTS, SHIPMENTS, choose_tables
 from stocktide.streaming.intake import watch_workbooks
 
@@ -72,12 +72,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     audit_summary(refresh_from_folder(TableStore(spark, args.store), args.data_dir, args.only)).show()
 
 
-def _reload_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace database tables from scanned sheets, keeping rejects and the audit in a store."""
-    store, database = TableStore(spark, args.store), Database.from_session(spark)
-    for spec in args.only:
-        reload_table(store, read_sheet(spark, args.data_dir, spec), spec, database, args.table_prefix + spec.name)
-        audit_summary(store.snapshot()).show()
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the database's tables by a store's, in one transaction."""
+    publish_tables(TableStore(spark, args.store).snapshot(), Database.from_session(spark), args.only, args.table_prefix)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +91,8 @@ def _project(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         database = Database.from_session(spark)
         split_by = {source.table: source.split_by for source in INPUT_SOURCES.values()}
-        stored = (database.read(spark, spec.name, split_by[spec.name]) for spec in (ORDERS, SHIPMENTS, PRODUCTS))
+        names = (ORDERS.name, SHIPMENTS.name, PRODUCTS.name)
+        stored = (database.read(spark, args.table_prefix + name, split_by[name]) for name in names)
         plan = StockPlan(*stored, *lists, **rules)
     STOCK_REPORTS[args.format](plan, TableStore(spark, args.reports), args.run_time)
 
@@ -143,9 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "folder", "store")
     staged = command("ingest-staged", _ingest_staged, "store")
     refresh = command("refresh", _refresh, "data_dir", "store")
-    reload_database = command("reload-database", _reload_database, "data_dir", "store")
-    reload_database.add_argument("--table-prefix", default="", help="put before each table's name, such as a schema")
-    for load in (ingest, staged, refresh, reload_database):
+    publish = command("publish", _publish, "store")
+    for load in (ingest, staged, refresh, publish):
         load.add_argument("--only", type=choose_tables, default="all", help="one table's name, or all")
 
     watch = command("watch", _watch, "folder", "store")
@@ -155,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     project.add_argument("--lists", required=True, help="the data folder with the alias and exclusion lists")
     project.add_argument("--days", type=int, default=180, help="days to project beyond the first of the month")
     project.add_argument("--format", choices=STOCK_REPORTS, default="xlsx")
+    for user in (publish, project):
+        user.add_argument("--table-prefix", default="", help="what precedes a table's name in the database")
 
     export = command("export", _export, "view", "reports")
     export.add_argument("--date-columns", nargs="*", default=summary.SUMMARY_DATES)

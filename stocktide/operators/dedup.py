@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stocktide.operators.skew import salt
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first whole row per key; null keys equal each other.
 
     Spark applies this limit before the shuffle too, so a hot key sends one row per input task.
@@ -19,7 +19,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def flag_first(df: DataFrame, name: str, keys: Sequence[str], row_id: str, eligible: Column) -> DataFrame:
+def flag_first(df: DataFrame, name: str, keys: Sequence[str | Column], row_id: str, eligible: Column) -> DataFrame:
     """Keep every row, and mark in ``name`` the eligible one with the lowest ``row_id`` per key.
 
     Rows first compete within scattered heats. Only the winners of those then meet, while all other

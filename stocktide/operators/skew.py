@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 from stocktide.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so it takes several per partition to fill those evenly.
+SALTS_PER_PARTITION = 4
+# Below this, one task is done sooner than a shuffle.
+MIN_SPREAD_BYTES = 1 << 20
+# Parquet is split by row group, and a row group is commonly this large.
+ROW_GROUP_BYTES = 128 << 20
+
 _SALT = "_salt"
 
 
-def salt(df: DataFrame, *row_id: str) -> Column:
-    """A repeatable number below the session's shuffle width that scatters the rows of one key."""
-    return F.pmod(F.xxhash64(*row_id), F.lit(shuffle_partitions(df.sparkSession))).cast("int")
+def _salt_count(df: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+
+
+def salt(df: DataFrame, row_id: str) -> Column:
+    """A repeatable small number that scatters the rows of one key over the session's shuffle partitions."""
+    return F.pmod(F.xxhash64(row_id), F.lit(_salt_count(df))).cast("int")
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left"
 ) -> DataFrame:
-    """Join facts, told apart by ``row_id``, to a table with one row per key.
+    """Join facts, told apart by ``row_id``, to a table with one row per key. Key types must be the same.
 
     The dimension is broadcast if everything it is computed from fits the session's broadcast limit.
     Beyond that size, one fixed-memory pass finds the hot keys. Their facts are scattered over all
@@ -29,28 +40,28 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(dimension):
+    spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
+    if facts.select(keys).dtypes != dimension.select(keys).dtypes:
+        raise TypeError(f"the two sides of a lookup differ in the type of {keys}")
+    if _source_bytes(dimension) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), keys, how)
 
-    width = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
-    share = 1 / min(2 * width, MAX_HOT_KEYS)
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
+    hot_share = 1 / min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
+    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
     scattered = facts.withColumn(_SALT, F.when(is_hot, salt(facts, row_id)).otherwise(0))
-    same_types = dimension.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    copies = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
-    return scattered.join(same_types.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how).drop(_SALT)
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+    copies = F.sequence(F.lit(0), F.when(is_hot, _salt_count(facts) - 1).otherwise(0))
+    return scattered.join(dimension.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how).drop(_SALT)
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores, ahead of costly per-row work."""
+    """Ahead of costly work on each row, share out a scan that is too small to occupy all cores by itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, row_id)
+    is_narrow = MIN_SPREAD_BYTES <= _source_bytes(scan) < cores * ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, row_id) if is_narrow else scan
+
+
+def _source_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads. A source of unknown size, such as a database, counts as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))

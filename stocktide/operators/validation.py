@@ -17,6 +17,7 @@ from stocktide.functions.cells import MAX_TEXT_UNITS, is_over_long, quoted, read
 from stocktide.functions.text import composite_label, fill_year
 from stocktide.operators.cleansing import clean_columns, map_columns
 from stocktide.operators.dedup import flag_first, keep_first
+from stocktide.operators.skew import spread
 from stocktide.specs import ORIGIN_COLUMNS, CellType, ColumnSpec, TableSpec
 
 FAULTS = "_faults"
@@ -135,19 +136,21 @@ def require_values(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checked.withColumn(FAULTS, F.when(is_accepted(), missing).otherwise(F.col(FAULTS)))
 
 
-def reject_repeats(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fault every storable row but the first per key. A row with other faults does not take the key."""
-    repeated = ",".join(f"{name}:repeated_key" for name in keys)
+def enforce_key(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Fault rows without the table's key, and all but the first per key. A faulty row takes no key."""
+    if not spec.distinct_columns:
+        return checked
+    keyed = require_values(checked, [spec.key]) if spec.key else checked
+    repeated = ",".join(f"{name}:repeated_key" for name in spec.distinct_columns)
     return (
-        flag_first(checked, "_first", keys, "row_id", eligible=is_accepted())
+        flag_first(keyed, "_first", _compared_keys(spec), "row_id", eligible=is_accepted())
         .withColumn(FAULTS, F.when(is_accepted() & ~F.col("_first"), repeated).otherwise(F.col(FAULTS)))
         .drop("_first")
     )
 
 
-def enforce_key(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Apply the table's primary key, if it has one: no nulls, and the first storable row wins."""
-    return reject_repeats(require_values(checked, [spec.key]), [spec.key]) if spec.key else checked
+def _compared_keys(spec: TableSpec) -> list[Column]:
+    return [F.lower(name) if spec.ignore_key_case else F.col(name) for name in spec.distinct_columns]
 
 
 def explain_faults(checked: DataFrame, spec: TableSpec) -> DataFrame:
@@ -168,7 +171,6 @@ def rejects(checked: DataFrame, spec: TableSpec) -> DataFrame:
 
 def storable_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """The typed rows that a load would store, for jobs that look ahead without writing anything."""
-    accepted = check_rows(sheet, spec).where(is_accepted()).drop(FAULTS, RAW)
-    if not spec.key:
-        return accepted
-    return keep_first(accepted.where(F.col(spec.key).isNotNull()), [spec.key], ["row_id"])
+    accepted = check_rows(spread(sheet, "row_id"), spec).where(is_accepted()).drop(FAULTS, RAW)
+    keyed = accepted.dropna(subset=spec.key) if spec.key else accepted
+    return keep_first(keyed, _compared_keys(spec), ["row_id"]) if spec.distinct_columns else keyed

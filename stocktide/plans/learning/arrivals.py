@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.skew import lookup
 from stocktide.plans.learning.registry import Trained, aggregate_scores
-from stocktide.plans.stock.inbound import with_slip
+from stocktide.plans.stock.inbound import factory, with_slip
 from stocktide.session import materialize
 
 FACTORS = ["ship_method", "factory", "category"]
@@ -21,7 +21,7 @@ FACTORS = ["ship_method", "factory", "category"]
 def shipment_factors(shipments: DataFrame, products: DataFrame) -> DataFrame:
     """Shipments with the model's inputs: transport mode, the factory on the purchase order, and category."""
     labelled = lookup(shipments, products.select("part_no", "category"), "part_no", "shipment_key")
-    return with_slip(labelled).withColumn("factory", F.substring_index("po_no", "-", 1))
+    return with_slip(labelled).withColumn("factory", factory())
 
 
 def learn_arrival_delay(shipments: DataFrame, products: DataFrame, held_out_from: date) -> Trained:

@@ -44,13 +44,14 @@ def lateness_cases(orders: DataFrame, products: DataFrame, statuses: OrderStatus
     firm = lookup(orders.where(statuses.is_firm()), master, "part_no", "line_id")
     notice = F.datediff("desired_delivery", "order_date").cast("long")
     slack = F.coalesce(notice - F.col("lead_days"), F.datediff("desired_delivery", "standard_delivery"))
+    dated = coerce_dates(firm, ["desired_delivery", "standard_delivery"]).where("desired_delivery IS NOT NULL")
     return _cases(
-        coerce_dates(firm, ["desired_delivery", "standard_delivery"]).where("desired_delivery IS NOT NULL"),
+        dated.withColumns({"notice": notice, "slack": slack}),
         (F.col("delivery_date") > F.col("desired_delivery")).alias("was_late"),
         contractor=F.col("contractor"),
         category=F.col("category"),
-        slack=_band(slack, width=3, low=-9, high=21),
-        notice=_band(notice, width=30, low=0, high=210),
+        slack=_band(F.col("slack"), width=3, low=-9, high=21),
+        notice=_band(F.col("notice"), width=30, low=0, high=210),
         size=F.floor(F.log(4.0, "quantity")),
     )
 
@@ -77,7 +78,7 @@ def learn_risk(
     history, later = (cases_of(orders.where(period), products) for period in (~is_held_out, is_held_out))
     key, outcome, *factors = history.columns
     label = F.col(outcome).cast("double").alias("label")
-    cells = materialize(history.dropna().groupBy(*factors, label).agg(F.count("*").alias("weight")))
+    cells = materialize(history.dropna(subset=outcome).groupBy(*factors, label).agg(F.count("*").alias("weight")))
 
     model, risk = None, F.lit(0.5)
     if training_lines := cells.agg(F.sum("weight")).first()[0]:

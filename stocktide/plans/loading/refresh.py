@@ -17,14 +17,8 @@ from stocktide.functions.aggregates import total
 from stocktide.operators.cleansing import match_columns
 from stocktide.operators.ordering import number_ranges
 from stocktide.operators.reshape import stack
-from stocktide.operators.validation import (
-    REJECT_COLUMNS,
-    check_rows,
-    enforce_key,
-    explain_faults,
-    is_accepted,
-    reject_repeats,
-)
+from stocktide.operators.skew import spread
+from stocktide.operators.validation import REJECT_COLUMNS, check_rows, enforce_key, explain_faults, is_accepted
 from stocktide.session import in_parallel
 from stocktide.sources.files import Folder
 from stocktide.sources.store import Snapshot, TableFiles, TableStore, Transaction
@@ -61,9 +55,7 @@ def screen_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.serial and not spec.unique:
         ranged = check_rows(sheet.repartitionByRange("row_id"), spec)
         return number_ranges(ranged, spec.serial, ["row_id"], is_accepted())
-    checked = enforce_key(check_rows(sheet, spec), spec)
-    if spec.unique:
-        checked = reject_repeats(checked, spec.unique)
+    checked = enforce_key(check_rows(spread(sheet, "row_id"), spec), spec)
     if spec.serial:
         checked = number_ranges(checked.repartitionByRange("row_id"), spec.serial, ["row_id"], is_accepted())
     return checked

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stocktide.operators.dedup import keep_first
 from stocktide.operators.merge import change_set, merge_rows
 from stocktide.operators.ordering import Running, Span, in_blocks, running
+from stocktide.operators.skew import spread
 from stocktide.operators.validation import check_rows, is_accepted, require_values, storable_rows
 from stocktide.plans.loading.refresh import audited, stage_checked
 from stocktide.sources.store import TableStore, Transaction
@@ -24,7 +25,7 @@ def merge_products(store: TableStore, sheet: DataFrame) -> DataFrame:
     """Merge product rows by part number. The most recently saved wins, so a late file undoes nothing."""
     key = PRODUCTS.key
     with audited(store) as run:
-        candidates = _accepted(run, require_values(check_rows(sheet, PRODUCTS), [key]), PRODUCTS)
+        candidates = _accepted(run, require_values(check_rows(spread(sheet, "row_id"), PRODUCTS), [key]), PRODUCTS)
         return _merge(run, keep_first(candidates, [key], [F.desc("saved_at"), "row_id"]), PRODUCTS, key)
 
 
@@ -33,7 +34,7 @@ def merge_shipments(store: TableStore, sheet: DataFrame) -> DataFrame:
     key = SHIPMENTS.consolidation.label
     by_key = replace(SHIPMENTS, consolidation=replace(SHIPMENTS.consolidation, keys=(key,)))
     with audited(store) as run:
-        return _merge(run, _accepted(run, check_rows(sheet, by_key), by_key), by_key, key)
+        return _merge(run, _accepted(run, check_rows(spread(sheet, "row_id"), by_key), by_key), by_key, key)
 
 
 def _accepted(run: Transaction, checked: DataFrame, spec: TableSpec) -> DataFrame:
@@ -64,7 +65,7 @@ def product_change_set(products: DataFrame, sheet: DataFrame) -> DataFrame:
 def product_price_history(sheet: DataFrame) -> DataFrame:
     """Each part's successive list prices with the time each was valid, which a refresh would overwrite."""
     stated = (
-        check_rows(sheet, PRODUCTS)
+        check_rows(spread(sheet, "row_id"), PRODUCTS)
         .where(is_accepted() & F.isnotnull("part_no") & F.isnotnull("unit_price"))
         .groupBy("part_no", "saved_at")
         .agg(F.min_by("unit_price", "row_id").alias("unit_price"))

@@ -13,7 +13,7 @@ from stocktide.functions.order_lines import STATUSES, OrderStatuses
 from stocktide.functions.text import composite_label
 from stocktide.operators.quantiles import with_median
 from stocktide.operators.reshape import stack
-from stocktide.operators.skew import lookup
+from stocktide.operators.skew import lookup, spread
 
 TAX_RATE = Decimal("0.1")
 FREE_OF_CHARGE = "FOC"
@@ -52,7 +52,7 @@ def order_amount_audit(orders: DataFrame, products: DataFrame, tax_rate: Decimal
         "amount": F.col("quantity") * F.col("unit_price_stated"),
         "amount_with_tax": F.col("amount_stated") * (1 + Decimal(str(tax_rate))),
     }
-    lines = orders.select("line_id", "part_no", "quantity", "foc_option", *expected)
+    lines = spread(orders, "line_id").select("line_id", "part_no", "quantity", "foc_option", *expected)
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -41,7 +41,8 @@ def cleaning_changes(sheet: DataFrame, spec: TableSpec) -> DataFrame:
 def sheet_rejects(sheets: Sheets) -> DataFrame:
     """The rows of several sheets that a load would reject, each with all its reasons and raw cells."""
     return stack(
-        _named(rejects(enforce_key(check_rows(sheet, spec), spec), spec), spec) for spec, sheet in sheets.items()
+        _named(rejects(enforce_key(check_rows(spread(sheet, "row_id"), spec), spec), spec), spec)
+        for spec, sheet in sheets.items()
     )
 
 

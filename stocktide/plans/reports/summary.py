@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.cleansing import coerce_dates
-from stocktide.operators.skew import lookup
+from stocktide.operators.skew import lookup, spread
 from stocktide.sources.reports import run_stamp, write_report
 from stocktide.sources.store import Snapshot, TableStore
 from stocktide.sources.workbook_export import SheetLayout, publish_workbooks
@@ -35,7 +35,7 @@ def order_summary(orders: DataFrame, products: DataFrame, customers: DataFrame,
 
     ``desired_date`` is still text, as typed; the export makes a date of it.
     """
-    lines = lookup(orders, products.select("part_no", "model", "category", "lead_days"), "part_no", key)
+    lines = lookup(spread(orders, key), products.select("part_no", "model", "category", "lead_days"), "part_no", key)
     lines = lookup(lines.drop("customer_code"), customers.select("contractor", "customer_code"), "contractor", key)
     days_until = [F.datediff(F.lit(limit), "order_date") for limit in (EARLIEST_DATE, LATEST_DATE)]
     standard_date = F.when(F.col("lead_days").between(*days_until), F.date_add("order_date", "lead_days"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import total
 from stocktide.functions.order_lines import ship_day, ships_in
 from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, running
-from stocktide.operators.skew import lookup
 from stocktide.plans.stock.projection import StockPlan, by_part_and_day
 from stocktide.session import materialize
 
@@ -25,20 +24,14 @@ _QUEUE_ORDER = ("ship_day", "line_id")
 _ENDLESS = 1 << 62
 
 
-def _under_merged_part(plan: StockPlan, rows: DataFrame, row_id: str) -> DataFrame:
-    merged = lookup(rows, plan.part_map().select("part_no", "merged_no"), "part_no", row_id, "inner")
-    return merged.drop("part_no").withColumnRenamed("merged_no", "part_no")
-
-
-def _demand(plan: StockPlan) -> DataFrame:
+def _demand(plan: StockPlan, *carried: str) -> DataFrame:
     """Firm lines with a positive quantity that ship within the horizon."""
     lines = plan.orders.where(plan.statuses.is_firm() & ships_in(plan.horizon) & (F.col("quantity") > 0))
-    return _under_merged_part(
-        plan, lines.select("line_id", "part_no", ship_day().alias("ship_day"), "quantity"), "line_id"
-    )
+    needed = lines.select("line_id", "part_no", ship_day().alias("ship_day"), "quantity", *carried)
+    return plan.merge_lines(needed, "line_id")
 
 
-def _queue(plan: StockPlan) -> DataFrame:
+def _queue(plan: StockPlan, *carried: str) -> DataFrame:
     """Demand with the units ``demanded`` through each line, and its part's ``supply`` so far by day.
 
     ``supply`` has at most one entry per horizon day. It is attached once per part and block.
@@ -49,22 +42,46 @@ def _queue(plan: StockPlan) -> DataFrame:
         .groupBy("part_no")
         .agg(F.sort_array(F.collect_list(F.struct("day", "supplied"))).alias("supply"))
     )
-    blocks = in_blocks(_demand(plan), ["part_no", *_QUEUE_ORDER])
+    blocks = in_blocks(_demand(plan, *carried), ["part_no", *_QUEUE_ORDER])
     queue = running(blocks, ["part_no"], _QUEUE_ORDER, demanded=Running(F.sum, F.col("quantity")))
     return queue.join(blocks.select("part_no", BLOCK).distinct().join(supply, "part_no"), ["part_no", BLOCK])
 
 
-def order_cover_dates(plan: StockPlan) -> DataFrame:
-    """The first day on which supply covers each line and all lines ahead of it, and how late that is."""
+def order_cover_dates(plan: StockPlan, *carried: str) -> DataFrame:
+    """The first day on which supply covers each line and all lines ahead of it, and how late that is.
+
+    ``carried`` names further order columns to keep.
+    """
     enough = F.filter("supply", lambda step: step["supplied"] >= F.col("demanded"))
     lateness = F.datediff("cover_day", "ship_day")
     return (
-        _queue(plan)
-        .select("line_id", "part_no", "ship_day", "quantity", F.get(enough, 0)["day"].alias("cover_day"))
+        _queue(plan, *carried)
+        .select("line_id", "part_no", "ship_day", "quantity", *carried, F.get(enough, 0)["day"].alias("cover_day"))
         .withColumn("days_late", F.when(lateness < 0, 0).otherwise(lateness))
     )
 
 
+def estimate_ready_dates(plan: StockPlan) -> DataFrame:
+    """When all of an estimate's lines in the horizon are covered, so its site can be built, and the last part.
+
+    ``ready_day`` is null while some line is never covered; ``last_part`` is then such a line's part.
+    """
+    uncovered = F.isnull("cover_day")
+    last = F.max(F.struct(uncovered.alias("never"), "cover_day", "part_no"))
+    return (
+        order_cover_dates(plan, "estimate_no")
+        .where("estimate_no IS NOT NULL")
+        .groupBy("estimate_no")
+        .agg(
+            F.count("*").alias("order_lines"),
+            F.count_if(uncovered).alias("uncovered_lines"),
+            F.max("ship_day").alias("due_day"),
+            last["cover_day"].alias("ready_day"),
+            last["part_no"].alias("last_part"),
+        )
+    )
+
+
 def supply_pegging(plan: StockPlan) -> DataFrame:
     """Which opening stock or shipment feeds each line, when the nth unit demanded takes the nth supplied.
 
@@ -100,8 +117,8 @@ def _unit_ranges(plan: StockPlan) -> DataFrame:
     parts = plan.part_map().groupBy(F.col("merged_no").alias("part_no")).agg(total("month_end_stock").alias("units"))
     stock = parts.where("units > 0").withColumn("day", F.lit(plan.horizon.start))
     arriving = plan.shipments.where(plan.horizon.holds("eta") & (F.col("qty") > 0))
-    shipments = _under_merged_part(
-        plan, arriving.selectExpr("part_no", "shipment_key", "eta AS day", "qty AS units"), "shipment_key"
+    shipments = plan.merge_lines(
+        arriving.selectExpr("part_no", "shipment_key", "eta AS day", "qty AS units"), "shipment_key"
     )
     entries = _demand(plan).selectExpr("part_no", "true AS is_line", "line_id", "ship_day AS day", "quantity AS units")
     supplies = {"stock": stock, "shipment": shipments, "none": parts.withColumn("units", F.lit(_ENDLESS))}

@@ -1,8 +1,10 @@
-"""Shipments on their way from the factories: what is under way, and how far arrivals slip."""
+"""Shipments on their way from the factories: what is under way, what could wait, and how punctual they are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import total
@@ -10,7 +12,14 @@ from stocktide.functions.cells import clean_text
 from stocktide.functions.text import ascii_lower
 from stocktide.horizon import Period
 from stocktide.operators.quantiles import quantile, rank_histogram
-from stocktide.plans.stock.projection import every_day
+from stocktide.operators.skew import lookup
+from stocktide.plans.stock.projection import StockPlan, every_day
+from stocktide.session import materialize
+
+
+def factory() -> Column:
+    """The factory's code, with which a purchase order number starts."""
+    return F.substring_index("po_no", "-", 1)
 
 
 def with_slip(shipments: DataFrame) -> DataFrame:
@@ -43,6 +52,46 @@ def goods_in_transit(shipments: DataFrame, horizon: Period) -> DataFrame:
     )
 
 
+def deferrable_shipments(plan: StockPlan) -> DataFrame:
+    """Coming shipments that could arrive later, each taken on its own, without any day falling short.
+
+    ``needed_on`` is the first day whose balance depends on the shipment. If no day of the horizon
+    does, it is null and the shipment is surplus.
+    """
+    balances = plan.steps().groupBy("part_no").agg(F.collect_list(F.struct("day", "balance")).alias("steps"))
+    coming = plan.shipments.where((F.col("qty") > 0) & (F.col("eta") > plan.as_of) & plan.horizon.holds("eta"))
+    shipments = plan.merge_lines(coming.select("shipment_key", "part_no", "eta", "qty"), "shipment_key")
+    dependent = F.filter("steps", lambda step: (step["day"] >= F.col("eta")) & (step["balance"] < F.col("qty")))
+    return (
+        lookup(shipments, materialize(balances), "part_no", "shipment_key")
+        .select("shipment_key", "part_no", "eta", "qty", F.array_min(dependent["day"]).alias("needed_on"))
+        .withColumn("slack_days", F.datediff("needed_on", "eta"))
+        .where("NOT slack_days <=> 0")
+    )
+
+
+def factory_scorecard(shipments: DataFrame, as_of: date) -> DataFrame:
+    """Per factory and quarter of arrival: volume, punctuality, and the days spent in production and in transit.
+
+    Only shipments that have arrived count, and a leg whose dates are missing or reversed is not timed.
+    """
+
+    def mean_days(start: str, end: str) -> Column:
+        return F.avg(F.when(F.col(start) <= F.col(end), F.datediff(end, start)))
+
+    return (
+        shipments.where(F.col("eta") <= as_of)
+        .groupBy(factory().alias("factory"), F.trunc("eta", "quarter").alias("quarter_start"))
+        .agg(
+            F.count("*").alias("shipments"),
+            total("qty").alias("units"),
+            F.avg((F.col("eta") <= F.col("original_eta")).cast("int")).alias("on_time_share"),
+            mean_days("po_date", "ex_factory_date").alias("production_days"),
+            mean_days("etd", "eta").alias("transit_days"),
+        )
+    )
+
+
 def arrival_slippage(shipments: DataFrame) -> DataFrame:
     """How far arrivals slip from their first estimate, by transport mode and planned month."""
     keys = ["ship_method", "planned_month"]

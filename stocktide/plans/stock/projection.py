@@ -18,6 +18,7 @@ from stocktide.functions.display import is_month_end
 from stocktide.functions.order_lines import STATUSES, OrderStatuses, ship_day, ships_in
 from stocktide.horizon import DEFAULT_BUSINESS_DATE, Period, planning_horizon
 from stocktide.operators.reshape import stack
+from stocktide.operators.skew import lookup
 from stocktide.plans.stock.parts import apply_aliases, attach_master, exclude_parts, known_parts
 from stocktide.session import shuffle_partitions
 from stocktide.sources.store import Snapshot
@@ -62,6 +63,11 @@ class StockPlan:
         """
         return apply_aliases(exclude_parts(known_parts(rows, self.products), self.exclusions), self.aliases)
 
+    def merge_lines(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """:meth:`merge_parts` for single order lines or shipments, of which one part may have most."""
+        merged = lookup(rows, self.part_map().select("part_no", "merged_no"), "part_no", row_id, "inner")
+        return merged.drop("part_no").withColumnRenamed("merged_no", "part_no")
+
     def part_map(self) -> DataFrame:
         """The master rows that count, each with the ``merged_no`` it is reported under."""
         counted = exclude_parts(self.products, self.exclusions).withColumn("own_no", F.col("part_no"))

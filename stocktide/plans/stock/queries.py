@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.horizon import DEFAULT_BUSINESS_DATE
 from stocktide.operators.validation import storable_rows
 from stocktide.plans.stock import allocation, inbound, movements, parts, policy, rework, shortages
 from stocktide.plans.stock.projection import StockPlan, compare_projections, project_inventory
@@ -59,6 +61,11 @@ def expedite_candidates(spark: SparkSession, data_dir: str, **rules) -> DataFram
     return shortages.expedite_candidates(StockPlan.from_folder(spark, data_dir, **rules))
 
 
+def deferrable_shipments(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    """The coming shipments that could be pushed out or dropped."""
+    return inbound.deferrable_shipments(StockPlan.from_folder(spark, data_dir, **rules))
+
+
 def stock_cover(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     """How long present stock lasts, and which of it lies idle."""
     return shortages.stock_cover(StockPlan.from_folder(spark, data_dir, **rules))
@@ -69,6 +76,11 @@ def order_cover_dates(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     return allocation.order_cover_dates(StockPlan.from_folder(spark, data_dir, **rules))
 
 
+def estimate_ready_dates(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    """When each estimate can ship complete, and the part it waits for."""
+    return allocation.estimate_ready_dates(StockPlan.from_folder(spark, data_dir, **rules))
+
+
 def supply_pegging(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     """Which stock or shipment supplies each firm order line."""
     return allocation.supply_pegging(StockPlan.from_folder(spark, data_dir, **rules))
@@ -127,6 +139,11 @@ def arrival_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound.arrival_slippage(read_table(spark, data_dir, SHIPMENTS.name))
 
 
+def factory_scorecard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_BUSINESS_DATE) -> DataFrame:
+    """Each factory's volume, punctuality and lead times per quarter."""
+    return inbound.factory_scorecard(read_table(spark, data_dir, SHIPMENTS.name), as_of)
+
+
 def opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part list, opening stock and model labels of the raw product sheet."""
     return parts.opening_stock(read_sheet(spark, data_dir, PRODUCTS))

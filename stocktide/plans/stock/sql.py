@@ -112,6 +112,14 @@ FROM first_short s LEFT JOIN arrivals a ON a.part_no = s.part_no AND qty > 0 AND
 QUALIFY row_number() OVER (PARTITION BY s.part_no ORDER BY eta, shipment_key) = 1
 """
 
+DEFERRABLE_SHIPMENTS_SQL = f"""
+WITH {PROJECTED}, {MERGED_MOVEMENTS}
+SELECT shipment_key, part_no, eta, qty, min(day) FILTER (WHERE balance - qty < 0) AS needed_on,
+       CAST(needed_on - eta AS INT) AS slack_days
+FROM arrivals JOIN balances USING (part_no) WHERE qty > 0 AND eta > DATE '2025-03-15' AND day >= eta
+GROUP BY shipment_key, part_no, eta, qty HAVING needed_on IS DISTINCT FROM eta
+"""
+
 STOCK_COVER_SQL = f"""
 WITH {PROJECTED}, {MERGED_MOVEMENTS},
 demand AS (
@@ -148,6 +156,13 @@ FROM demand d LEFT JOIN so_far s ON s.part_no = d.part_no AND supplied >= demand
 GROUP BY line_id, d.part_no, ship_day, quantity
 """
 
+ESTIMATE_READY_DATES_SQL = f"""
+SELECT estimate_no, count(*) AS order_lines, count(*) - count(cover_day) AS uncovered_lines, max(ship_day) AS due_day,
+       CASE WHEN uncovered_lines = 0 THEN max(cover_day) END AS ready_day,
+       last(c.part_no ORDER BY cover_day NULLS LAST, c.part_no) AS last_part
+FROM ({ORDER_COVER_DATES_SQL}) c JOIN order_info USING (line_id) WHERE estimate_no IS NOT NULL GROUP BY estimate_no
+"""
+
 SUPPLY_PEGGING_SQL = f"""
 WITH {QUEUES},
 so_far AS (
@@ -264,6 +279,15 @@ SELECT mode AS ship_method, planned_month, count(*) AS shipments, count(*) FILTE
 FROM slips GROUP BY mode, planned_month
 """
 
+FACTORY_SCORECARD_SQL = f"""
+SELECT split_part(po_no, '-', 1) AS factory, CAST(date_trunc('quarter', eta) AS DATE) AS quarter_start,
+       count(*) AS shipments, {summed("qty")} AS units,
+       count(*) FILTER (WHERE eta <= original_eta) / nullif(count(original_eta), 0) AS on_time_share,
+       avg(ex_factory_date - po_date) FILTER (WHERE ex_factory_date >= po_date) AS production_days,
+       avg(eta - etd) FILTER (WHERE eta >= etd) AS transit_days
+FROM factory_shipment WHERE eta <= DATE '2025-03-15' GROUP BY factory, quarter_start
+"""
+
 OPENING_STOCK_SQL = f"""
 WITH {cleaned_sheet(PRODUCTS)},
 parts AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,7 @@ class Database:
         """
         reader = spark.read.format("jdbc").options(**self._settings(table))
         if split_by:
-            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+            column = self._quoted(spark, split_by)
             low, high = self.query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
             if low is not None:
                 reader = reader.options(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
@@ -92,3 +92,37 @@ class Database:
             if found == expected:
                 return expected
         raise RuntimeError(f"table {table} holds {found} rows after loading {expected}")
+
+    def reload_together(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of several tables in one database transaction, so that readers see all or none.
+
+        Tasks fill a ``<table>_incoming`` for each. Only the final copy, inside the database, is serial.
+        """
+        statements = []
+        for table, rows in tables.items():
+            self.insert(rows.limit(0), table)
+            self.reload(rows, f"{table}_incoming")
+            defined = {name.lower(): name for name in self.read(spark, table).columns}
+            targets = ", ".join(self._quoted(spark, defined[name.lower()]) for name in rows.columns)
+            sources = ", ".join(self._quoted(spark, name) for name in rows.columns)
+            statements.append(f"DELETE FROM {table}")
+            statements.append(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {table}_incoming")
+        self._execute_together(spark, statements)
+
+    def _execute_together(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)

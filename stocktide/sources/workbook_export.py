@@ -13,7 +13,7 @@ from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from stocktide.sources.files import Folder, replacing_file
 from stocktide.sources.store import TableFiles, TableStore
 from stocktide.sources.workbooks import FILE_SCHEMA, named_files
 from stocktide.sources.xlsx_reader import MAX_ROWS
-from stocktide.sources.xlsx_writer import Style, column_letters, write_package
+from stocktide.sources.xlsx_writer import ROW_NUMBER, Style, column_letters, write_package
 
 
 @dataclass(frozen=True)
@@ -66,11 +66,9 @@ def write_workbooks(
     spark = rows.sparkSession
     folder_uri = Folder(spark, folder).uri
     filed = _with_file_no(rows.withColumn("_stem", _file_stem(layout.name, by)), order, layout.rows_per_file)
-    row_no = F.row_number().over(Window.partitionBy("_file").orderBy(*order)) + 1
     rendered = (
         filed.withColumn("_file", F.format_string("%s-%d.xlsx", "_stem", "_file_no"))
         .repartition(shuffle_partitions(spark), "_file")
-        .withColumn("_row_no", row_no)
         .sortWithinPartitions("_file", *order)
         .select("_file", "_file_no", _row_xml(rows.schema, layout.styles).alias("xml"))
     )
@@ -123,7 +121,7 @@ def _header_xml(names: Sequence[str]) -> str:
 
 def _row_xml(schema: T.StructType, styles: Mapping[str, Style]) -> Column:
     cells = (_cell_xml(column, number, styles.get(column.name)) for number, column in enumerate(schema, 1))
-    return F.concat_ws("", F.expr("""concat('<row r="', _row_no, '">')"""), *cells, F.lit("</row>"))
+    return F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *cells, F.lit("</row>"))
 
 
 def _cell_xml(column: T.StructField, number: int, style: Style | None) -> Column:
@@ -139,4 +137,4 @@ def _cell_xml(column: T.StructField, number: int, style: Style | None) -> Column
             value = f"replace({value}, '{symbol}', '{entity}')"
         opening, closing = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
     styled = f' s="{style}"' if style else ""
-    return F.expr(f"""concat('<c r="{column_letters(number)}', _row_no, '"{styled}{opening}', {value}, '{closing}')""")
+    return F.expr(f"""concat('<c r="{column_letters(number)}{ROW_NUMBER}"{styled}{opening}', {value}, '{closing}')""")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktide.functions.cells import quoted, strip_text
-from stocktide.operators.skew import spread
+from stocktide.session import shuffle_partitions
 from stocktide.sources.files import Folder, empty_files
 from stocktide.sources.tables import WORKBOOKS, literal_rows, read_table
 from stocktide.sources.xlsx_reader import UNREADABLE, Workbook
@@ -72,12 +72,14 @@ def scan_workbooks(files: DataFrame, only_columns: Iterable[int] = ()) -> DataFr
     With ``only_columns``, numbered from 1, all other cells are skipped as if they were empty.
     """
     schema = T.StructType([*files.drop("content").schema, *from_arrow_schema(_CHUNK)])
-    return files.mapInArrow(partial(_scan, only_columns=frozenset(only_columns)), schema)
+    # Parsing a byte costs far more than moving it, and a file scan packs the largest files together.
+    balanced = files.repartition(shuffle_partitions(files.sparkSession), F.xxhash64(*files.columns))
+    return balanced.mapInArrow(partial(_scan, only_columns=frozenset(only_columns)), schema)
 
 
 def scan_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of the workbooks that a data folder keeps as rows of a table, by ``file_id``."""
-    return scan_workbooks(spread(read_table(spark, data_dir, WORKBOOKS).select("file_id", "content"), "file_id"))
+    return scan_workbooks(read_table(spark, data_dir, WORKBOOKS).select("file_id", "content"))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], only_columns: Set[int]) -> Iterator[pa.RecordBatch]:

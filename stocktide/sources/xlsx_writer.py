@@ -21,6 +21,9 @@ class Style(IntEnum):
     BOLD_BALANCE = 4
 
 
+# Stands for a row's own number until its place in the file is known. Escaped text cannot contain it.
+ROW_NUMBER = "&n;"
+
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -97,6 +100,7 @@ def write_package(stream: BinaryIO, sheet_name: str, rows: Iterable[str], widths
             package.writestr(name, _DECLARATION + text)
         with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as body:
             body.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{layout}<sheetData>'.encode())
-            for some in batched(rows, 1000):
+            numbered = (row.replace(ROW_NUMBER, str(number)) for number, row in enumerate(rows, 1))
+            for some in batched(numbered, 1000):
                 body.write(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", "".join(some)).encode())
             body.write(b"</sheetData></worksheet>")

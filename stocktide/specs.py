@@ -54,9 +54,11 @@ class TableSpec:
 
     ``sheet_table`` holds its scanned sheet rows, and ``sheet_names`` are the names its sheet may
     have in a workbook, the preferred one first. ``key`` is a primary key to enforce, and ``unique``
-    a combination of columns, nulls allowed, of which only the first row loads. ``serial`` is a
-    generated 1..N row number and ``position`` a column that keeps the load order. The audit sums
-    ``control_column``.
+    a combination of columns, nulls allowed, of which only the first row loads. Set
+    ``ignore_key_case`` if the table goes on to a database that compares keys without case.
+
+    ``serial`` is a generated 1..N row number and ``position`` a column that keeps the load order. The
+    audit sums ``control_column``.
     """
 
     name: str
@@ -65,16 +67,22 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
     key: str | None = None
     unique: tuple[str, ...] = ()
+    ignore_key_case: bool = False
     serial: str | None = None
     position: str | None = None
     consolidation: Consolidation | None = None
     control_column: str | None = None
 
     def __post_init__(self) -> None:
-        if sum(rule is not None for rule in (self.key, self.serial, self.consolidation)) > 1:
-            raise ValueError(f"{self.name}: choose one of key, serial and consolidation")
-        if self.key and self.key not in self.column_names:
-            raise ValueError(f"{self.name}: the key {self.key} is not a mapped column")
+        if sum(map(bool, (self.key, self.unique or self.serial, self.consolidation))) > 1:
+            raise ValueError(f"{self.name}: a key or a consolidation rules out any other way to identify rows")
+        if unknown := set(self.distinct_columns) - set(self.column_names):
+            raise ValueError(f"{self.name}: the key columns {sorted(unknown)} are not mapped")
+
+    @property
+    def distinct_columns(self) -> tuple[str, ...]:
+        """The columns in which no two loaded rows may agree."""
+        return (self.key,) if self.key else self.unique
 
     @property
     def column_names(self) -> list[str]:

@@ -6,8 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stocktide.cli import main, named_queries
-from stocktide.plans.loading.refresh import AUDIT
+from stocktide.plans.loading.refresh import AUDIT, adopt_tables
+from stocktide.plans.reports.sql import INVENTORY_REPORT_SQL
+from stocktide.sources.database import Database
 from stocktide.specs import ORDERS
+from tests.compare import assert_matches_sql
 from tests.xlsx_samples import unpack
 
 
@@ -23,6 +26,20 @@ def test_ingest_project_and_export(store, tmp_path, sample_dir, capsys):
     assert store.read("order_summary/2025-04-01_18-30").count() == store.read(ORDERS.name).count()
 
 
+def test_publish_to_a_database_and_report_from_it(spark, store, awkward_dir):
+    adopt_tables(store, awkward_dir)
+    spark.conf.set("spark.stocktide.jdbc.url", Database.embedded(spark).url)
+    try:
+        main(["publish", store.root, "--table-prefix", "my_"])
+        source = ["--database", "--run-time", "2025-03-15"]
+        main(["project", store.root, "--lists", awkward_dir, "--table-prefix", "my_", *source])
+        main(["export", "my_order_info", store.root, "--format", "xlsx", "--key", "line_id", *source])
+    finally:
+        spark.conf.unset("spark.stocktide.jdbc.url")
+    assert_matches_sql(store.read("stock_matrix/2025-03-15_00-00"), awkward_dir, INVENTORY_REPORT_SQL)
+    assert store.read("my_order_info_workbooks/2025-03-15_00-00").count() == 1
+
+
 def test_a_fatal_error_is_raised_and_audited(store, tmp_path):
     with pytest.raises(AnalysisException):
         main(["ingest", str(tmp_path / "nowhere"), store.root])

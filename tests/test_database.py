@@ -42,6 +42,21 @@ def test_a_reload_keeps_the_definition_and_refuses_rows_that_do_not_fit(spark, d
     assert rows_of(database.read(spark, "kept")) == [(3, None, 9)]
 
 
+def test_tables_reloaded_together_all_change_or_none_does(spark, database):
+    def contents() -> list[list[tuple]]:
+        return [rows_of(database.read(spark, table)) for table in ("roomy", "narrow")]
+
+    def reload(number: int) -> None:
+        database.reload_together(spark, dict.fromkeys(("roomy", "narrow"), spark.range(number, number + 1)))
+
+    database.insert(literal_rows(spark, [[0]], "ID int"), "narrow")
+    reload(7)
+    assert contents() == [[(7,)], [(7,)]]
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        reload(2**40)
+    assert contents() == [[(7,)], [(7,)]]
+
+
 def test_rows_inserted_twice_are_noticed_and_loaded_again(spark, database, monkeypatch):
     rows, query, repeats = spark.range(5), Database.query, [spark.range(2)]
 

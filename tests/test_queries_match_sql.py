@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
@@ -24,6 +25,7 @@ CHECKS = [*((name, data) for data in ("sample", "awkward") for name in SQL), *((
 
 def check(session: SparkSession, name: str, data_dir: str) -> None:
     result = QUERIES[name](session, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", result._jdf.queryExecution().sparkPlan().toString())
     if name in SQL:
         assert_matches_sql(result, data_dir, SQL[name])
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -53,7 +54,14 @@ def test_bad_values_null_keys_and_repeated_keys_are_told_apart(store, tmp_path):
     assert (audit.rows_read, audit.rows_loaded, audit.rows_rejected, audit.unmapped_columns) == (4, 1, 3, ["memo"])
 
 
-def test_shipments_merge_before_they_are_judged(store, tmp_path):
+@pytest.mark.parametrize(("ignore_case", "expected"), [(False, ["Acme", "acme"]), (True, ["acme"])])
+def test_keys_can_ignore_case(store, tmp_path, ignore_case, expected):
+    spec = replace(CUSTOMERS, ignore_key_case=ignore_case)
+    loaded, _ = load(store, tmp_path, spec, [{"contractor": "acme"}, {"contractor": "Acme"}])
+    assert sorted(row.contractor for row in loaded.collect()) == expected
+
+
+def test_shipments_merge_before_they_are_checked(store, tmp_path):
     rows = [
         {"part_no": "AB", "eta": "2025/3/4", "qty": "5.5"},
         {"part_no": "ＡＢ", "eta": "45720", "qty": "6.5", "po_no": "P2", "eta_year": "2024"},
