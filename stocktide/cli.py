@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
@@ -11,9 +12,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.plans.loading.audit import audit_summary
 from stocktide.plans.loading.database import INPUT_SOURCES, publish_tables
 from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder, ingest_staged
-from stocktide.plans.loading.refresh import audit_summary, refresh_from_folder
+from stocktide.plans.loading.refresh import refresh_from_folder
 from stocktide.plans.reports import stock, summary
 from stocktide.plans.stock.projection import StockPlan
 from stocktide.session import build_session
@@ -181,4 +183,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("stocktide").setLevel(logging.INFO)
         args.job(SparkSession.getActiveSession() or build_session(), args)

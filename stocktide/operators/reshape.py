@@ -1,8 +1,8 @@
-"""Changes of shape: stacking tables, one row per cell, and whole tables made ready for display."""
+"""Whole tables stacked, or made ready for display."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +20,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def to_cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per cell of the text ``columns``, as ``column_name`` and ``raw_value``."""
-    cells = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({', '.join(map(quoted, columns))})"))
-    return rows.select(*ids, F.explode(cells).alias("column_name", "raw_value"))
-
-
 def format_values(rows: DataFrame) -> DataFrame:
     """Every column as text for people: dates as ``yyyy-MM-dd``, whole numbers with commas, nulls blank."""
 

@@ -137,7 +137,9 @@ def learn_demand_segments(demand: DataFrame, segments: int = 4) -> tuple[Trained
 
     model = None
     if not profiles.isEmpty():
-        model = Pipeline(stages=[KMeans(k=segments, seed=0, weightCol="count", predictionCol="segment")]).fit(profiles)
+        # The block solver fails when there are fewer profiles than segments.
+        k_means = KMeans(k=segments, seed=0, solver="row", weightCol="count", predictionCol="segment")
+        model = Pipeline(stages=[k_means]).fit(profiles)
     grouped = model.transform(parts.withColumns(features)) if model else parts.withColumn("segment", F.lit(0))
 
     mean_profile = F.array(*(F.avg(F.col("profile")[period]) for period in range(periods)))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stocktide.operators.ordering import number_rows
 from stocktide.operators.reshape import stack
 from stocktide.operators.skew import lookup
-from stocktide.plans.loading.refresh import audited, load_sheets
+from stocktide.plans.loading.audit import audited
+from stocktide.plans.loading.refresh import load_sheets
 from stocktide.session import materialize
 from stocktide.sources.store import Snapshot, TableStore
 from stocktide.sources.workbooks import complete_files, file_outcomes, scan_workbooks, sheet_rows, workbook_files

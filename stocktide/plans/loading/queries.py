@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.validation import coerce_cells
 from stocktide.plans.loading import upsert
-from stocktide.plans.loading.refresh import adopt_tables, audit_summary, refresh_from_folder, table_totals
+from stocktide.plans.loading.audit import audit_summary, table_totals
+from stocktide.plans.loading.refresh import adopt_tables, refresh_from_folder
 from stocktide.sources.store import TableStore
 from stocktide.sources.tables import read_sheet, read_table
 from stocktide.specs import CUSTOMERS, ORDERS, PRICE_LIST, PRODUCTS, SHIPMENTS, CellType, TableSpec, choose_tables

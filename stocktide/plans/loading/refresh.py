@@ -7,32 +7,21 @@ are recorded in the ``load_audit`` table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.aggregates import total
-from stocktide.operators.cleansing import match_columns
 from stocktide.operators.ordering import number_ranges
-from stocktide.operators.reshape import stack
 from stocktide.operators.skew import spread
-from stocktide.operators.validation import REJECT_COLUMNS, check_rows, enforce_key, explain_faults, is_accepted
+from stocktide.operators.validation import RAW, REJECT_COLUMNS, check_rows, enforce_key, explain_faults, is_accepted
+from stocktide.plans.loading.audit import audited, record_load
 from stocktide.session import in_parallel
 from stocktide.sources.files import Folder
 from stocktide.sources.store import Snapshot, TableFiles, TableStore, Transaction
-from stocktide.sources.tables import literal_rows, read_sheet, table_path
+from stocktide.sources.tables import read_sheet, table_file
 from stocktide.specs import STORED_TABLES, TableSpec
 
-AUDIT = "load_audit"
-AUDIT_COUNTS = ("rows_before", "rows_read", "rows_loaded", "rows_rejected", "control_total")
-_AUDIT_SCHEMA = (
-    "version bigint, committed boolean, cause string, table_name string, "
-    "unmapped_columns array<string>, absent_columns array<string>, "
-    + ", ".join(f"{name} bigint" for name in AUDIT_COUNTS)
-)
-
 
 class SheetUnavailable(LookupError):
     """A table was chosen for a refresh, but its sheet is not there."""
@@ -41,24 +30,24 @@ class SheetUnavailable(LookupError):
 def adopt_tables(store: TableStore, data_dir: str, specs: Sequence[TableSpec] = STORED_TABLES) -> TableStore:
     """Start a store from the stored tables of a data folder, skipping those that it already has.
 
-    The files are listed, not copied: a store never changes the files that it lists.
+    This is a shallow copy. The store lists the files and never changes them, and nobody else may.
     """
     data = Folder(store.spark, data_dir)
     with store.transaction() as run:
         for spec in specs:
-            run.tables.setdefault(spec.name, TableFiles(spec.schema, (table_path(data.uri, spec.name),)))
+            if spec.name not in run.tables and data.has(table_file(spec.name)):
+                run.recreate(spec.name, TableFiles(spec.schema, (f"{data.uri}/{table_file(spec.name)}",)))
     return store
 
 
 def screen_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
-    """A checked frame of a whole sheet, with the table's keys enforced and its serial numbers given."""
-    if spec.serial and not spec.unique:
-        ranged = check_rows(sheet.repartitionByRange("row_id"), spec)
-        return number_ranges(ranged, spec.serial, ["row_id"], is_accepted())
-    checked = enforce_key(check_rows(spread(sheet, "row_id"), spec), spec)
-    if spec.serial:
-        checked = number_ranges(checked.repartitionByRange("row_id"), spec.serial, ["row_id"], is_accepted())
-    return checked
+    """A checked frame of a whole sheet, with the table's key enforced or its serial numbers given."""
+    if not spec.serial:
+        return enforce_key(check_rows(spread(sheet, "row_id"), spec), spec)
+    checked = check_rows(sheet.repartitionByRange("row_id"), spec)
+    # Numbering writes the rows down once, and only rejects still need their raw cells.
+    lightened = checked.withColumn(RAW, F.when(~is_accepted(), F.col(RAW)))
+    return number_ranges(lightened, spec.serial, ["row_id"], is_accepted())
 
 
 def stage_checked(run: Transaction, checked: DataFrame, spec: TableSpec) -> tuple[TableFiles, TableFiles]:
@@ -81,19 +70,6 @@ def _load_table(run: Transaction, sheet: DataFrame, spec: TableSpec, recreate: b
     run.recreate(spec.rejects_name, rejected)
 
 
-@contextmanager
-def audited(store: TableStore) -> Iterator[Transaction]:
-    """A transaction whose failure is written to the audit, with its cause, and then raised."""
-    try:
-        with store.transaction() as run:
-            yield run
-    except Exception as error:
-        with store.transaction() as note:
-            entry = [note.version, False, f"{type(error).__name__}: {error}", *[None] * (3 + len(AUDIT_COUNTS))]
-            note.append(AUDIT, literal_rows(store.spark, [entry], _AUDIT_SCHEMA))
-        raise
-
-
 def load_sheets(
     run: Transaction, sheets: Mapping[str, DataFrame], specs: Sequence[TableSpec], recreate: bool = False
 ) -> None:
@@ -101,7 +77,7 @@ def load_sheets(
     if missing := [spec.sheet_table for spec in specs if spec.name not in sheets]:
         raise SheetUnavailable(", ".join(missing))
     in_parallel(run.spark, lambda spec: _load_table(run, sheets[spec.name], spec, recreate), specs)
-    run.append(AUDIT, _audit(run, sheets, specs))
+    record_load(run, sheets, specs)
 
 
 def refresh(
@@ -126,52 +102,3 @@ def refresh_from_folder(
     with audited(store) as run:
         load_sheets(run, {spec.name: read_sheet(store.spark, data_dir, spec) for spec in specs}, specs, recreate)
     return run
-
-
-def _measured(rows: DataFrame, spec: TableSpec, count: str, with_control: bool = False) -> DataFrame:
-    control = spec.control_column if with_control and spec.control_column else "NULL"
-    return rows.selectExpr(f"'{spec.name}' AS table_name", f"1L AS {count}", f"BIGINT({control}) AS control_total")
-
-
-def _audit(run: Transaction, sheets: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """One row per table, counted from the files as written. Only the control column is actually read."""
-    entries, measures = [], []
-    for spec in specs:
-        match = match_columns(sheets[spec.name], spec)
-        entries.append([run.version, True, None, spec.name, match.unmapped, match.absent, *[0] * len(AUDIT_COUNTS)])
-        measures += [
-            _measured(sheets[spec.name], spec, "rows_read"),
-            _measured(run.read(spec.name), spec, "rows_loaded", with_control=True),
-            _measured(run.read(spec.rejects_name), spec, "rows_rejected"),
-        ]
-        if spec.name in run.base.tables:
-            measures.append(_measured(run.base.read(spec.name), spec, "rows_before"))
-    blank = literal_rows(run.spark, entries, _AUDIT_SCHEMA)
-    merged = (
-        (total(name) if name in AUDIT_COUNTS else F.max(name)).alias(name)
-        for name in blank.columns
-        if name != "table_name"
-    )
-    return stack([blank, *measures]).groupBy("table_name").agg(*merged).select(blank.columns)
-
-
-def audit_summary(tables: Snapshot) -> DataFrame:
-    """The counts of the load that made a snapshot, per table and in ``total``."""
-    return (
-        tables.read(AUDIT)
-        .where(F.col("version") == tables.version)
-        .rollup("table_name")
-        .agg(*(F.sum(name).alias(name) for name in AUDIT_COUNTS))
-        .fillna({"table_name": "total"})
-    )
-
-
-def table_totals(tables: Snapshot, specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
-    """Each table's ``row_count`` and ``control_total``, as a reader of the snapshot finds them."""
-    blank = literal_rows(tables.spark, [[spec.name] for spec in specs], "table_name string")
-    measures = (_measured(tables.read(spec.name), spec, "row_count", with_control=True) for spec in specs)
-    return (
-        stack([blank, *measures])
-        .groupBy("table_name")
-        .agg(total("row_count").alias("row_count"), total("control_total").alias("control_total"))
-    )

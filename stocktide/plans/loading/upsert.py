@@ -16,7 +16,8 @@ from stocktide.operators.merge import change_set, merge_rows
 from stocktide.operators.ordering import Running, Span, in_blocks, running
 from stocktide.operators.skew import spread
 from stocktide.operators.validation import check_rows, is_accepted, require_values, storable_rows
-from stocktide.plans.loading.refresh import audited, stage_checked
+from stocktide.plans.loading.audit import audited
+from stocktide.plans.loading.refresh import stage_checked
 from stocktide.sources.store import TableStore, Transaction
 from stocktide.specs import PRODUCTS, SHIPMENTS, TableSpec
 

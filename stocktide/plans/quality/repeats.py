@@ -23,8 +23,8 @@ _IN_TIME = ("order_date", "line_id")
 def double_orders(orders: DataFrame, within_days: int = 7, statuses: OrderStatuses = STATUSES) -> DataFrame:
     """Firm lines that follow an alike line of another estimate by at most ``within_days``."""
     lines = orders.where(statuses.is_firm()).select(*_ALIKE, "estimate_no", *_IN_TIME).dropna()
-    contested = lines.groupBy(*_ALIKE).agg((F.min("estimate_no") < F.max("estimate_no")).alias("mixed")).where("mixed")
-    blocks = in_blocks(lookup(lines, contested, _ALIKE, "line_id", "left_semi"), [*_ALIKE, *_IN_TIME])
+    recurring = lines.groupBy(*_ALIKE).count().where("count > 1")
+    blocks = in_blocks(lookup(lines, recurring, _ALIKE, "line_id", "left_semi"), [*_ALIKE, *_IN_TIME])
 
     counted = _count_recent(blocks, blocks, "alike", _ALIKE, within_days)
     counted = _count_recent(counted, blocks, "own", [*_ALIKE, "estimate_no"], within_days)

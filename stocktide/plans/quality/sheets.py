@@ -11,7 +11,7 @@ from stocktide.functions.aggregates import total
 from stocktide.functions.cells import clean_text, is_over_long, read_as
 from stocktide.functions.text import ascii_lower
 from stocktide.operators.cleansing import map_columns
-from stocktide.operators.reshape import stack, to_cells
+from stocktide.operators.reshape import stack
 from stocktide.operators.skew import spread
 from stocktide.operators.validation import check_rows, enforce_key, rejects
 from stocktide.sources.tables import literal_rows
@@ -25,7 +25,7 @@ def _named(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _mapped_cells(sheet: DataFrame, spec: TableSpec) -> DataFrame:
-    return to_cells(map_columns(spread(sheet, "row_id"), spec), ["row_id"], spec.column_names)
+    return map_columns(spread(sheet, "row_id"), spec).unpivot("row_id", spec.column_names, "column_name", "raw_value")
 
 
 def cleaning_changes(sheet: DataFrame, spec: TableSpec) -> DataFrame:

@@ -16,8 +16,9 @@ from stocktide.horizon import DEFAULT_RUN_TIME
 from stocktide.operators import cleansing, reshape, validation
 from stocktide.operators.dedup import keep_first
 from stocktide.operators.ordering import number_rows
+from stocktide.plans.loading.audit import AUDIT, table_totals
 from stocktide.plans.loading.database import INPUT_SOURCES, projection_inputs, stack_inputs
-from stocktide.plans.loading.refresh import AUDIT, adopt_tables, refresh_from_folder, table_totals
+from stocktide.plans.loading.refresh import adopt_tables, refresh_from_folder
 from stocktide.plans.quality.sheets import cleaning_changes
 from stocktide.plans.reports.stock import save_projection, stock_matrix
 from stocktide.plans.reports.summary import SUMMARY_REPORT, create_summary_view, export_summary_workbooks, order_summary

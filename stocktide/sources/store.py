@@ -13,6 +13,7 @@ behind is in no commit. No file is ever changed or removed, so earlier versions
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,6 +28,8 @@ from stocktide.operators.dedup import keep_first
 from stocktide.session import new_folder
 from stocktide.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # An upserted table is rewritten whole once readers would have to combine this many folders.
 MAX_UPSERT_FOLDERS = 16
 _VERSION = "_version"
@@ -211,6 +214,9 @@ class TableStore:
             self._commits.publish_text(_commit_name(run.version), json.dumps(commit))
         except FileExistsError as error:
             raise ConcurrentCommit(f"version {run.version} of {self.root} already exists") from error
+        for name, table in run.tables.items():
+            if table != run.base.tables.get(name):
+                log.info("version %d: %s is in %s", run.version, name, "".join(table.folders[-1:]) or "no files")
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace one table in a commit of its own, and return it as written."""

@@ -74,8 +74,8 @@ class TableSpec:
     control_column: str | None = None
 
     def __post_init__(self) -> None:
-        if sum(map(bool, (self.key, self.unique or self.serial, self.consolidation))) > 1:
-            raise ValueError(f"{self.name}: a key or a consolidation rules out any other way to identify rows")
+        if sum(map(bool, (self.key, self.unique, self.serial, self.consolidation))) > 1:
+            raise ValueError(f"{self.name}: choose one of key, unique, serial and consolidation")
         if unknown := set(self.distinct_columns) - set(self.column_names):
             raise ValueError(f"{self.name}: the key columns {sorted(unknown)} are not mapped")
 
@@ -232,8 +232,8 @@ PRICE_LIST = TableSpec(
     ),
 )
 
-# The order table's older rule: one line per estimate and part, the first, with nothing summed.
-UNIQUE_ORDERS = replace(ORDERS, unique=("estimate_no", "part_no"))
+# The order table's older rule: no line numbers, and one line per estimate and part, the first.
+UNIQUE_ORDERS = replace(ORDERS, serial=None, unique=("estimate_no", "part_no"))
 
 STORED_TABLES = (CUSTOMERS, SHIPMENTS, ORDERS, PRODUCTS)
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stocktide.cli import main, named_queries
-from stocktide.plans.loading.refresh import AUDIT, adopt_tables
+from stocktide.plans.loading.audit import AUDIT
+from stocktide.plans.loading.refresh import adopt_tables
 from stocktide.plans.reports.sql import INVENTORY_REPORT_SQL
 from stocktide.sources.database import Database
 from stocktide.specs import ORDERS

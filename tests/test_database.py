@@ -8,8 +8,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from stocktide.plans.loading.audit import AUDIT
 from stocktide.plans.loading.database import INPUT_SOURCES, fetch_tables, projection_inputs, reload_table, stack_inputs
-from stocktide.plans.loading.refresh import AUDIT
 from stocktide.plans.loading.sql import LOAD_ORDERS_SQL
 from stocktide.plans.steps.sql import SELECT_INPUTS_SQL
 from stocktide.plans.stock.projection import StockPlan, project_inventory

@@ -86,6 +86,18 @@ def test_awkward_rows_all_get_a_usable_prediction(spark, awkward_dir, model):
     predict(model, spark, awkward_dir)
 
 
+@pytest.mark.parametrize("model", EXPECTED, ids=lambda model: model.__name__)
+def test_a_single_training_row_is_enough(spark, tmp_path, model):
+    days = [date(2024, 1, 1), date(2025, 1, 1)]
+    line = {"part_no": "A", "quantity": 3, "desired_delivery": "2025-01-01"}
+    tables = {
+        "product_info": [{"part_no": "A", "category": "Cable", "src_row": 1}, {"part_no": "B", "src_row": 2}],
+        "order_info": [{"line_id": day.year, "order_date": day, "delivery_date": day, **line} for day in days],
+        "factory_shipment": [{"shipment_key": str(day), "eta": day, "original_eta": day} for day in days],
+    }
+    assert not predict(model, spark, write_tables(tmp_path, tables)).empty
+
+
 def test_arrival_delay_beats_the_training_median_and_can_be_reloaded(spark, sample_dir, store):
     found = predict(queries.arrival_delay_model, spark, sample_dir, store.root)
     training_median = "SELECT median(eta - original_eta) FROM factory_shipment WHERE original_eta < '2024-12-01'"

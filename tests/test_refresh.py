@@ -10,14 +10,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from stocktide.plans.loading import queries
-from stocktide.plans.loading.refresh import (
-    AUDIT,
-    SheetUnavailable,
-    adopt_tables,
-    refresh,
-    refresh_from_folder,
-    table_totals,
-)
+from stocktide.plans.loading.audit import AUDIT, table_totals
+from stocktide.plans.loading.refresh import SheetUnavailable, adopt_tables, refresh, refresh_from_folder
 from stocktide.plans.reports.queries import load_then_export, load_then_project
 from stocktide.sources.store import DefinitionMismatch
 from stocktide.sources.tables import read_sheet
@@ -83,7 +77,7 @@ def test_the_older_order_rule_keeps_the_first_line_and_records_repeats(store, tm
     lines = [("1", "23", "2"), ("1", "23", "3"), ("12", "3", "4")]
     rows = [dict(zip(("estimate_no", "part_no", "quantity"), line, strict=True)) for line in lines]
     loaded, rejects = load(store, tmp_path, UNIQUE_ORDERS, rows)
-    assert_same_rows(rows_of(loaded.select("line_id", "quantity")), [(1, 2), (2, 4)])
+    assert_same_rows(rows_of(loaded.select("row_id", "quantity")), [(1, 2), (3, 4)])
     assert [(row.row_id, row.reasons["part_no"]) for row in rejects] == [(2, "repeated_key")]
 
 

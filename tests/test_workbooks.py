@@ -9,8 +9,8 @@ from pathlib import Path
 from zipfile import ZipFile
 
 from stocktide.plans.loading import sql as loading_sql
+from stocktide.plans.loading.audit import audit_summary
 from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder
-from stocktide.plans.loading.refresh import audit_summary
 from stocktide.plans.quality import queries
 from stocktide.plans.quality.workbooks import rewrite_date_cells
 from stocktide.plans.reports.contractors import CONTRACTOR_WORKBOOKS, export_contractor_workbooks
