@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import total
@@ -20,6 +20,8 @@ from stocktide.plans.stock.projection import StockPlan, by_part_and_day
 from stocktide.session import materialize
 
 _QUEUE_ORDER = ("ship_day", "line_id")
+# The piece of one part's queue that lies in one block.
+_STRETCH = ["part_no", BLOCK]
 # Stands for supply without end, so that units beyond all real supply are pegged like any others.
 _ENDLESS = 1 << 62
 
@@ -135,45 +137,57 @@ def whole_line_allocation(plan: StockPlan) -> DataFrame:
     """Serve each line in turn if stock covers all of it; a line that is passed over takes nothing.
 
     Stock after a line is its ``position``, the balance if every line were served, plus the units
-    passed over so far. That one number is all that a block of the queue needs from earlier blocks.
-    Blocks are therefore walked in parallel from an estimate of it, and the estimates are corrected
-    until none changes. Each correction settles at least one more block of every part, and in
-    practice far more, as walks from different starts meet whenever stock runs out.
+    passed over so far. That one number is all that a stretch of the queue needs from those before
+    it, so even a single part's queue is walked by many tasks.
     """
     arrived = F.filter("supply", lambda step: step["day"] <= F.col("ship_day"))
     supplied = F.element_at(arrived, -1)["supplied"]
     queue = materialize(_queue(plan).withColumn("position", supplied - F.col("demanded")).drop("supply"))
+    lines = queue.join(_settled_starts(queue), _STRETCH, "left").fillna({"passed_before": 0})
+    return _walk_stretches(lines).selectExpr(
+        "line_id", "part_no", "ship_day", "quantity", "served", "position + passed AS stock_after"
+    )
 
-    # Even if lines could be split, whatever exceeds supply would have to be passed over.
-    unavoidable = F.max(F.least(-F.col("position"), "demanded"))
-    starts = _block_starts(queue, unavoidable)
-    while True:
-        walked = materialize(_walk_blocks(queue, starts))
-        starts = _block_starts(walked, F.greatest(unavoidable, F.max(F.when(~F.col("served"), F.col("passed")))))
-        assumed = walked.where("opens_block").select("part_no", BLOCK, "passed_before")
-        if starts.join(assumed, assumed.columns, "left_anti").isEmpty():
-            stock_after = (F.col("position") + F.col("passed")).alias("stock_after")
-            return walked.select("line_id", "part_no", "ship_day", "quantity", "served", stock_after)
 
+def _settled_starts(queue: DataFrame) -> DataFrame:
+    """For the parts that span several blocks, the units passed over before each of their stretches.
 
-def _block_starts(queue: DataFrame, passed_by_end: Column) -> DataFrame:
-    """Per part and block, the units passed over before it: the most that any earlier block reached."""
-    earlier = Window.partitionBy("part_no").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        queue.groupBy("part_no", BLOCK)
-        .agg(passed_by_end.alias("reached"))
-        .select("part_no", BLOCK, F.greatest(F.max("reached").over(earlier), F.lit(0)).alias("passed_before"))
+    That is the most that any earlier stretch has ``reached``. Stretches are walked in parallel from
+    an estimate of it, and again if their estimate then changes. Each pass settles at least one more
+    stretch of every part, and in practice far more, as walks from different starts meet whenever
+    stock runs out.
+    """
+    # Even if lines could be split, whatever exceeds supply would have to be passed over.
+    unavoidable = F.max(F.least(-F.col("position"), "demanded"))
+    last_passed = F.max(F.when(~F.col("served"), F.col("passed")))
+    of_part = Window.partitionBy("part_no")
+    earlier = of_part.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    passed_before = F.greatest(F.max("reached").over(earlier), F.lit(0))
+    stretches = (
+        queue.groupBy(_STRETCH)
+        .agg(unavoidable.alias("reached"), F.lit(None).cast("long").alias("walked_from"))
+        .withColumn("stretches", F.count("*").over(of_part))
+        .where("stretches > 1")
+        .drop("stretches")
     )
+    while True:
+        starts = materialize(stretches.withColumn("passed_before", passed_before))
+        is_current = F.equal_null("walked_from", "passed_before")
+        outdated = starts.where(~is_current).select(*_STRETCH, "passed_before")
+        if outdated.isEmpty():
+            return starts.select(outdated.columns)
+        walked = _walk_stretches(queue.join(outdated, _STRETCH))
+        renewed = walked.groupBy(*_STRETCH, F.col("passed_before").alias("walked_from")).agg(
+            F.greatest(unavoidable, last_passed).alias("reached")
+        )
+        stretches = starts.where(is_current).drop("passed_before").unionByName(renewed)
 
 
-def _walk_blocks(queue: DataFrame, starts: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy("part_no", BLOCK).orderBy(*_QUEUE_ORDER)
-    lines = (
-        queue.join(starts, ["part_no", BLOCK])
-        .withColumn("opens_block", F.row_number().over(in_block) == 1)
-        .sortWithinPartitions("part_no", BLOCK, *_QUEUE_ORDER)
-    )
-    return lines.mapInArrow(_walk, f"{lines.schema.toDDL()}, passed bigint, served boolean")
+def _walk_stretches(lines: DataFrame) -> DataFrame:
+    in_stretch = Window.partitionBy(_STRETCH).orderBy(*_QUEUE_ORDER)
+    marked = lines.withColumn("opens_stretch", F.row_number().over(in_stretch) == 1)
+    schema = f"{marked.schema.toDDL()}, passed bigint, served boolean"
+    return marked.sortWithinPartitions(*_STRETCH, *_QUEUE_ORDER).mapInArrow(_walk, schema)
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +196,9 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         passed_so_far = np.empty(len(batch), np.int64)
         served = np.ones(len(batch), bool)
-        columns = (batch[name].to_pylist() for name in ("opens_block", "passed_before", "position", "quantity"))
-        for row, (opens_block, passed_before, position, quantity) in enumerate(zip(*columns, strict=True)):
-            if opens_block:
+        columns = (batch[name].to_pylist() for name in ("opens_stretch", "passed_before", "position", "quantity"))
+        for row, (opens_stretch, passed_before, position, quantity) in enumerate(zip(*columns, strict=True)):
+            if opens_stretch:
                 passed = passed_before
             if position + passed < 0:
                 passed += quantity
