@@ -35,7 +35,7 @@ def lookup(
     """Join facts, told apart by ``row_id``, to a table with one row per key. Key types must be the same.
 
     The dimension is broadcast if everything it is computed from fits the session's broadcast limit.
-    Beyond that size, one fixed-memory pass finds the hot keys. Their facts are scattered over all
+    Beyond that size, a count over the key column finds the hot keys. Their facts are scattered over all
     tasks and only their dimension rows are copied.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -47,8 +47,9 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
 
     key_hash = F.xxhash64(*keys)
-    hot_share = 1 / min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
+    # No key outside the top n can hold more than an nth of the facts.
+    hot_keys = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
+    is_hot = key_hash.isin([key for key, _ in facts.groupBy(key_hash).count().orderBy(F.desc("count")).take(hot_keys)])
     scattered = facts.withColumn(_SALT, F.when(is_hot, salt(facts, row_id)).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, _salt_count(facts) - 1).otherwise(0))
     return scattered.join(dimension.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how).drop(_SALT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,22 +55,17 @@ def lead_time_quantiles(orders: DataFrame, products: DataFrame, statuses: OrderS
     )
 
 
-def busiest_parts(orders: DataFrame, share: float = 0.005) -> DataFrame:
-    """The parts on at least ``share`` of all lines, without ever grouping the lines by part.
+def busiest_parts(orders: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
+    """The parts on at least ``share`` of all lines, from one pass with a frequent-items sketch.
 
-    One pass with ``2 / share`` counters yields a short list that is sure to contain them. A second
-    counts just the listed parts, and all others as one.
+    A count is never too low, and too high by at most ``error`` of all lines. So no such part is
+    missed, and none is reported that falls short by more than that.
     """
-    part = F.col("part_no")
-    lines = orders.select(part).where(part.isNotNull())
-    short_list = lines.freqItems(["part_no"], share / 2).first()[0]
+    # With n counters, the sketch is off by less than 3.5 / n of all lines.
+    busiest = F.expr(f"approx_top_k(part_no, {ceil(1 / (share - error))}, {ceil(3.5 / error)})")
     return (
-        lines.groupBy(F.when(part.isin(short_list), part).alias("part_no"))
-        .agg(F.count("*").alias("estimated_lines"))
-        .agg(
-            F.collect_list(F.struct("part_no", "estimated_lines")).alias("listed"),
-            F.sum("estimated_lines").alias("total_lines"),
-        )
-        .select(F.inline("listed"), "total_lines")
-        .where(part.isNotNull() & (F.col("estimated_lines") / F.col("total_lines") >= share))
+        orders.where("part_no IS NOT NULL")
+        .agg(busiest.alias("busiest"), F.count("*").alias("total_lines"))
+        .select(F.inline("busiest").alias("part_no", "estimated_lines"), "total_lines")
+        .where(F.col("estimated_lines") / F.col("total_lines") >= share)
     )

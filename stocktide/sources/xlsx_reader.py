@@ -7,13 +7,15 @@ import re
 import zlib
 from collections.abc import Iterator, Set
 from datetime import date, timedelta
-from functools import cache
+from functools import cache, partial
 from io import BytesIO
 from math import floor
 from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
+
+from stocktide.sources.xlsx_writer import column_letters
 
 # What a damaged, encrypted or foreign file can raise while it is being read.
 UNREADABLE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, LookupError, OSError, RuntimeError, ValueError)
@@ -39,6 +41,8 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._zip = ZipFile(BytesIO(content))
+        if any(entry.compress_type not in (ZIP_STORED, ZIP_DEFLATED) for entry in self._zip.infolist()):
+            raise ValueError("the archive is compressed in a way that workbooks are not")
         main = dict(self._links("").values())["officeDocument"]
         book = ElementTree.fromstring(self._zip.read(main))
         if not book.tag.endswith("workbook"):
@@ -55,14 +59,15 @@ class Workbook:
         counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._epoch = date(1904, 1, 1) if counts_from_1904 else date(1899, 12, 30)
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._children(parts["sharedStrings"], "*", "si") if "sharedStrings" in parts else ()
+        shared = self._children(self._pieces(parts["sharedStrings"]), "*", "si") if "sharedStrings" in parts else ()
         self._strings = [self._string(item) for item in shared]
 
     def rows(self, sheet_name: str, only_columns: Set[int] = frozenset()) -> Iterator[Row]:
         """Each row with a non-empty cell, as its number and its raw texts by column; empty cells are null."""
         row_no, value_tag, cell_tag = 0, f"{self._ns}v", f"{self._ns}c"
         column_number = cache(_column_number)
-        for row in self._children(self.sheets[sheet_name], "*/{*}sheetData", "row"):
+        pieces = self._pieces(self.sheets[sheet_name])
+        for row in self._children(_pruned(pieces, only_columns) if only_columns else pieces, "*/{*}sheetData", "row"):
             row_no = int(row.get("r", row_no + 1))
             texts, column_no = {}, 0
             for cell in row.findall(cell_tag):
@@ -121,20 +126,34 @@ class Workbook:
             for link in links
         }
 
-    def _children(self, part: str, parent_path: str, name: str) -> Iterator[Element]:
+    def _pieces(self, part: str) -> Iterator[bytes]:
+        with self._zip.open(part) as stream:
+            yield from iter(partial(stream.read, _PIECE_BYTES), b"")
+
+    def _children(self, pieces: Iterator[bytes], parent_path: str, name: str) -> Iterator[Element]:
         """Parse a part piece by piece, handing over and forgetting one element's children as they complete."""
         builder = ElementTree.TreeBuilder()
         document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-        with self._zip.open(part) as stream:
-            while piece := stream.read(_PIECE_BYTES):
-                parser.feed(piece)
-                for parent in document.findall(parent_path):
-                    yield from (child for child in parent[:-1] if child.tag == self._ns + name)
-                    del parent[:-1]
+        for piece in pieces:
+            parser.feed(piece)
+            for parent in document.findall(parent_path):
+                yield from (child for child in parent[:-1] if child.tag == self._ns + name)
+                del parent[:-1]
         parser.close()
         yield from document.findall(f"{parent_path}/{self._ns}{name}")
 
 
+def _pruned(pieces: Iterator[bytes], columns: Set[int]) -> Iterator[bytes]:
+    """Cut cells of other columns out of the XML, which is several times quicker than parsing them."""
+    wanted = "|".join(map(column_letters, columns))
+    pattern = rf"""<c\ r="(?!(?:{wanted})\d) [^>]*+ (?<!/)>    # the start of a cell in another column,
+                   [^/]*+ (?:/(?!c>) [^/]*+)*+ /c>            # all of it,
+                   (?=<c\ r=|</)                              # unless the next cell counts on it for its place
+               """
+    unwanted = re.compile(pattern.encode(), re.VERBOSE)
+    return (unwanted.sub(b"", piece) for piece in pieces)
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

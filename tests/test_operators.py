@@ -14,7 +14,7 @@ from stocktide.operators.dedup import flag_first, keep_first
 from stocktide.operators.graphs import connected_components, follow_chains
 from stocktide.operators.itemsets import frequent_sets
 from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, number_rows, running
-from stocktide.operators.skew import lookup
+from stocktide.operators.skew import lookup, spread
 from stocktide.operators.spelling import nearest_entries
 from stocktide.operators.transfers import greatest_transfer
 from stocktide.sources.tables import literal_rows
@@ -92,6 +92,17 @@ def test_a_lookup_broadcasts_only_within_the_limit(spark, skewed, skewed_rows, c
     assert looked_up(literal_rows(spark, skewed_rows, skewed.schema))[1]
 
 
+def test_only_a_scan_of_few_sizeable_files_is_spread(spark, tmp_path):
+    def is_spread(rows: int, files: int) -> bool:
+        folder = str(tmp_path / f"{rows}-{files}")
+        spark.range(0, rows, 1, files).selectExpr("id", "md5(string(id)) AS text").write.parquet(folder)
+        scan = spark.read.parquet(folder)
+        return spread(scan, "id") is not scan
+
+    cores = spark.sparkContext.defaultParallelism
+    assert (is_spread(100_000, 1), is_spread(100_000, cores), is_spread(10, 1)) == (cores > 1, False, False)
+
+
 def test_components_of_a_long_path_a_hub_and_scraps(wide_spark):
     chance = random.Random(3)
     path = [f"p{number}" for number in chance.sample(range(1000), 400)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 
 from stocktide.functions.sql import FIRM
+from stocktide.operators.reshape import stack
 from stocktide.plans.orders import queries
-from stocktide.plans.orders.sketches import station_reach
+from stocktide.plans.orders.sketches import busiest_parts, station_reach
 from tests.compare import rows_of, sql_rows
 
 
@@ -49,6 +50,15 @@ def test_lead_time_quantiles(case):
             assert bisect_left(times, value) + 1 - slack <= share * len(times) <= bisect_right(times, value) + slack
 
 
+def test_busiest_parts_among_far_more_parts_than_counters(spark):
+    lines = {"hot": 60_000, "just in": 1000, "borderline": 900, "just out": 799}
+    named = [spark.range(count).selectExpr(f"'{part}' AS part_no") for part, count in lines.items()]
+    rare = spark.range(200_000 - sum(lines.values())).selectExpr("string(id) AS part_no")
+    found = {part: count for part, count, _ in rows_of(busiest_parts(stack([*named, rare]).repartition(4)))}
+    assert {"hot", "just in"} <= found.keys() <= {"hot", "just in", "borderline"}
+    assert all(0 <= count - lines[part] <= 200 for part, count in found.items())
+
+
 def test_busiest_parts(case):
     lines = dict(sql_rows(case[1], "SELECT part_no, count(*) FROM order_info WHERE part_no IS NOT NULL GROUP BY ALL"))
     all_lines = sum(lines.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 from io import BytesIO
 from itertools import batched
@@ -59,6 +60,21 @@ def test_every_kind_of_cell():
     ]
 
 
+def test_reading_some_columns_equals_reading_all_and_dropping_the_rest():
+    table = [[f"{row}/c>{column}" if (row + column) % 7 else None for column in range(30)] for row in range(300)]
+    found = Workbook(workbook_of({"s": table})).rows("s", only_columns={1, 28})
+    assert [[text for text in cells if text] for _, cells in found] == [list(filter(None, row[::27])) for row in table]
+    unaddressed = package({"s": '<row><c r="A1"/><c r="B1"><v>2</v></c><c><v>3</v></c></row>'})
+    assert list(Workbook(unaddressed).rows("s", only_columns={3})) == [(1, [None, None, "3"])]
+
+
+def test_no_damage_stops_a_scan(spark):
+    content, chance = workbook_of({"s": [["header"], ["cell"]]}), random.Random(1)
+    damaged = [(at, content[:at] + chance.randbytes(2) + content[at + 2 :]) for at in range(len(content))]
+    chunks = scan_workbooks(literal_rows(spark, damaged, "file_id long, content binary"))
+    assert chunks.select("file_id").distinct().count() == len(damaged)
+
+
 def test_dates_counted_from_1904():
     content = package({"s": '<row><c s="1"><v>1</v></c></row>'}, styles=STYLES, settings='<workbookPr date1904="1"/>')
     assert list(Workbook(content).rows("s")) == [(1, ["1904-01-02"])]
