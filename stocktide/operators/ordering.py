@@ -1,24 +1,24 @@
 """Row numbers and running totals over groups of any size.
 
 A plain window puts each group in one task. Here the rows are cut into *blocks*, consecutive ranges
-of the sort order that are about equally large whatever the groups are. A window runs inside each
+of the sort order that are of bounded size whatever the groups are. A window runs inside each
 block, and one summary row per group and block carries totals across the cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from decimal import Decimal
 from enum import Enum
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocktide.session import materialize
+from stocktide.sources.tables import literal_rows
 
 BLOCK = "_block"
+BLOCK_BITS = 15
 _PLACE = "_place"
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -41,23 +41,17 @@ class Running(NamedTuple):
     span: Span = Span.THROUGH
 
 
-class BlockSums(NamedTuple):
-    """An amount summed over the blocks before a row's own, and over all blocks."""
-
-    before: Column
-    overall: int | Decimal
-
-
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
 def in_blocks(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add the column ``BLOCK``, which never falls along ``order``.
+    """Add the column ``BLOCK``, which never falls along ``order`` and changes at least every 32,768 rows.
 
     Range boundaries come from a sample, so the result is written down: every reader, and every
     task that runs again, then sees the same cuts.
     """
-    return materialize(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(BLOCK, F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)))
 
 
 def running(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
@@ -90,19 +84,17 @@ def _growing(keys: Sequence[str], order: Sequence[str], backwards: bool, with_se
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if with_self else -1)
 
 
-def block_sums(blocks: DataFrame, *amounts: Column) -> list[BlockSums]:
-    """Offsets for running totals over a whole table, from one collected row per block.
+def with_block_offsets(blocks: DataFrame, **amounts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """For running totals over a whole table: add each amount's sum over the earlier blocks, and return its total.
 
-    The amounts are whole numbers and never null.
+    The amounts are whole numbers and never null. One row per block is collected and sent back out.
     """
-    sums = {block: rest for block, *rest in blocks.groupBy(BLOCK).agg(*map(F.sum, amounts)).collect()}
-    results = []
-    for index in range(len(amounts)):
-        per_block = (sums[block][index] if block in sums else 0 for block in range(max(sums, default=0) + 1))
-        *starts, overall = accumulate(per_block, initial=0)
-        offsets = F.expr(f"array({', '.join(map(str, starts))})")
-        results.append(BlockSums(offsets[F.col(BLOCK)], overall))
-    return results
+    sums = blocks.groupBy(BLOCK).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    offsets, totals = [], dict.fromkeys(amounts, 0)
+    for block in sorted(sums.collect()):
+        offsets.append((block[BLOCK], *totals.values()))
+        totals = {name: so_far + int(block[name]) for name, so_far in totals.items()}
+    return blocks.join(F.broadcast(literal_rows(blocks.sparkSession, offsets, sums.schema)), BLOCK), totals
 
 
 def number_rows(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -114,7 +106,7 @@ def number_ranges(ranged: DataFrame, name: str, order: Sequence[str], where: Col
     """Number rows that are already range-partitioned by ``order``; those failing ``where`` get null.
 
     Callers use this to place costly row-wise work after the shuffle, where the pass that samples
-    the range boundaries does not repeat it.
+    the range boundaries does not repeat it. No window is needed, so a whole partition is one block.
     """
     counted = F.lit(True) if where is None else where
     blocks = materialize(
@@ -122,5 +114,5 @@ def number_ranges(ranged: DataFrame, name: str, order: Sequence[str], where: Col
             {BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
         )
     )
-    (earlier,) = block_sums(blocks, counted.cast("long"))
-    return blocks.withColumn(name, F.when(counted, earlier.before + F.col(_PLACE) + 1)).drop(BLOCK, _PLACE)
+    placed, _ = with_block_offsets(blocks, **{name: counted.cast("long")})
+    return placed.withColumn(name, F.when(counted, F.col(name) + F.col(_PLACE) + 1)).drop(BLOCK, _PLACE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import total
 from stocktide.functions.order_lines import ship_day, ships_in
 from stocktide.horizon import Period, closed_months
-from stocktide.operators.ordering import BLOCK, block_sums, in_blocks
+from stocktide.operators.ordering import BLOCK, in_blocks, with_block_offsets
 from stocktide.plans.stock.parts import attach_master
 from stocktide.plans.stock.projection import StockPlan
 
@@ -50,16 +50,15 @@ def abc_classes(plan: StockPlan, a_share: float = 0.8, b_share: float = 0.95) ->
         .agg(total(F.col("units").cast(_EXACT) * price, price > 0).alias("usage_value"))
     )
     value, order = F.col("usage_value"), [F.desc("usage_value"), "part_no"]
-    blocks = in_blocks(usage, order)
-    parts, values = block_sums(blocks, F.lit(1), value)
+    blocks, totals = with_block_offsets(in_blocks(usage, order), parts=F.lit(1), value=value)
     in_block = Window.partitionBy(BLOCK).orderBy(*order)
-    value_before = values.before + F.sum(value).over(in_block) - value
+    value_before = F.col("value") + F.sum(value).over(in_block) - value
     share = F.col("share_before")
     return blocks.select(
         "part_no",
         "usage_value",
-        (parts.before + F.row_number().over(in_block).cast("long")).alias("value_rank"),
-        F.try_divide(value_before.cast("double"), F.lit(float(values.overall))).alias("share_before"),
+        (F.col("parts") + F.row_number().over(in_block)).alias("value_rank"),
+        F.try_divide(value_before.cast("double"), F.lit(float(totals["value"]))).alias("share_before"),
     ).withColumn("abc_class", F.when(share < a_share, "A").when(share < b_share, "B").otherwise("C"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stocktide.operators.dedup import flag_first, keep_first
 from stocktide.operators.graphs import connected_components, follow_chains
 from stocktide.operators.itemsets import frequent_sets
-from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, number_rows, running
+from stocktide.operators.ordering import BLOCK, BLOCK_BITS, Running, Span, in_blocks, number_rows, running
 from stocktide.operators.skew import lookup, spread
 from stocktide.operators.spelling import nearest_entries
 from stocktide.operators.transfers import greatest_transfer
@@ -59,6 +59,15 @@ def test_running_aggregates_cross_block_boundaries(skewed, skewed_rows):
     assert_same_rows(rows_of(running(blocks, ["key"], ["id"], **totals, **extremes).drop(BLOCK)), expected)
 
 
+def test_a_block_is_bounded_however_few_partitions_there_are(spark):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    blocks = in_blocks(narrow.range(100_000).selectExpr("'hot' AS key", "id"), ["key", "id"])
+    assert blocks.groupBy(BLOCK).count().agg(F.max("count")).first()[0] == 2**BLOCK_BITS
+    summed = running(blocks, ["key"], ["id"], so_far=Running(F.sum, F.col("id")))
+    assert summed.where("so_far = id * (id + 1) DIV 2").count() == 100_000
+
+
 def test_rows_are_numbered_without_gaps(skewed, skewed_rows):
     expected = [(*row, number) for number, row in enumerate(sorted(skewed_rows), 1)]
     assert_same_rows(rows_of(number_rows(skewed.repartition(5), "number", ["key", "id"])), expected)
