@@ -115,12 +115,15 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a data folder, and show or save its result."""
     query = named_queries()[args.query]
-    parameters = inspect.signature(query).parameters
+    signature = inspect.signature(query)
     options = {"target": args.target} if args.target else {}
-    if args.run_time and "run_time" in parameters:
+    if args.run_time and "run_time" in signature.parameters:
         options["run_time"] = args.run_time
     elif args.run_time:
         options["as_of"] = args.run_time.date()
+    accepted = {"as_of" if name == "rules" else name for name in signature.parameters}
+    if not options.keys() <= accepted:
+        raise SystemExit(f"{args.query} takes no {' or '.join(options.keys() - accepted)}")
     result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,7 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("stocktide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and not spark.conf.get(PARTITIONS_SETTING, None):
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -47,8 +51,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle; salts scale with it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many ways to split work that Spark cannot size itself: as the session says, within reason locally."""
+    configured = int(spark.conf.get(PARTITIONS_SETTING))
+    return min(configured, 4 * spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 def shared_folder(spark: SparkSession) -> str:

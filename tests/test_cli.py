@@ -58,6 +58,11 @@ def test_a_query_runs_by_name_for_another_date(spark, tmp_path, sample_dir):
     assert str(spark.read.parquet(str(tmp_path / "out")).selectExpr("min(day)").first()[0]) == "2024-06-01"
 
 
+def test_an_option_that_a_query_cannot_use_is_refused(spark, sample_dir):
+    with pytest.raises(SystemExit, match="takes no target"):
+        main(["run", "stock_cover", sample_dir, "--target", "unused"])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
