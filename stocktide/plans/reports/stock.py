@@ -87,10 +87,11 @@ def publish_stock_workbook(plan: StockPlan, reports: TableStore, run_time: datet
     """
     matrix = write_report(stock_matrix(plan), reports, MATRIX_REPORT, run_time)
     month_ends = plan.horizon.month_ends()
+    one_row_per_column = column_widths(matrix).collect()
     layout = SheetLayout(
         name="stock",
         styles={str(day): Style.BOLD_BALANCE if day in month_ends else Style.BALANCE for day in plan.horizon.days()},
-        widths=[column.width for column in column_widths(matrix).collect()],
+        widths=[column.width for column in one_row_per_column],
         rows_per_file=PARTS_PER_WORKBOOK,
     )
     publish_workbooks(matrix, reports, f"{MATRIX_REPORT}_workbooks/{run_stamp(run_time)}", layout, ["report_row"])

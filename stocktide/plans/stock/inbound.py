@@ -58,6 +58,7 @@ def deferrable_shipments(plan: StockPlan) -> DataFrame:
     ``needed_on`` is the first day whose balance depends on the shipment. If no day of the horizon
     does, it is null and the shipment is surplus.
     """
+    # At most one entry per horizon day.
     balances = plan.steps().groupBy("part_no").agg(F.collect_list(F.struct("day", "balance")).alias("steps"))
     coming = plan.shipments.where((F.col("qty") > 0) & (F.col("eta") > plan.as_of) & plan.horizon.holds("eta"))
     shipments = plan.merge_lines(coming.select("shipment_key", "part_no", "eta", "qty"), "shipment_key")

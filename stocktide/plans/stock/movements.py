@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import total
 from stocktide.functions.order_lines import ship_day
-from stocktide.plans.stock.parts import attach_master, known_parts
+from stocktide.operators.skew import lookup
+from stocktide.plans.stock.parts import known_parts
 from stocktide.plans.stock.projection import StockPlan
 from stocktide.sources.tables import literal_rows
 
@@ -25,8 +26,11 @@ def _in_and_out(plan: StockPlan) -> DataFrame:
 
 def _all_movements(plan: StockPlan) -> DataFrame:
     """Every shipment and order line, whatever its date or status."""
-    arriving = plan.shipments.selectExpr("'in' AS direction", "part_no", "eta AS day", "qty AS units", "true AS firm")
+    arriving = plan.shipments.selectExpr(
+        "xxhash64(shipment_key) AS id", "'in' AS direction", "part_no", "eta AS day", "qty AS units", "true AS firm"
+    )
     leaving = plan.orders.select(
+        F.col("line_id").alias("id"),
         F.lit("out").alias("direction"),
         "part_no",
         ship_day().alias("day"),
@@ -107,16 +111,17 @@ def reconcile_movements(plan: StockPlan) -> DataFrame:
 def supply_demand_rollup(plan: StockPlan) -> DataFrame:
     """Supply beside firm demand over all time by category, merged part and month, with subtotals."""
     is_out = F.col("direction") == "out"
+    categories = plan.products.selectExpr("part_no AS merged_no", "category")
+    parts = lookup(plan.part_map().select("part_no", "merged_no"), categories, "merged_no", "part_no")
     monthly = (
-        _all_movements(plan)
-        .where("firm AND day IS NOT NULL")
-        .groupBy("part_no", F.trunc("day", "month").alias("month_start"), "contractor")
+        lookup(_all_movements(plan).where("firm AND day IS NOT NULL"), parts, "part_no", "id", "inner")
+        .withColumns({"part_no": F.col("merged_no"), "month_start": F.trunc("day", "month")})
+        .groupBy("category", "part_no", "month_start", "contractor")
         .agg(total("units", ~is_out).alias("units_in"), total("units", is_out).alias("units_out"))
     )
     level = F.lit(["month", "part", "category", "total"])[F.bit_count(F.grouping_id())]
     return (
-        attach_master(plan.merge_parts(monthly), plan.products, "category")
-        .rollup("category", "part_no", "month_start")
+        monthly.rollup("category", "part_no", "month_start")
         .agg(
             level.alias("rollup_level"),
             F.sum("units_in").alias("units_in"),

@@ -117,6 +117,8 @@ class TableSpec:
         return schema
 
 
+# The four tables, with the sheet names and headers exactly as the workbooks spell them.
+
 CUSTOMERS = TableSpec(
     name="customer_codes",
     sheet_table="sheet_customers",

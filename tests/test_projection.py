@@ -7,6 +7,8 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stocktide.functions.order_lines import OrderStatuses
 from stocktide.horizon import Period, add_months, closed_months, planning_horizon
@@ -89,6 +91,32 @@ def test_date_length_and_statuses_are_parameters(plan):
     assert balances_on(february, date(2025, 2, 27), march(2))["A", "M-A"] == [4, 56]
 
 
+MOVEMENTS = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "A(free)", "B", "C(free)"]),
+        st.dates(date(2025, 2, 25), date(2025, 9, 2)),
+        st.integers(-(2**31), 2**31 - 1),
+    ),
+    max_size=20,
+)
+
+
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@given(arrivals=MOVEMENTS, departures=MOVEMENTS)
+def test_merging_conserves_each_days_total(spark, plan, arrivals, departures):
+    moved = replace(
+        plan,
+        shipments=literal_rows(spark, [(*arrival, None) for arrival in arrivals], plan.shipments.schema),
+        orders=literal_rows(spark, [(part, day, None, n, None) for part, day, n in departures], plan.orders.schema),
+    )
+
+    def through(movements: list[tuple], last_day: date) -> int:
+        return sum(units for _, day, units in movements if march(1) <= day <= last_day)
+
+    expected = {day: 17 + through(arrivals, day) - through(departures, day) for day in plan.horizon.days()}
+    assert dict(rows_of(project_inventory(moved).groupBy("day").sum("balance"))) == expected
+
+
 def test_report_order_keeps_a_renamed_part_in_place_and_puts_a_created_one_last(spark, plan):
     def order(aliases) -> list[str]:
         return [
