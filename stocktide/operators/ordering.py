@@ -70,8 +70,9 @@ def running(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], **valu
         within = spec.aggregate(spec.value).over(_growing([*keys, BLOCK], order, backwards, with_self))
         carried.append(across.alias(f"_carried_{name}"))
         combined[name] = _COMBINE[spec.aggregate](F.col(f"_carried_{name}"), within)
+    # The window needs this very shuffle. A broadcast of the rows would instead bring a hot group together.
     return (
-        blocks.join(summaries.select(*keys, BLOCK, *carried), [*keys, BLOCK])
+        blocks.join(summaries.select(*keys, BLOCK, *carried).hint("merge"), [*keys, BLOCK])
         .withColumns(combined)
         .drop(*(f"_carried_{name}" for name in values))
     )

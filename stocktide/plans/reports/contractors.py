@@ -18,9 +18,14 @@ _CONTROL_COLUMNS = ("line_id", "contractor", "quantity", "actual_ship_date")
 def export_contractor_workbooks(
     orders: DataFrame, reports: TableStore, layout: SheetLayout = ORDER_LAYOUT
 ) -> DataFrame:
-    """Write each contractor's lines in ``line_id`` order, and return control totals read back from every file."""
+    """Write each contractor's lines in ``line_id`` order, then save and return an index of the files."""
     files = publish_workbooks(orders, reports, CONTRACTOR_WORKBOOKS, layout, order=["line_id"], by="contractor")
-    column_no = {name: orders.columns.index(name) + 1 for name in _CONTROL_COLUMNS}
+    return reports.publish(f"{CONTRACTOR_WORKBOOKS}_index", _read_index(files, orders.columns))
+
+
+def _read_index(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Whose lines each file holds, with control totals, as read back from the files themselves."""
+    column_no = {name: columns.index(name) + 1 for name in _CONTROL_COLUMNS}
 
     def cell(name: str) -> Column:
         return F.get("cells", column_no[name] - 1)

@@ -70,4 +70,4 @@ def empty_files(folder_uri: str, suffix: str) -> list[str]:
     """The names of a folder's zero-length files, which Spark's file scans pass over in silence."""
     file_system, folder = _arrow_location(folder_uri)
     listing = file_system.get_file_info(arrow_fs.FileSelector(folder))
-    return [entry.base_name for entry in listing if entry.size == 0 and entry.base_name.endswith(suffix)]
+    return [entry.base_name for entry in listing if entry.size == 0 and entry.base_name.lower().endswith(suffix)]

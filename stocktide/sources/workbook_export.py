@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from stocktide.functions.cells import SERIAL_EPOCH, quoted
 from stocktide.operators.ordering import Running, in_blocks, running
+from stocktide.operators.reshape import COLUMN_PADDING
 from stocktide.session import materialize, shuffle_partitions
 from stocktide.sources.files import Folder, replacing_file
 from stocktide.sources.store import TableFiles, TableStore
@@ -58,10 +59,10 @@ def publish_workbooks(
 def write_workbooks(
     rows: DataFrame, folder: str, layout: SheetLayout, order: Sequence[str], by: str | None = None
 ) -> DataFrame:
-    """Write workbooks for each value of ``by``, or for all rows, and list them as ``file_name`` and ``file_no``.
+    """Write workbooks for each value of ``by``, or for all rows, and list each ``file_name``.
 
     ``order`` must tell all rows apart. Numbers and dates become typed cells, nulls stay blank, and
-    text is never taken for a formula.
+    text is never taken for a formula. Names depend only on the group, so a file replaces its earlier self.
     """
     spark = rows.sparkSession
     folder_uri = Folder(spark, folder).uri
@@ -70,18 +71,19 @@ def write_workbooks(
         filed.withColumn("_file", F.format_string("%s-%d.xlsx", "_stem", "_file_no"))
         .repartition(shuffle_partitions(spark), "_file")
         .sortWithinPartitions("_file", *order)
-        .select("_file", "_file_no", _row_xml(rows.schema, layout.styles).alias("xml"))
+        .select("_file", _row_xml(rows.schema, layout.styles).alias("xml"))
     )
     header = _header_xml(rows.columns)
+    widths = layout.widths or [max(len(name), len("yyyy-mm-dd")) + COLUMN_PADDING for name in rows.columns]
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
-        for (file_name, file_no), own_lines in groupby(lines, itemgetter(0, 1)):
+        for file_name, own_lines in groupby(lines, itemgetter(0)):
             with replacing_file(folder_uri, file_name) as stream:
-                write_package(stream, layout.name, chain([header], map(itemgetter(2), own_lines)), layout.widths)
-            yield pa.record_batch({"file_name": [file_name], "file_no": pa.array([file_no], pa.int32())})
+                write_package(stream, layout.name, chain([header], map(itemgetter(1), own_lines)), widths)
+            yield pa.record_batch({"file_name": [file_name]})
 
-    return materialize(rendered.mapInArrow(write_files, "file_name string, file_no int"))
+    return materialize(rendered.mapInArrow(write_files, "file_name string"))
 
 
 def _file_stem(sheet_name: str, by: str | None) -> Column:

@@ -26,6 +26,7 @@ from stocktide.sources.xlsx_reader import UNREADABLE, Workbook
 from stocktide.specs import TableSpec
 
 SUFFIX = ".xlsx"
+_ANY_CASE = "*.[xX][lL][sS][xX]"
 ROWS_PER_CHUNK = 500
 
 _TEXTS = pa.list_(pa.string())
@@ -48,13 +49,13 @@ def named_files(files: DataFrame) -> DataFrame:
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files of a folder, as ``src_file`` and ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _ANY_CASE).load(folder)
     return named_files(files).unionByName(empty_workbook_files(spark, folder))
 
 
 def stream_workbook_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The xlsx files of a folder as they arrive, except for zero-length ones."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", f"*{SUFFIX}")
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", _ANY_CASE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return named_files(reader.load(folder))

@@ -33,7 +33,9 @@ def watch_workbooks(
         empty = workbooks.empty_workbook_files(run.spark, folder)
         if INTAKE_LOG in run.tables:
             empty = empty.join(run.read(INTAKE_LOG).where("outcome = 'unreadable'"), "src_file", "left_anti")
-        chunks = workbooks.scan_workbooks(files.unionByName(empty)).persist()
+        # Spark hands over a batch's files several times if a name looks like a pattern, as "stock[1].xlsx" does.
+        arrived = files.dropDuplicates(["src_file"]).unionByName(empty)
+        chunks = workbooks.scan_workbooks(arrived).persist()
         try:
             run.append(INTAKE_LOG, workbooks.file_outcomes(chunks, specs))
             usable = workbooks.complete_files(chunks, specs)

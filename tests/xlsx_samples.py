@@ -120,7 +120,7 @@ def unpack(data_dir: str, folder: Path) -> dict[str, dict[str, Cells] | None]:
     for number, (name, content) in enumerate(
         sql_rows(data_dir, "SELECT file_name, content FROM workbooks ORDER BY file_id")
     ):
-        path = folder / f"{number:04} {name}"
+        path = folder / f"{number:04} [{number}%] {name.upper() if number % 3 else name}"
         path.write_bytes(content)
         books[path.name] = read_cells(content)
     return books
