@@ -1,9 +1,10 @@
 """Pairs and triples of items that share many baskets, counted exactly.
 
-Listing every pair of every basket would take the square of the largest basket. Four things keep the
+Listing every pair of every basket would take the square of the largest basket. Five things keep the
 work near the size of the answer instead:
 
-* Items that are rare on their own are dropped first.
+* Baskets with the same items are handled once, and counted by their number of copies.
+* Items that are rare on their own are dropped.
 * Each item sets aside its ``min_baskets - 1`` largest baskets if they are large. A frequent pair must
   also meet in a basket that neither item set aside (the prefix filter of Chaudhuri, Ganti and
   Kaushik, 2006), so those baskets only confirm candidates and never propose any.
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.functions.aggregates import total
 from stocktide.operators.skew import lookup
 from stocktide.session import materialize, shuffle_partitions
 
@@ -31,10 +33,14 @@ def frequent_sets(members: DataFrame, min_baskets: int, tile_items: int = TILE_I
     """
 
     def frequent(rows: DataFrame, *items: str) -> DataFrame:
-        return rows.groupBy(*items).count().where(F.col("count") >= min_baskets)
+        return _count_baskets(rows, items).where(F.col("count") >= min_baskets)
 
-    distinct = materialize(members.select("basket", "item").distinct())
-    all_baskets = distinct.select("basket").distinct().count()
+    listed = materialize(members.select("basket", "item").distinct())
+    originals = materialize(_originals(listed))
+    all_baskets = originals.agg(total("copies")).first()[0]
+    distinct = lookup(listed, originals, "basket", "item", "inner").select(
+        F.struct("basket", "copies").alias("basket"), "item"
+    )
     # An item carries its support from here on. That sorts rare items first and spares a join for the lift.
     ranked = lookup(distinct, frequent(distinct, "item"), "item", "basket", "inner").select(
         "basket", F.struct("count", F.col("item").alias("name")).alias("item")
@@ -55,6 +61,21 @@ def frequent_sets(members: DataFrame, min_baskets: int, tile_items: int = TILE_I
     )
 
 
+def _originals(members: DataFrame) -> DataFrame:
+    """One basket per set of items, recognised by a 128-bit digest, with its number of ``copies``."""
+    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (0, 1)}
+    return (
+        members.groupBy("basket")
+        .agg(*(digest.alias(name) for name, digest in digests.items()))
+        .groupBy(*digests)
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+
+
+def _count_baskets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("basket.copies").alias("count"))
+
+
 def _meetings(members: DataFrame, scope: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
     """Within each scope, the baskets in which items ``a < b`` meet; complete for every frequent pair."""
     basket = [*scope, "basket"]
@@ -66,7 +87,7 @@ def _meetings(members: DataFrame, scope: Sequence[str], min_baskets: int, tile_i
     sized = lookup(members, large, basket, "item").withColumn("tiles", tiles)
     largest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("size"), "basket")
     set_aside = materialize(
-        sized.where("size IS NOT NULL")
+        sized.where("size IS NOT NULL AND basket.copies = 1")
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .select(*basket, "item")
@@ -99,7 +120,7 @@ def _confirmed(
     """The set-aside baskets that hold both items of a proposed pair which could still become frequent."""
     pair = [*scope, "a", "b"]
     lists = set_aside.groupBy(*scope, "item").agg(F.collect_list("basket"))
-    candidates = proposed.groupBy(*pair).count()
+    candidates = _count_baskets(proposed, pair)
     for side, other in ("ab", "ba"):
         candidates = lookup(candidates, lists.toDF(*scope, side, f"{side}_aside"), [*scope, side], other)
     unseen = F.array_union(*(F.coalesce(f"{side}_aside", F.array()) for side in "ab"))

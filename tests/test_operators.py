@@ -135,10 +135,11 @@ def test_chains_end_or_run_into_cycles(spark):
     assert_same_rows(rows_of(follow_chains(literal_rows(spark, chain + cyclic, "node string, next string"))), expected)
 
 
-def test_frequent_sets_are_exact_when_large_baskets_are_set_aside_and_tiled(spark):
+def test_frequent_sets_are_exact_when_baskets_are_merged_set_aside_and_tiled(spark):
     chance = random.Random(5)
     sizes = [30, 22, 18, 14, 12, 9, *(chance.randint(1, 5) for _ in range(60))]
     baskets = [sorted(chance.sample([f"i{number}" for number in range(30)], size)) for size in sizes]
+    baskets += [baskets[5], baskets[10], baskets[10]]
     counts = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(basket, size))
     expected = [
         (items, count, count / len(baskets) / prod(counts[item,] / len(baskets) for item in items))
