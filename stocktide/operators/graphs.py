@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import batched, count
 
 import numpy as np
@@ -12,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.skew import lookup
-from stocktide.session import materialize
+from stocktide.session import discard, materialize
 
 # With Arrow's usual 10,000 rows per batch, a task holds at most a million links at a time.
 BATCHES_PER_CHUNK = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` of the two-way text links ``(a, b)`` with one member of its ``component``.
+    """Label each ``node`` of the two-way links ``(a, b)`` with one member of its ``component``.
 
     In each pass, tasks merge the nodes that the links they happen to hold connect, and the links are
     rewritten between the merged nodes until none is left. Picking each merged node by a fresh hash
@@ -27,18 +26,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     component analysis", 2020). Links are never grouped by node, so a hub is no burden.
     """
     remaining = _distinct_links(links)
+    node_type = remaining.schema["a"].dataType.simpleString()
     merges = []
     for seed in count():
         rank_a, rank_b, rank_pick = (F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "component"))
         proposals = remaining.select("a", "b", rank_a.alias("rank_a"), rank_b.alias("rank_b")).mapInArrow(
-            _merge_chunks, "node string, component string"
+            _merge_chunks, f"node {node_type}, component {node_type}"
         )
         merge = materialize(proposals.groupBy("node").agg(F.min_by("component", rank_pick).alias("component")))
         merges.append(merge)
-        remaining = _distinct_links(_relabel(_relabel(remaining, "a", "b", merge), "b", "a", merge))
+        before, remaining = remaining, _distinct_links(_relabel(_relabel(remaining, "a", "b", merge), "b", "a", merge))
+        discard(before)
         if remaining.isEmpty():
             break
-    return reduce(lambda later, earlier: materialize(_relabel(earlier, "component", "node", later)), reversed(merges))
+    labels = merges.pop()
+    for merge in reversed(merges):
+        later, labels = labels, materialize(_relabel(merge, "component", "node", labels))
+        discard(later, merge)
+    return labels
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

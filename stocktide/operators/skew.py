@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from stocktide.session import shuffle_partitions
 MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes several per partition to fill those evenly.
 SALTS_PER_PARTITION = 4
+# A copy of a dimension row is not worth making for fewer facts.
+MIN_FACTS_PER_SALT = 32
 # Below this, one task is done sooner than a shuffle.
 MIN_SPREAD_BYTES = 1 << 20
 # Parquet is split by row group, and a row group is commonly this large.
@@ -20,39 +23,61 @@ ROW_GROUP_BYTES = 128 << 20
 _SALT = "_salt"
 
 
-def _salt_count(df: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-
-
 def salt(df: DataFrame, row_id: str) -> Column:
     """A repeatable small number that scatters the rows of one key over the session's shuffle partitions."""
-    return F.pmod(F.xxhash64(row_id), F.lit(_salt_count(df))).cast("int")
+    return F.pmod(F.xxhash64(row_id), F.lit(SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession))).cast("int")
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    row_id: str,
+    how: str = "left",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join facts, told apart by ``row_id``, to a table with one row per key. Key types must be the same.
 
     The dimension is broadcast if everything it is computed from fits the session's broadcast limit.
-    Beyond that size, a count over the key column finds the hot keys. Their facts are scattered over all
-    tasks and only their dimension rows are copied.
+    Beyond that size the join is salted for the facts' :func:`hot_keys`. Pass those as ``hot`` if they
+    are known, which spares a count over the key column.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
+    spark, keys = facts.sparkSession, _names(on)
     if facts.select(keys).dtypes != dimension.select(keys).dtypes:
         raise TypeError(f"the two sides of a lookup differ in the type of {keys}")
     if _source_bytes(dimension) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), keys, how)
 
+    hot = hot_keys(facts, keys) if hot is None else hot
+    if not hot:
+        return facts.join(dimension, keys, how)
     key_hash = F.xxhash64(*keys)
-    # No key outside the top n can hold more than an nth of the facts.
-    hot_keys = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
-    is_hot = key_hash.isin([key for key, _ in facts.groupBy(key_hash).count().orderBy(F.desc("count")).take(hot_keys)])
-    scattered = facts.withColumn(_SALT, F.when(is_hot, salt(facts, row_id)).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, _salt_count(facts) - 1).otherwise(0))
-    return scattered.join(dimension.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how).drop(_SALT)
+    salts_by_key = F.create_map(*(F.lit(number).cast("long") for entry in hot.items() for number in entry))
+    salts = F.when(key_hash.isin(list(hot)), salts_by_key[key_hash]).otherwise(1)
+    scattered = facts.withColumn(_SALT, F.pmod(F.xxhash64(row_id), salts))
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def hot_keys(facts: DataFrame, on: str | Sequence[str], weight: str | None = None) -> dict[int, int]:
+    """By hash, the keys with more than one task's share of the facts, and into how many parts to split each.
+
+    If the facts are already counted, ``weight`` names the column that says how many a row stands for.
+    """
+    tasks = shuffle_partitions(facts.sparkSession)
+    weighed = facts.select(F.xxhash64(*_names(on)).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("facts"))
+    # The rollup's total sorts first, and fewer keys than tasks can exceed a task's share.
+    counts = weighed.rollup("key").agg(F.sum("facts").alias("facts")).orderBy(F.desc("facts"), "key")
+    largest = dict(counts.take(1 + min(tasks, MAX_HOT_KEYS)))
+    share = largest.pop(None, 0) / tasks
+    per_salt = max(share / SALTS_PER_PARTITION, MIN_FACTS_PER_SALT)
+    return {key: math.ceil(count / per_salt) for key, count in largest.items() if count > max(share, per_salt)}
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:

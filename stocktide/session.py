@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ RECOMMENDED_SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on a session built elsewhere."""
@@ -46,8 +49,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -79,13 +82,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a table has a known size for planning joins, and can be read by column. The
-    new folder made for it here is removed when the application ends.
+    new folder made for it here is removed by :func:`discard`, or else when the application ends.
     """
     spark = df.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
     df.write.mode("errorifexists").parquet(folder.uri)
     folder.file_system.deleteOnExit(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.uri)
+    table = spark.read.schema(df.schema).parquet(folder.uri)
+    _scratch_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` made in this run and nothing will read again; others are left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            folder.file_system.cancelDeleteOnExit(folder.path)
+            folder.file_system.delete(folder.path, True)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

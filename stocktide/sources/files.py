@@ -52,6 +52,12 @@ def _arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def open_file(uri: str) -> BinaryIO:
+    """Open a file from inside a task, as it is stored."""
+    file_system, path = _arrow_location(uri)
+    return file_system.open_input_file(path)
+
+
 @contextmanager
 def replacing_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
     """Write a file from inside a task, under a hidden name until it is complete.
@@ -61,7 +67,7 @@ def replacing_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
     file_system, folder = _arrow_location(folder_uri)
     file_system.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft) as stream:
+    with file_system.open_output_stream(draft, compression=None) as stream:
         yield stream
     file_system.move(draft, f"{folder}/{name}")
 
