@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import batched, count
+from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +15,33 @@ from pyspark.sql import functions as F
 from stocktide.operators.skew import lookup
 from stocktide.session import discard, materialize
 
-# With Arrow's usual 10,000 rows per batch, a task holds at most a million links at a time.
-BATCHES_PER_CHUNK = 100
+# A task holds about this many links at a time.
+LINKS_PER_CHUNK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the two-way links ``(a, b)`` with one member of its ``component``.
 
     In each pass, tasks merge the nodes that the links they happen to hold connect, and the links are
-    rewritten between the merged nodes until none is left. Picking each merged node by a fresh hash
-    shrinks any graph by a constant share per pass (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Links are never grouped by node, so a hub is no burden.
+    rewritten between the merged nodes until one chunk holds all that are left. Picking each merged node
+    by a fresh hash shrinks any graph by a constant share per pass (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Links are never grouped by node, so a hub is no burden.
     """
-    remaining = _distinct_links(links)
-    node_type = remaining.schema["a"].dataType.simpleString()
-    merges = []
+    remaining, merges = _distinct_links(links), []
+    schema = "node {0}, component {0}".format(remaining.schema["a"].dataType.simpleString())
     for seed in count():
+        tasks = max(math.ceil(remaining.count() / LINKS_PER_CHUNK), 1)
         rank_a, rank_b, rank_pick = (F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "component"))
-        proposals = remaining.select("a", "b", rank_a.alias("rank_a"), rank_b.alias("rank_b")).mapInArrow(
-            _merge_chunks, f"node {node_type}, component {node_type}"
-        )
+        ranked = remaining.select("a", "b", rank_a.alias("rank_a"), rank_b.alias("rank_b")).coalesce(tasks)
+        proposals = ranked.mapInArrow(partial(_merge_chunks, links_per_chunk=LINKS_PER_CHUNK), schema)
+        if tasks == 1:
+            merges.append(materialize(proposals))
+            break
         merge = materialize(proposals.groupBy("node").agg(F.min_by("component", rank_pick).alias("component")))
         merges.append(merge)
         before, remaining = remaining, _distinct_links(_relabel(_relabel(remaining, "a", "b", merge), "b", "a", merge))
         discard(before)
-        if remaining.isEmpty():
-            break
+    discard(remaining)
     labels = merges.pop()
     for merge in reversed(merges):
         later, labels = labels, materialize(_relabel(merge, "component", "node", labels))
@@ -56,9 +59,14 @@ def _relabel(rows: DataFrame, column: str, other: str, merge: DataFrame) -> Data
     return labelled.withColumn(column, F.coalesce("merged", column)).select(rows.columns)
 
 
-def _merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_chunks(batches: Iterator[pa.RecordBatch], links_per_chunk: int) -> Iterator[pa.RecordBatch]:
     """Point every node of a chunk of links at the lowest-ranked node it reaches within the chunk."""
-    for chunk in batched(batches, BATCHES_PER_CHUNK):
+    for first in batches:
+        chunk, held = [], 0
+        for batch in chain([first], batches):
+            chunk.append(batch)
+            if (held := held + len(batch)) >= links_per_chunk:
+                break
         ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in chunk]).dictionary_encode()
         codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), np.int64)

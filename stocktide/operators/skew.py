@@ -36,7 +36,7 @@ def lookup(
     how: str = "left",
     hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join facts, told apart by ``row_id``, to a table with one row per key. Key types must be the same.
+    """Join facts, told apart by ``row_id``, to a table with few rows per key. Key types must be the same.
 
     The dimension is broadcast if everything it is computed from fits the session's broadcast limit.
     Beyond that size the join is salted for the facts' :func:`hot_keys`. Pass those as ``hot`` if they
