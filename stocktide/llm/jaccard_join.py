@@ -1,83 +1,62 @@
 """Find near-duplicate documents exactly, by a grouped prefix join on their sets of word shingles.
 
-With all shingles in one order, rarest first, two similar sets must share a shingle early on, within their
-*prefixes*. Sets of the same size and prefix pass or fail every filter together, so they are collapsed
-into a *group*. Pairs of groups are filtered, and only then expanded to their members and verified
-(Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
-
-1. Equal sets become one *node*. Nodes with a prefix's worth of shingles of their own have no link, and
-   leave here. That is most of a corpus, and a slice of the hash range is enough to prove it.
-2. The other nodes are put in order, grouped, and posted under the shingles of their prefixes.
-3. A group's *home* is the longest list in which it is posted. Groups *meet* those of the same home, and
-   those of another home that has a member passing the prefix, size and position filters with them.
-4. A task joins a meeting, and returns only enough links to connect what it has found similar.
-5. A crowded meeting is cut into slices. Joining each slice with the next connects a family of near copies
-   in linear time. Then the nodes left outside its largest component are joined with all slices, so no
-   link is lost. Only that remainder can cost more than linear time.
-
-No pair of documents ever becomes a row, and shingles are compared by 64-bit hashes.
+With all shingles in one order, rarest first, two similar sets must share a shingle early on: within the *prefix*
+of the larger, and the still shorter *index prefix* of the smaller. Sets of the same size and prefix pass or fail
+every filter together, so they are collapsed into a *group*. Pairs of groups are filtered, and only then expanded
+to their members and verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
+
+1. Equal texts are one *node*. Most nodes have a prefix's worth of shingles of their own, and leave at once.
+2. A group *resides* in the *meeting* named by a common shingle of its index prefix. It *attends* every meeting
+   whose residents, taken together, pass the prefix, size and position filters with it.
+3. A task joins a meeting, and returns only enough links to connect what it has found similar.
+4. A crowded meeting is cut into slices. Joining each with the next, and with the meeting's most central node,
+   connects a family of near copies in linear time. The pairs that reach outside its largest component are then
+   joined in a grid of tiles, so no link is lost. Only that remainder can cost more than linear time.
+
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocktide.llm.arrays import SPLIT_AND_LOWER, Words, bounds_of, chunks, enumerate_runs, lists, mix, ranges, sum_runs
-from stocktide.llm.corpus import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, settle
+from stocktide.functions.aggregates import total
+from stocktide.llm.arrays import bounds_of, enumerate_runs
+from stocktide.llm.corpus import KEY, keyed_rows, keyed_texts, settle
+from stocktide.llm.shingle_sets import Similarity, node_of_text, ordered_sets
+from stocktide.operators.dedup import keep_first
 from stocktide.operators.graphs import connected_components
 from stocktide.operators.skew import hot_keys, lookup
 from stocktide.session import discard
 
-# The share of the hash range that is screened, as a multiple of the prefix's share of a set.
-SCREEN_MARGIN = 1.6
 # A node weighs one unit in a slice for each so many shingles, or part of that.
-SHINGLES_PER_UNIT = 1024
+SHINGLES_PER_UNIT = 512
 SLICE_UNITS = 512
 
-_DIGEST = ["digest", "check"]
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of ``shingle_words``-word shingles share ``min_percent`` of their union."""
-
-    shingle_words: int = 5
-    min_percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
-
-    def prefix_length(self, size: Column) -> Column:
-        """One more than the number of its shingles that a similar set may lack."""
-        return (F.floor(size.cast("long") * (100 - self.min_percent) / 100) + 1).cast("int")
-
-    def reach(self, size, overlap):
-        """The largest size that a linked set can have, given at most this overlap. Works on columns and arrays."""
-        return overlap * (100.0 + self.min_percent) / self.min_percent - size
+_PAIRS = pa.schema({"a": pa.binary(), "b": pa.binary(), "similarity": pa.float64()})
 
 
 def near_duplicate_components(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_units: int = SLICE_UNITS
 ) -> DataFrame:
-    """Each input row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+    """Each input row's ``doc_id``, ``n_shingles``, ``component_id`` and ``text_id``.
 
-    Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
-    is one shingle. A null or wordless text has none and links with nothing. Repeated rows are copies like
-    any other, and a null id is never the smallest unless its component has no other. Other columns are
-    ignored, and no rows give no rows. ``slice_units`` bounds a task's work, and does not change the result.
+    ``component_id`` is the smallest id that links lead to, and ``text_id`` the smallest with the very same text.
+    Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is
+    one shingle. A null or wordless text has none and links with nothing. A tie with the threshold links.
+    Repeated rows are copies like any other, and a null id is never the smallest unless there is no other. Other
+    columns are ignored, and no rows give no rows. ``slice_units`` bounds a task's work, and changes no result.
     """
-    led = _with_leaders(keyed_texts(docs), similarity, slice_units)
-    component_id = F.when(~F.col("leader.lacks_id"), F.col("leader.doc_key"))
-    return led.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
+    led = _with_leaders(docs, similarity, slice_units)
+    ids = ("leader.doc_id AS component_id", "first.doc_id AS text_id")
+    return led.selectExpr("rank.doc_id AS doc_id", "size AS n_shingles", *ids)
 
 
 def drop_near_duplicates(
@@ -87,204 +66,189 @@ def drop_near_duplicates(
 
     A hash of the text decides between equal ids, and one of the whole row if the texts are equal too.
     """
-    led = _with_leaders(keyed_texts(docs), similarity, slice_units)
-    followers = settle(led.where(F.col("leader") != _own_rank()).select(KEY).distinct())
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    kept = keyed_rows(docs).join(followers, KEY, "left_anti").withColumn("place", place).where("place = 1")
-    return kept.select("row.*")
-
-
-def _own_rank() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), *KEY)
-
+    followers = _with_leaders(docs, similarity, slice_units).where("leader <> rank").select("rank.*").select(KEY)
+    rows = keep_first(keyed_rows(docs), KEY, [F.xxhash64(F.col("row").cast("string"))])
+    return rows.join(settle(followers.distinct()), KEY, "left_anti").select("row.*")
 
-def _with_leaders(texts: DataFrame, similarity: Similarity, slice_units: int) -> DataFrame:
-    """Every document with its set's ``size``, and as ``leader`` the first document of its component."""
-    schema = f"{KEY_SCHEMA}, doc_id bigint, size bigint, digest bigint, check bigint"
-    profiles = settle(texts.mapInArrow(partial(_profile_sets, width=similarity.shingle_words), schema))
-    sets = profiles.where("size > 0").groupBy(*_DIGEST, "size").agg(F.min(_own_rank()).alias("first"))
-    nodes = settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _grouped_members(texts, _suspects(texts, nodes, similarity), similarity)
-    labelled = nodes.join(_components(members, similarity, slice_units), "node", "left")
-    labelled = settle(labelled.select(*_DIGEST, "first", F.coalesce("component", "node").alias("component")))
-    discard(members, nodes)
-    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-    by_set = lookup(labelled, leaders, "component", "digest").select(*_DIGEST, "leader")
-    return lookup(profiles, by_set, _DIGEST, "doc_key").withColumn("leader", F.coalesce("leader", _own_rank()))
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), slice_units: int = SLICE_UNITS) -> DataFrame:
+    """Every link between two different texts, once: their ``text_id``, ``other_text_id`` and ``similarity``.
 
-
-def _suspects(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that are not proved to be without links by shingles which no other set has."""
-    share = SCREEN_MARGIN * max(100 - similarity.min_percent, 1) / 100
-    screen = partial(_screened_shingles, width=similarity.shingle_words, highest=min(int(share * 2**64), 2**64 - 1))
-    holders = texts.select("text").mapInArrow(screen, "shingle bigint, digest bigint").groupBy("shingle")
-    private = holders.agg(F.min("digest").alias("digest"), F.max("digest").alias("last")).where("digest = last")
-    counted = nodes.join(private.groupBy("digest").count(), "digest", "left").fillna({"count": 0})
-    unproved = counted.where(F.col("count") < similarity.prefix_length(F.col("size")))
-    return settle(unproved.select("first.*", "node", "size"))
-
-
-def _grouped_members(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each suspect's shared ``shingles``, rarest first, how many of them are in its ``prefix``, and its ``group``.
-
-    Shingles that only one node has lead its prefix but match nothing. They count as blanks, so that near
-    copies which differ only in such shingles fall into one group.
+    The rules are those of :func:`near_duplicate_components`, which also says which documents have each text.
+    Prefer it where large families are expected, as their links grow with the square of their size.
     """
-    chosen = texts.join(suspects, KEY).select("node", "text")
-    list_sets = partial(_list_sets, width=similarity.shingle_words)
-    sets = settle(chosen.mapInArrow(list_sets, "node bigint, set array<bigint>"))
-    held = sets.select("node", F.explode("set").alias("shingle"))
-    counts = settle(held.groupBy("shingle").count().where("count > 1"))
-    shared = lookup(held, counts, "shingle", "node", "inner", hot_keys(counts, "shingle", weight="count"))
-    in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ordered = shared.repartition("node").groupBy("node").agg(F.array_distinct(in_order).alias("shingles"))
-    sized = ordered.join(suspects.select("node", "size"), "node")
-    blanks = F.col("size") - F.size("shingles")
-    prefix = similarity.prefix_length(F.col("size")) - blanks
-    prefixed = sized.withColumn("prefix", prefix.cast("int")).where("prefix > 0")
-    members = settle(prefixed.withColumn("group", F.xxhash64("size", F.slice("shingles", 1, "prefix"))))
-    discard(sets, counts, suspects)
-    return members
-
-
-def _seats(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``meeting`` that a ``node`` attends. Any two nodes that link have one in common."""
-    prefixes = members.select("group", "size", F.slice("shingles", 1, "prefix").alias("prefix"))
-    groups = prefixes.groupBy("group", "size", "prefix").count()
-    blanks = similarity.prefix_length(F.col("size")) - F.size("prefix")
-    posted = groups.withColumn("blanks", blanks).select("*", F.posexplode("prefix").alias("at", "shingle"))
-    reach = similarity.reach(F.col("size"), F.col("size") - F.col("blanks") - F.col("at"))
-    lengths = settle(posted.groupBy("shingle").agg(F.sum("count").alias("length")).where("length > 1"))
-
-    home = F.max(F.struct("length", "shingle")).over(Window.partitionBy("group"))["shingle"]
-    listed = lookup(posted, lengths, "shingle", "group", "inner", hot_keys(lengths, "shingle", weight="length"))
-    postings = settle(listed.select("shingle", "group", "size", reach.alias("reach"), home.alias("home")))
-    by_host = postings.groupBy("shingle", F.col("home").alias("host"))
-    hosts = settle(by_host.agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest")))
-
-    visits = postings.join(hosts, "shingle").where("smallest <= reach AND size <= furthest")
-    meeting = F.xxhash64(F.least("home", "host"), F.greatest("home", "host"))
-    agendas = visits.groupBy("group").agg(F.collect_set(meeting).alias("meetings"))
-    attending = lookup(members.select("node", "group", "size"), agendas, "group", "node", "inner")
-    units = F.ceil(F.col("size") / SHINGLES_PER_UNIT)
-    seats = settle(attending.select("node", units.alias("units"), F.explode("meetings").alias("meeting")))
-    discard(lengths, postings, hosts)
-    return seats
-
-
-def _components(members: DataFrame, similarity: Similarity, slice_units: int) -> DataFrame:
+    holders, sets = _holders_and_sets(docs, similarity)
+    seats, _ = _seats(sets, similarity, slice_units)
+    tiles = _tiles(_in_grid(seats, "all", F.lit(True), F.col("resides"), slice_units), sets)
+    pairs = tiles.applyInArrow(lambda tile: _Tile(tile, similarity).all_links(), from_arrow_schema(_PAIRS))
+    pairs, firsts = settle(pairs.distinct()), holders.groupBy("node").agg(F.min("rank"))
+    for side, other in ("ab", "ba"):
+        pairs = lookup(pairs, firsts.toDF(side, f"first_{side}"), side, other)
+    ids = ("least(first_a, first_b).doc_id AS text_id", "greatest(first_a, first_b).doc_id AS other_text_id")
+    return pairs.selectExpr(*ids, "similarity")
+
+
+def _holders_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``rank`` and ``node``, and each node's ordered set and ``group``."""
+    texts, rank = keyed_texts(docs), F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY, "doc_id")
+    holders = settle(texts.select(rank.alias("rank"), node_of_text(), F.octet_length("text").alias("bytes")))
+    sets = ordered_sets(texts, holders.agg(total("bytes")).first()[0], similarity)
+    return holders, settle(sets.withColumn("group", F.xxhash64("size", _prefix())))
+
+
+def _prefix() -> Column:
+    return F.slice("shingles", 1, F.size("tiers"))
+
+
+def _with_leaders(docs: DataFrame, similarity: Similarity, slice_units: int) -> DataFrame:
+    """Each document's ``rank`` and ``size``, the ``first`` rank with its text, and its component's ``leader``."""
+    holders, sets = _holders_and_sets(docs, similarity)
+    nodes = holders.groupBy("node").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
+    components = _components(sets, similarity, slice_units)
+    nodes = nodes.join(sets.select("node", "size"), "node").join(components, "node", "left")
+    nodes = settle(nodes.withColumn("component", F.coalesce("component", "node")))
+    discard(sets)
+    leaders = lookup(nodes, nodes.groupBy("component").agg(F.min("first").alias("leader")), "component", "node")
+    led = lookup(holders, leaders, "node", "rank", hot=hot_keys(nodes, "node", weight="copies"))
+    return led.withColumn("leader", F.expr("IF(size > 0, leader, rank)"))
+
+
+def _seats(sets: DataFrame, similarity: Similarity, slice_units: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``meeting`` that a ``node`` attends, and the crowded meetings with their ``slices`` and ``hub``.
+
+    Of any two nodes that link, one attends the meeting in which the other ``resides``.
+    """
+    members = sets.where("size(tiers) > 0").withColumn("units", F.ceil(F.col("size") / SHINGLES_PER_UNIT))
+    by_group = members.groupBy("group", "size", "tiers", _prefix().alias("prefix"), F.size("shingles").alias("shared"))
+    groups = settle(by_group.agg(F.sum("units").alias("units"), F.min("node").alias("head")))
+
+    def reach(at: Column) -> Column:
+        return similarity.reach(F.col("size"), F.col("shared") - at)
+
+    top_tier = F.array_max(F.filter("tiers", lambda _, at: reach(at) >= F.col("size")))
+    housed = groups.withColumn("home_at", F.array_position("tiers", top_tier).cast("int") - 1)
+    housed = housed.withColumn("home", F.get("prefix", "home_at"))
+    posted = housed.select("*", F.posexplode("prefix").alias("at", "shingle")).withColumn("reach", reach(F.col("at")))
+    indexed = posted.where("reach >= size").groupBy("shingle", F.col("home").alias("meeting"))
+    hosts = settle(indexed.agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest")))
+
+    visits = lookup(posted, hosts, "shingle", "group", "inner").where("smallest <= reach AND size <= furthest")
+    standing = ("home <=> meeting AS resides", "(shared - home_at) / size AS centrality")
+    agendas = settle(visits.selectExpr("group", "meeting", "units", "head", *standing).distinct())
+    hub = F.max_by("head", F.struct("resides", "centrality", "head")).alias("hub")
+    crowds = agendas.groupBy("meeting").agg(F.ceil(F.sum("units") / slice_units).alias("slices"), hub)
+    seats = lookup(members, agendas.select("group", "meeting", "resides"), "group", "node", "inner")
+    seats, crowds = settle(seats.select("node", "units", "meeting", "resides")), settle(crowds.where("slices > 2"))
+    discard(groups, hosts, agendas)
+    return seats, crowds
+
+
+def _components(sets: DataFrame, similarity: Similarity, slice_units: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
 
-    def slices(units: Column) -> Column:
-        return F.ceil(units / slice_units)
-
-    def slice_among(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
+    def connecting_links(seated: DataFrame) -> DataFrame:
+        return _tiles(seated, sets).applyInArrow(lambda tile: _Tile(tile, similarity).connect(), "a binary, b binary")
 
-    seats = _seats(members, similarity)
-    crowds = settle(seats.groupBy("meeting").agg(slices(F.sum("units")).alias("slices")).where("slices > 2"))
-    sliced = lookup(seats, crowds, "meeting", "node")
-    own = slice_among("slices")
-    with_next = F.when(own.isNull(), F.array(F.lit(0))).otherwise(F.array(own, (own + 1) % F.col("slices")))
-    chained = sliced.select("node", F.col("node").alias("label"), "meeting", with_next.alias("tiles"))
-    found = connected_components(_join_tiles(chained, members, similarity))
+    seats, crowds = _seats(sets, similarity, slice_units)
+    sliced, slices, own = lookup(seats, crowds, "meeting", "node"), F.col("slices"), _slice_among("slices")
+    tiles = (
+        F.when(slices.isNull(), F.array(F.lit(0)))
+        .when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), slices - 1))
+        .otherwise(F.array(own, (own + 1) % slices))
+    )
+    found = connected_components(connecting_links(sliced.withColumns({"label": F.col("node"), "tiles": tiles})))
     if crowds.isEmpty():
         return found
 
-    crowded = sliced.where("slices IS NOT NULL").join(found, "node", "left")
-    crowded = settle(crowded.withColumn("label", F.coalesce("component", "node")))
+    crowded = sliced.where(slices.isNotNull()).join(found, "node", "left")
+    crowded = settle(crowded.select(*seats.columns, F.coalesce("component", "node").alias("label")))
     parties = crowded.groupBy("meeting", "label").agg(F.sum("units").alias("units")).groupBy("meeting")
-    divided = parties.agg(
-        F.max(F.struct("units", "label"))["label"].alias("largest"),
-        slices(F.sum("units") - F.max("units")).alias("outer_slices"),
-    )
-    divided = settle(divided.where("outer_slices > 0"))
+    divided = parties.agg(F.max(F.struct("units", "label"))["label"].alias("largest"), F.count("*").alias("parties"))
+    divided = settle(divided.where("parties > 1"))
     if divided.isEmpty():
         return found
-    # Tile (i, j) holds slice i of the nodes outside the largest component, and slice j of all nodes.
-    column = F.transform(F.sequence(F.lit(0), F.col("outer_slices") - 1), lambda i: i * F.col("slices") + own)
-    row_start = slice_among("outer_slices") * F.col("slices")
-    row = F.sequence(row_start, row_start + F.col("slices") - 1)
-    tiles = F.when(F.col("label") == F.col("largest"), column).otherwise(F.array_union(column, row))
-    rest = lookup(crowded, divided, "meeting", "node", "inner").select("node", "label", "meeting", tiles.alias("tiles"))
-    return connected_components(_join_tiles(rest, members, similarity).union(found.select("node", "component")))
-
-
-def _join_tiles(seats: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` between labels, enough to connect all similar nodes that share one of a meeting's ``tiles``."""
-    seated = seats.join(members, "node").withColumn("tile", F.explode("tiles")).drop("tiles", "node")
-    tiles = seated.groupBy("meeting", "tile")
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), "a bigint, b bigint")
-
-
-def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Filter the tile's pairs of groups, and verify those of their members that are not connected yet."""
-    labels, sizes, prefixes = (tile[name].to_numpy() for name in ("label", "size", "prefix"))
-    sets = tile["shingles"].combine_chunks()
-    shared = sets.value_lengths().to_numpy()
-    starts = bounds_of(shared)[:-1]
-    distinct, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-
-    _, heads, group_of = np.unique(tile["group"].to_numpy(), return_index=True, return_inverse=True)
-    posted_by, at = enumerate_runs(prefixes[heads])
-    posted, posted_size = codes[starts[heads][posted_by] + at], sizes[heads][posted_by]
-    posted_reach = similarity.reach(posted_size, shared[heads][posted_by] - at)
-
-    components, reach_at, is_held = labels.copy(), np.zeros(len(distinct)), np.zeros(len(distinct), np.int32)
-    for group, (first, end) in enumerate(pairwise(bounds_of(prefixes[heads]))):
-        reach_at[posted[first:end]] = posted_reach[first:end]
-        passes = (posted_size[:end] <= reach_at[posted[:end]]) & (posted_size[first] <= posted_reach[:end])
-        reach_at[posted[first:end]] = 0
-        is_candidate = np.bincount(posted_by[:end][passes], minlength=len(heads))[group_of] > 0
-        for member in np.flatnonzero(group_of == group):
-            others = np.flatnonzero(is_candidate & (components != components[member]))
-            if len(others):
-                own = codes[starts[member] : starts[member] + shared[member]]
-                is_held[own] = 1
-                overlaps = sum_runs(is_held[codes[ranges(starts[others], shared[others])]], bounds_of(shared[others]))
-                is_held[own] = 0
-                linked = others[sizes[others] <= similarity.reach(sizes[member], overlaps)]
-                components[np.isin(components, components[linked])] = components[member]
-    moved = labels != components
-    return pa.table({"a": labels[moved], "b": components[moved]})
-
-
-class _ShingleSets:
-    """The distinct shingle hashes of each text of a chunk, laid end to end."""
-
-    def __init__(self, texts: pa.Array, width: int) -> None:
-        words = Words(texts, SPLIT_AND_LOWER)
-        counts = np.maximum(words.counts - width + 1, words.counts > 0)
-        widths = np.repeat(np.minimum(words.counts, width), counts)
-        hashes = words.window_hashes(ranges(words.bounds[:-1], counts), widths)
-        bounds = bounds_of(counts)
-        for start, stop in pairwise(bounds.tolist()):
-            hashes[start:stop].sort()
-        is_new = hashes != np.roll(hashes, 1)
-        is_new[bounds[:-1][counts > 0]] = True
-        self.shingles, self.bounds = hashes[is_new], bounds_of(is_new)[bounds]
-        self.sizes = np.diff(self.bounds)
-        self.digests = sum_runs(self.shingles, self.bounds).view(np.int64)
-
-
-def _profile_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        sets = _ShingleSets(rows["text"], width)
-        checks = sum_runs(mix(sets.shingles), sets.bounds).view(np.int64)
-        ids = {name: rows[name] for name in (*KEY, "doc_id")}
-        yield pa.record_batch({**ids, "size": sets.sizes, "digest": sets.digests, "check": checks})
-
-
-def _screened_shingles(batches: Iterator[pa.RecordBatch], width: int, highest: int) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        sets = _ShingleSets(rows["text"], width)
-        screened = sets.shingles <= highest
-        digests = np.repeat(sets.digests, sets.sizes)
-        yield pa.record_batch({"shingle": sets.shingles[screened].view(np.int64), "digest": digests[screened]})
-
-
-def _list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        sets = _ShingleSets(rows["text"], width)
-        yield pa.record_batch({"node": rows["node"], "set": lists(sets.shingles.view(np.int64), sets.bounds)})
+    is_inside, resides = F.col("label") == F.col("largest"), F.col("resides")
+    unsettled = lookup(crowded, divided, "meeting", "node", "inner")
+    inwards = _in_grid(unsettled, "inwards", ~is_inside, resides, slice_units)
+    outwards = _in_grid(unsettled, "outwards", is_inside, ~is_inside & resides, slice_units)
+    return connected_components(connecting_links(inwards.union(outwards)).union(found))
+
+
+def _slice_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
+def _in_grid(seats: DataFrame, name: str, in_rows: Column, in_columns: Column, slice_units: int) -> DataFrame:
+    """Add ``tiles``, so that within a meeting each seat in the rows shares a tile with each seat in the columns."""
+
+    def slices(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("units"))) / slice_units)
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.xxhash64(F.lit(name), row, column)
+
+    def line(is_on_it: Column, length: str, tile_at: Callable[[Column], Column]) -> Column:
+        return F.when(is_on_it, F.transform(F.sequence(F.lit(0), F.col(length) - 1), tile_at)).otherwise(F.array())
+
+    shapes = seats.groupBy("meeting").agg(slices(in_rows).alias("rows"), slices(in_columns).alias("columns"))
+    own_row = line(in_rows, "columns", lambda column: tile(_slice_among("rows"), column))
+    own_column = line(in_columns, "rows", lambda row: tile(row, _slice_among("columns")))
+    shaped = lookup(seats.where(in_rows | in_columns), settle(shapes.dropna()), "meeting", "node", "inner")
+    return shaped.withColumn("tiles", F.array_union(own_row, own_column))
+
+
+def _tiles(seated: DataFrame, sets: DataFrame) -> GroupedData:
+    return seated.join(sets, "node").withColumn("tiles", F.explode("tiles")).groupBy("meeting", "tiles")
+
+
+class _Tile:
+    """The nodes that one task joins. Each set is a row of bits, over the shingles that two or more of them have."""
+
+    def __init__(self, tile: pa.Table, similarity: Similarity) -> None:
+        self.tile, self.similarity, self.sizes = tile, similarity, tile["size"].to_numpy()
+        sets = tile["shingles"].combine_chunks()
+        self.shared = sets.value_lengths().to_numpy()
+        _, self.codes, self.holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        is_common = self.holders[self.codes] > 1
+        owners, places = np.repeat(np.arange(len(tile)), self.shared), np.cumsum(self.holders > 1)[self.codes]
+        self.bits = np.zeros((len(tile), places.max() // 64 + 1), np.uint64)
+        np.bitwise_or.at(self.bits, (owners, places >> 6), is_common.astype(np.uint64) << (places & 63).view(np.uint64))
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Filter each group against itself and the earlier ones; give each member the members of those that pass."""
+        _, heads, group_of = np.unique(self.tile["group"].to_numpy(), return_index=True, return_inverse=True)
+        prefixes = self.tile["tiers"].combine_chunks().value_lengths().to_numpy()[heads]
+        posted_by, at = enumerate_runs(prefixes)
+        posted, sizes = self.codes[bounds_of(self.shared)[heads][posted_by] + at], self.sizes[heads][posted_by]
+        reaches = self.similarity.reach(sizes, self.shared[heads][posted_by] - at)
+        reach_at = np.zeros(len(self.holders))
+        for group, (first, end) in enumerate(pairwise(bounds_of(prefixes))):
+            reach_at[posted[first:end]] = reaches[first:end]
+            passes = (sizes[:end] <= reach_at[posted[:end]]) & (sizes[first] <= reaches[:end])
+            reach_at[posted[first:end]] = 0
+            others = np.flatnonzero(np.bincount(posted_by[:end][passes], minlength=len(heads))[group_of])
+            yield from ((member, others) for member in np.flatnonzero(group_of == group))
+
+    def _verify(self, member: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that link with a member, and their similarities."""
+        overlaps = np.bitwise_count(self.bits[others] & self.bits[member]).sum(axis=1, dtype=np.int64)
+        unions = self.sizes[member] + self.sizes[others] - overlaps
+        links = 100 * overlaps >= self.similarity.min_percent * unions
+        return others[links], (overlaps / unions)[links]
+
+    def connect(self) -> pa.Table:
+        """Enough links between labels to connect all similar nodes. Nodes already connected are not verified."""
+        labels = self.tile["label"].combine_chunks().dictionary_encode()
+        components = labels.indices.to_numpy().copy()
+        for member, others in self._candidates():
+            if len(apart := others[components[others] != components[member]]):
+                joins = np.bincount(components[self._verify(member, apart)[0]], minlength=len(components))
+                components[joins[components] > 0] = components[member]
+        return pa.table({"a": self.tile["label"], "b": labels.dictionary.take(components)})
+
+    def all_links(self) -> pa.Table:
+        nodes, links = self.tile["node"].to_pylist(), set()
+        for member, others in self._candidates():
+            linked = zip(*self._verify(member, others[others != member]), strict=True)
+            links |= {(*sorted([nodes[member], nodes[other]]), similarity) for other, similarity in linked}
+        return pa.Table.from_struct_array(pa.array(links, pa.struct(_PAIRS)))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stocktide.llm.capture_index import index_captures
 from stocktide.llm.corpus import read_corpus
 from stocktide.llm.decontamination import find_leaks
-from stocktide.llm.jaccard_join import Similarity, near_duplicate_components
+from stocktide.llm.jaccard_join import near_duplicate_components
 from stocktide.llm.language_id import identify_languages, train_language_model
 from stocktide.llm.mixing import Level, Mixture, select_mixture
 from stocktide.llm.secret_scan import STRONG_DETECTORS, scan_secrets
+from stocktide.llm.shingle_sets import Similarity
 from stocktide.llm.substring_dedup import remove_repeated_windows
 from stocktide.llm.url_filter import ALLOW, BLOCK, judge_urls
 from stocktide.llm.warc import read_archives, write_archives
@@ -103,7 +104,8 @@ def warc_index(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's family of near copies, linked where 85 percent of their four-word shingles are shared."""
-    return near_duplicate_components(read_corpus(spark, data_dir), Similarity(shingle_words=4, min_percent=85))
+    families = near_duplicate_components(read_corpus(spark, data_dir), Similarity(shingle_words=4, min_percent=85))
+    return families.drop("text_id")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
