@@ -5,12 +5,20 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.sources.tables import literal_rows
 
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "pages": ("page_id", "url", "html"),
+    "benchmark": ("item_id", "text"),
+}
 # Ids and texts that are missing, blank, repeated, or outside the basic plane.
 ODD_DOCUMENTS = [
     (-1, None),
@@ -69,3 +77,12 @@ def edited(chance: random.Random, words: Sequence[str], edits: int) -> list[str]
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write a data folder, with no rows in the tables that are not given."""
+    for name, columns in COLUMNS.items():
+        schema = pa.schema({column: "int64" if column.endswith(("_id", "_chars")) else "string" for column in columns})
+        rows = [dict(zip(columns, row, strict=False)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
