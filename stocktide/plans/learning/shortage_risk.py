@@ -17,19 +17,17 @@ from __future__ import annotations
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.order_lines import ship_day, ships_in
 from stocktide.horizon import Period, closed_months
+from stocktide.operators.reshape import stack
 from stocktide.operators.skew import lookup
 from stocktide.plans.stock.inbound import with_slip
 from stocktide.plans.stock.projection import StockPlan, by_part_and_day, running_balance
 from stocktide.session import materialize
 
-# Slips are told apart up to this many days either way; longer ones count as this long.
-SLIP_RANGE = 120
-
 
 def shortage_risk(plan: StockPlan) -> DataFrame:
     """Per merged part and ``week_end``: the planned and the expected balance, its spread and the risk."""
@@ -89,28 +87,13 @@ def _late_arrivals(plan: StockPlan, weeks: list[date]) -> DataFrame:
 
     A pending shipment behaves like the past ones of its mode that slipped at least as far as it has.
     """
-
-    def tail(days: Column) -> Column:
-        reaching = F.filter("histogram", lambda bar: bar["slip"] >= days)
-        return F.aggregate(reaching, F.lit(0.0), lambda so_far, bar: so_far + bar["count"])
-
-    def slipped_at_least(days: Column) -> Column:
-        return F.zeroifnull(F.get("at_least", days + SLIP_RANGE))
-
-    slip = F.least(F.greatest(F.zeroifnull("slip"), F.lit(-SLIP_RANGE)), F.lit(SLIP_RANGE))
     arrived = plan.shipments.where((F.col("eta") <= plan.as_of) & F.isnotnull("original_eta"))
     pending = plan.shipments.where((F.col("eta") > plan.as_of) & plan.horizon.holds("eta"))
-    arrived, pending = (with_slip(shipments).fillna({"ship_method": ""}) for shipments in (arrived, pending))
-    past_slips = materialize(
-        arrived.groupBy("ship_method", slip.alias("slip"))
-        .count()
-        .groupBy("ship_method")
-        .agg(F.collect_list(F.struct("slip", "count")).alias("histogram"))
-        .select("ship_method", F.transform(F.sequence(F.lit(-SLIP_RANGE), F.lit(SLIP_RANGE)), tail).alias("at_least"))
-    )
-    still_out = F.try_divide(slipped_at_least(slip + F.datediff("day", "eta") + 1), slipped_at_least(slip))
+    arrived, pending = (with_slip(shipments).fillna({"ship_method": "", "slip": 0}) for shipments in (arrived, pending))
+    tails = materialize(_slip_tails(arrived, pending, plan.horizon.day_count))
+    still_out = F.try_divide(F.get("at_least", F.datediff("day", "eta") + 1), F.get("at_least", 0))
     return (
-        lookup(pending, past_slips, "ship_method", "shipment_key")
+        lookup(pending, tails, ["ship_method", "slip"], "shipment_key")
         .withColumn("day", F.explode(F.lit(weeks)))
         .withColumn("chance", still_out)
         .where("day >= eta AND chance > 0")
@@ -120,6 +103,19 @@ def _late_arrivals(plan: StockPlan, weeks: list[date]) -> DataFrame:
     )
 
 
+def _slip_tails(arrived: DataFrame, pending: DataFrame, days: int) -> DataFrame:
+    """Per mode and ``slip`` of a pending shipment, how many past ones slipped ``at_least`` 0 to ``days`` days more.
+
+    The mode's whole histogram is summed from its far end, so a slip of any length counts.
+    """
+    histogram = arrived.groupBy("ship_method", F.col("slip").alias("length")).count()
+    lengths = F.explode(F.sequence("slip", F.col("slip") + days))
+    asked = pending.select("ship_method", "slip").distinct().withColumn("length", lengths)
+    tail = F.zeroifnull(F.sum("count").over(Window.partitionBy("ship_method").orderBy(F.desc("length"))))
+    answered = stack([histogram, asked]).withColumn("tail", tail).where("slip IS NOT NULL")
+    return answered.groupBy("ship_method", "slip").agg(F.sort_array(F.collect_list("tail"), False).alias("at_least"))
+
+
 def _doubtful_lines(plan: StockPlan) -> DataFrame:
     """From its ship day on, an unshipped firm line may give its units back and an open one may take them.
 

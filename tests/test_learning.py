@@ -205,6 +205,21 @@ def test_shortage_risk_agrees_with_a_simulation(spark, tmp_path):
     assert risk.shortage_probability == pytest.approx((balances < 0).mean(), abs=0.01)
 
 
+def test_shortage_risk_stays_high_for_as_long_as_shipments_have_slipped(spark, tmp_path):
+    due, slip = date(2025, 3, 17), timedelta(150)
+    shipments = [(date(2024, 1, 1), date(2024, 1, 1) + slip), (due, due)]
+    tables = {
+        "product_info": [{"part_no": "A", "month_end_stock": -5, "src_row": 1}],
+        "factory_shipment": [
+            {"shipment_key": str(eta), "part_no": "A", "qty": 9, "original_eta": first, "eta": eta}
+            for first, eta in shipments
+        ],
+    }
+    forecast = queries.shortage_risk_forecast(spark, write_tables(tmp_path, tables))
+    risks = dict(rows_of(forecast.select("week_end", "shortage_probability")))
+    assert risks == {week_end: float(week_end < date(2025, 8, 14)) for week_end in risks} and len(risks) == 25
+
+
 def test_shortage_risk_foresees_past_shortages_better_than_the_projection(spark, sample_dir):
     """Go back half a year, hide all that was not known then, and score both against what came to pass."""
     then = date(2024, 9, 15)
