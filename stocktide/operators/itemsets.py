@@ -5,10 +5,11 @@ work near the size of the answer instead:
 
 * Baskets with the same items are handled once, and counted by their number of copies.
 * Items that are rare on their own are dropped.
-* Each item sets aside its ``min_baskets - 1`` largest baskets if they are large. A frequent pair must
-  also meet in a basket that neither item set aside (the prefix filter of Chaudhuri, Ganti and
-  Kaushik, 2006), so those baskets only confirm candidates and never propose any.
+* Each item sets aside its largest baskets if they are large, as long as their copies stay below
+  ``min_baskets``. A frequent pair must also meet in a basket that neither item set aside (the prefix filter
+  of Chaudhuri, Ganti and Kaushik, 2006), so those baskets only confirm candidates and never propose any.
 * What a basket does propose is cut into tiles of bounded size, so no task handles a large basket whole.
+  Proposals are summed as they arise, and only those of pairs that can be frequent are ever written down.
 * Triples are the same search again, inside the baskets of each item and among its frequent partners.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import total
-from stocktide.operators.skew import lookup
+from stocktide.operators.skew import hot_keys, lookup
 from stocktide.session import materialize, shuffle_partitions
 
 TILE_ITEMS = 256
@@ -45,9 +46,9 @@ def frequent_sets(members: DataFrame, min_baskets: int, tile_items: int = TILE_I
     ranked = lookup(distinct, frequent(distinct, "item"), "item", "basket", "inner").select(
         "basket", F.struct("count", F.col("item").alias("name")).alias("item")
     )
-    meetings = materialize(_meetings(materialize(ranked), [], min_baskets, tile_items))
+    meetings = _meetings(materialize(ranked), [], min_baskets, tile_items)
     pairs = materialize(frequent(meetings, "a", "b"))
-    frequent_meetings = lookup(meetings, pairs, ["a", "b"], "basket", "left_semi")
+    frequent_meetings = lookup(meetings, pairs, ["a", "b"], "basket", "left_semi", hot_keys(pairs, ["a", "b"], "count"))
     partners = materialize(frequent_meetings.selectExpr("a AS anchor", "basket", "b AS item"))
     triples = frequent(_meetings(partners, ["anchor"], min_baskets, tile_items), "anchor", "a", "b")
 
@@ -87,12 +88,14 @@ def _meetings(members: DataFrame, scope: Sequence[str], min_baskets: int, tile_i
     sized = lookup(members, large, basket, "item").withColumn("tiles", tiles)
     largest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("size"), "basket")
     set_aside = materialize(
-        sized.where("size IS NOT NULL AND basket.copies = 1")
+        sized.where(F.isnotnull("size") & (F.col("basket.copies") < min_baskets))
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
+        .withColumn("copies_so_far", F.sum("basket.copies").over(largest_first))
+        .where(F.col("copies_so_far") < min_baskets)
         .select(*basket, "item")
     )
-    proposed = materialize(_tiled_pairs(sized.join(set_aside, [*basket, "item"], "left_anti"), basket))
+    proposed = _tiled_pairs(sized.join(set_aside, [*basket, "item"], "left_anti"), basket)
     return proposed.unionByName(_confirmed(proposed, members, set_aside, scope, min_baskets))
 
 
@@ -120,9 +123,9 @@ def _confirmed(
     """The set-aside baskets that hold both items of a proposed pair which could still become frequent."""
     pair = [*scope, "a", "b"]
     lists = set_aside.groupBy(*scope, "item").agg(F.collect_list("basket"))
-    candidates = _count_baskets(proposed, pair)
+    candidates, hot = _count_baskets(proposed, pair), hot_keys(members, [*scope, "item"])
     for side, other in ("ab", "ba"):
-        candidates = lookup(candidates, lists.toDF(*scope, side, f"{side}_aside"), [*scope, side], other)
+        candidates = lookup(candidates, lists.toDF(*scope, side, f"{side}_aside"), [*scope, side], other, hot=hot)
     unseen = F.array_union(*(F.coalesce(f"{side}_aside", F.array()) for side in "ab"))
     hopeful = candidates.where(F.col("count") + F.size(unseen) >= min_baskets)
     probes = materialize(hopeful.select(*pair, F.explode(unseen).alias("basket")))

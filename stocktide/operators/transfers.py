@@ -1,130 +1,96 @@
-"""The greatest transfer from givers to takers along allowed routes: a bipartite maximum flow."""
+"""The greatest transfer from givers to takers along allowed routes: a bipartite maximum flow.
 
-from __future__ import annotations
+It is found by push and relabel (Goldberg and Tarjan, 1988), with every taker acting in every pass. All spare
+units start at some taker. A taker's ``level`` is a lower bound on the reroutings that lead from it to a taker
+with room. Overfull takers hand units back to be sent a level down. Once every overfull taker of a network lies
+above a level that nobody in it is on, no unit can reach room any more, and the network leaves the passes.
+"""
 
-from collections import defaultdict, deque
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.graphs import connected_components
-from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, running
-from stocktide.operators.skew import lookup
-from stocktide.session import materialize
+from stocktide.operators.ordering import Running, Span, in_blocks, running
+from stocktide.operators.reshape import stack
+from stocktide.operators.skew import hot_keys, lookup
+from stocktide.session import discard, materialize
 
-MAX_ROUTES_PER_TASK = 20_000
-_PLAN = "giver string, taker string, units bigint"
+_ROUTE = ["giver", "taker"]
 
 
-def greatest_transfer(routes: DataFrame, max_routes_per_task: int = MAX_ROUTES_PER_TASK) -> DataFrame:
+def greatest_transfer(routes: DataFrame) -> DataFrame:
     """Put ``units`` on distinct routes ``(giver, taker, spare, need)`` so that their sum is greatest.
 
-    A giver hands out at most its ``spare`` and a taker accepts at most its ``need``; both are
-    positive, and no name is on both sides. Unconnected networks are independent, so each small one
-    is solved inside a task. Larger ones are solved, just as exactly, by joins across the cluster.
-    """
-    networks = connected_components(routes.selectExpr("giver AS a", "taker AS b")).toDF("giver", "network")
-    labelled = lookup(routes, networks, "giver", "taker", "inner").withColumn("route", F.xxhash64("giver", "taker"))
-    sizes = labelled.groupBy("network").agg((F.count("*") <= max_routes_per_task).alias("is_small"))
-    sized = materialize(lookup(labelled, sizes, "network", "route", "inner"))
-    plan = sized.where("is_small").groupBy("network").applyInPandas(_solve_network, _PLAN)
-    large = sized.where("NOT is_small").select(*routes.columns)
-    return plan if large.isEmpty() else plan.unionByName(_solve_by_levels(large))
-
-
-def _solve_network(routes: pd.DataFrame) -> pd.DataFrame:
-    """Send units along shortest paths, rerouting earlier ones where needed, until no path is left."""
-    spare = dict(zip(routes["giver"], routes["spare"], strict=True))
-    need = dict(zip(routes["taker"], routes["need"], strict=True))
-    pairs = sorted(zip(routes["giver"], routes["taker"], strict=True))
-    room: dict[str, dict[str, int]] = defaultdict(dict)
-    for giver, taker in pairs:
-        room[giver][taker], room[taker][giver] = spare[giver], 0
-
-    progressed = True
-    while progressed:
-        progressed = False
-        came_from = {giver: None for giver in sorted(spare) if spare[giver]}
-        frontier = deque(came_from)
-        while frontier:
-            node = frontier.popleft()
-            reached = [other for other, units in room[node].items() if units and other not in came_from]
-            came_from.update(dict.fromkeys(reached, node))
-            frontier.extend(reached)
-        for taker in [node for node in came_from if need.get(node)]:
-            path, source = [], taker
-            while came_from[source] is not None:
-                path.append((came_from[source], source))
-                source = came_from[source]
-            units = min(spare[source], need[taker], *(room[tail][head] for tail, head in path))
-            for tail, head in path:
-                room[tail][head] -= units
-                room[head][tail] += units
-            spare[source] -= units
-            need[taker] -= units
-            progressed = progressed or units > 0
-    return pd.DataFrame([(*pair, room[pair[1]][pair[0]]) for pair in pairs], columns=["giver", "taker", "units"])
-
-
-def _solve_by_levels(routes: DataFrame) -> DataFrame:
-    """Push and relabel (Goldberg and Tarjan, 1988), with every taker acting in every pass.
-
-    All spare units start at some taker. A taker's ``level`` is a lower bound on the reroutings that
-    lead from it to a taker with room. Overfull takers hand units back to be sent a level down. Once
-    every overfull taker lies above a level that nobody is on, no unit can reach room any more.
+    A giver hands out at most its ``spare`` and a taker accepts at most its ``need``; both are positive,
+    and no name is on both sides. A network's plan depends on its own routes alone, whatever their number.
     """
-    first_choice = routes.groupBy("giver").agg(F.min("taker").alias("first_choice"))
-    start = F.when(F.col("taker") == F.col("first_choice"), F.col("spare")).otherwise(0)
-    flows = materialize(lookup(routes, first_choice, "giver", "taker").select("giver", "taker", start.alias("units")))
-    takers = routes.groupBy("taker").agg(F.min("need").alias("need"), F.lit(0).alias("level"))
+    solver, plans = _Solver(routes), []
+    flows, takers = solver.start()
     while True:
-        takers = materialize(_raise_levels(flows, takers))
-        if not _can_improve(takers):
-            break
-        offers = _with_lowest_option(flows, takers)
-        returned = _take_excess(offers, takers, F.col("option.level") < F.col("level"))
-        kept = returned.selectExpr("giver", "taker", "units - taken AS units")
-        rerouted = returned.where("taken > 0").selectExpr("giver", "option.taker", "taken AS units")
-        flows = materialize(kept.unionByName(rerouted).groupBy("giver", "taker").agg(F.sum("units").alias("units")))
-    return _take_excess(flows, takers, F.lit(True)).selectExpr("giver", "taker", "units - taken AS units")
-
-
-def _with_lowest_option(flows: DataFrame, takers: DataFrame) -> DataFrame:
-    """Add to each route the lowest taker that its giver can reach."""
-    options = (
-        lookup(flows, takers.select("taker", "level"), "taker", "giver")
-        .groupBy("giver")
-        .agg(F.min(F.struct("level", F.xxhash64("giver", "taker"), "taker")).alias("option"))
-    )
-    return lookup(flows, options, "giver", "taker")
-
-
-def _raise_levels(flows: DataFrame, takers: DataFrame) -> DataFrame:
-    """Put each full taker one level above the lowest taker to which any of its units could move."""
-    intake = (
-        _with_lowest_option(flows, takers)
-        .groupBy("taker")
-        .agg(F.sum("units").alias("received"), F.min(F.when(F.col("units") > 0, F.col("option.level"))).alias("exit"))
-    )
-    return takers.join(intake, "taker").selectExpr(
-        "taker", "need", "IF(received >= need, exit + 1, 0) AS level", "greatest(received - need, 0) AS excess"
-    )
-
-
-def _can_improve(takers: DataFrame) -> bool:
-    """Whether an overfull taker has an unbroken ladder of levels below it."""
-    lowest = takers.where("excess > 0").agg(F.min("level")).first()[0]
-    return lowest is not None and takers.where(F.col("level") < lowest).select("level").distinct().count() == lowest
-
-
-def _take_excess(flows: DataFrame, takers: DataFrame, movable: Column) -> DataFrame:
-    """Add ``taken``: each taker's excess, drawn from its movable routes in giver order."""
-    routes = lookup(flows, takers, "taker", "giver").withColumn("movable", F.when(movable, F.col("units")).otherwise(0))
-    ahead = Running(F.sum, F.col("movable"), Span.BEFORE)
-    still_over = F.greatest(F.col("excess") - F.zeroifnull("ahead"), F.lit(0))
-    return (
-        running(in_blocks(routes, ["taker", "giver"]), ["taker"], ["giver"], ahead=ahead)
-        .withColumn("taken", F.least("movable", still_over))
-        .drop(BLOCK)
-    )
+        before, takers = takers, materialize(solver.raise_levels(flows, takers))
+        unfinished = materialize(_unfinished_networks(takers))
+        is_open = unfinished.withColumn("is_open", F.lit(True))
+        moves = solver.take_excess(flows, lookup(takers, is_open, "network", "taker").fillna({"is_open": False}))
+        kept = moves.selectExpr(*_ROUTE, "units - taken AS units", "is_open")
+        plans.append(materialize(kept.where("NOT is_open").drop("is_open")))
+        if unfinished.isEmpty():
+            discard(before, takers, unfinished, flows, moves)
+            return stack(plans)
+        rerouted = moves.where("taken > 0").selectExpr("giver", "option.taker", "taken AS units", "is_open")
+        moved = kept.union(rerouted).where("is_open").groupBy(_ROUTE).agg(F.sum("units").alias("units"))
+        earlier, flows = flows, materialize(moved)
+        discard(before, unfinished, earlier, moves)
+
+
+class _Solver:
+    """The steps of a pass. Routes only ever leave, so the givers and takers that are hot are found once."""
+
+    def __init__(self, routes: DataFrame) -> None:
+        self._routes = routes
+        self._hot = {side: hot_keys(routes, side) for side in _ROUTE}
+
+    def _attach(self, flows: DataFrame, by_side: DataFrame, side: str) -> DataFrame:
+        (other,) = set(_ROUTE) - {side}
+        return lookup(flows, by_side, side, other, hot=self._hot[side])
+
+    def start(self) -> tuple[DataFrame, DataFrame]:
+        """The flows with each giver's units at its first taker, and the takers with their networks, on level 0."""
+        first_choices = self._routes.groupBy("giver").agg(F.min("taker").alias("first_choice"))
+        flows = self._attach(self._routes, first_choices, "giver")
+        networks = connected_components(self._routes.selectExpr("giver AS a", "taker AS b")).toDF("taker", "network")
+        takers = self._routes.groupBy("taker").agg(F.min("need").alias("need"), F.lit(0).alias("level"))
+        units = "IF(taker = first_choice, spare, 0) AS units"
+        return materialize(flows.selectExpr(*_ROUTE, units)), takers.join(networks, "taker")
+
+    def _with_lowest_option(self, flows: DataFrame, takers: DataFrame) -> DataFrame:
+        """Add to each route the lowest taker that its giver can reach."""
+        lowest = F.min(F.struct("level", F.xxhash64(*_ROUTE), "taker")).alias("option")
+        options = self._attach(flows, takers.select("taker", "level"), "taker").groupBy("giver").agg(lowest)
+        return self._attach(flows, options, "giver")
+
+    def raise_levels(self, flows: DataFrame, takers: DataFrame) -> DataFrame:
+        """Put each full taker one level above the lowest taker to which any of its units could move."""
+        way_out = F.min(F.when(F.col("units") > 0, F.col("option.level"))).alias("exit")
+        intake = self._with_lowest_option(flows, takers).groupBy("taker").agg(F.sum("units").alias("received"), way_out)
+        standing = ("IF(received >= need, exit + 1, 0) AS level", "greatest(received - need, 0) AS excess")
+        return takers.join(intake, "taker").selectExpr("network", "taker", "need", *standing)
+
+    def take_excess(self, flows: DataFrame, takers: DataFrame) -> DataFrame:
+        """Add ``taken``: each taker's excess, drawn in giver order; in an open network only from what can move down."""
+        routes = self._attach(self._with_lowest_option(flows, takers), takers, "taker")
+        movable = F.expr("IF(is_open AND option.level >= level, 0, units)")
+        blocks = in_blocks(routes.withColumn("movable", movable), ["taker", "giver"])
+        queued = running(blocks, ["taker"], ["giver"], ahead=Running(F.sum, F.col("movable"), Span.BEFORE))
+        taken = "least(movable, greatest(excess - zeroifnull(ahead), 0)) AS taken"
+        moves = materialize(queued.selectExpr(*_ROUTE, "units", "option", "is_open", taken))
+        discard(blocks)
+        return moves
+
+
+def _unfinished_networks(takers: DataFrame) -> DataFrame:
+    """Those in which an overfull taker has an unbroken ladder of levels below it. A pass adds one level at most."""
+    levels = takers.groupBy("network", "level").agg(F.max("excess").alias("excess"))
+    ladders = levels.withColumn("rungs", F.row_number().over(Window.partitionBy("network").orderBy("level")))
+    return ladders.where("excess > 0 AND rungs = level + 1").select("network").distinct()

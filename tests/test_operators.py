@@ -10,13 +10,15 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.operators import graphs, itemsets
 from stocktide.operators.dedup import flag_first, keep_first
 from stocktide.operators.graphs import connected_components, follow_chains
 from stocktide.operators.itemsets import frequent_sets
 from stocktide.operators.ordering import BLOCK, BLOCK_BITS, Running, Span, in_blocks, number_rows, running
-from stocktide.operators.skew import lookup, spread
+from stocktide.operators.skew import hot_keys, lookup, spread
 from stocktide.operators.spelling import nearest_entries
 from stocktide.operators.transfers import greatest_transfer
+from stocktide.session import materialize
 from stocktide.sources.tables import literal_rows
 from tests.brute_force import assert_feasible, greatest_flow
 from tests.compare import assert_same_rows, rows_of
@@ -90,6 +92,11 @@ def test_a_salted_lookup_equals_a_join(wide_spark, skewed, how):
     assert_same_rows(rows_of(lookup(facts, names, "key", "id", how)), rows_of(facts.join(names, "key", how)))
 
 
+def test_only_keys_above_a_tasks_share_are_salted(wide_spark, skewed):
+    assert hot_keys(wide_spark.range(50_000).selectExpr("id % 500 AS key"), "key") == {}
+    assert list(hot_keys(skewed, "key")) == [skewed.select(F.xxhash64(F.lit("hot"))).first()[0]]
+
+
 def test_a_lookup_broadcasts_only_within_the_limit(spark, skewed, skewed_rows, capsys):
     def looked_up(facts):
         result = lookup(facts, facts.groupBy("key").count(), "key", "id")
@@ -112,7 +119,9 @@ def test_only_a_scan_of_few_sizeable_files_is_spread(spark, tmp_path):
     assert (is_spread(100_000, 1), is_spread(100_000, cores), is_spread(10, 1)) == (cores > 1, False, False)
 
 
-def test_components_of_a_long_path_a_hub_and_scraps(wide_spark):
+@pytest.mark.parametrize("links_per_chunk", [10_000, 60], ids=["one pass", "several passes"])
+def test_components_of_a_long_path_a_hub_and_scraps(wide_spark, monkeypatch, links_per_chunk):
+    monkeypatch.setattr(graphs, "LINKS_PER_CHUNK", links_per_chunk)
     chance = random.Random(3)
     path = [f"p{number}" for number in chance.sample(range(1000), 400)]
     groups = [path, ["hub", *(f"s{number}" for number in range(200))], ["", "x"], ["😀", "y", "z"]]
@@ -139,7 +148,7 @@ def test_frequent_sets_are_exact_when_baskets_are_merged_set_aside_and_tiled(spa
     chance = random.Random(5)
     sizes = [30, 22, 18, 14, 12, 9, *(chance.randint(1, 5) for _ in range(60))]
     baskets = [sorted(chance.sample([f"i{number}" for number in range(30)], size)) for size in sizes]
-    baskets += [baskets[5], baskets[10], baskets[10]]
+    baskets += [baskets[1], baskets[4], baskets[4], baskets[5], baskets[10], baskets[10]]
     counts = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(basket, size))
     expected = [
         (items, count, count / len(baskets) / prod(counts[item,] / len(baskets) for item in items))
@@ -151,6 +160,19 @@ def test_frequent_sets_are_exact_when_baskets_are_merged_set_aside_and_tiled(spa
     assert_same_rows([(tuple(items), *rest) for items, *rest in rows_of(found)], expected)
 
 
+def test_a_large_basket_with_a_few_copies_writes_rows_in_proportion_to_the_input(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        written.append((table := materialize(df)).count())
+        return table
+
+    monkeypatch.setattr(itemsets, "materialize", counted)
+    members = spark.range(25_000).selectExpr("IF(id % 5 < 3, id % 5, id) AS basket", "string(id DIV 5) AS item")
+    assert frequent_sets(members, min_baskets=5).isEmpty()
+    assert max(written) == 25_000
+
+
 def test_nearest_entries_miss_no_match(spark):
     def one_edit_from(word: str) -> set[str]:
         cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
@@ -170,19 +192,21 @@ def test_nearest_entries_miss_no_match(spark):
     assert_same_rows(rows_of(nearest_entries(queries, dictionary)), expected)
 
 
-@pytest.mark.parametrize("max_routes_per_task", [1000, 2], ids=["in tasks", "across the cluster"])
-def test_the_transfer_is_the_greatest_possible(spark, max_routes_per_task):
+def test_the_transfer_is_the_greatest_possible_and_each_network_is_planned_by_itself(spark):
     chance = random.Random(11)
     spare = {f"g{number}": chance.randint(1, 9) for number in range(40)}
     need = {f"t{number}": chance.randint(1, 9) for number in range(40)}
     pairs = {(chance.choice(list(spare)), chance.choice(list(need))) for _ in range(70)}
     # A zigzag on which serving each giver's first taker is wrong all the way along.
     pairs |= {(f"zg{step}", f"zt{step + side}") for step in range(4) for side in (0, 1)} | {("zg9", "zt0")}
+    pairs |= {(f"tied{number}", "tied") for number in range(3)}
     spare |= {giver: 5 for giver, _ in pairs if giver not in spare}
     need |= {taker: 5 for _, taker in pairs if taker not in need}
     rows = [(giver, taker, spare[giver], need[taker]) for giver, taker in sorted(pairs)]
     routes = literal_rows(spark, rows, "giver string, taker string, spare long, need long")
-    plan = rows_of(greatest_transfer(routes, max_routes_per_task))
+    plan = rows_of(greatest_transfer(routes))
     assert sorted(row[:2] for row in plan) == sorted(pairs)
     assert_feasible(plan, spare, need)
     assert sum(units for *_, units in plan) == greatest_flow(pairs, spare, need)
+    alone = rows_of(greatest_transfer(routes.where("taker = 'tied'")))
+    assert_same_rows(alone, [row for row in plan if row[1] == "tied"])
