@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from enum import Enum
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stocktide.session import materialize
+from stocktide.operators.skew import spread
+from stocktide.session import materialize, shuffle_partitions
 from stocktide.sources.tables import literal_rows
 
 BLOCK = "_block"
@@ -88,32 +90,63 @@ def _growing(keys: Sequence[str], order: Sequence[str], backwards: bool, with_se
 def with_block_offsets(blocks: DataFrame, **amounts: Column) -> tuple[DataFrame, dict[str, int]]:
     """For running totals over a whole table: add each amount's sum over the earlier blocks, and return its total.
 
-    The amounts are whole numbers and never null. One row per block is collected and sent back out.
+    The amounts are whole numbers and never null. One row per block is collected, and joined back in.
     """
     sums = blocks.groupBy(BLOCK).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     offsets, totals = [], dict.fromkeys(amounts, 0)
     for block in sorted(sums.collect()):
         offsets.append((block[BLOCK], *totals.values()))
         totals = {name: so_far + int(block[name]) for name, so_far in totals.items()}
-    return blocks.join(F.broadcast(literal_rows(blocks.sparkSession, offsets, sums.schema)), BLOCK), totals
+    return blocks.join(literal_rows(blocks.sparkSession, offsets, sums.schema), BLOCK), totals
 
 
 def number_rows(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows 1..N by ``order``, with one shuffle and no single-task sort."""
-    return number_ranges(df.repartitionByRange(*order), name, order)
+    """Number all rows 1..N by ``order``, with one shuffle and no single-task sort.
 
+    No window is needed, so a whole partition is one block.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = materialize(ordered.withColumns({BLOCK: F.spark_partition_id(), _PLACE: _place_in_partition()}))
+    placed, _ = with_block_offsets(blocks, **{name: F.lit(1)})
+    return placed.withColumn(name, F.col(name) + F.col(_PLACE) + 1).drop(BLOCK, _PLACE)
 
-def number_ranges(ranged: DataFrame, name: str, order: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Number rows that are already range-partitioned by ``order``; those failing ``where`` get null.
 
-    Callers use this to place costly row-wise work after the shuffle, where the pass that samples
-    the range boundaries does not repeat it. No window is needed, so a whole partition is one block.
+def number_passing(
+    rows: DataFrame, name: str, order: str, check: Callable[[DataFrame], DataFrame], passes: Column
+) -> DataFrame:
+    """Apply a row-wise ``check`` and number the rows that then pass 1..N by ``order``; the others get null.
+
+    ``order`` is a unique whole number. It is cut into ranges once, and a first pass only counts what passes
+    in each. So nothing is written down, and a task that runs again still gives the same numbers.
     """
-    counted = F.lit(True) if where is None else where
-    blocks = materialize(
-        ranged.sortWithinPartitions(~counted, *order).withColumns(
-            {BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
-        )
-    )
-    placed, _ = with_block_offsets(blocks, **{name: counted.cast("long")})
-    return placed.withColumn(name, F.when(counted, F.col(name) + F.col(_PLACE) + 1)).drop(BLOCK, _PLACE)
+    cuts = range_cuts(rows, order)
+    range_no = range_number(F.col(order), cuts)
+    counts = dict(check(spread(rows, order)).groupBy(range_no).agg(F.count_if(passes)).collect())
+    firsts = _longs(list(accumulate((counts.get(number, 0) for number in range(len(cuts))), initial=1)))
+    ordered = check(rows.repartitionById(len(cuts) + 1, range_no)).sortWithinPartitions(~passes, order)
+    numbered = ordered.withColumn(name, firsts[F.spark_partition_id()] + _place_in_partition())
+    return numbered.withColumn(name, F.when(passes, F.col(name)))
+
+
+def range_cuts(rows: DataFrame, column: str) -> list[int]:
+    """Rising values of a column of whole numbers that cut it into about one even range per shuffle partition."""
+    ranges = max(shuffle_partitions(rows.sparkSession), 2)
+    shares = [number / ranges for number in range(1, ranges)]
+    return sorted(set(rows.agg(F.percentile_approx(column, shares, 20 * ranges)).first()[0] or ()))
+
+
+def range_number(value: Column, cuts: Sequence[int]) -> Column:
+    """How many of the rising ``cuts`` a value reaches, found by bisection."""
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(_longs(cuts), reached + step - 1) <= value, reached + step).otherwise(reached)
+
+    return F.aggregate(F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)]), F.lit(0), advance)
+
+
+def _longs(numbers: Sequence[int]) -> Column:
+    return F.from_json(F.lit(str(list(numbers))), "array<bigint>")
+
+
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)

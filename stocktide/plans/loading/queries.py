@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from stocktide.operators.validation import coerce_cells
 from stocktide.plans.loading import upsert
 from stocktide.plans.loading.audit import audit_summary, table_totals
-from stocktide.plans.loading.refresh import adopt_tables, refresh_from_folder
+from stocktide.plans.loading.refresh import adopt_tables, read_traced, refresh_from_folder
 from stocktide.sources.store import TableStore
 from stocktide.sources.tables import read_sheet, read_table
 from stocktide.specs import CUSTOMERS, ORDERS, PRICE_LIST, PRODUCTS, SHIPMENTS, CellType, TableSpec, choose_tables
 
 
 def _load(spark: SparkSession, data_dir: str, spec: TableSpec, target: str | None) -> DataFrame:
-    return refresh_from_folder(TableStore(spark, target), data_dir, [spec]).read(spec.name)
+    return read_traced(refresh_from_folder(TableStore(spark, target), data_dir, [spec]), spec)
 
 
 def load_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -7,14 +7,17 @@ are recorded in the ``load_audit`` table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stocktide.operators.ordering import number_ranges
+from stocktide.operators.ordering import number_passing
 from stocktide.operators.skew import spread
-from stocktide.operators.validation import RAW, REJECT_COLUMNS, check_rows, enforce_key, explain_faults, is_accepted
+from stocktide.operators.validation import REJECT_COLUMNS, check_rows, enforce_key, explain_faults, is_accepted
 from stocktide.plans.loading.audit import audited, record_load
 from stocktide.session import in_parallel
 from stocktide.sources.files import Folder
@@ -44,10 +47,7 @@ def screen_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """A checked frame of a whole sheet, with the table's key enforced or its serial numbers given."""
     if not spec.serial:
         return enforce_key(check_rows(spread(sheet, "row_id"), spec), spec)
-    checked = check_rows(sheet.repartitionByRange("row_id"), spec)
-    # Numbering writes the rows down once, and only rejects still need their raw cells.
-    lightened = checked.withColumn(RAW, F.when(~is_accepted(), F.col(RAW)))
-    return number_ranges(lightened, spec.serial, ["row_id"], is_accepted())
+    return number_passing(sheet, spec.serial, "row_id", partial(check_rows, spec=spec), is_accepted())
 
 
 def stage_checked(run: Transaction, checked: DataFrame, spec: TableSpec) -> tuple[TableFiles, TableFiles]:
@@ -70,13 +70,26 @@ def _load_table(run: Transaction, sheet: DataFrame, spec: TableSpec, recreate: b
     run.recreate(spec.rejects_name, rejected)
 
 
+def read_traced(tables: Snapshot, spec: TableSpec) -> DataFrame:
+    """A loaded table with each row's ``row_id``, which its files hold even if its definition leaves it out."""
+    schema = T.StructType([*spec.schema, T.StructField("row_id", T.LongType())])
+    return replace(tables.tables[spec.name], schema=schema).read(tables.spark)
+
+
 def load_sheets(
-    run: Transaction, sheets: Mapping[str, DataFrame], specs: Sequence[TableSpec], recreate: bool = False
+    run: Transaction,
+    sheets: Mapping[str, DataFrame],
+    specs: Sequence[TableSpec],
+    recreate: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda sheet: sheet,
 ) -> None:
-    """Within a transaction, load the tables side by side from ``sheets``, by table name, and audit them."""
+    """Within a transaction, load the tables side by side from ``sheets``, by table name, and audit them.
+
+    ``prepare`` adds columns that the load needs; the audit counts the sheets' rows without that work.
+    """
     if missing := [spec.sheet_table for spec in specs if spec.name not in sheets]:
         raise SheetUnavailable(", ".join(missing))
-    in_parallel(run.spark, lambda spec: _load_table(run, sheets[spec.name], spec, recreate), specs)
+    in_parallel(run.spark, lambda spec: _load_table(run, prepare(sheets[spec.name]), spec, recreate), specs)
     record_load(run, sheets, specs)
 
 

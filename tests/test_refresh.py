@@ -9,15 +9,15 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from stocktide.plans.loading import queries
+from stocktide.plans.loading import queries, sql
 from stocktide.plans.loading.audit import AUDIT, table_totals
-from stocktide.plans.loading.refresh import SheetUnavailable, adopt_tables, refresh, refresh_from_folder
+from stocktide.plans.loading.refresh import SheetUnavailable, adopt_tables, refresh, refresh_from_folder, screen_rows
 from stocktide.plans.reports.queries import load_then_export, load_then_project
 from stocktide.sources.store import DefinitionMismatch
 from stocktide.sources.tables import read_sheet
 from stocktide.specs import CUSTOMERS, ORDERS, PRICE_LIST, PRODUCTS, SHIPMENTS, STORED_TABLES, UNIQUE_ORDERS
 from tests.awkward import add_file, sheet_of, write_tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def load(store, tmp_path, spec, rows):
@@ -29,6 +29,20 @@ def stored_files(store) -> dict:
     return {spec.name: store.snapshot().tables[spec.name] for spec in STORED_TABLES}
 
 
+def test_single_loads_replace_the_rows_of_existing_tables_and_keep_their_definitions(spark, store, awkward_dir):
+    queries.refresh_all_tables(spark, awkward_dir, store.root)
+    for load_table in (queries.load_orders, queries.load_shipments, queries.load_products, queries.load_customer_codes):
+        load_table(spark, awkward_dir, store.root)
+        expected = getattr(sql, f"{load_table.__name__.upper()}_SQL")
+        assert_matches_sql(load_table(spark, awkward_dir, store.root), awkward_dir, expected)
+    assert [files.schema for files in stored_files(store).values()] == [spec.schema for spec in STORED_TABLES]
+
+
+def test_order_lines_are_numbered_without_being_written_down_first(spark, awkward_dir):
+    sheet = read_sheet(spark, awkward_dir, ORDERS)
+    assert set(screen_rows(sheet, ORDERS).inputFiles()) == set(sheet.inputFiles())
+
+
 def test_bad_values_null_keys_and_repeated_keys_are_told_apart(store, tmp_path):
     rows = [
         {"part_no": "K", "unit_price": " abc", "lead_days": "3000000000", "model": "x" * 256},
