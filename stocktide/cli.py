@@ -58,15 +58,15 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a store's tables from a folder of xlsx workbooks."""
-    tables = ingest_folder(TableStore(spark, args.store), args.folder, args.only)
+    """Replace a store's tables from one xlsx workbook, or from a folder of them."""
+    tables = ingest_folder(TableStore(spark, args.store), args.path, args.only, args.allow_empty)
     tables.read(SKIPPED_FILES).show(truncate=False)
     audit_summary(tables).show()
 
 
 def _ingest_staged(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's tables from the rows that `watch` has staged in it."""
-    audit_summary(ingest_staged(TableStore(spark, args.store), args.only)).show()
+    audit_summary(ingest_staged(TableStore(spark, args.store), args.only, args.allow_empty)).show()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +101,8 @@ def _project(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a named table or view under the run time, with its date columns made real dates."""
+    if args.database and not args.key:
+        raise SystemExit("--database needs --key, by which the read is split among connections")
     if args.store:
         summary.create_summary_view(TableStore(spark, args.store).snapshot())
     view = Database.from_session(spark).read(spark, args.view, args.key) if args.database else spark.table(args.view)
@@ -115,13 +117,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a data folder, and show or save its result."""
     query = named_queries()[args.query]
-    signature = inspect.signature(query)
-    options = {"target": args.target} if args.target else {}
-    if args.run_time and "run_time" in signature.parameters:
-        options["run_time"] = args.run_time
-    elif args.run_time:
-        options["as_of"] = args.run_time.date()
-    accepted = {"as_of" if name == "rules" else name for name in signature.parameters}
+    accepted = {"as_of" if name == "rules" else name for name in inspect.signature(query).parameters}
+    options, run_time = {"target": args.target} if args.target else {}, args.run_time or datetime.now()
+    if "run_time" in accepted:
+        options["run_time"] = run_time
+    elif "as_of" in accepted or args.run_time:
+        options["as_of"] = run_time.date()
     if not options.keys() <= accepted:
         raise SystemExit(f"{args.query} takes no {' or '.join(options.keys() - accepted)}")
     result = query(spark, args.data_dir, **options)
@@ -143,12 +144,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    ingest = command("ingest", _ingest, "folder", "store")
+    ingest = command("ingest", _ingest, "path", "store")
     staged = command("ingest-staged", _ingest_staged, "store")
     refresh = command("refresh", _refresh, "data_dir", "store")
     publish = command("publish", _publish, "store")
     for load in (ingest, staged, refresh, publish):
         load.add_argument("--only", type=choose_tables, default="all", help="one table's name, or all")
+    for load in (ingest, staged):
+        load.add_argument("--allow-empty", action="store_true", help="empty the tables if no workbook is usable")
 
     watch = command("watch", _watch, "folder", "store")
     watch.add_argument("--every", help="keep watching at an interval such as '1 minute'; default: catch up and end")
@@ -175,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=named_queries(), metavar="query")
     run.add_argument("data_dir")
     run.add_argument("--target", help="the store for a query that writes tables")
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="for a query that depends on the date")
+    run.add_argument("--run-time", type=datetime.fromisoformat, help="for a query that depends on it; default: now")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 

@@ -1,11 +1,12 @@
-"""Load workbooks into the stored tables, straight from a folder or from rows staged earlier.
+"""Load workbooks into the stored tables, straight from their files or from rows staged earlier.
 
 Either way the files count in order of their names, and merging and keys span all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,42 +16,64 @@ from stocktide.operators.reshape import stack
 from stocktide.operators.skew import lookup
 from stocktide.plans.loading.audit import audited
 from stocktide.plans.loading.refresh import load_sheets
-from stocktide.session import materialize
+from stocktide.session import discard, materialize
 from stocktide.sources.store import Snapshot, TableStore
 from stocktide.sources.workbooks import complete_files, file_outcomes, scan_workbooks, sheet_rows, workbook_files
 from stocktide.sources.xlsx_reader import MAX_ROWS
 from stocktide.specs import STORED_TABLES, TableSpec
 
 SKIPPED_FILES = "skipped_files"
+INTAKE_LOG = "workbook_intake"
 
 
-def ingest_folder(store: TableStore, folder: str, specs: Sequence[TableSpec] = STORED_TABLES) -> Snapshot:
-    """Replace the tables from all workbooks in ``folder``, unzipping each once.
+class NoUsableWorkbook(ValueError):
+    """Nothing that was given can be loaded, so a load would only empty the tables."""
 
-    A file that is unreadable or lacks a sheet adds nothing and is listed in ``skipped_files``.
+
+def ingest_folder(
+    store: TableStore, path: str, specs: Sequence[TableSpec] = STORED_TABLES, allow_empty: bool = False
+) -> Snapshot:
+    """Replace the tables of ``specs`` from one workbook, or from all in a folder. Only their sheets are read.
+
+    A file that is unreadable or lacks one of those sheets adds nothing and is listed in ``skipped_files``. If
+    that leaves no file, the run fails and every table stays as it was, unless ``allow_empty`` is set.
     """
-    with audited(store) as run:
-        chunks = materialize(scan_workbooks(workbook_files(store.spark, folder)))
-        skipped = file_outcomes(chunks, specs).where("outcome <> 'staged'")
-        run.recreate(SKIPPED_FILES, skipped.select("src_file", "outcome", "reason"))
-        usable = complete_files(chunks, specs)
-        load_sheets(run, _in_load_order({spec.name: sheet_rows(usable, spec) for spec in specs}, usable), specs)
+    try:
+        with audited(store) as run:
+            chunks = materialize(scan_workbooks(workbook_files(store.spark, path), specs))
+            outcomes = file_outcomes(chunks, specs).select("src_file", "outcome", "reason")
+            skipped = run.stage(SKIPPED_FILES, outcomes.where("outcome <> 'staged'"))
+            run.recreate(SKIPPED_FILES, skipped)
+            usable = complete_files(chunks, specs)
+            if not allow_empty and usable.isEmpty():
+                raise NoUsableWorkbook(f"{path} has no readable workbook with the needed sheets; see {SKIPPED_FILES}")
+            sheets = {spec.name: sheet_rows(usable, spec) for spec in specs}
+            load_sheets(run, sheets, specs, prepare=partial(_with_row_id, turns=_turns(usable)))
+    except NoUsableWorkbook:
+        store.publish(SKIPPED_FILES, skipped)
+        raise
+    discard(chunks)
     return run
 
 
-def ingest_staged(store: TableStore, specs: Sequence[TableSpec] = STORED_TABLES) -> Snapshot:
-    """Replace the tables from all the rows that watching a drop folder has staged in the store so far."""
+def ingest_staged(store: TableStore, specs: Sequence[TableSpec] = STORED_TABLES, allow_empty: bool = False) -> Snapshot:
+    """Replace the tables from all the rows that watching a drop folder has staged in the store so far.
+
+    The run fails if no workbook has been staged, unless ``allow_empty`` is set.
+    """
     with audited(store) as run:
-        staged = {spec.name: run.read(spec.staging_name) for spec in specs}
-        load_sheets(run, _in_load_order(staged, stack(staged.values())), specs)
+        if not allow_empty and run.read(INTAKE_LOG).where("outcome = 'staged'").isEmpty():
+            raise NoUsableWorkbook(f"no workbook has been staged; see {INTAKE_LOG}")
+        sheets = {spec.name: run.read(spec.staging_name) for spec in specs}
+        load_sheets(run, sheets, specs, prepare=partial(_with_row_id, turns=_turns(stack(sheets.values()))))
     return run
 
 
-def _in_load_order(sheets: Mapping[str, DataFrame], files: DataFrame) -> dict[str, DataFrame]:
-    """Give rows a ``row_id``. Only the file names are ranked; the rows need no sort for it."""
-    turns = number_rows(files.select("src_file").distinct(), "file_no", ["src_file"])
+def _turns(rows: DataFrame) -> DataFrame:
+    return number_rows(rows.select("src_file").distinct(), "file_no", ["src_file"])
+
+
+def _with_row_id(rows: DataFrame, turns: DataFrame) -> DataFrame:
+    """Only the file names are ranked; the rows need no sort for their ``row_id``."""
     row_id = F.col("file_no") * MAX_ROWS + F.col("src_row")
-    return {
-        name: lookup(rows, turns, "src_file", "src_row").withColumn("row_id", row_id).drop("file_no")
-        for name, rows in sheets.items()
-    }
+    return lookup(rows, turns, "src_file", "src_row").withColumn("row_id", row_id).drop("file_no")

@@ -83,15 +83,18 @@ def stock_matrix(plan: StockPlan) -> DataFrame:
 def publish_stock_workbook(plan: StockPlan, reports: TableStore, run_time: datetime) -> DataFrame:
     """Save the matrix under the run time, as Parquet and as workbooks, and return it as saved.
 
-    Shortages are red, month ends are bold, the header stays in view and columns fit their values.
+    A sheet has the part, its model, and a column headed by each day's date. Shortages are red, month ends
+    are bold, the header stays in view and columns fit their values.
     """
     matrix = write_report(stock_matrix(plan), reports, MATRIX_REPORT, run_time)
     month_ends = plan.horizon.month_ends()
-    one_row_per_column = column_widths(matrix).collect()
+    one_row_per_column = column_widths(matrix.drop("report_row")).collect()
     layout = SheetLayout(
         name="stock",
         styles={str(day): Style.BOLD_BALANCE if day in month_ends else Style.BALANCE for day in plan.horizon.days()},
         widths=[column.width for column in one_row_per_column],
+        hidden=["report_row"],
+        date_headers={str(day): day for day in plan.horizon.days()},
         rows_per_file=PARTS_PER_WORKBOOK,
     )
     publish_workbooks(matrix, reports, f"{MATRIX_REPORT}_workbooks/{run_stamp(run_time)}", layout, ["report_row"])

@@ -26,6 +26,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._child(name))
         try:
@@ -44,6 +48,13 @@ class Folder:
         if self.has(name) or not self.file_system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another path within this one, which must be unused."""
+        target = self._child(new_name)
+        self.file_system.mkdirs(target.getParent())
+        if self.has(new_name) or not self.file_system.rename(self._child(name), target):
+            raise OSError(f"{self.uri}/{name} could not be moved to {new_name}")
+
 
 def _arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
@@ -72,8 +83,13 @@ def replacing_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
     file_system.move(draft, f"{folder}/{name}")
 
 
-def empty_files(folder_uri: str, suffix: str) -> list[str]:
-    """The names of a folder's zero-length files, which Spark's file scans pass over in silence."""
-    file_system, folder = _arrow_location(folder_uri)
-    listing = file_system.get_file_info(arrow_fs.FileSelector(folder))
-    return [entry.base_name for entry in listing if entry.size == 0 and entry.base_name.lower().endswith(suffix)]
+def list_files(uri: str, suffix: str) -> list[str]:
+    """The URIs of a folder's files with a suffix in any case, in order; or that of the one file named.
+
+    Spark's own file scans would pass over empty files in silence, and those whose name starts with ``_`` or ``.``.
+    """
+    file_system, path = _arrow_location(uri)
+    if file_system.get_file_info(path).is_file:
+        return [uri]
+    names = (entry.base_name for entry in file_system.get_file_info(arrow_fs.FileSelector(path)) if entry.is_file)
+    return sorted(f"{uri}/{name}" for name in names if name.lower().endswith(suffix))

@@ -1,28 +1,45 @@
-"""A report folder: one report per run, named by the minute in which it ran."""
+"""Reports at paths that people can predict: ``<root>/<report>/<yyyy-MM-dd_HH-mm>/``, by the minute of the run."""
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.reshape import stack
+from stocktide.sources.files import Folder
 from stocktide.sources.store import TableStore
 
+SUPERSEDED = "_superseded"
+
 
 def run_stamp(run_time: datetime) -> str:
     return run_time.strftime("%Y-%m-%d_%H-%M")
 
 
+def set_aside(root: Folder, name: str) -> None:
+    """Take an outdated file or folder out of its report. It is kept under ``_superseded``."""
+    root.move(name, f"{SUPERSEDED}/{name}.{uuid.uuid4().hex[:8]}")
+
+
 def write_report(
     report: DataFrame, store: TableStore, name: str, run_time: datetime, file_format: str = "parquet"
 ) -> DataFrame:
-    """Save a report under ``<name>/<yyyy-MM-dd_HH-mm>`` as Parquet or CSV, and return it as written.
+    """Save a report in ``<name>/<yyyy-MM-dd_HH-mm>`` as Parquet or CSV, and return it as written.
 
-    Repeating a run replaces that run's report all at once and leaves the others alone.
+    It takes that place only when it is complete. Repeating a run replaces that run's report, and no other.
     """
-    return store.publish(f"{name}/{run_stamp(run_time)}", report, file_format)
+    root, stamped = Folder(store.spark, store.root), f"{name}/{run_stamp(run_time)}"
+    with store.transaction() as run:
+        draft = run.stage("_drafts", report, file_format)
+        if root.has(stamped):
+            set_aside(root, stamped)
+        root.move(draft.folders[0].removeprefix(f"{root.uri}/"), stamped)
+        run.recreate(stamped, replace(draft, folders=(f"{root.uri}/{stamped}",)))
+    return run.read(stamped)
 
 
 def read_reports(store: TableStore, name: str) -> DataFrame:

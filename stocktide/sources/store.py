@@ -7,7 +7,7 @@ commit file that names the folders of every table::
     <root>/_commits/<version>.json
 
 Readers follow the newest commit. They never see a mix of two runs, and what a failed run leaves
-behind is in no commit. No file is ever changed or removed, so earlier versions stay readable.
+behind is in no commit. No file of a table is ever changed or removed, so earlier versions stay readable.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ from stocktide.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# An upserted table is rewritten whole once readers would have to combine this many folders.
+# The newest folders of an upserted table are merged once readers would have to combine this many.
 MAX_UPSERT_FOLDERS = 16
-_VERSION = "_version"
+# Upserted rows are sorted by a hash of their key with this many values, so Parquet can skip all other keys.
+KEY_BUCKETS = 4096
+_VERSION, _BUCKET, _IS_GONE = "_version", "_bucket", "_is_gone"
 
 _CSV_DIALECT = {
     "header": "true",
@@ -58,31 +60,40 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's definition and the folders that hold its rows. With ``keys``, later rows supersede."""
+    """A table's definition and the folders that hold its rows.
+
+    With ``keys``, later rows supersede, and rows are quickly ``found_by`` some of those columns.
+    """
 
     schema: T.StructType
     folders: tuple[str, ...] = ()
     format: str = "parquet"
     keys: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
 
     def select(self, columns: Sequence[str]) -> TableFiles:
         """The same Parquet files, showing only some of their columns."""
         return replace(self, schema=T.StructType([self.schema[name] for name in columns]))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
+        rows = self.newest(spark, buckets)
+        return rows.where(~F.col(_IS_GONE)).drop(_VERSION, _BUCKET, _IS_GONE) if self.keys else rows
+
+    def newest(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows that no other supersedes, as they are stored."""
         reader = spark.read.format(self.format).schema(self.schema).options(**_READ_OPTIONS.get(self.format, {}))
         rows = reader.load(list(self.folders))
-        if self.keys and len(self.folders) > 1:
-            rows = keep_first(rows, self.keys, [F.desc(_VERSION)])
-        return rows.drop(_VERSION) if self.keys else rows
+        if buckets is not None:
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return keep_first(rows, self.keys, [F.desc(_VERSION)]) if self.keys and len(self.folders) > 1 else rows
 
     def to_json(self) -> dict:
         return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: Mapping) -> TableFiles:
-        schema = T.StructType.fromJson(entry["schema"])
-        return cls(schema, tuple(entry["folders"]), entry["format"], tuple(entry["keys"]))
+        schema, found_by = T.StructType.fromJson(entry["schema"]), tuple(entry.get("found_by", ()))
+        return cls(schema, tuple(entry["folders"]), entry["format"], tuple(entry["keys"]), found_by)
 
 
 @dataclass
@@ -99,6 +110,13 @@ class Snapshot:
             raise KeyError(f"no table {name!r} has been published; there are {sorted(self.tables)}")
         return self.tables[name].read(self.spark)
 
+    def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
+        """What an upserted table holds for the ``found_by`` values of some rows. Only their buckets are read."""
+        table = self.tables[name]
+        wanted = rows.select(*table.found_by).distinct()
+        buckets = [bucket for (bucket,) in rows.select(_bucket(table.found_by)).distinct().collect()]
+        return table.read(self.spark, buckets).join(wanted, wanted.columns, "left_semi")
+
     def create_views(self) -> None:
         """Make the tables available to Spark SQL under their own names; saved reports are left out."""
         for name in filter(str.isidentifier, self.tables):
@@ -155,13 +173,33 @@ class Transaction(Snapshot):
         table = self.tables[name]
         self.tables[name] = replace(table, folders=table.folders + self.stage(name, rows).folders)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Let rows, one per key, supersede the table's rows with those keys. Only they are written."""
-        version = F.lit(self.version).cast("long")
-        self.append(name, rows.withColumn(_VERSION, version))
-        self.tables[name] = replace(self.tables[name], keys=tuple(keys))
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], found_by: Sequence[str] = (), gone_if: str = "false"
+    ) -> DataFrame:
+        """Let rows, one per key, supersede the table's rows with those keys. Only they are written, and returned.
+
+        ``found_by`` are the keys that :meth:`read_matching` will be asked for, by default all. A row that
+        meets the condition ``gone_if`` takes its key out of the table.
+        """
+        keys, found_by = tuple(keys), tuple(found_by or keys)
+        marks = {_VERSION: F.lit(self.version).cast("long"), _BUCKET: _bucket(found_by), _IS_GONE: F.expr(gone_if)}
+        written = self.stage(name, rows.withColumns(marks).sortWithinPartitions(_BUCKET))
+        self.append(name, written)
+        self.tables[name] = replace(self.tables[name], keys=keys, found_by=found_by)
         if len(self.tables[name].folders) >= MAX_UPSERT_FOLDERS:
-            self.reload(name, self.read(name).withColumn(_VERSION, version))
+            self._merge_newest(name)
+        return replace(written, keys=keys).read(self.spark)
+
+    def _merge_newest(self, name: str) -> None:
+        """Merge the newest folders, back to one that is more than twice as large as all of them together."""
+        table = self.tables[name]
+        sizes = [Folder(self.spark, folder).size() for folder in table.folders]
+        kept = len(sizes) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        rows = replace(table, folders=table.folders[kept:]).newest(self.spark)
+        merged = self.stage(name, (rows if kept else rows.where(~F.col(_IS_GONE))).sortWithinPartitions(_BUCKET))
+        self.tables[name] = replace(table, folders=table.folders[:kept] + merged.folders)
 
     def _check_fits(self, name: str, schema: T.StructType) -> None:
         if name not in self.tables:
@@ -218,12 +256,16 @@ class TableStore:
             if table != run.base.tables.get(name):
                 log.info("version %d: %s is in %s", run.version, name, "".join(table.folders[-1:]) or "no files")
 
-    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def publish(self, name: str, rows: DataFrame | TableFiles) -> DataFrame:
         """Replace one table in a commit of its own, and return it as written."""
         with self.transaction() as run:
-            run.recreate(name, run.stage(name, rows, file_format))
+            run.recreate(name, rows)
         return run.read(name)
 
 
+def _bucket(columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

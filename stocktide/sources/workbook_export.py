@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import chain, groupby
 from operator import itemgetter
 from xml.sax.saxutils import escape
@@ -22,19 +23,27 @@ from stocktide.operators.ordering import Running, in_blocks, running
 from stocktide.operators.reshape import COLUMN_PADDING
 from stocktide.session import materialize, shuffle_partitions
 from stocktide.sources.files import Folder, replacing_file
+from stocktide.sources.reports import set_aside
 from stocktide.sources.store import TableFiles, TableStore
-from stocktide.sources.workbooks import FILE_SCHEMA, named_files
+from stocktide.sources.workbooks import workbook_files
 from stocktide.sources.xlsx_reader import MAX_ROWS
 from stocktide.sources.xlsx_writer import ROW_NUMBER, Style, column_letters, write_package
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """How exported sheets look. ``styles`` is by column name and ``widths`` by column position."""
+    """How exported sheets look. ``styles`` is by column name and ``widths`` by position in the sheet.
+
+    ``hidden`` columns only sort or group the rows. Those in ``date_headers`` are headed by a real date.
+    """
 
     name: str
     styles: Mapping[str, Style] = field(default_factory=dict)
     widths: Sequence[int] = ()
+    hidden: Sequence[str] = ()
+    date_headers: Mapping[str, date] = field(default_factory=dict)
     rows_per_file: int = MAX_ROWS - 1
 
     def __post_init__(self) -> None:
@@ -45,15 +54,19 @@ class SheetLayout:
 def publish_workbooks(
     rows: DataFrame, store: TableStore, name: str, layout: SheetLayout, order: Sequence[str], by: str | None = None
 ) -> DataFrame:
-    """Export rows as the workbook set ``name`` of a store, and return its files with their content.
+    """Export rows as workbooks in a store's folder ``name``, and return each one's ``src_file`` and ``path``.
 
-    The new set replaces an earlier one all at once, so no file of a group that has gone stays listed.
+    A repeated export replaces its files one by one. Those that it no longer has, such as the file of a group
+    that has gone, are then set aside.
     """
+    root, folder = Folder(store.spark, store.root), Folder(store.spark, f"{store.root}/{name}")
+    folder.file_system.mkdirs(folder.path)
     with store.transaction() as run:
-        folder = run.new_folder(name)
-        written = not write_workbooks(rows, folder, layout, order, by).isEmpty()
-        run.recreate(name, TableFiles(T.StructType.fromDDL(FILE_SCHEMA), (folder,) if written else (), "binaryFile"))
-    return named_files(run.read(name))
+        written = write_workbooks(rows, folder.uri, layout, order, by).toDF("src_file")
+        for outdated in workbook_files(store.spark, folder.uri).join(written, "src_file", "left_anti").collect():
+            set_aside(root, f"{name}/{outdated.src_file}")
+        run.recreate(name, TableFiles(T.StructType.fromDDL(_FILE_SCHEMA), (folder.uri,), "binaryFile"))
+    return workbook_files(store.spark, folder.uri)
 
 
 def write_workbooks(
@@ -64,17 +77,17 @@ def write_workbooks(
     ``order`` must tell all rows apart. Numbers and dates become typed cells, nulls stay blank, and
     text is never taken for a formula. Names depend only on the group, so a file replaces its earlier self.
     """
-    spark = rows.sparkSession
+    spark, shown = rows.sparkSession, rows.drop(*layout.hidden)
     folder_uri = Folder(spark, folder).uri
     filed = _with_file_no(rows.withColumn("_stem", _file_stem(layout.name, by)), order, layout.rows_per_file)
     rendered = (
         filed.withColumn("_file", F.format_string("%s-%d.xlsx", "_stem", "_file_no"))
         .repartition(shuffle_partitions(spark), "_file")
         .sortWithinPartitions("_file", *order)
-        .select("_file", _row_xml(rows.schema, layout.styles).alias("xml"))
+        .select("_file", _row_xml(shown.schema, layout.styles).alias("xml"))
     )
-    header = _header_xml(rows.columns)
-    widths = layout.widths or [max(len(name), len("yyyy-mm-dd")) + COLUMN_PADDING for name in rows.columns]
+    header = _header_xml([layout.date_headers.get(name, name) for name in shown.columns])
+    widths = layout.widths or [max(len(name), len("yyyy-mm-dd")) + COLUMN_PADDING for name in shown.columns]
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
@@ -113,11 +126,13 @@ def _with_file_no(rows: DataFrame, order: Sequence[str], rows_per_file: int) ->
     return ranked.withColumn("_file_no", F.expr(f"CAST((_rank - 1) DIV {rows_per_file} + 1 AS INT)"))
 
 
-def _header_xml(names: Sequence[str]) -> str:
-    cells = (
-        f'<c r="{column_letters(number)}1" s="{Style.HEADER}" t="inlineStr"><is><t>{escape(name)}</t></is></c>'
-        for number, name in enumerate(names, 1)
-    )
+def _header_xml(headers: Sequence[str | date]) -> str:
+    def cell(header: str | date) -> str:
+        if isinstance(header, date):
+            return f's="{Style.DATE_HEADER}"><v>{(header - date.fromisoformat(SERIAL_EPOCH)).days}</v>'
+        return f's="{Style.HEADER}" t="inlineStr"><is><t>{escape(header)}</t></is>'
+
+    cells = (f'<c r="{column_letters(number)}1" {cell(header)}</c>' for number, header in enumerate(headers, 1))
     return f'<row r="1">{"".join(cells)}</row>'
 
 

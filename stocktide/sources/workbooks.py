@@ -20,13 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktide.functions.cells import quoted, strip_text
 from stocktide.session import shuffle_partitions
-from stocktide.sources.files import Folder, empty_files
+from stocktide.sources.files import Folder, list_files, open_file
 from stocktide.sources.tables import WORKBOOKS, literal_rows, read_table
 from stocktide.sources.xlsx_reader import UNREADABLE, Workbook
 from stocktide.specs import TableSpec
 
 SUFFIX = ".xlsx"
-_ANY_CASE = "*.[xX][lL][sS][xX]"
 ROWS_PER_CHUNK = 500
 
 _TEXTS = pa.list_(pa.string())
@@ -39,43 +38,32 @@ _CHUNK = pa.schema(
         "rows": pa.list_(pa.struct({"row_no": pa.int32(), "cells": _TEXTS})),
     }
 )
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def named_files(files: DataFrame) -> DataFrame:
-    """A scan of binary files as ``src_file``, the name without its folder, and ``content``."""
-    return files.select(F.substring_index("path", "/", -1).alias("src_file"), "content")
+def named_files(paths: DataFrame) -> DataFrame:
+    """Each ``path`` with its ``src_file``, the name without its folder."""
+    return paths.select(F.substring_index("path", "/", -1).alias("src_file"), "path")
 
 
-def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files of a folder, as ``src_file`` and ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _ANY_CASE).load(folder)
-    return named_files(files).unionByName(empty_workbook_files(spark, folder))
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or all xlsx files of a folder whatever their name or size, as ``src_file`` and ``path``."""
+    return named_files(literal_rows(spark, zip(list_files(Folder(spark, path).uri, SUFFIX)), "path string"))
 
 
-def stream_workbook_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The xlsx files of a folder as they arrive, except for zero-length ones."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", _ANY_CASE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return named_files(reader.load(folder))
+def scan_workbooks(
+    files: DataFrame, only_tables: Iterable[TableSpec] = (), only_columns: Iterable[int] = ()
+) -> DataFrame:
+    """Open each file, by its ``path`` or as its ``content``, and return its chunks with the other columns as origin.
 
-
-def empty_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-length files of a folder, which must be reported as unreadable and not just vanish."""
-    names = empty_files(Folder(spark, folder).uri, SUFFIX)
-    return literal_rows(spark, [(name, b"") for name in names], "src_file string, content binary")
-
-
-def scan_workbooks(files: DataFrame, only_columns: Iterable[int] = ()) -> DataFrame:
-    """Open each ``content`` and return its chunks, keeping the files' other columns as their origin.
-
-    With ``only_columns``, numbered from 1, all other cells are skipped as if they were empty.
+    With ``only_tables``, just their sheets are read. With ``only_columns``, numbered from 1, all other cells
+    are skipped as if they were empty.
     """
-    schema = T.StructType([*files.drop("content").schema, *from_arrow_schema(_CHUNK)])
-    # Parsing a byte costs far more than moving it, and a file scan packs the largest files together.
-    balanced = files.repartition(shuffle_partitions(files.sparkSession), F.xxhash64(*files.columns))
-    return balanced.mapInArrow(partial(_scan, only_columns=frozenset(only_columns)), schema)
+    source = "content" if "content" in files.columns else "path"
+    origin = files.drop(source)
+    sheets = frozenset(name for spec in only_tables for name in spec.sheet_names)
+    scan = partial(_scan, source=source, only_sheets=sheets, only_columns=frozenset(only_columns))
+    balanced = files.repartition(shuffle_partitions(files.sparkSession), *origin.columns)
+    return balanced.mapInArrow(scan, T.StructType([*origin.schema, *from_arrow_schema(_CHUNK)]))
 
 
 def scan_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +71,17 @@ def scan_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_workbooks(read_table(spark, data_dir, WORKBOOKS).select("file_id", "content"))
 
 
-def _scan(batches: Iterator[pa.RecordBatch], only_columns: Set[int]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], source: str, only_sheets: Set[str], only_columns: Set[int]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        origins = batch.drop_columns("content")
-        for index, content in enumerate(batch["content"]):
+        origins = batch.drop_columns(source)
+        for index, file in enumerate(batch[source]):
+            content = _read(file.as_py()) if source == "path" else file.as_py() or b""
             # A file is read to its end before any of it is passed on, as damage may lie anywhere.
             try:
-                book = Workbook(content.as_py() or b"")
-                chunks = [pa.RecordBatch.from_pylist([chunk], _CHUNK) for chunk in _chunks(book, only_columns)]
+                found = _chunks(Workbook(content), only_sheets, only_columns)
+                chunks = [pa.RecordBatch.from_pylist([chunk], _CHUNK) for chunk in found]
             except UNREADABLE as error:
                 chunks = [pa.RecordBatch.from_pylist([{"problem": f"{type(error).__name__}: {error}"}], _CHUNK)]
             origin = origins.take([index])
@@ -98,10 +89,18 @@ def _scan(batches: Iterator[pa.RecordBatch], only_columns: Set[int]) -> Iterator
                 yield pa.record_batch([*origin.columns, *chunk.columns], [*origin.schema.names, *_CHUNK.names])
 
 
-def _chunks(book: Workbook, only_columns: Set[int]) -> Iterator[dict]:
+def _read(path: str) -> bytes:
+    with open_file(path) as stream:
+        return stream.read()
+
+
+def _chunks(book: Workbook, only_sheets: Set[str], only_columns: Set[int]) -> Iterator[dict]:
     if not book.sheets:
         raise ValueError("the workbook has no sheet")
-    for name in book.sheets:
+    chosen = [name for name in book.sheets if name in only_sheets or not only_sheets]
+    if not chosen:
+        yield {"sheet_names": list(book.sheets)}
+    for name in chosen:
         rows = book.rows(name, only_columns)
         top_row_no, headers = top_row = next(rows, (1, []))
         if top_row_no > 1:

@@ -19,6 +19,7 @@ class Style(IntEnum):
     HEADER = 2
     BALANCE = 3
     BOLD_BALANCE = 4
+    DATE_HEADER = 5
 
 
 # Stands for a row's own number until its place in the file is known. Escaped text cannot contain it.
@@ -50,12 +51,13 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 </fills>
 <borders count="1"><border/></borders>
 <cellStyleXfs count="1"><xf numFmtId="0" fontId="0"/></cellStyleXfs>
-<cellXfs count="5">
+<cellXfs count="6">
 <xf numFmtId="0" fontId="0" xfId="0"/>
 <xf numFmtId="164" fontId="0" xfId="0" applyNumberFormat="1"/>
 <xf numFmtId="0" fontId="1" xfId="0" applyFont="1"/>
 <xf numFmtId="165" fontId="0" xfId="0" applyNumberFormat="1"/>
 <xf numFmtId="165" fontId="1" xfId="0" applyNumberFormat="1" applyFont="1"/>
+<xf numFmtId="164" fontId="1" xfId="0" applyNumberFormat="1" applyFont="1"/>
 </cellXfs>
 </styleSheet>"""
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.functions.aggregates import total
 from stocktide.functions.order_lines import STATUSES, OrderStatuses
+from stocktide.operators.reshape import stack
 from stocktide.plans.stock.parts import attach_master
 from stocktide.plans.stock.projection import StockPlan, running_balance
 from stocktide.plans.stock.shortages import shortage_summary
@@ -54,15 +55,21 @@ def track_weekly_demand(
 def watch_shortages(plan: StockPlan, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Raise, update and clear ``shortage_alerts`` for a plan whose orders and shipments are streams.
 
-    The state is the net movement per part and horizon day, so it grows with the catalogue and not
-    with the orders. Alerts are projected from it after each batch; no line is ever read twice.
+    The state is the net movement per part and horizon day, so it grows with the catalogue and not with the
+    orders. The first batch adds every part's opening stock to it, once and for all. Each batch then projects
+    only the merged parts that it has changed.
     """
     movements = plan.arrivals().unionByName(plan.departures())
 
     def apply(changed: DataFrame, run: Transaction) -> None:
-        run.upsert(DAILY_NET_UNITS, changed, ["part_no", "day"])
-        steps = running_balance(plan.ledger(plan.opening(), run.read(DAILY_NET_UNITS)), plan.horizon)
-        run.reload(SHORTAGE_ALERTS, shortage_summary(steps))
+        entries = changed.join(plan.part_map().select("part_no", "merged_no"), "part_no")
+        if DAILY_NET_UNITS not in run.tables:
+            entries = stack([entries, plan.ledger(plan.opening()).withColumnRenamed("part_no", "merged_no")])
+        written = run.upsert(DAILY_NET_UNITS, entries, ["merged_no", "part_no", "day"], found_by=["merged_no"])
+        by_day = run.read_matching(DAILY_NET_UNITS, written).groupBy(F.col("merged_no").alias("part_no"), "day")
+        shortages = shortage_summary(running_balance(by_day.agg(F.sum("units").alias("units")), plan.horizon))
+        alerts = written.selectExpr("merged_no AS part_no").distinct().join(shortages, "part_no", "left")
+        run.upsert(SHORTAGE_ALERTS, alerts, ["part_no"], gone_if="first_short_day IS NULL")
 
     net_units = movements.groupBy("part_no", "day").agg(total("units").alias("units"))
     return write_to_store(net_units, store, SHORTAGE_ALERTS, apply, every)

@@ -7,35 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.plans.loading.ingest import INTAKE_LOG
 from stocktide.session import in_parallel
 from stocktide.sources import workbooks
+from stocktide.sources.listings import stream_listing
 from stocktide.sources.store import TableStore, Transaction
 from stocktide.specs import STORED_TABLES, TableSpec
 from stocktide.streaming.sink import write_to_store
 
-INTAKE_LOG = "workbook_intake"
-
 
 def watch_workbooks(
-    folder: str,
-    store: TableStore,
-    every: str | None = None,
-    files_per_batch: int | None = None,
-    specs: Sequence[TableSpec] = STORED_TABLES,
+    folder: str, store: TableStore, every: str | None = None, specs: Sequence[TableSpec] = STORED_TABLES
 ) -> StreamingQuery:
     """Append each new workbook's raw mapped cells to one staging table per sheet, wholly or not at all.
 
-    ``workbook_intake`` logs every file with its outcome, the reason if it was skipped, and its row
-    counts. A file is read once, so move it into the folder only when it is complete.
+    ``workbook_intake`` logs every file with its outcome, the reason if it was skipped, and its row counts.
+    A batch compares names with that log, and only then are the new files opened, by the tasks that read
+    them. A file is read once, so give it its ``.xlsx`` name only when it is complete.
     """
 
     def apply(files: DataFrame, run: Transaction) -> None:
-        empty = workbooks.empty_workbook_files(run.spark, folder)
         if INTAKE_LOG in run.tables:
-            empty = empty.join(run.read(INTAKE_LOG).where("outcome = 'unreadable'"), "src_file", "left_anti")
-        # Spark hands over a batch's files several times if a name looks like a pattern, as "stock[1].xlsx" does.
-        arrived = files.dropDuplicates(["src_file"]).unionByName(empty)
-        chunks = workbooks.scan_workbooks(arrived).persist()
+            files = files.join(run.read(INTAKE_LOG), "src_file", "left_anti")
+        chunks = workbooks.scan_workbooks(files, specs).persist()
         try:
             run.append(INTAKE_LOG, workbooks.file_outcomes(chunks, specs))
             usable = workbooks.complete_files(chunks, specs)
@@ -44,5 +38,5 @@ def watch_workbooks(
         finally:
             chunks.unpersist()
 
-    arrivals = workbooks.stream_workbook_files(store.spark, folder, files_per_batch)
-    return write_to_store(arrivals, store, INTAKE_LOG, apply, every)
+    listed = workbooks.named_files(stream_listing(store.spark, folder, workbooks.SUFFIX))
+    return write_to_store(listed, store, INTAKE_LOG, apply, every)

@@ -57,8 +57,8 @@ def consolidate_shipments(rows: DataFrame, store: TableStore, every: str | None
 def track_order_lines(rows: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``current_order_lines`` at the most recently saved version of each estimate and part.
 
-    The table itself is the state: a batch is merged with the stored rows of its own keys, so memory
-    does not grow with the order book. Unstorable and keyless rows go to ``order_lines_set_aside``.
+    The table itself is the state: a batch reads and rewrites only the stored rows of its own keys, so its
+    cost does not follow the order book. Unstorable and keyless rows go to ``order_lines_set_aside``.
     """
 
     def apply(batch: DataFrame, run: Transaction) -> None:
@@ -71,8 +71,7 @@ def track_order_lines(rows: DataFrame, store: TableStore, every: str | None = No
             .selectExpr(*_LINE_KEY, *_LINE_VERSION, "1L AS versions")
         )
         if CURRENT_ORDER_LINES in run.tables:
-            touched = versions.select(_LINE_KEY).distinct()
-            versions = versions.unionByName(run.read(CURRENT_ORDER_LINES).join(touched, _LINE_KEY, "left_semi"))
+            versions = versions.unionByName(run.read_matching(CURRENT_ORDER_LINES, versions))
         run.upsert(CURRENT_ORDER_LINES, _newest(versions), _LINE_KEY)
 
     return write_to_store(rows, store, CURRENT_ORDER_LINES, apply, every)

@@ -26,11 +26,13 @@ def write_to_store(
     Started again under the same name, it resumes. A batch's number is committed together with its
     tables, so a batch that Spark replays after a crash is recognised and not applied twice.
     """
+    replayed = []
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().batches.get(name, -1):
             # The replayed rows must still flow, or the query's own state would miss this batch.
             batch.write.format("noop").mode("append").save()
+            replayed.append(batch_id)
             return
         with store.transaction() as run:
             apply(batch, run)
@@ -46,6 +48,9 @@ def write_to_store(
     )
     if not every:
         query.awaitTermination()
+        if replayed:
+            # Some sources catch up in a single batch, and the replay has used that up.
+            return write_to_store(stream, store, name, apply)
         if name not in store.snapshot().batches:
             with store.transaction() as run:
                 apply(literal_rows(store.spark, [], stream.schema), run)

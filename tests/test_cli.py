@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
-from pyspark.errors import AnalysisException
 
 from stocktide.cli import main, named_queries
 from stocktide.plans.loading.audit import AUDIT
@@ -42,7 +43,7 @@ def test_publish_to_a_database_and_report_from_it(spark, store, awkward_dir):
 
 
 def test_a_fatal_error_is_raised_and_audited(store, tmp_path):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         main(["ingest", str(tmp_path / "nowhere"), store.root])
     assert "nowhere" in store.read(AUDIT).first().cause
 
@@ -58,6 +59,16 @@ def test_a_query_runs_by_name_for_another_date(spark, tmp_path, sample_dir):
     assert str(spark.read.parquet(str(tmp_path / "out")).selectExpr("min(day)").first()[0]) == "2024-06-01"
 
 
+def test_a_query_runs_for_today_by_default(spark, tmp_path, awkward_dir):
+    main(["run", "horizon_calendar", awkward_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).selectExpr("min(day)").first()[0] == date.today().replace(day=1)
+
+
+def test_a_database_export_needs_a_key_to_split_the_read(store):
+    with pytest.raises(SystemExit, match="needs --key"):
+        main(["export", "some_view", store.root, "--database"])
+
+
 def test_an_option_that_a_query_cannot_use_is_refused(spark, sample_dir):
     with pytest.raises(SystemExit, match="takes no target"):
         main(["run", "stock_cover", sample_dir, "--target", "unused"])

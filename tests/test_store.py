@@ -12,7 +12,7 @@ from stocktide import session
 from stocktide.plans.reports.summary import export_summary
 from stocktide.sources import store as store_module
 from stocktide.sources.reports import read_reports, write_report
-from stocktide.sources.store import ConcurrentCommit, DefinitionMismatch
+from stocktide.sources.store import ConcurrentCommit, DefinitionMismatch, TableStore
 from stocktide.sources.tables import literal_rows
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows, rows_of
@@ -65,6 +65,24 @@ def test_upserts_supersede_by_key_across_a_compaction(spark, store, monkeypatch)
     assert len(store.snapshot().tables["t"].folders) == 2
 
 
+def test_small_upserts_neither_scan_nor_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    with store.transaction() as run:
+        run.upsert("t", spark.range(0, 400_000, 1, 1).selectExpr("id", "1 AS value"), ["id"])
+    (large,) = run.tables["t"].folders
+    for change in ((7, 2), (8, 0), (9, 3), (7, 4)):
+        with store.transaction() as run:
+            run.upsert("t", literal_rows(spark, [change], "id long, value int"), ["id"], gone_if="value = 0")
+    assert run.tables["t"].folders[:-1] == (large,)
+
+    whole_plans = spark.newSession()
+    whole_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    found = TableStore(whole_plans, store.root).snapshot().read_matching("t", whole_plans.range(6, 10))
+    assert sorted(found.collect()) == [(6, 1), (7, 4), (9, 3)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_csv_keeps_awkward_text_and_tells_null_from_empty(spark, store):
     rows = [
         (text, number, text) for number, text in enumerate([*TEXTS, '"', '""', "\\N", "\r", "\t", 'a\\"', "x" * 9000])
@@ -77,13 +95,22 @@ def test_a_repeated_run_replaces_only_its_own_report(spark, store):
     for run_time, value in ((RUN_TIME, 1), (datetime(2025, 4, 1), 2), (RUN_TIME.replace(second=0), 3)):
         write_report(spark.range(value, value + 1), store, "stock", run_time)
     assert_same_rows(rows_of(read_reports(store, "stock")), [("2025-03-15_09-05", 3), ("2025-04-01_00-00", 2)])
+    for stamp, value in (("2025-03-15_09-05", 3), ("2025-04-01_00-00", 2)):
+        assert rows_of(spark.read.parquet(f"{store.root}/stock/{stamp}", recursiveFileLookup=True)) == [(value,)]
+
+
+def test_a_report_that_fails_leaves_the_earlier_one_in_place(spark, store):
+    write_report(spark.range(1), store, "stock", RUN_TIME)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_report(spark.range(3).selectExpr("1 DIV id AS id"), store, "stock", RUN_TIME)
+    assert rows_of(spark.read.parquet(f"{store.root}/stock/2025-03-15_09-05")) == [(0,)]
 
 
 def test_any_named_view_exports_with_a_header_iso_dates_and_blanks(spark, store):
     rows = [("局", "2025/3/4", date(2025, 1, 2)), ("b", "TBD", None)]
     literal_rows(spark, rows, "site string, desired_date string, order_date date").coalesce(1).createTempView("mine")
     export_summary("mine", store, RUN_TIME)
-    (written,) = Path(store.root.removeprefix("file:")).glob("order_summary/2025-03-15_09-05/*/*.csv")
+    (written,) = Path(store.root.removeprefix("file:")).glob("order_summary/2025-03-15_09-05/*.csv")
     assert list(csv.reader(written.read_text("utf-8").splitlines())) == [
         ["site", "desired_date", "order_date"],
         ["局", "2025-03-04", "2025-01-02"],

@@ -10,12 +10,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stocktide.plans.loading.ingest import ingest_folder, ingest_staged
+from stocktide.plans.loading.ingest import INTAKE_LOG, NoUsableWorkbook, ingest_folder, ingest_staged
 from stocktide.sources.files import Folder
 from stocktide.sources.store import TableStore
 from stocktide.specs import ORDERS, PRODUCTS, SHIPMENTS, STORED_TABLES
 from stocktide.streaming import queries, sql
-from stocktide.streaming.intake import INTAKE_LOG, watch_workbooks
+from stocktide.streaming.demand import SHORTAGE_ALERTS
+from stocktide.streaming.intake import watch_workbooks
 from tests.awkward import add_file, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.xlsx_samples import is_complete, mapped_rows, unpack
@@ -68,6 +69,20 @@ def test_an_alert_is_raised_without_any_movement_and_cleared_by_a_shipment(spark
     assert rows_of(queries.stream_shortage_alerts(spark, data_dir, store.root)) == []
 
 
+def test_a_batch_projects_and_writes_only_the_merged_parts_that_it_changes(spark, store, tmp_path):
+    data, first_day = tmp_path / "data", date(2025, 3, 1)
+    tables = {
+        "product_info": [{"part_no": part, "month_end_stock": -2, "src_row": 1} for part in ("A", "A(free)", "B")],
+        "product_aliases": [{"variant_no": "A(free)", "main_no": "A", "kind": "pair", "rule_no": 1}],
+    }
+    data_dir = write_tables(data, tables)
+    queries.stream_shortage_alerts(spark, data_dir, store.root)
+    add_file(data, SHIPMENTS.name, [{"shipment_key": "A1", "part_no": "A(free)", "qty": 3, "eta": first_day}])
+    alerts = queries.stream_shortage_alerts(spark, data_dir, store.root)
+    assert sorted(rows_of(alerts)) == [("A", first_day, 181, -1), ("B", first_day, 181, -2)]
+    assert rows_of(spark.read.parquet(store.snapshot().tables[SHORTAGE_ALERTS].folders[-1]).select("part_no")) == [("A",)]
+
+
 def test_each_workbook_is_staged_once_or_set_aside(store: TableStore, tmp_path: Path, sample_dir):
     books = unpack(sample_dir, tmp_path / "outbox")
     drop = tmp_path / "drop"
@@ -79,12 +94,19 @@ def test_each_workbook_is_staged_once_or_set_aside(store: TableStore, tmp_path:
 
     watch_workbooks(str(drop), store)
     assert store.read(INTAKE_LOG).isEmpty()
+    with pytest.raises(NoUsableWorkbook):
+        ingest_staged(store)
     deliver(list(books)[1::2])
     with crashing_after_the_next_commit():
         watch_workbooks(str(drop), store)
     deliver(list(books)[::2])
     watch_workbooks(str(drop), store)
+    assert store.read(INTAKE_LOG).count() == len(books)
     (drop / "empty.xlsx").touch()
+    original = next(name for name, sheets in books.items() if is_complete(sheets))
+    for hidden in ("_march.xlsx", ".april.xlsx"):
+        (drop / hidden).write_bytes((drop / original).read_bytes())
+        books[hidden] = books[original]
     watch_workbooks(str(drop), store)
 
     def outcome(sheets: dict | None) -> str:

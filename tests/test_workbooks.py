@@ -9,9 +9,12 @@ from itertools import batched
 from pathlib import Path
 from zipfile import ZipFile
 
+import pytest
+
 from stocktide.plans.loading import sql as loading_sql
-from stocktide.plans.loading.audit import audit_summary
-from stocktide.plans.loading.ingest import SKIPPED_FILES, ingest_folder
+from stocktide.plans.loading.audit import AUDIT, audit_summary
+from stocktide.plans.loading.ingest import SKIPPED_FILES, NoUsableWorkbook, ingest_folder
+from stocktide.plans.loading.refresh import adopt_tables
 from stocktide.plans.quality import queries
 from stocktide.plans.quality.workbooks import rewrite_date_cells
 from stocktide.plans.reports.contractors import CONTRACTOR_WORKBOOKS, export_contractor_workbooks
@@ -172,6 +175,48 @@ def test_a_folder_loads_like_its_sheets_laid_end_to_end(case, tmp_path):
     assert {row.src_file for row in tables.read(PRODUCTS.rejects_name).collect()} <= complete.keys()
 
 
+def test_a_file_is_loaded_or_listed_whatever_its_name_and_only_the_chosen_sheet_is_read(store, tmp_path):
+    def with_part(part: str) -> bytes:
+        rows = "".join(f'<row><c t="inlineStr"><is><t>{text}</t></is></c></row>' for text in ("PartNO", part))
+        return package({"Productinfo": rows, "Orderinfo": "<row>"})
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    files = {"_march.xlsx": with_part("M"), ".april.xlsx": with_part("A"), "._may.xlsx": b"no workbook"}
+    for name, content in (files | {"notes.xlsx": workbook_of({"notes": [["x"]]})}).items():
+        (drop / name).write_bytes(content)
+
+    tables = ingest_folder(store, str(drop), [PRODUCTS])
+    assert sorted(rows_of(tables.read(PRODUCTS.name).select("part_no"))) == [("A",), ("M",)]
+    skipped = tables.read(SKIPPED_FILES).select("src_file", "outcome")
+    assert sorted(rows_of(skipped)) == [("._may.xlsx", "unreadable"), ("notes.xlsx", "incomplete")]
+    alone = ingest_folder(store, str(drop / "_march.xlsx"), [PRODUCTS])
+    assert rows_of(alone.read(PRODUCTS.name).select("part_no")) == [("M",)]
+
+
+def test_without_a_usable_workbook_the_tables_stay_and_the_failure_is_explained(store, tmp_path, awkward_dir):
+    before = adopt_tables(store, awkward_dir).snapshot().tables
+    (tmp_path / "cut.xlsx").write_bytes(workbook_of({"Productinfo": [["PartNO"]]})[:99])
+    with pytest.raises(NoUsableWorkbook):
+        ingest_folder(store, str(tmp_path))
+    assert {name: store.snapshot().tables[name] for name in before} == before
+    assert rows_of(store.read(AUDIT).select("committed")) == [(False,)]
+    assert rows_of(store.read(SKIPPED_FILES).select("src_file", "outcome")) == [("cut.xlsx", "unreadable")]
+
+
+def test_a_repeated_export_leaves_one_set_of_files_without_those_of_a_contractor_that_has_gone(spark, store, tmp_path):
+    def export(*contractors: str) -> None:
+        lines = [{"line_id": number, "contractor": name} for number, name in enumerate(contractors)]
+        orders = read_table(spark, write_tables(tmp_path / str(len(lines)), {ORDERS.name: lines}), ORDERS.name)
+        index = export_contractor_workbooks(orders, store).collect()
+        assert {row.contractor for row in index} == set(contractors)
+        folder = tmp_path / "store" / CONTRACTOR_WORKBOOKS
+        assert sorted(tmp_path.rglob("*.xlsx")) == sorted(folder / row.file_name for row in index)
+
+    export("stays", "goes")
+    export("stays", "stays", "comes")
+
+
 def test_contractor_workbooks_hold_every_line_once_and_in_order(wide_spark, awkward_dir, awkward_rows):
     reports, layout = TableStore(wide_spark), SheetLayout("orders", rows_per_file=70)
     index = export_contractor_workbooks(read_table(wide_spark, awkward_dir, ORDERS.name), reports, layout).collect()
@@ -204,20 +249,23 @@ def test_text_survives_as_text_and_a_repeated_export_replaces_the_set(spark, sto
     texts = [text for text in (*TEXTS, "\x00\x1f\uffff", "_x0041_", "_x0041\x01", "a_b", "</t>&amp;", "007") if text]
     rows = literal_rows(spark, enumerate(texts), "id int, `a<b` string")
     publish_workbooks(rows, store, "set", SheetLayout("s"), ["id"], by="a<b")
-    (file,) = publish_workbooks(rows, store, "set", SheetLayout("s"), ["id"]).collect()
+    publish_workbooks(rows, store, "set", SheetLayout("s"), ["id"])
+    (file,) = store.read("set").collect()
     expected = [["id", "a<b"], *([str(number), text] for number, text in enumerate(texts))]
     assert [cells for _, cells in Workbook(file.content).rows("s")] == expected
     xml = ZipFile(BytesIO(file.content)).read("xl/worksheets/sheet1.xml").decode()
     assert '<c r="A2"><v>0</v></c>' in xml and "<f>" not in xml
 
 
-def test_the_stock_workbook_is_the_matrix_with_bold_month_ends(spark, store, awkward_dir):
+def test_the_stock_workbook_is_the_matrix_with_date_headers_and_bold_month_ends(spark, store, awkward_dir):
     matrix = inventory_report(spark, awkward_dir, store.root, datetime(2025, 3, 15, 9, 5)).orderBy("report_row")
+    matrix = matrix.drop("report_row")
     (file,) = store.read("stock_matrix_workbooks/2025-03-15_09-05").collect()
     cells = read_cells(bytes(file.content))["stock"]
     for row_no, values in enumerate([matrix.columns, *rows_of(matrix)], 1):
         written = [cells.get((row_no, column_no), "") for column_no in range(1, len(values) + 1)]
         assert written == ["" if value is None else str(value) for value in values]
     xml = ZipFile(BytesIO(file.content)).read("xl/worksheets/sheet1.xml").decode()
-    assert cells[1, 34] == "2025-03-31"
-    assert f'r="AH2" s="{Style.BOLD_BALANCE}"' in xml and f'r="AG2" s="{Style.BALANCE}"' in xml
+    assert [cells[1, column] for column in (1, 2, 3, 33)] == ["part_no", "model", "2025-03-01", "2025-03-31"]
+    assert f'<c r="C1" s="{Style.DATE_HEADER}"><v>45717</v></c>' in xml
+    assert f'r="AG2" s="{Style.BOLD_BALANCE}"' in xml and f'r="AF2" s="{Style.BALANCE}"' in xml
