@@ -16,8 +16,8 @@ def date_text(column: str) -> Column:
 
 
 def number_text(column: str) -> Column:
-    """A whole number with commas between thousands, blank if missing."""
-    return blank_if_null(F.format_number(column, 0))
+    """A number with commas between thousands and no decimals, halves rounded away from zero; blank if missing."""
+    return blank_if_null(F.format_number(F.round(column), 0))
 
 
 def is_month_end(column: str) -> Column:

@@ -21,14 +21,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def format_values(rows: DataFrame) -> DataFrame:
-    """Every column as text for people: dates as ``yyyy-MM-dd``, whole numbers with commas, nulls blank."""
+    """Every column as text for people: dates as ``yyyy-MM-dd``, numbers as ``#,##0``, nulls blank."""
 
     def text(column: T.StructField) -> Column:
         name = quoted(column.name)
         if isinstance(column.dataType, T.DateType):
             return date_text(name)
-        is_whole = isinstance(column.dataType, T.IntegralType)
-        return number_text(name) if is_whole else blank_if_null(F.col(name).cast("string"))
+        if isinstance(column.dataType, T.NumericType):
+            return number_text(name)
+        return blank_if_null(F.col(name).cast("string"))
 
     return rows.withColumns({column.name: text(column) for column in rows.schema})
 

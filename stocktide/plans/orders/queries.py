@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.horizon import DEFAULT_BUSINESS_DATE
-from stocktide.plans.orders import billing, fulfilment, kits, sites, sketches
+from stocktide.plans.orders import billing, fulfilment, kits, quotations, sites, sketches
 from stocktide.sources.store import TableStore
-from stocktide.sources.tables import read_table, read_tables
+from stocktide.sources.tables import STATUS_HISTORY, read_table, read_tables
 from stocktide.specs import CUSTOMERS, ORDERS, PRODUCTS
 
 
@@ -23,6 +23,11 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.delivery_performance(read_table(spark, data_dir, ORDERS.name))
 
 
+def quotation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast quotations become firm, per contractor and month."""
+    return quotations.quotation_conversion(*read_tables(spark, data_dir, STATUS_HISTORY, ORDERS.name))
+
+
 def estimate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts and shipping progress per estimate."""
     return billing.estimate_totals(read_table(spark, data_dir, ORDERS.name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stocktide.functions.sql import FIRM, as_date, as_money, cleaned, summed
+from stocktide.functions.sql import FIRM, OPEN, as_date, as_money, cleaned, summed
 
 OVERDUE_BACKLOG_SQL = f"""
 WITH overdue AS (
@@ -92,3 +92,21 @@ SELECT a.part_no, b.part_no, c.part_no, count(*), count(*) / any_value(a.all_bas
 FROM members a JOIN members b USING (estimate_no) JOIN members c USING (estimate_no)
 WHERE a.part_no < b.part_no AND b.part_no < c.part_no GROUP BY 1, 2, 3 HAVING count(*) >= 5
 """
+
+QUOTATION_CONVERSION_SQL = f"""
+WITH spelled AS (
+  SELECT line_id, list(CAST(changed_at AS DATE) ORDER BY changed_at, change_id) AS days,
+         string_agg(CASE WHEN {OPEN} THEN 'o' WHEN {FIRM} THEN 'f' ELSE 'c' END, '' ORDER BY changed_at, change_id) AS s
+  FROM order_status_history GROUP BY line_id),
+quoted AS (
+  SELECT line_id, days[strpos(s, 'o')] AS quoted_on, length(regexp_extract(s, '^[fc]*o+')) + 1 AS decision,
+         days[decision] AS decided_on, substr(s, decision) AS sequel
+  FROM spelled WHERE contains(s, 'o'))
+SELECT contractor, CAST(date_trunc('month', quoted_on) AS DATE) AS quote_month, count(*) AS quoted_lines,
+       count(*) FILTER (WHERE sequel LIKE 'f%') AS won_lines, count(*) FILTER (WHERE sequel LIKE 'c%') AS lost_lines,
+       count(*) FILTER (WHERE sequel = '') AS undecided_lines,
+       count(*) FILTER (WHERE sequel LIKE 'f%c%') AS won_then_cancelled,
+       won_lines / nullif(won_lines + lost_lines, 0) AS win_share,
+       avg(decided_on - quoted_on) FILTER (WHERE sequel LIKE 'f%') AS mean_days_to_win
+FROM quoted JOIN order_info USING (line_id) GROUP BY contractor, quote_month
+"""

@@ -22,7 +22,7 @@ from stocktide.plans.loading.refresh import adopt_tables, refresh_from_folder
 from stocktide.plans.quality.sheets import cleaning_changes
 from stocktide.plans.reports.stock import save_projection, stock_matrix
 from stocktide.plans.reports.summary import SUMMARY_REPORT, create_summary_view, export_summary_workbooks, order_summary
-from stocktide.plans.stock import parts
+from stocktide.plans.stock import movements, parts
 from stocktide.plans.stock.projection import StockPlan, every_day, project_inventory
 from stocktide.sources import workbooks
 from stocktide.sources.store import TableStore
@@ -267,9 +267,8 @@ def part_calendar(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
 
 
 def densify_movements(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
-    """Each merged part's change on every day beside its balance; opening stock is the first day's."""
-    days = every_day(running_balance(spark, data_dir, **rules).withColumn("moved_on", F.col("day")))
-    return days.selectExpr("part_no", "day", "IF(day = moved_on, units, 0) AS units", "balance")
+    """Every master part's units in and out on every day of the horizon, zero where nothing moves."""
+    return movements.densify_movements(StockPlan.from_folder(spark, data_dir, **rules))
 
 
 def attach_model(spark: SparkSession, data_dir: str) -> DataFrame:

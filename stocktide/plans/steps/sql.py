@@ -145,7 +145,7 @@ MERGE_ALIAS_PAIRS_SQL = _opening_under_rules("pair")
 
 MERGE_ALIAS_GROUPS_SQL = _opening_under_rules("group")
 
-DENSIFY_MOVEMENTS_SQL = f"""
+_DAILY_CHANGES = f"""
 WITH {stock.PROJECTED}
 SELECT part_no, day, balance - lag(balance, 1, 0) OVER (PARTITION BY part_no ORDER BY day) AS units, balance
 FROM balances
@@ -157,11 +157,16 @@ moving(part_no, day) AS (
   SELECT merged_no, DATE '2025-03-01' FROM counted
   UNION SELECT part_no, eta FROM arrivals UNION SELECT part_no, ship_day FROM lines WHERE {FIRM})
 SELECT *, coalesce(lead(day) OVER (PARTITION BY part_no ORDER BY day) - 1, DATE '2025-08-28') AS last_day
-FROM ({DENSIFY_MOVEMENTS_SQL}) SEMI JOIN moving USING (part_no, day)
+FROM ({_DAILY_CHANGES}) SEMI JOIN moving USING (part_no, day)
 """
 
 PART_CALENDAR_SQL = "SELECT part_no, DATE '2025-03-01' + CAST(unnest(range(181)) AS INT) AS day FROM product_info"
 
+DENSIFY_MOVEMENTS_SQL = f"""
+SELECT part_no, day, coalesce(units_in, 0) AS units_in, coalesce(units_out, 0) AS units_out
+FROM ({PART_CALENDAR_SQL}) LEFT JOIN ({stock.DAILY_MOVEMENTS_SQL}) USING (part_no, day)
+"""
+
 ATTACH_MODEL_SQL = f"SELECT DISTINCT part_no, model FROM ({stock.INVENTORY_PROJECTION_SQL})"
 
 MONTH_END_FLAG_SQL = "SELECT shipment_key, eta, day(eta + 1) = 1 AS is_month_end FROM factory_shipment"

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import total
 from stocktide.functions.order_lines import ship_day, ships_in
 from stocktide.operators.ordering import BLOCK, Running, Span, in_blocks, running
+from stocktide.operators.reshape import stack
 from stocktide.plans.stock.projection import StockPlan, by_part_and_day
-from stocktide.session import materialize
+from stocktide.session import discard, materialize
 
 _QUEUE_ORDER = ("ship_day", "line_id")
 # The piece of one part's queue that lies in one block.
@@ -64,21 +65,27 @@ def order_cover_dates(plan: StockPlan, *carried: str) -> DataFrame:
 
 
 def estimate_ready_dates(plan: StockPlan) -> DataFrame:
-    """When all of an estimate's lines in the horizon are covered, so its site can be built, and the last part.
+    """When an estimate can ship complete, so that its site can be built, and the part that it waits for.
 
-    ``ready_day`` is null while some line is never covered; ``last_part`` is then such a line's part.
+    ``order_lines`` are those that the plan queues. ``unplanned_lines`` are still to be shipped but are not
+    queued: their part does not count, or they are overdue, undated or due after the horizon. ``ready_day`` is
+    null while a line is unplanned or never covered; ``last_part`` is the planned part that is covered last.
     """
-    uncovered = F.isnull("cover_day")
-    last = F.max(F.struct(uncovered.alias("never"), "cover_day", "part_no"))
+    covers = order_cover_dates(plan, "estimate_no", "actual_ship_date").withColumn("is_planned", F.lit(True))
+    waiting = plan.orders.where(plan.statuses.is_firm() & (F.col("quantity") > 0) & F.isnull("actual_ship_date"))
+    is_planned, uncovered = F.col("is_planned"), F.isnull("cover_day")
+    unplanned = F.count_if(~is_planned) - F.count_if(is_planned & F.isnull("actual_ship_date"))
+    last = F.max(F.when(is_planned, F.struct(uncovered.alias("never"), "cover_day", "part_no")))
     return (
-        order_cover_dates(plan, "estimate_no")
+        stack([covers, waiting.selectExpr("estimate_no", "false AS is_planned")])
         .where("estimate_no IS NOT NULL")
         .groupBy("estimate_no")
         .agg(
-            F.count("*").alias("order_lines"),
-            F.count_if(uncovered).alias("uncovered_lines"),
+            F.count_if(is_planned).alias("order_lines"),
+            F.count_if(is_planned & uncovered).alias("uncovered_lines"),
+            unplanned.alias("unplanned_lines"),
             F.max("ship_day").alias("due_day"),
-            last["cover_day"].alias("ready_day"),
+            F.when(unplanned == 0, last["cover_day"]).alias("ready_day"),
             last["part_no"].alias("last_part"),
         )
     )
@@ -152,35 +159,54 @@ def whole_line_allocation(plan: StockPlan) -> DataFrame:
 def _settled_starts(queue: DataFrame) -> DataFrame:
     """For the parts that span several blocks, the units passed over before each of their stretches.
 
-    That is the most that any earlier stretch has ``reached``. Stretches are walked in parallel from
-    an estimate of it, and again if their estimate then changes. Each pass settles at least one more
-    stretch of every part, and in practice far more, as walks from different starts meet whenever
-    stock runs out.
+    One sweep over the stretches' summaries carries that count across all that serve every line, or none.
+    The few that serve some are walked in parallel from an estimate, and again if it then changes. Each pass
+    settles at least one more of those per part, and in practice far more, as walks from different starts
+    meet whenever stock runs out.
     """
-    # Even if lines could be split, whatever exceeds supply would have to be passed over.
-    unavoidable = F.max(F.least(-F.col("position"), "demanded"))
-    last_passed = F.max(F.when(~F.col("served"), F.col("passed")))
-    of_part = Window.partitionBy("part_no")
-    earlier = of_part.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    passed_before = F.greatest(F.max("reached").over(earlier), F.lit(0))
-    stretches = (
-        queue.groupBy(_STRETCH)
-        .agg(unavoidable.alias("reached"), F.lit(None).cast("long").alias("walked_from"))
-        .withColumn("stretches", F.count("*").over(of_part))
-        .where("stretches > 1")
-        .drop("stretches")
+    summaries = queue.groupBy(_STRETCH).agg(
+        F.sum("quantity").alias("units"),
+        F.min("quantity").alias("smallest"),
+        F.max(-F.col("position")).alias("shortfall"),
+        F.min(F.expr("demanded - quantity")).alias("demanded_before"),
+        F.max(F.expr("position + demanded - quantity")).alias("leeway"),
+        *(F.lit(None).cast("long").alias(name) for name in ("walked_from", "walked_to")),
     )
+    spans_blocks = F.count("*").over(Window.partitionBy("part_no")) > 1
+    stretches = starts = summaries.withColumn("spans_blocks", spans_blocks).where("spans_blocks").drop("spans_blocks")
+    schema = f"{stretches.schema.toNullable().toDDL()}, passed_before bigint, is_outdated boolean"
     while True:
-        starts = materialize(stretches.withColumn("passed_before", passed_before))
-        is_current = F.equal_null("walked_from", "passed_before")
-        outdated = starts.where(~is_current).select(*_STRETCH, "passed_before")
+        in_order = stretches.repartition("part_no").sortWithinPartitions(_STRETCH)
+        before, starts = starts, materialize(in_order.mapInArrow(_carry, schema))
+        discard(before)
+        outdated = starts.where("is_outdated").select(*_STRETCH, "passed_before")
         if outdated.isEmpty():
             return starts.select(outdated.columns)
-        walked = _walk_stretches(queue.join(outdated, _STRETCH))
-        renewed = walked.groupBy(*_STRETCH, F.col("passed_before").alias("walked_from")).agg(
-            F.greatest(unavoidable, last_passed).alias("reached")
-        )
-        stretches = starts.where(is_current).drop("passed_before").unionByName(renewed)
+        walked = _walk_stretches(queue.join(outdated, _STRETCH)).groupBy(_STRETCH).agg(F.max("passed").alias("passed"))
+        renewed = {
+            "walked_from": F.expr("IF(is_outdated, passed_before, walked_from)"),
+            "walked_to": F.coalesce("passed", "walked_to"),
+        }
+        stretches = starts.join(walked, _STRETCH, "left").withColumns(renewed).select(summaries.columns)
+
+
+def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the count of units passed over through sorted summaries, and mark the stretches that need a walk."""
+    part, passed = None, 0
+    for batch in batches:
+        starts, is_outdated = np.empty(len(batch), np.int64), np.zeros(len(batch), bool)
+        for row, stretch in enumerate(batch.to_pylist()):
+            if stretch["part_no"] != part:
+                part, passed = stretch["part_no"], 0
+            starts[row] = passed
+            if stretch["demanded_before"] - passed > stretch["leeway"]:
+                passed += stretch["units"]
+            elif passed < stretch["shortfall"]:
+                is_outdated[row] = stretch["walked_from"] != passed
+                # Until it is walked, suppose that it passes over just enough lines of its smallest size.
+                guess = stretch["shortfall"] + (passed - stretch["shortfall"]) % stretch["smallest"]
+                passed = guess if stretch["walked_to"] is None else stretch["walked_to"]
+        yield batch.append_column("passed_before", pa.array(starts)).append_column("is_outdated", pa.array(is_outdated))
 
 
 def _walk_stretches(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from stocktide.operators.skew import lookup
 from stocktide.plans.stock.projection import StockPlan, every_day
 from stocktide.session import materialize
 
+# The statuses that deny an arrival, even once its day has passed.
+NOT_ARRIVED = ("cancel", "hold", "in transit", "open")
+
 
 def factory() -> Column:
     """The factory's code, with which a purchase order number starts."""
@@ -74,7 +77,8 @@ def deferrable_shipments(plan: StockPlan) -> DataFrame:
 def factory_scorecard(shipments: DataFrame, as_of: date) -> DataFrame:
     """Per factory and quarter of arrival: volume, punctuality, and the days spent in production and in transit.
 
-    Only shipments that have arrived count, and a leg whose dates are missing or reversed is not timed.
+    Only shipments that have arrived count: their day has come, and their status is none of ``NOT_ARRIVED``
+    in any spelling. A leg whose dates are missing or reversed is not timed.
     """
 
     def mean_days(start: str, end: str) -> Column:
@@ -82,6 +86,7 @@ def factory_scorecard(shipments: DataFrame, as_of: date) -> DataFrame:
 
     return (
         shipments.where(F.col("eta") <= as_of)
+        .where(~F.coalesce(ascii_lower(clean_text("status")), F.lit("")).isin(*NOT_ARRIVED))
         .groupBy(factory().alias("factory"), F.trunc("eta", "quarter").alias("quarter_start"))
         .agg(
             F.count("*").alias("shipments"),

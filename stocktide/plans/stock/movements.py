@@ -58,6 +58,19 @@ def daily_movements(plan: StockPlan) -> DataFrame:
     return known_parts(daily, plan.products)
 
 
+def densify_movements(plan: StockPlan) -> DataFrame:
+    """:func:`daily_movements` for every master part and horizon day, with zeros where nothing moves.
+
+    Each part's days are gathered into one map first, so the dense grid is made last and never shuffled.
+    """
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", F.struct("units_in", "units_out"))))
+    moved = daily_movements(plan).groupBy("part_no").agg(by_day.alias("by_day"))
+    parts = plan.products.select("part_no").join(moved, "part_no", "left")
+    grid = parts.withColumn("day", F.explode(F.sequence(F.lit(plan.horizon.start), F.lit(plan.horizon.end))))
+    units = (f"zeroifnull(by_day[day].{name}) AS {name}" for name in ("units_in", "units_out"))
+    return grid.selectExpr("part_no", "day", *units)
+
+
 def pivot_movements(plan: StockPlan, watch_list: Sequence[str]) -> DataFrame:
     """A day-by-part matrix for each direction, with a column per watched part and one for the rest."""
     columns = {part: re.sub(r"\W+", "_", part).lower() for part in watch_list}

@@ -12,11 +12,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.horizon import DEFAULT_BUSINESS_DATE
+from stocktide.horizon import DEFAULT_BUSINESS_DATE, add_months, closed_months
 from stocktide.operators.validation import storable_rows
-from stocktide.plans.stock import allocation, inbound, movements, parts, policy, rework, shortages
+from stocktide.plans.stock import allocation, hindsight, inbound, movements, parts, policy, rework, shortages
 from stocktide.plans.stock.projection import StockPlan, compare_projections, project_inventory
-from stocktide.sources.tables import ALIASES, EXCLUSIONS, read_sheet, read_table, read_tables
+from stocktide.sources.tables import (
+    ALIASES,
+    ETA_HISTORY,
+    EXCLUSIONS,
+    STATUS_HISTORY,
+    STOCK_COUNTS,
+    read_sheet,
+    read_table,
+    read_tables,
+)
 from stocktide.specs import ORDERS, PRODUCTS, SHIPMENTS
 
 DEFAULT_WATCH_LIST = ("QRM-2400-H", "QRM-2410-H", "NKB-0300-E", "JFN-0420-F", "VCB-0700-A")
@@ -172,3 +181,15 @@ def rework_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def rework_allocation(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     """The reworks that cover the most projected shortage."""
     return rework.rework_allocation(StockPlan.from_folder(spark, data_dir, **rules))
+
+
+def stock_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gains and losses between stock counts that no movement explains."""
+    return hindsight.reconcile_counts(*read_tables(spark, data_dir, STOCK_COUNTS, ORDERS.name, SHIPMENTS.name))
+
+
+def projection_backtest(spark: SparkSession, data_dir: str, months: int = 24, **rules) -> DataFrame:
+    """Projections from the month ends before the master's own, against the stock counted later."""
+    plan = StockPlan.from_folder(spark, data_dir, **rules)
+    records = read_tables(spark, data_dir, STATUS_HISTORY, ETA_HISTORY, STOCK_COUNTS)
+    return hindsight.backtest_projection(plan, *records, closed_months(add_months(plan.as_of, -1), months))

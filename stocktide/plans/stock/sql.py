@@ -157,10 +157,13 @@ GROUP BY line_id, d.part_no, ship_day, quantity
 """
 
 ESTIMATE_READY_DATES_SQL = f"""
-SELECT estimate_no, count(*) AS order_lines, count(*) - count(cover_day) AS uncovered_lines, max(ship_day) AS due_day,
-       CASE WHEN uncovered_lines = 0 THEN max(cover_day) END AS ready_day,
-       last(c.part_no ORDER BY cover_day NULLS LAST, c.part_no) AS last_part
-FROM ({ORDER_COVER_DATES_SQL}) c JOIN order_info USING (line_id) WHERE estimate_no IS NOT NULL GROUP BY estimate_no
+SELECT estimate_no, count(ship_day) AS order_lines, count(ship_day) - count(cover_day) AS uncovered_lines,
+       count(*) - count(ship_day) AS unplanned_lines, max(ship_day) AS due_day,
+       CASE WHEN count(*) = count(cover_day) THEN max(cover_day) END AS ready_day,
+       last(c.part_no ORDER BY cover_day NULLS LAST, c.part_no) FILTER (WHERE ship_day IS NOT NULL) AS last_part
+FROM order_info o LEFT JOIN ({ORDER_COVER_DATES_SQL}) c USING (line_id)
+WHERE estimate_no IS NOT NULL AND {FIRM} AND o.quantity > 0 AND (ship_day IS NOT NULL OR actual_ship_date IS NULL)
+GROUP BY estimate_no
 """
 
 SUPPLY_PEGGING_SQL = f"""
@@ -285,7 +288,9 @@ SELECT split_part(po_no, '-', 1) AS factory, CAST(date_trunc('quarter', eta) AS
        count(*) FILTER (WHERE eta <= original_eta) / nullif(count(original_eta), 0) AS on_time_share,
        avg(ex_factory_date - po_date) FILTER (WHERE ex_factory_date >= po_date) AS production_days,
        avg(eta - etd) FILTER (WHERE eta >= etd) AS transit_days
-FROM factory_shipment WHERE eta <= DATE '2025-03-15' GROUP BY factory, quarter_start
+FROM factory_shipment
+WHERE eta <= DATE '2025-03-15' AND coalesce(lower({cleaned("status")}), '') NOT IN ('cancel', 'hold', 'in transit', 'open')
+GROUP BY factory, quarter_start
 """
 
 OPENING_STOCK_SQL = f"""
@@ -340,3 +345,47 @@ reach AS (
 SELECT r.part_no, min(relative) AS family_no, count(*) AS family_parts, {summed("month_end_stock")} AS family_stock
 FROM reach r JOIN product_info p ON p.part_no = relative GROUP BY r.part_no
 """
+
+_COUNTS = """counts AS (
+  SELECT DISTINCT ON (part_no, month_end) part_no, month_end, counted_qty FROM stock_counts
+  WHERE part_no IS NOT NULL AND counted_qty IS NOT NULL ORDER BY count_id DESC)"""
+
+STOCK_COUNT_RECONCILIATION_SQL = f"""
+WITH {_COUNTS},
+moved AS (
+  SELECT c.part_no, c.month_end, c.counted_qty AS counted, p.month_end AS previous_end, p.counted_qty AS previous_count,
+         (SELECT {summed("qty")} FROM factory_shipment s
+          WHERE s.part_no = c.part_no AND eta BETWEEN p.month_end + 1 AND c.month_end) AS units_in,
+         (SELECT {summed("quantity")} FROM order_info o
+          WHERE o.part_no = c.part_no AND {FIRM} AND {SHIP_DAY} BETWEEN p.month_end + 1 AND c.month_end) AS units_out
+  FROM counts c ASOF JOIN counts p ON c.part_no = p.part_no AND c.month_end > p.month_end)
+SELECT *, CAST(counted AS BIGINT) - previous_count - units_in + units_out AS unexplained FROM moved
+"""
+
+PROJECTION_BACKTEST_SQL = f"""
+WITH {counted_parts()}, {_COUNTS},
+ends AS (SELECT last_day(DATE '2023-02-01' + to_months(CAST(i AS INT))) AS as_of FROM range(24) months(i)),
+pairs AS (SELECT a.as_of, b.as_of AS month_end FROM ends a JOIN ends b ON b.as_of - a.as_of BETWEEN 1 AND 181),
+statuses AS (
+  SELECT as_of, line_id, last(status ORDER BY changed_at, change_id) AS status
+  FROM ends JOIN order_status_history ON changed_at < as_of + 1 GROUP BY ALL),
+estimates AS (
+  SELECT as_of, shipment_key, last(eta ORDER BY revised_at, revision_id) AS due
+  FROM ends JOIN eta_history ON revised_at < as_of + 1 GROUP BY ALL),
+expected AS (
+  SELECT part_no, month_end AS as_of, month_end + 1 AS due, CAST(counted_qty AS BIGINT) AS units FROM counts
+  UNION ALL
+  SELECT part_no, as_of, due, qty FROM estimates JOIN factory_shipment USING (shipment_key)
+  WHERE (eta <= as_of) IS NOT TRUE
+  UNION ALL
+  SELECT part_no, as_of, estimated_ship_date, -CAST(quantity AS BIGINT)
+  FROM (FROM statuses WHERE {FIRM}) JOIN order_info USING (line_id) WHERE (actual_ship_date <= as_of) IS NOT TRUE),
+own AS (
+  SELECT merged_no, c.part_no, p.as_of, month_end, sum(units) AS units
+  FROM counted c CROSS JOIN pairs p
+  LEFT JOIN expected e ON e.part_no = c.part_no AND e.as_of = p.as_of AND due > e.as_of AND due <= month_end
+  GROUP BY ALL)
+SELECT merged_no AS part_no, as_of, month_end, {summed("units")} AS projected,
+       CAST(sum(counted_qty) AS BIGINT) AS counted, projected - CAST(sum(counted_qty) AS BIGINT) AS error
+FROM own LEFT JOIN counts USING (part_no, month_end) GROUP BY merged_no, as_of, month_end
+"""

@@ -14,6 +14,9 @@ from stocktide.specs import STORED_TABLES, TableSpec
 ALIASES = "product_aliases"
 EXCLUSIONS = "product_exclusions"
 WORKBOOKS = "workbooks"
+STATUS_HISTORY = "order_status_history"
+ETA_HISTORY = "eta_history"
+STOCK_COUNTS = "stock_counts"
 
 # Declared schemas spare a job per table. Sheets are not listed: their columns are checked on load.
 DECLARED_SCHEMAS = {
@@ -21,6 +24,9 @@ DECLARED_SCHEMAS = {
     ALIASES: "variant_no string, main_no string, kind string, rule_no bigint",
     EXCLUSIONS: "part_no string",
     WORKBOOKS: "file_id bigint, file_name string, saved_at timestamp_ntz, content binary",
+    STATUS_HISTORY: "change_id bigint, line_id bigint, status string, changed_at timestamp_ntz",
+    ETA_HISTORY: "revision_id bigint, shipment_key string, eta date, revised_at timestamp_ntz",
+    STOCK_COUNTS: "count_id bigint, part_no string, month_end date, counted_qty int",
 }
 
 

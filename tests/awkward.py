@@ -7,6 +7,7 @@ negative or far apart, numbers sit at the 32-bit limits, and text is deliberatel
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -71,6 +72,13 @@ SCHEMAS = {
     "workbooks": pa.schema(
         {"file_id": "int64", "file_name": "string", "saved_at": pa.timestamp("us"), "content": "binary"}
     ),
+    "order_status_history": pa.schema(
+        {"change_id": "int64", "line_id": "int64", "status": "string", "changed_at": pa.timestamp("us")}
+    ),
+    "eta_history": pa.schema(
+        {"revision_id": "int64", "shipment_key": "string", "eta": "date32", "revised_at": pa.timestamp("us")}
+    ),
+    "stock_counts": pa.schema({"count_id": "int64", "part_no": "string", "month_end": "date32", "counted_qty": "int32"}),
 }
 
 
@@ -128,7 +136,23 @@ class AwkwardTables:
         }
         for spec in STORED_TABLES:
             tables[spec.sheet_table] = [self._origin(row_id) | self._cells(spec) for row_id in self._ids(200)]
-        return tables
+        return tables | self._histories(tables[ORDERS.name], tables[SHIPMENTS.name])
+
+    def _histories(self, orders: list[dict], shipments: list[dict]) -> dict[str, list[dict]]:
+        lines = [*(line["line_id"] for line in orders[:150]), 10**9]
+        keys = [*(shipment["shipment_key"] for shipment in shipments), "deleted"]
+        ends = [date(2023, 1, 31), date(2023, 2, 28), date(2024, 8, 31), date(2024, 12, 31), date(2025, 1, 31)]
+        times = [datetime.fromordinal(end.toordinal()) + timedelta(hours=hours) for end in ends for hours in (-99, 23, 24)]
+        count_days = [*ends, date(2024, 12, 15), date(2025, 3, 1), date(2025, 4, 30)]
+
+        def rows(name: str, count: int, make: Callable[[], tuple]) -> dict[str, list[dict]]:
+            return {name: [dict(zip(SCHEMAS[name].names, (id_, *make()), strict=True)) for id_ in self._ids(count)]}
+
+        return (
+            rows("order_status_history", 900, lambda: (self._hot(lines[0], lines), self.pick(STATUSES), self.pick(times)))
+            | rows("eta_history", 600, lambda: (self._hot(keys[0], keys), self._day(-190, 0), self.pick(times)))
+            | rows("stock_counts", 300, lambda: (self._part(), self.pick(count_days), self._units()))
+        )
 
     def _ids(self, count: int) -> list[int]:
         ids = [*self.random.sample(range(-count, 2 * count), count - 2), 2**62, -(2**62)]

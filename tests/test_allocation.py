@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
-from stocktide.plans.stock import sql
+import pytest
+
+from stocktide.operators import ordering
+from stocktide.plans.stock import allocation, sql
 from stocktide.plans.stock.queries import rework_allocation, whole_line_allocation
 from tests.awkward import write_tables
 from tests.brute_force import assert_feasible, greatest_flow
@@ -55,6 +59,24 @@ def test_whole_lines_of_one_part_cut_into_many_blocks(wide_spark, tmp_path):
     assert_same_rows(rows_of(whole_line_allocation(wide_spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize(("blocks", "arriving"), [(12, 0), (48, 0), (48, 47)])
+def test_a_leftover_that_serves_no_line_is_carried_over_all_blocks_at_once(spark, tmp_path, blocks, arriving):
+    days = [date(2025, 3, 1 + number // 16) for number in range(8 * blocks)]
+    tables = {
+        "product_info": [{"part_no": "A", "month_end_stock": 23, "src_row": 1}],
+        "factory_shipment": [{"shipment_key": str(day), "part_no": "A", "eta": day, "qty": arriving} for day in {*days}],
+        "order_info": [
+            {"line_id": number, "part_no": "A", "actual_ship_date": day, "quantity": 10}
+            for number, day in enumerate(days)
+        ],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    counting_walks = patch.object(allocation, "_walk_stretches", wraps=allocation._walk_stretches)
+    with patch.object(ordering, "BLOCK_BITS", 3), counting_walks as walks:
+        assert_same_rows(rows_of(whole_line_allocation(spark, data_dir)), allocate_one_by_one(data_dir))
+    assert walks.call_count == 2
+
+
 def test_reworks_cover_as_much_as_is_possible(case):
     data_dir = case[1]
     lowest = dict(sql_rows(data_dir, f"WITH {sql.PROJECTED} SELECT part_no, min(balance) FROM balances GROUP BY ALL"))
