@@ -28,6 +28,8 @@ from stocktide.operators.skew import lookup
 from stocktide.session import discard, shuffle_partitions
 
 SAMPLES_PER_RANGE = 16
+# This bounds the sample, and the splitters that are broadcast.
+MAX_RANGES = 100_000
 
 Item = TypeVar("Item")
 
@@ -72,7 +74,8 @@ def index_captures(captures: DataFrame, range_rows: int = 200_000) -> DataFrame:
     ``captures`` has ``url`` and ``captured_at``. Its other columns are carried along, except for any named like
     the added ones. A null or malformed url has the key ``)/``, and a null time sorts first. Captures of one
     key and time are ordered by a hash of their rows, and repeated rows each take a place. No rows give no
-    rows. A merge holds about ``range_rows`` captures at most, which does not change the result.
+    rows. A merge holds about ``range_rows`` captures, or more if ``MAX_RANGES`` are too few; neither changes
+    the result.
     """
     carried = captures.drop("url_key", "position", "capture_no")
     time = F.coalesce(F.date_format("captured_at", "yyyyMMddHHmmssSSSSSS"), F.lit(""))
@@ -99,7 +102,7 @@ def index_captures(captures: DataFrame, range_rows: int = 200_000) -> DataFrame:
 def _splitters(entries: DataFrame, range_rows: int) -> list[bytes]:
     """Keys that cut the index into even ranges, from a sample of a few keys per range."""
     total = entries.count()
-    ranges = max(shuffle_partitions(entries.sparkSession), total // range_rows + 1)
+    ranges = min(max(shuffle_partitions(entries.sparkSession), total // range_rows + 1), MAX_RANGES)
     stride = max(total // (ranges * SAMPLES_PER_RANGE), 1)
     sample = entries.select("key").where(F.pmod(F.xxhash64("key"), F.lit(stride)) == 0).distinct()
     return sorted(sample.toArrow()["key"].to_pylist())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]

@@ -162,6 +162,7 @@ def keep_known_languages(
     the best one hardly compresses, such as noise or an unknown script.
     """
     prediction = model.prediction(docs.sparkSession, "text")
+    # As the argument of a function, the prediction is computed once for both conditions.
     is_known = F.exists(
         F.array(prediction), lambda found: (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
     )

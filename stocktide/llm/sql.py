@@ -20,7 +20,8 @@ matches AS (
   FROM (SELECT *, regexp_split_to_array(text, pattern) AS gaps, regexp_extract_all(text, pattern) AS wholes,
                regexp_extract_all(text, pattern, 1) AS secrets FROM documents, rules)),
 spans AS (
-  SELECT *, sum(gap + whole) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop FROM matches QUALIFY size >= least)
+  SELECT *, sum(gap + whole) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
+  FROM matches QUALIFY size >= least)
 SELECT doc_id, count(*) FILTER (WHERE kind = 'assign') AS n_assign, count(*) FILTER (WHERE kind = 'access') AS n_access,
        count(*) FILTER (WHERE kind = 'hex') AS n_hex,
        sha256(coalesce(string_agg(kind || ':' || (stop - size) || ':' || stop, ',' ORDER BY stop - size, place), ''))
@@ -44,7 +45,8 @@ FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 URL_FILTER_SQL = rf"""
 WITH rules(rule_host, rule_path, ruling) AS (VALUES
   ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
-split AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
+split AS (
+  SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
 addresses AS (SELECT page_id, {_ascii_lower("part.host")} AS host, part.path FROM split),
 listed AS (
   SELECT *, nullif(regexp_extract(host, '(?:^|\.)((?:casino-win|cheap-pills|free-bets)\.example\.com)$', 1), '')
@@ -64,7 +66,8 @@ digested AS (
   FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
-         ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + CAST('0b' || substr(bits, 1 + 5 * i, 5) AS INT)] FOR i IN range(32)], ''
+         ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + CAST('0b' || substr(bits, 1 + 5 * i, 5) AS INT)]
+          FOR i IN range(32)], ''
        ) AS payload_digest,
        IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM digested
@@ -74,15 +77,16 @@ JACCARD_JOIN_SQL = f"""
 WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_ascii_lower("text")}, {_WORD}) AS words FROM documents),
 words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 shingles AS (
-  SELECT DISTINCT doc_id,
-         string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
-  FROM words QUALIFY place = 0 OR place + 4 <= n_words),
+  SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
+  WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+  QUALIFY place = 0 OR place + 4 <= n_words),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 held AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
   SELECT a.doc_id AS near, b.doc_id AS far FROM held a JOIN held b USING (shingle)
   GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
-reached(doc_id, near) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, far FROM reached JOIN links USING (near))
+reached(doc_id, near) AS (
+  SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, far FROM reached JOIN links USING (near))
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(near) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, size
 """

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stocktide.llm.chat_format import LAYOUTS, ChatTemplate, Layout, Turn, TurnRule, field_paths, format_chats
+from stocktide.llm.conversations import audit_conversations, gather_turns
 from stocktide.sources.tables import literal_rows
 from tests.llm.samples import plan_of, with_clashing_columns
 
@@ -52,14 +55,16 @@ def test_every_layout_gives_the_same_turns(spark):
 
 def test_a_fingerprint_depends_on_field_paths_alone(spark):
     assert set(field_paths({"a": [{"b": 1}, {"c": [[{"d": None}]]}]})) == {"a", "a[].b", "a[].c", "a[].c[][].d"}
-    first, same, other = formatted(spark, [{"q": "1", "a": {"t": "2"}}, {"a": {"t": None}, "q": 3}, {"q": "1", "t": "2"}])
+    records = [{"q": "1", "a": {"t": "2"}}, {"a": {"t": None}, "q": 3}, {"q": "1", "t": "2"}]
+    first, same, other = formatted(spark, records)
     assert first["fingerprint"] == same["fingerprint"] != other["fingerprint"]
     assert (first["layout"], first["formatted"]) == (None, None)
 
 
 def test_a_declared_layout_converts_a_new_shape_and_the_first_that_fits_wins(spark):
     quiz = Layout("quiz", ("q", "a.t"), (TurnRule(("q",), "user"), TurnRule(("a.t",), "assistant")))
-    (row,) = formatted(spark, [{"q": "Sum?", "a": {"t": 1.5}, "prompt": "", "completion": ""}], layouts=(quiz, *LAYOUTS))
+    record = {"q": "Sum?", "a": {"t": 1.5}, "prompt": "", "completion": ""}
+    (row,) = formatted(spark, [record], layouts=(quiz, *LAYOUTS))
     assert row["turns"] == [{"role": "user", "text": "Sum?"}, {"role": "assistant", "text": "1.5"}]
 
 
@@ -73,6 +78,18 @@ def test_odd_and_very_long_records(spark):
     assert ChatTemplate().parse(long["formatted"]) == [("user", ""), ("assistant", long_answer)]
 
 
+def test_rows_with_tied_or_missing_turn_numbers_are_gathered_in_bounded_parts_and_read_back(wide_spark):
+    in_order = [(-5, "user", None), *((0, "assistant", text) for text in "aabcdefg"), (9, None, "</s>"), (None, "", "")]
+    schema = "conv_id int, turn int, role string, text string"
+    rows = with_clashing_columns(literal_rows(wide_spark, [(None, *row) for row in reversed(in_order)], schema))
+    parts = gather_turns(rows, turns_per_part=3)
+    assert sorted(len(part.messages) for part in parts.collect()) == [1, 1, 1, 2, 3, 3]
+    (audit,) = audit_conversations(format_chats(parts.withColumn("record", F.to_json(F.struct("messages"))))).collect()
+    spelled = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order).encode()
+    assert audit[:5] == (None, 11, hashlib.sha256(spelled).hexdigest(), 8, hashlib.sha256(b"aabcdefg").hexdigest())
+    assert gather_turns(rows.limit(0)).isEmpty()
+
+
 def test_no_rows_and_no_shuffle(spark):
     assert formatted(spark, []) == []
     assert "Exchange" not in plan_of(format_chats(spark.range(9).selectExpr("string(id) AS record")))

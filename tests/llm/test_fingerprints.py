@@ -57,7 +57,8 @@ def test_odd_and_very_long_texts_are_covered_whole(spark):
 def test_likeness_follows_the_share_of_text_in_common(spark):
     chance = random.Random(12)
     a, b, c, d = (prose(chance, 500) for _ in range(4))
-    rows = literal_rows(spark, [(a + b, a + b, a + c, c + d), (None, "", "x", a)], "w string, x string, y string, z string")
+    versions = [(a + b, a + b, a + c, c + d), (None, "", "x", a)]
+    rows = literal_rows(spark, versions, "w string, x string, y string, z string")
     (whole,), (empty,) = rows_of(rows.select(compare_fingerprints(*map(F.col, "wxyz"))["likeness"]))
     assert whole == pytest.approx([1, 1, 1 / 3, 0], abs=0.04)
     assert empty == [1, 1, 0, 0]

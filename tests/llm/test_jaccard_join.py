@@ -103,7 +103,8 @@ def test_a_tie_with_the_threshold_links_and_one_shingle_less_does_not(spark):
 def test_odd_and_very_long_texts_match_brute_force(spark):
     chance = random.Random(17)
     long_text = random_words(chance, 200_000)
-    rows = [*ODD_DOCUMENTS, (1, "No id AT all"), (2, " ".join(long_text)), (3, " ".join(edited(chance, long_text, 900)))]
+    rows = [*ODD_DOCUMENTS, (1, "No id AT all"), (2, " ".join(long_text))]
+    rows.append((3, " ".join(edited(chance, long_text, 900))))
     found = near_duplicate_components(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(rows_of(found), plain_components(rows, Similarity()))
 

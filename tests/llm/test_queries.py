@@ -46,7 +46,7 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 
 
 def test_a_held_out_label_is_never_learned(spark, tmp_path):
-    rows = [(key, "zzz zz", "held out") if zlib.crc32(b"%d" % key) % 5 == 0 else (key, "aa", "seen") for key in range(20)]
+    rows = [(key, "zz", "unseen") if zlib.crc32(b"%d" % key) % 5 == 0 else (key, "aa", "seen") for key in range(20)]
     found = queries.language_id(spark, write_corpus(tmp_path, documents=rows))
     assert set(rows_of(found.select("held_out", "lang_pred"))) == {(True, "seen"), (False, "seen")}
 

@@ -15,9 +15,10 @@ from tests.llm.samples import CLASHING_NAMES, ODD_DOCUMENTS, documents, prose, w
 ACCESS_KEY = "AKIA" + "MADEUP0123456789"
 OPAQUE_KEY = "MadeUp0" * 5
 HEX_KEY = "0123abcd" * 3
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # Kind, role, pattern, the group that is the finding, and its least length.
 STRONG_RULES = (
-    ("assign", "secret", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", "secret", ASSIGNMENT, 2, 6),
     ("access", "identifier", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", "secret", r"[0-9a-f]+", 0, 24),
 )

@@ -37,7 +37,7 @@ def plain_judgement(url: str, rules: list[tuple], domains: list[str]) -> tuple:
 
 
 def test_a_cascade_of_leaky_filters_is_exact_over_its_universe(spark):
-    universe = spark.range(6000).select(key_digest(F.col("id")).alias("digest"), (F.col("id") % 3 == 0).alias("is_listed"))
+    universe = spark.range(6000).select(key_digest(F.col("id")).alias("digest"), F.expr("id % 3 = 0 AS is_listed"))
     cascade, keys = build_cascade(universe, min_hashes=3), universe.toArrow()
     assert len(cascade.filters) > 4
     assert cascade.holds(keys["digest"].combine_chunks()).tolist() == keys["is_listed"].to_pylist()

@@ -108,7 +108,8 @@ def test_the_index_is_ordered_across_ranges_even_within_one_history(wide_spark):
     index = index_captures(captures(wide_spark, rows).repartition(5), range_rows=50)
 
     seen, expected = Counter(), []
-    for key, time in sorted(((keys[url], time) for url, time in rows), key=lambda row: (row[0], row[1] or datetime.min)):
+    keyed = [(keys[url], time) for url, time in rows]
+    for key, time in sorted(keyed, key=lambda row: (row[0], row[1] or datetime.min)):
         seen[key] += 1
         expected.append((len(expected) + 1, key, time, seen[key], "my row"))
     assert sorted(rows_of(index.select("position", "url_key", "captured_at", "capture_no", "row"))) == expected
