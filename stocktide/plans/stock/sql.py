@@ -289,7 +289,8 @@ SELECT split_part(po_no, '-', 1) AS factory, CAST(date_trunc('quarter', eta) AS
        avg(ex_factory_date - po_date) FILTER (WHERE ex_factory_date >= po_date) AS production_days,
        avg(eta - etd) FILTER (WHERE eta >= etd) AS transit_days
 FROM factory_shipment
-WHERE eta <= DATE '2025-03-15' AND coalesce(lower({cleaned("status")}), '') NOT IN ('cancel', 'hold', 'in transit', 'open')
+WHERE eta <= DATE '2025-03-15'
+  AND coalesce(lower({cleaned("status")}), '') NOT IN ('cancel', 'hold', 'in transit', 'open')
 GROUP BY factory, quarter_start
 """
 

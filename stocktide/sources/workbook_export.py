@@ -80,9 +80,12 @@ def write_workbooks(
     spark, shown = rows.sparkSession, rows.drop(*layout.hidden)
     folder_uri = Folder(spark, folder).uri
     filed = _with_file_no(rows.withColumn("_stem", _file_stem(layout.name, by)), order, layout.rows_per_file)
+    # The full files of one large group go to consecutive tasks, and so never queue behind each other.
+    tasks = shuffle_partitions(spark)
+    task = F.pmod(F.hash("_stem").cast("long") + F.col("_file_no"), F.lit(tasks)).cast("int")
     rendered = (
         filed.withColumn("_file", F.format_string("%s-%d.xlsx", "_stem", "_file_no"))
-        .repartition(shuffle_partitions(spark), "_file")
+        .repartitionById(tasks, task)
         .sortWithinPartitions("_file", *order)
         .select("_file", _row_xml(shown.schema, layout.styles).alias("xml"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,7 +78,9 @@ SCHEMAS = {
     "eta_history": pa.schema(
         {"revision_id": "int64", "shipment_key": "string", "eta": "date32", "revised_at": pa.timestamp("us")}
     ),
-    "stock_counts": pa.schema({"count_id": "int64", "part_no": "string", "month_end": "date32", "counted_qty": "int32"}),
+    "stock_counts": pa.schema(
+        {"count_id": "int64", "part_no": "string", "month_end": "date32", "counted_qty": "int32"}
+    ),
 }
 
 
@@ -142,16 +144,17 @@ class AwkwardTables:
         lines = [*(line["line_id"] for line in orders[:150]), 10**9]
         keys = [*(shipment["shipment_key"] for shipment in shipments), "deleted"]
         ends = [date(2023, 1, 31), date(2023, 2, 28), date(2024, 8, 31), date(2024, 12, 31), date(2025, 1, 31)]
-        times = [datetime.fromordinal(end.toordinal()) + timedelta(hours=hours) for end in ends for hours in (-99, 23, 24)]
+        times = [datetime.combine(end, time()) + timedelta(hours=hours) for end in ends for hours in (-99, 23, 24)]
         count_days = [*ends, date(2024, 12, 15), date(2025, 3, 1), date(2025, 4, 30)]
 
         def rows(name: str, count: int, make: Callable[[], tuple]) -> dict[str, list[dict]]:
             return {name: [dict(zip(SCHEMAS[name].names, (id_, *make()), strict=True)) for id_ in self._ids(count)]}
 
+        hot, pick = self._hot, self.pick
         return (
-            rows("order_status_history", 900, lambda: (self._hot(lines[0], lines), self.pick(STATUSES), self.pick(times)))
-            | rows("eta_history", 600, lambda: (self._hot(keys[0], keys), self._day(-190, 0), self.pick(times)))
-            | rows("stock_counts", 300, lambda: (self._part(), self.pick(count_days), self._units()))
+            rows("order_status_history", 900, lambda: (hot(lines[0], lines), pick(STATUSES), pick(times)))
+            | rows("eta_history", 600, lambda: (hot(keys[0], keys), self._day(-190, 0), pick(times)))
+            | rows("stock_counts", 300, lambda: (self._part(), pick(count_days), self._units()))
         )
 
     def _ids(self, count: int) -> list[int]:

@@ -64,7 +64,9 @@ def test_a_leftover_that_serves_no_line_is_carried_over_all_blocks_at_once(spark
     days = [date(2025, 3, 1 + number // 16) for number in range(8 * blocks)]
     tables = {
         "product_info": [{"part_no": "A", "month_end_stock": 23, "src_row": 1}],
-        "factory_shipment": [{"shipment_key": str(day), "part_no": "A", "eta": day, "qty": arriving} for day in {*days}],
+        "factory_shipment": [
+            {"shipment_key": str(day), "part_no": "A", "eta": day, "qty": arriving} for day in set(days)
+        ],
         "order_info": [
             {"line_id": number, "part_no": "A", "actual_ship_date": day, "quantity": 10}
             for number, day in enumerate(days)

@@ -80,7 +80,8 @@ def test_a_batch_projects_and_writes_only_the_merged_parts_that_it_changes(spark
     add_file(data, SHIPMENTS.name, [{"shipment_key": "A1", "part_no": "A(free)", "qty": 3, "eta": first_day}])
     alerts = queries.stream_shortage_alerts(spark, data_dir, store.root)
     assert sorted(rows_of(alerts)) == [("A", first_day, 181, -1), ("B", first_day, 181, -2)]
-    assert rows_of(spark.read.parquet(store.snapshot().tables[SHORTAGE_ALERTS].folders[-1]).select("part_no")) == [("A",)]
+    written = spark.read.parquet(store.snapshot().tables[SHORTAGE_ALERTS].folders[-1])
+    assert rows_of(written.select("part_no")) == [("A",)]
 
 
 def test_each_workbook_is_staged_once_or_set_aside(store: TableStore, tmp_path: Path, sample_dir):

@@ -33,7 +33,8 @@ def test_an_estimate_is_not_ready_while_a_line_is_unplanned(spark, tmp_path):
         (7, "off the calendar", "A", 1, None, None, None),
         (8, "short", "A", 6, DUE, None, None),
     )
-    assert sorted(rows_of(queries.estimate_ready_dates(spark, write_tables(tmp_path, MASTER | {"order_info": lines})))) == [
+    data_dir = write_tables(tmp_path, MASTER | {"order_info": lines})
+    assert sorted(rows_of(queries.estimate_ready_dates(spark, data_dir))) == [
         ("off the calendar", 0, 0, 2, None, None, None),
         ("ready", 1, 0, 0, DUE, FIRST_DAY, "A"),
         ("short", 1, 1, 0, DUE, None, "A"),
