@@ -198,7 +198,8 @@ class Transaction(Snapshot):
         while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
             kept -= 1
         rows = replace(table, folders=table.folders[kept:]).newest(self.spark)
-        merged = self.stage(name, (rows if kept else rows.where(~F.col(_IS_GONE))).sortWithinPartitions(_BUCKET))
+        needed = rows if kept else rows.where(~F.col(_IS_GONE))
+        merged = self.stage(name, needed.repartitionByRange(_BUCKET).sortWithinPartitions(_BUCKET))
         self.tables[name] = replace(table, folders=table.folders[:kept] + merged.folders)
 
     def _check_fits(self, name: str, schema: T.StructType) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -121,3 +122,15 @@ def test_any_named_view_exports_with_a_header_iso_dates_and_blanks(spark, store)
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     (written,) = session.materialize(spark.range(3).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in written
+
+
+def test_only_intermediate_tables_can_be_discarded(spark, store):
+    scratch, published = session.materialize(spark.range(3)), store.publish("t", spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (scratch, published)]
+    session.discard(scratch, published)
+    assert [file.exists() for file in files] == [False, True]
+
+
+@pytest.mark.parametrize(("master", "expected"), [("local", True), ("local[*]", True), ("local-cluster[2,1,9]", False)])
+def test_only_one_jvm_counts_as_local(master, expected):
+    assert session.is_local(SimpleNamespace(sparkContext=SimpleNamespace(master=master))) == expected
