@@ -40,29 +40,34 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     ``to_json(struct("messages"))`` is a record for :func:`~stocktide.llm.chat_format.format_chats`. Every row is
     a turn, also a repeated one. Null turn numbers come last, and ties go by role, then text. A null role or text
     is empty, and rows with a null ``conv_id`` are one conversation. Other columns are ignored, and no rows give
-    no rows.
+    no rows. A part ``is_whole`` if it is its conversation's only one.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, content = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     entry = F.struct(turn.alias("turn"), F.struct(role.alias("role"), content.alias("content")).alias("message"))
     turns = rows.select(F.col("conv_id").cast("long"), entry.alias("entry"))
-    turns = turns.withColumn("stretch", F.expr(f"entry.turn DIV {turns_per_part}"))
+    turns = turns.selectExpr(f"struct(conv_id, entry.turn DIV {turns_per_part} AS number) AS stretch", "entry")
+    all_turns = F.sum("count").over(Window.partitionBy("stretch.conv_id"))
+    is_whole = all_turns == F.least("count", F.lit(turns_per_part))
+    stretches = turns.groupBy("stretch").count().withColumn("is_whole", is_whole)
     # Turn numbers may tie, so a stretch of them is cut again by count.
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("entry"))
-    pieces = turns.withColumn("piece", F.ceil(place / turns_per_part)).groupBy("conv_id", "stretch", "piece")
-    gathered = pieces.agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages"))
-    return gathered.select("conv_id", F.struct("stretch", "piece").alias("part"), "messages")
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("entry"))
+    pieces = turns.withColumn("piece", F.ceil(place / turns_per_part)).groupBy("stretch", "piece")
+    gathered = pieces.agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages")).join(stretches, "stretch")
+    return gathered.select("stretch.conv_id", F.struct("stretch.number", "piece").alias("part"), "is_whole", "messages")
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted parts back, and digest each conversation's turns and the text under its loss mask.
 
-    ``turns_sha256`` covers each role and text, each followed by a line feed. A digest is sequential, so a
-    conversation's parts stream through one task, a batch at a time. ``layout`` is that of its first part.
+    ``turns_sha256`` covers each role and text, each followed by a line feed. A whole conversation is digested
+    where it lies. A digest is sequential, so the parts of any other stream through one task, a batch at a time.
+    ``layout`` is that of the first part.
     """
-    parts = formatted.select("conv_id", "part", "layout", "formatted", "loss_spans")
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
-    return in_order.mapInArrow(partial(_digest_all, template=template), from_arrow_schema(_DIGESTS))
+    digest = partial(_digest_all, template=template)
+    split = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parts = formatted.where("is_whole").union(split).select("conv_id", "layout", "formatted", "loss_spans")
+    return parts.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 
 def _digest_all(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
