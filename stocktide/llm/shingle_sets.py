@@ -1,13 +1,11 @@
 """Each distinct text's set of word shingles, put in one order for the whole corpus: rarest first.
 
-Distinct texts are dealt into *lots* of bounded size. Each lot counts its own shingles and asks about them,
-once each, in ranges of the hash. Each range adds up the lots' counts and answers with how rare every shingle
-is. So a text or a shingle that is everywhere is sent once per task or lot, and a question takes four bytes.
+Distinct texts are dealt into :mod:`~stocktide.llm.lots`, which ask how rare their shingles are. So a text or a
+shingle that is everywhere is sent once per task or lot, and a question takes four bytes.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,14 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import SPLIT_AND_LOWER, Words, bounds_of, chunk_slices, lists, ranges
-from stocktide.session import shuffle_partitions
+from stocktide.llm.lots import QUESTIONS, Inquiry, answer, count_lots, lot_of
 
-LOT_BYTES = 8 << 20
-# A smaller lot is not worth a task of its own.
-MIN_LOT_BYTES = 1 << 16
-
-_QUESTIONS = "range int, lot int, hashes array<int>, counts array<int>"
-_ANSWERS = "range int, lot int, tiers array<tinyint>"
 _SETS = "node binary, size bigint, shingles array<bigint>, tiers array<tinyint>"
 
 
@@ -60,13 +52,11 @@ def ordered_sets(texts: DataFrame, total_bytes: int, similarity: Similarity) ->
     Those of one text alone come first and match nothing, so they are left out as *blanks*. ``tiers`` covers the
     shingles that are in the prefix. A set whose prefix is all blanks can have no link, and lists nothing.
     """
-    per_task = total_bytes / shuffle_partitions(texts.sparkSession)
-    lots = max(math.ceil(total_bytes / min(max(per_task, MIN_LOT_BYTES), LOT_BYTES)), 1)
-    dealt = texts.groupBy(F.pmod(F.xxhash64("text"), F.lit(lots)).cast("int").alias("lot"))
+    lots = count_lots(texts.sparkSession, total_bytes)
+    dealt = texts.groupBy(lot_of(lots, "text"))
     distinct = dealt.agg(F.collect_set("text").alias("texts")).select("lot", F.explode("texts").alias("text"))
-    questions = distinct.groupBy("lot").applyInArrow(lambda lot: _ask(lot, similarity, lots), _QUESTIONS)
-    answers = questions.groupBy("range").applyInArrow(_answer, _ANSWERS)
-    answered = distinct.withColumn("node", node_of_text()).groupBy("lot").cogroup(answers.groupBy("lot"))
+    questions = distinct.groupBy("lot").applyInArrow(lambda lot: _ask(lot, similarity, lots), QUESTIONS)
+    answered = distinct.withColumn("node", node_of_text()).groupBy("lot").cogroup(answer(questions).groupBy("lot"))
     return answered.applyInArrow(lambda lot, its_answers: _order(lot, its_answers, similarity), _SETS)
 
 
@@ -88,25 +78,12 @@ def _shingle(lot: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(lot: pa.Table, similarity: Similarity, range_count: int) -> pa.Table:
-    """A hash's high half picks its range, and its low half is sent. A collision only overstates a tier."""
-    hashes, counts = np.unique(_shingle(lot, similarity.shingle_words)[0], return_counts=True)
-    range_of = ((hashes >> 32) * range_count >> 32).astype(np.int32)
-    bounds = np.flatnonzero(np.diff(range_of, prepend=-1, append=range_count))
-    listed = {"hashes": lists(hashes.astype(np.int32), bounds), "counts": lists(counts.astype(np.int32), bounds)}
-    return pa.table({"range": range_of[bounds[:-1]], "lot": pa.repeat(lot["lot"][0], len(bounds) - 1), **listed})
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    hashes, counts = (questions[name].combine_chunks() for name in ("hashes", "counts"))
-    _, codes = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
-    tiers = np.log2(np.bincount(codes, counts.flatten().to_numpy())).astype(np.int8)[codes]
-    return questions.select(["range", "lot"]).append_column("tiers", lists(tiers, bounds_of(hashes.value_lengths())))
+    return Inquiry(_shingle(lot, similarity.shingle_words)[0]).questions(lot["lot"][0], range_count)
 
 
 def _order(lot: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
     shingles, sizes = _shingle(lot, similarity.shingle_words)
-    answered = answers.sort_by("range")["tiers"].combine_chunks().flatten().to_numpy()
-    tiers, owners = answered[np.unique(shingles, return_inverse=True)[1]], np.repeat(np.arange(len(sizes)), sizes)
+    tiers, owners = Inquiry(shingles).tiers(answers), np.repeat(np.arange(len(sizes)), sizes)
     blanks = np.bincount(owners[tiers == 0], minlength=len(sizes))
     prefixes = np.where(sizes > 0, similarity.prefix_length(sizes) - blanks, 0).clip(0)
     listed = np.flatnonzero((tiers > 0) & (prefixes[owners] > 0))

@@ -9,27 +9,32 @@ lightweight suffix array construction and checking", 2003).
 2. Each anchor that repeats is extended to the full windows around it, and only those are compared.
 3. The words under the windows that repeat are removed.
 
-Both comparisons ask which hashes occur *once*. That is a plain aggregation, summed before the shuffle,
-so a passage with a billion copies makes no hot key, no join and no pairs.
+Both comparisons are counts by :mod:`~stocktide.llm.lots`. Texts are shuffled once and an anchor takes four
+bytes. A passage with a billion copies is sent once per lot, and makes no join and no pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import Words, bounds_of, chunks, enumerate_runs, lists
-from stocktide.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, settle
+from stocktide.llm.corpus import KEY, keyed_texts
+from stocktide.llm.lots import CHECKED_QUESTIONS, LOT_BYTES, QUESTIONS, Inquiry, answer, count_lots, lot_of
 
+# What a row weighs in a lot besides its text.
+ROW_BYTES = 32
+
+_COPIES_AT_ONCE = 1 << 16
 _RESULT_SCHEMA = (
-    "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text string"
+    "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, "
+    "text string, copies bigint"
 )
 
 
@@ -49,7 +54,7 @@ class DifferenceCover:
 def remove_repeated_windows(docs: DataFrame, window: int = 35, cover: DifferenceCover = DifferenceCover()) -> DataFrame:
     """Remove each word under a run of ``window`` words that also starts elsewhere, in any document or its own.
 
-    Words are split at ASCII white space and compared unchanged; windows are compared by 128 bits of hash.
+    Words are split at ASCII white space and compared unchanged; windows by at least 96 bits of hash.
     No copy is spared, so there are no ties to break, and a repeated row loses all its windows. A null,
     empty or shorter text loses nothing. Other columns are ignored, and no rows give no rows.
 
@@ -58,88 +63,127 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, cover: Difference
     """
     if window < cover.period:
         raise ValueError(f"a window of {window} words is too short for a period of {cover.period}")
-    texts, shape = keyed_texts(docs), {"window": window, "cover": cover}
-    anchors = texts.mapInArrow(partial(_hash_anchors, **shape), f"{KEY_SCHEMA}, at int, hash bigint")
-    texts = texts.join(_lone_positions(anchors, ["hash"], "lone_anchors"), KEY, "left")
-    windows = texts.mapInArrow(partial(_hash_windows, **shape), f"{KEY_SCHEMA}, at int, hash bigint, check bigint")
-    texts = texts.join(_lone_positions(windows, ["hash", "check"], "lone_windows"), KEY, "left")
-    return texts.mapInArrow(partial(_remove_words, **shape), _RESULT_SCHEMA)
+    dealt, lots = _deal(keyed_texts(docs))
 
+    def ask_about_anchors(rows: pa.Table) -> pa.Table:
+        return _Lot(rows, window, cover).questions(lots)
 
-def _lone_positions(hashed: DataFrame, hashes: list[str], name: str) -> DataFrame:
-    """Per document, the word positions of the hashes that occur nowhere else."""
-    counted = hashed.groupBy(hashes).agg(F.count("*").alias("copies"), *(F.min(c).alias(c) for c in (*KEY, "at")))
-    # A document's positions lie scattered over all tasks, so gathering them before the shuffle gains nothing.
-    lone = counted.where("copies = 1").select(*KEY, "at").repartition(*KEY)
-    return settle(lone.groupBy(KEY).agg(F.collect_list("at").alias(name)))
+    def ask_about_windows(rows: pa.Table, on_anchors: pa.Table) -> pa.Table:
+        lot = _Lot(rows, window, cover)
+        lot.extend_repeated_anchors(on_anchors)
+        return lot.questions(lots)
 
+    def remove_words(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        lot = _Lot(rows, window, cover)
+        lot.extend_repeated_anchors(answers.filter(pc.field("on_anchors")))
+        return lot.without_repeated_windows(answers.filter(~pc.field("on_anchors")))
 
-class _AnchoredChunk:
-    """A chunk of documents. Positions count words from the start of the chunk, unless they are called ``at``."""
+    def by_lot(rows: DataFrame) -> GroupedData:
+        # Spark tells the several uses of one table apart only if each has columns of its own.
+        return rows.toDF(*rows.columns).groupBy("lot")
 
-    def __init__(self, rows: pa.RecordBatch, window: int, cover: DifferenceCover) -> None:
-        self.rows, self.window, self.cover = rows, window, cover
-        self.anchor_width = window - cover.period + 1
-        self.words = Words(rows["text"])
-        self.doc, self.at = enumerate_runs(self.words.counts)
-        self._words_left = self.words.counts[self.doc] - self.at
+    on_anchors = answer(by_lot(dealt).applyInArrow(ask_about_anchors, QUESTIONS))
+    on_windows = answer(by_lot(dealt).cogroup(by_lot(on_anchors)).applyInArrow(ask_about_windows, CHECKED_QUESTIONS))
+    answers = on_anchors.selectExpr("*", "true AS on_anchors").union(on_windows.selectExpr("*", "false"))
+    return _once_per_copy(by_lot(dealt).cogroup(by_lot(answers)).applyInArrow(remove_words, _RESULT_SCHEMA))
+
+
+def _deal(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, each with its ``lot`` and the ``copies`` that it stands for, and the number of lots.
+
+    Copies of a text are scattered by their ids, but rows that repeat both meet in one lot. So if any of those would
+    overfill it, repeated rows are first collapsed where they lie, at the price of another shuffle.
+    """
+    weights = texts.groupBy(KEY).agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes"), F.count("*").alias("n"))
+    total_bytes, overfills = weights.agg(F.sum("bytes"), F.expr(f"bool_or(n > 1 AND bytes > {LOT_BYTES})")).first()
+    if overfills:
+        rows = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    else:
+        rows = texts.selectExpr("doc_id", "text", "1L AS copies")
+    lots = count_lots(texts.sparkSession, total_bytes or 0)
+    return rows.select("*", lot_of(lots, "doc_id", "text")).repartition("lot"), lots
+
+
+def _once_per_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, in two steps so that no array grows with that number."""
+    stretches = rows.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE})) AS to_come")
+    repeated = stretches.selectExpr("*", f"explode(sequence(1, least(to_come, {_COPIES_AT_ONCE}))) AS copy")
+    return repeated.drop("copies", "to_come", "copy")
 
-    def anchor_starts(self) -> np.ndarray:
-        in_cover = np.isin(np.arange(self.cover.period), self.cover.residues)
-        return in_cover[self.at % self.cover.period] & (self._words_left >= self.anchor_width)
 
-    def extended_starts(self) -> np.ndarray:
-        """Where a full window starts that holds a repeated anchor."""
-        repeated = self.without(self.anchor_starts(), "lone_anchors")
-        return _covered(repeated[::-1], self.cover.period)[::-1] & (self._words_left >= self.window)
+class _Lot:
+    """The documents of a lot, with the runs of words in them that may still repeat: first anchors, then windows."""
 
-    def without(self, starts: np.ndarray, column: str) -> np.ndarray:
-        listed = self.rows[column]
-        firsts = np.repeat(self.words.bounds[:-1], pc.list_value_length(listed).fill_null(0).to_numpy())
-        starts[firsts + listed.flatten().to_numpy()] = False
-        return starts
+    def __init__(self, rows: pa.Table, window: int, cover: DifferenceCover) -> None:
+        self.number, self.window, self.families = rows["lot"][0], window, [0]
+        self.chunks = [_Chunk(part, window, cover) for part in chunks(rows.to_batches())]
 
-    def hashed(self, starts: np.ndarray, width: int, *names: str) -> pa.RecordBatch:
-        positions = np.flatnonzero(starts)
-        columns = {name: self.rows[name].take(self.doc[positions]) for name in KEY}
-        columns["at"] = self.at[positions].astype(np.int32)
-        for family, name in enumerate(names):
-            columns[name] = self.words.window_hashes(positions, width, family).view(np.int64)
-        return pa.record_batch(columns)
+    def questions(self, range_count: int) -> pa.Table:
+        return self._inquiry().questions(self.number, range_count, np.concatenate([c.weights() for c in self.chunks]))
 
+    def extend_repeated_anchors(self, answers: pa.Table) -> None:
+        """Go on to windows. Those get a second hash, since their collisions would lose words and not just time."""
+        for chunk, starts in self._repeated(answers):
+            chunk.extend(starts, self.window)
+        self.families = [0, 1]
 
-def _covered(starts: np.ndarray, width: int) -> np.ndarray:
-    """The positions that lie less than ``width`` past a start."""
-    seen = np.cumsum(starts)
-    seen[width:] -= seen[:-width].copy()
-    return seen > 0
+    def without_repeated_windows(self, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([chunk.without(starts) for chunk, starts in self._repeated(answers)])
 
+    def _inquiry(self) -> Inquiry:
+        return Inquiry(*(np.concatenate([chunk.hashes(family) for chunk in self.chunks]) for family in self.families))
 
-def _hash_anchors(batches: Iterator[pa.RecordBatch], window: int, cover: DifferenceCover) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        chunk = _AnchoredChunk(rows, window, cover)
-        yield chunk.hashed(chunk.anchor_starts(), chunk.anchor_width, "hash")
+    def _repeated(self, answers: pa.Table) -> Iterator[tuple[_Chunk, np.ndarray]]:
+        bounds = bounds_of([len(chunk.starts) for chunk in self.chunks])
+        for chunk, tiers in zip(self.chunks, np.split(self._inquiry().tiers(answers), bounds[1:-1]), strict=True):
+            yield chunk, chunk.starts[tiers > 0]
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], window: int, cover: DifferenceCover) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        chunk = _AnchoredChunk(rows, window, cover)
-        yield chunk.hashed(chunk.extended_starts(), window, "hash", "check")
+class _Chunk:
+    """Some documents, and the ``starts`` of their runs of ``width`` words that are in question.
 
+    Positions count words from the start of the chunk, unless they are called ``at``.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, window: int, cover: DifferenceCover) -> None:
+        self.rows, self.words = rows, Words(rows["text"])
+        self.doc, self.at = enumerate_runs(self.words.counts)
+        in_cover = np.isin(np.arange(cover.period), cover.residues)
+        self._choose(in_cover[self.at % cover.period], window - cover.period + 1)
+
+    def _choose(self, is_start: np.ndarray, width: int) -> None:
+        starts = np.flatnonzero(is_start)
+        self.starts, self.width = starts[self.at[starts] + width <= self.words.counts[self.doc[starts]]], width
 
-def _remove_words(batches: Iterator[pa.RecordBatch], window: int, cover: DifferenceCover) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        chunk = _AnchoredChunk(rows, window, cover)
-        removed = _covered(chunk.without(chunk.extended_starts(), "lone_windows"), window)
-        continued = removed & np.roll(removed, 1) & (chunk.at > 0)
+    def hashes(self, family: int) -> np.ndarray:
+        return self.words.window_hashes(self.starts, self.width, family)
+
+    def weights(self) -> np.ndarray:
+        """How often each run counts. Twice is as good as any more."""
+        return np.minimum(self.rows["copies"].to_numpy(), 2)[self.doc[self.starts]]
+
+    def extend(self, anchors: np.ndarray, window: int) -> None:
+        """Put in question the full windows that hold one of these anchors."""
+        self._choose(self._covered(np.maximum(anchors + self.width - window, 0), anchors + 1), window)
+
+    def without(self, starts: np.ndarray) -> pa.RecordBatch:
+        """Each document's result, once the runs at these starts are removed."""
+        removed = self._covered(starts, starts + self.width)
+        continued = removed & np.roll(removed, 1) & (self.at > 0)
         firsts, lasts = np.flatnonzero(removed & ~continued), np.flatnonzero(removed & ~np.roll(continued, -1))
-        spans = pa.StructArray.from_arrays([chunk.at[firsts], chunk.at[lasts] + 1], ["start", "end"])
-        yield pa.record_batch(
+        spans = pa.StructArray.from_arrays([self.at[firsts], self.at[lasts] + 1], ["start", "end"])
+        return pa.record_batch(
             {
-                "doc_id": rows["doc_id"],
-                "n_words": chunk.words.counts,
-                "n_removed": np.diff(bounds_of(removed)[chunk.words.bounds]),
-                "removed": lists(spans, np.searchsorted(firsts, chunk.words.bounds)),
-                "text": chunk.words.joined(~removed),
+                "doc_id": self.rows["doc_id"],
+                "n_words": self.words.counts,
+                "n_removed": np.diff(bounds_of(removed)[self.words.bounds]),
+                "removed": lists(spans, np.searchsorted(firsts, self.words.bounds)),
+                "text": self.words.joined(~removed),
+                "copies": self.rows["copies"],
             }
         )
+
+    def _covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which positions lie in any of the ranges, ends exclusive."""
+        opened, closed = (np.bincount(edges, minlength=len(self.at) + 1) for edges in (starts, ends))
+        return np.cumsum(opened - closed)[:-1] > 0

@@ -8,9 +8,20 @@ from itertools import groupby, product
 
 import pytest
 
+from stocktide.llm import substring_dedup
+from stocktide.llm.corpus import read_corpus
 from stocktide.llm.substring_dedup import DifferenceCover, remove_repeated_windows
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.samples import ODD_DOCUMENTS, documents, prose, random_words, with_clashing_columns, words_of
+from tests.llm.samples import (
+    ODD_DOCUMENTS,
+    documents,
+    plan_of,
+    prose,
+    random_words,
+    with_clashing_columns,
+    words_of,
+    write_corpus,
+)
 
 
 def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
@@ -73,6 +84,32 @@ def test_texts_of_three_words_overlap_in_every_way(spark, window, cover):
     assert_same_rows(cleaned(documents(spark, rows), window=window, cover=cover), expected)
 
 
+def test_rows_repeated_beyond_a_lot_are_collapsed_and_all_come_back(wide_spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "LOT_BYTES", 1000)
+    monkeypatch.setattr(substring_dedup, "_COPIES_AT_ONCE", 7)
+    chance = random.Random(21)
+    hot = prose(chance, 50)
+    rows = [*[(1, hot)] * 49, *[(None, "too short")] * 50, (2, f"{prose(chance, 9)} {hot} end"), (3, prose(chance, 99))]
+    rows += ODD_DOCUMENTS
+    assert_same_rows(cleaned(documents(wide_spark, rows)), plain_removal(rows, 35))
+
+
+def test_a_lot_of_many_chunks_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "count_lots", lambda *_: 1)
+    chance = random.Random(22)
+    passages = [prose(chance, chance.randint(30, 60)) for _ in range(300)]
+    rows = [(key, f"{prose(chance, 1200)} {chance.choice(passages)} {prose(chance, key % 9)}") for key in range(400)]
+    assert_same_rows(cleaned(documents(spark, rows)), plain_removal(rows, 35))
+
+
+def test_all_three_steps_read_one_shuffle_of_the_texts(spark, tmp_path):
+    chance = random.Random(23)
+    data_dir = write_corpus(tmp_path, documents=list(enumerate([prose(chance, 60) for _ in range(9)] * 2)))
+    result = remove_repeated_windows(read_corpus(spark, data_dir))
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_no_rows(spark):
     assert cleaned(documents(spark, [])) == []
 
