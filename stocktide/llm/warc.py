@@ -1,7 +1,8 @@
 """Write web pages to WARC 1.1 archives, and read archives back, one stream of records per task.
 
 Each record is a gzip member of its own, so an index can point at it by offset and length. A payload is
-stored once, in a ``response`` record; its other captures are ``revisit`` records that refer to that.
+stored once, in a ``response`` record; its other captures are ``revisit`` records that refer to that, by
+record id and also by address and time, which is how an index finds it.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ def write_archives(
     is an empty payload, a null url an empty address, and a null time the start of 1970. Payloads are never
     cut. Other columns are ignored, and no rows give an empty folder.
 
+    A record's id follows from its page id, time, address and payload, so only rows that repeat all four share one.
     File names and contents follow from a task's rows alone, so a task that runs again replaces its own files.
     """
     target = Folder(pages.sparkSession, folder)
@@ -85,7 +87,7 @@ def write_archives(
         F.unhex(F.sha1(payload)).alias("digest"),
     )
     by_payload = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    counted = by_payload.agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+    counted = by_payload.agg(F.max(F.struct("page_id", "date", "url")).alias("original"), F.count("*").alias("copies"))
     repeated = settle(counted.where("copies > 1"))
     planned = lookup(rows, repeated, "digest", "page_id", hot=hot_keys(repeated, "digest", weight="copies"))
 
@@ -108,19 +110,25 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
     return captures.withColumn("captured_at", F.col("captured_at").try_cast("timestamp_ntz"))
 
 
-def _record_id(page_id: int | None) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}').urn}>"
+def _record_id(capture: dict, digest: bytes) -> str:
+    name = f"{capture['page_id']} {capture['date']} {digest.hex()} {capture['url']}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+
+
+def _target_uri(capture: dict) -> str:
+    return re.sub(r"[^!-~]+", lambda unsafe: quote(unsafe[0]), capture["url"])
 
 
 def _record(page: dict) -> bytes:
-    is_revisit = page["original"] not in (None, page["page_id"])
+    original = page["original"] or page
+    is_revisit = original["page_id"] != page["page_id"]
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(page["payload"])
     block = http + _BLANK_LINE + (b"" if is_revisit else page["payload"])
     fields = {
         "WARC-Type": REVISIT if is_revisit else RESPONSE,
-        "WARC-Record-ID": _record_id(page["page_id"]),
+        "WARC-Record-ID": _record_id(page, page["digest"]),
         "WARC-Date": page["date"],
-        "WARC-Target-URI": re.sub(r"[^!-~]+", lambda unsafe: quote(unsafe[0]), page["url"]),
+        "WARC-Target-URI": _target_uri(page),
         "WARC-Payload-Digest": f"sha1:{b32encode(page['digest']).decode()}",
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
@@ -128,8 +136,10 @@ def _record(page: dict) -> bytes:
     }
     if is_revisit:
         fields["WARC-Profile"] = REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(page["original"])
-        fields["Refers-To-Page-ID"] = page["original"]
+        fields["WARC-Refers-To"] = _record_id(original, page["digest"])
+        fields["WARC-Refers-To-Target-URI"] = _target_uri(original)
+        fields["WARC-Refers-To-Date"] = original["date"]
+        fields["Refers-To-Page-ID"] = original["page_id"]
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return zlib.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, wbits=_GZIP)
 

@@ -77,6 +77,31 @@ def test_small_payloads_are_stored_again_and_times_come_from_a_column(spark, tmp
     ]
 
 
+def test_every_capture_has_its_own_record_id_and_a_revisit_names_its_response(spark, tmp_path):
+    rows = [
+        (1, "http://a.invalid/", "old", datetime(2025, 3, 1)),
+        (1, "http://a.invalid/", "new", datetime(2025, 3, 2)),
+        (2, "http://b.invalid/é", "new", datetime(2025, 3, 3)),
+        (2, "http://b.invalid/é", "newer", datetime(2025, 3, 4)),
+        (None, None, "one without an id", None),
+        (None, None, "and another", None),
+    ]
+    folder = tmp_path / "archives"
+    timed = literal_rows(spark, rows, "page_id long, url string, html string, seen timestamp_ntz")
+    write_archives(timed, str(folder), "seen")
+    read = read_archives(spark, str(folder)).collect()
+    assert len({capture.record_id for capture in read}) == len(rows)
+
+    (revisit,) = (capture for capture in read if capture.record_type == "revisit")
+    (response,) = (capture for capture in read if capture.captured_at == datetime(2025, 3, 3))
+    stored = gzip.decompress((folder / revisit.archive).read_bytes()[revisit.offset :][: revisit.length])
+    assert set(stored.decode().splitlines()) >= {
+        f"WARC-Refers-To: {response.record_id}",
+        "WARC-Refers-To-Target-URI: http://b.invalid/%C3%A9",
+        "WARC-Refers-To-Date: 2025-03-03T00:00:00Z",
+    }
+
+
 def test_a_used_folder_is_refused_and_a_cut_archive_fails(spark, tmp_path):
     folder, rows = tmp_path / "archives", pages(spark, [(1, "u", "page")])
     ((name, _),) = rows_of(write_archives(rows, str(folder)))
