@@ -10,6 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.operators.dedup import keep_first
 from stocktide.operators.skew import spread
 from stocktide.session import materialize
 from stocktide.sources.tables import table_file
@@ -53,6 +54,11 @@ def keyed_rows(docs: DataFrame, *derived: Column) -> DataFrame:
     return docs.select(*_key(), F.struct("*").alias("row"), *derived)
 
 
+def one_row_each(rows: DataFrame, *further_keys: str) -> DataFrame:
+    """One of the :func:`keyed_rows` per document. A hash of the whole row decides, so partitioning does not."""
+    return keep_first(rows, [*KEY, *further_keys], [F.xxhash64(F.col("row").cast("string"))])
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, which executors need not have installed."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -29,9 +29,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktide.functions.aggregates import total
 from stocktide.llm.arrays import bounds_of, enumerate_runs
-from stocktide.llm.corpus import KEY, keyed_rows, keyed_texts, settle
+from stocktide.llm.corpus import KEY, keyed_rows, keyed_texts, one_row_each, settle
 from stocktide.llm.shingle_sets import Similarity, node_of_text, ordered_sets
-from stocktide.operators.dedup import keep_first
 from stocktide.operators.graphs import connected_components
 from stocktide.operators.skew import hot_keys, lookup
 from stocktide.session import discard
@@ -67,8 +66,7 @@ def drop_near_duplicates(
     A hash of the text decides between equal ids, and one of the whole row if the texts are equal too.
     """
     followers = _with_leaders(docs, similarity, slice_units).where("leader <> rank").select("rank.*").select(KEY)
-    rows = keep_first(keyed_rows(docs), KEY, [F.xxhash64(F.col("row").cast("string"))])
-    return rows.join(settle(followers.distinct()), KEY, "left_anti").select("row.*")
+    return one_row_each(keyed_rows(docs)).join(settle(followers.distinct()), KEY, "left_anti").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), slice_units: int = SLICE_UNITS) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.llm.corpus import KEY, keyed_rows, settle
+from stocktide.llm.corpus import KEY, keyed_rows, one_row_each, settle
 from stocktide.operators.ordering import Running, Span, in_blocks, running
 from stocktide.operators.skew import lookup
 
@@ -85,11 +85,12 @@ def select_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The draws of :func:`select_mixture` as rows of ``docs``, with ``epoch``, ``tokens_taken`` and ``draw_order``.
 
-    Those three replace input columns of the same names. Texts stay whole.
+    Those three replace input columns of the same names. Texts stay whole. If the rows of one document differ in
+    other columns, a hash of the whole row says which of them is drawn.
     """
     added = ("epoch", "tokens_taken", "draw_order")
     draws = _draws(_measured(docs, mixture), mixture).select(*KEY, "path", F.struct(*added).alias("draw"))
-    rows = _with_paths(docs, mixture).dropDuplicates([*KEY, "path"]).join(draws, [*KEY, "path"])
+    rows = one_row_each(_with_paths(docs, mixture), "path").join(draws, [*KEY, "path"])
     carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return rows.select(*carried, "draw.*")
 

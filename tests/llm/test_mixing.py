@@ -83,6 +83,17 @@ def test_odd_and_very_long_rows_come_back_whole_once_per_epoch(spark):
     assert_same_rows(rows_of(mixed.select("doc_id", "text", F.col("`a.b`"), "epoch", "tokens_taken")), expected)
 
 
+def test_the_row_that_stands_for_a_repeated_document_does_not_depend_on_their_order(spark):
+    rows = [(1, "one text", "a", f"crawl {number}") for number in range(6)]
+
+    def drawn(rows: list[tuple]) -> list[tuple]:
+        docs = literal_rows(spark, rows, "doc_id long, text string, source string, crawl string").coalesce(1)
+        return rows_of(mix_documents(docs, Mixture([Level("source")])).select(docs.columns))
+
+    (chosen,) = drawn(rows)
+    assert chosen in rows and drawn(rows[::-1]) == [chosen]
+
+
 def test_no_rows_no_budget_or_no_weight_draw_nothing(spark):
     assert rows_of(mix_documents(corpus(spark, []), Mixture(LEVELS))) == []
     assert rows_of(select_mixture(corpus(spark, [(1, "w", "web", "en", "a")]), Mixture(LEVELS, tokens=0))) == []
