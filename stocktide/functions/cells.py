@@ -7,6 +7,8 @@ quicker than assembling its tree call by call from Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ MISSING_MARKERS = (
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 MAX_TEXT_UNITS = 255
+# NFKC lengthens U+FDFA the most: from three bytes to 18 UTF-16 units.
+MAX_UNITS_PER_RAW_BYTE = 6
 SERIAL_EPOCH = "1899-12-30"
 
 DATE_PATTERN = (
@@ -55,16 +59,17 @@ def clean_text(column: str) -> Column:
     NFKC comes from the ICU library that Spark ships for its collations. Spark cannot know that a
     Java call is pure, so select the result as a column before joining or aggregating on it.
     """
-    cell = quoted(column)
+    return F.expr(_cleaned(quoted(column)))
+
+
+def _cleaned(cell: str) -> str:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     stripped = f"btrim({cell}, '{WHITE_SPACE}')"
     composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {stripped}, true)"
     unpadded_ascii = f"octet_length({cell}) = length({cell}) AND {cell} >= '!' AND substr({cell}, -1) >= '!'"
-    return F.expr(
-        f"""CASE WHEN {cell} IS NULL OR {cell} IN ({markers}) THEN NULL
-                 WHEN ({unpadded_ascii}) OR {_matches(cell, _ALREADY_CLEAN)} THEN {cell}
-                 WHEN {stripped} <> '' THEN replace({composed}, '\N{HYPHEN}', '-') END"""
-    )
+    return f"""CASE WHEN {cell} IS NULL OR {cell} IN ({markers}) THEN NULL
+                    WHEN ({unpadded_ascii}) OR {_matches(cell, _ALREADY_CLEAN)} THEN {cell}
+                    WHEN {stripped} <> '' THEN replace({composed}, '\N{HYPHEN}', '-') END"""
 
 
 def read_date(column: str) -> Column:
@@ -110,8 +115,18 @@ def read_as(column: str, cell_type: CellType) -> Column:
 
 def is_over_long(column: str) -> Column:
     """Whether text exceeds the stored length, which databases count in UTF-16 units."""
-    cell = quoted(column)
-    return F.expr(
+    return F.expr(_over_long(quoted(column)))
+
+
+def any_over_long(raw_columns: Sequence[str]) -> Column:
+    """Whether any of these cells is over-long once cleaned. Only those long enough to become so are cleaned."""
+    cells = f"array({', '.join(map(quoted, raw_columns))})"
+    suspects = f"filter({cells}, cell -> octet_length(cell) > {MAX_TEXT_UNITS // MAX_UNITS_PER_RAW_BYTE})"
+    return F.expr(f"exists(transform({suspects}, cell -> {_cleaned('cell')}), cell -> {_over_long('cell')}) IS TRUE")
+
+
+def _over_long(cell: str) -> str:
+    return (
         f"octet_length({cell}) > {MAX_TEXT_UNITS} "
         f"AND octet_length(encode({cell}, 'UTF-16BE')) > {2 * MAX_TEXT_UNITS}"
     )

@@ -112,16 +112,22 @@ def number_rows(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
 
 
 def number_passing(
-    rows: DataFrame, name: str, order: str, check: Callable[[DataFrame], DataFrame], passes: Column
+    rows: DataFrame,
+    name: str,
+    order: str,
+    check: Callable[[DataFrame], DataFrame],
+    passes: Column,
+    precheck: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply a row-wise ``check`` and number the rows that then pass 1..N by ``order``; the others get null.
 
     ``order`` is a unique whole number. It is cut into ranges once, and a first pass only counts what passes
     in each. So nothing is written down, and a task that runs again still gives the same numbers.
+    ``precheck`` may stand in for ``check`` in that pass, and must let the very same rows through.
     """
     cuts = range_cuts(rows, order)
     range_no = range_number(F.col(order), cuts)
-    counts = dict(check(spread(rows, order)).groupBy(range_no).agg(F.count_if(passes)).collect())
+    counts = dict((precheck or check)(spread(rows, order)).groupBy(range_no).agg(F.count_if(passes)).collect())
     firsts = _longs(list(accumulate((counts.get(number, 0) for number in range(len(cuts))), initial=1)))
     ordered = check(rows.repartitionById(len(cuts) + 1, range_no)).sortWithinPartitions(~passes, order)
     numbered = ordered.withColumn(name, firsts[F.spark_partition_id()] + _place_in_partition())

@@ -8,12 +8,14 @@ cells as they came. Accepted rows and rejects can so be written in a single pass
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import first_present, total
-from stocktide.functions.cells import MAX_TEXT_UNITS, is_over_long, quoted, read_as, read_number
+from stocktide.functions.cells import MAX_TEXT_UNITS, any_over_long, is_over_long, quoted, read_as, read_number
 from stocktide.functions.text import composite_label, fill_year
 from stocktide.operators.cleansing import clean_columns, map_columns
 from stocktide.operators.dedup import flag_first, keep_first
@@ -51,6 +53,20 @@ def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def precheck_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
+    """For a table that does not consolidate, each ``row_id`` and just enough for :func:`is_accepted`.
+
+    It accepts the same rows as :func:`check_rows`, but names no fault and leaves most text uncleaned.
+    """
+    typed = {column.name: column.type for column in spec.columns if column.type is not CellType.TEXT}
+    unreadable = (F.isnotnull(quoted(name)) & F.isnull(read_as(name, cell_type)) for name, cell_type in typed.items())
+    is_faulty = reduce(or_, unreadable, F.col("_is_over_long"))
+    # Functions over arrays are interpreted, so they get a step of their own and the rest stays compiled.
+    has_long_text = any_over_long([name for name in spec.column_names if name not in typed])
+    narrow = map_columns(sheet, spec).select("row_id", *map(quoted, typed), has_long_text.alias("_is_over_long"))
+    return clean_columns(narrow, list(typed)).select("row_id", F.when(is_faulty, "unnamed").otherwise("").alias(FAULTS))
+
+
 def _cleaned(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     raw = F.expr(f"array({', '.join(map(quoted, spec.column_names))})")
     return clean_columns(map_columns(sheet, spec).withColumn(RAW, raw), spec.column_names)

@@ -17,7 +17,14 @@ from pyspark.sql import types as T
 
 from stocktide.operators.ordering import number_passing
 from stocktide.operators.skew import spread
-from stocktide.operators.validation import REJECT_COLUMNS, check_rows, enforce_key, explain_faults, is_accepted
+from stocktide.operators.validation import (
+    REJECT_COLUMNS,
+    check_rows,
+    enforce_key,
+    explain_faults,
+    is_accepted,
+    precheck_rows,
+)
 from stocktide.plans.loading.audit import audited, record_load
 from stocktide.session import in_parallel
 from stocktide.sources.files import Folder
@@ -47,7 +54,8 @@ def screen_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """A checked frame of a whole sheet, with the table's key enforced or its serial numbers given."""
     if not spec.serial:
         return enforce_key(check_rows(spread(sheet, "row_id"), spec), spec)
-    return number_passing(sheet, spec.serial, "row_id", partial(check_rows, spec=spec), is_accepted())
+    check, precheck = partial(check_rows, spec=spec), partial(precheck_rows, spec=spec)
+    return number_passing(sheet, spec.serial, "row_id", check, is_accepted(), precheck)
 
 
 def stage_checked(run: Transaction, checked: DataFrame, spec: TableSpec) -> tuple[TableFiles, TableFiles]:

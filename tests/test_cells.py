@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from datetime import date
 from decimal import Decimal
@@ -108,3 +109,12 @@ def test_only_listed_columns_that_exist_become_dates(spark):
     view = literal_rows(spark, [("2025/3/4", 45717, "2025/3/4")], "`due.date` string, serial int, note string")
     coerced = coerce_dates(view, ["due.date", "serial", "absent"])
     assert rows_of(coerced) == [(date(2025, 3, 4), date(2025, 3, 1), "2025/3/4")]
+
+
+def test_no_character_grows_beyond_the_bound_by_which_short_cells_are_passed_over():
+    growth = (
+        len(unicodedata.normalize("NFKD", character).encode("utf-16-be")) / 2 / len(character.encode())
+        for character in map(chr, range(sys.maxunicode + 1))
+        if unicodedata.category(character) != "Cs"
+    )
+    assert max(growth) == cells.MAX_UNITS_PER_RAW_BYTE

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from stocktide.operators.validation import check_rows, is_accepted, precheck_rows
 from stocktide.plans.loading import queries, sql
 from stocktide.plans.loading.audit import AUDIT, table_totals
 from stocktide.plans.loading.refresh import SheetUnavailable, adopt_tables, refresh, refresh_from_folder, screen_rows
@@ -43,6 +44,22 @@ def test_order_lines_are_numbered_without_being_written_down_first(spark, awkwar
     assert set(screen_rows(sheet, ORDERS).inputFiles()) == set(sheet.inputFiles())
 
 
+@pytest.mark.parametrize("spec", [ORDERS, PRODUCTS, CUSTOMERS], ids=lambda spec: spec.name)
+def test_the_precheck_accepts_the_same_rows_as_the_full_check(case, spec):
+    sheet = read_sheet(*case, spec)
+    quick, full = (rows_of(check(sheet, spec).select("row_id", is_accepted())) for check in (precheck_rows, check_rows))
+    assert_same_rows(quick, full)
+
+
+def test_line_numbers_have_no_gaps_where_cleaning_decides_whether_text_fits(store, tmp_path):
+    # Made up for the test: cells that cleaning lengthens or shortens to either side of the limit.
+    fitting = ["ﷺ" * 14, "ﷺ" * 14 + "xxx", f" {'x' * 255} ", "ｶﾞ" * 255, " " * 300, "😀" * 127, None]
+    over_long = ["ﷺ" * 15, "ﷺ" * 14 + "xxxx", "x" * 256, "㍿" * 64, "😀" * 128]
+    lines, rejects = load(store, tmp_path, ORDERS, [{"recipient": text} for text in (over_long + fitting) * 3])
+    assert sorted(line.line_id for line in lines.collect()) == list(range(1, 3 * len(fitting) + 1))
+    assert [row.reasons for row in rejects] == [{"recipient": "too_long"}] * 3 * len(over_long)
+
+
 def test_bad_values_null_keys_and_repeated_keys_are_told_apart(store, tmp_path):
     rows = [
         {"part_no": "K", "unit_price": " abc", "lead_days": "3000000000", "model": "x" * 256},
