@@ -4,11 +4,14 @@ The embedding walks along a sequence of words. At every step it writes down the
 a coin, fixed by that step and word, on whether to move on. Walks over similar sequences fall back into
 step after an edit, so a small edit distance becomes a small Hamming distance (Chakraborty, Goldenberg
 and Koucký, "Streaming algorithms for embedding and computing edit distance in the low distance regime",
-2016). A few sampled positions of an embedding make a signature. Item-sized windows of the documents that
-share a signature with an item are then verified by their exact edit distance.
+2016). A few sampled positions of an embedding make a signature. Walks seldom recover from a gap of many
+words, so an item is covered by short windows, each embedded on its own: a long gap spoils only those it
+touches. Where a window of a document shares a signature with one, the whole item is verified by its exact
+edit distance.
 
 Embeddings are added until trial copies of the items, edited as much as is allowed, are found at the target
-recall. Windows with too few of the items' word pairs to be a match are not embedded, which loses nothing.
+recall for each kind of edit: scattered, evenly spread, or one run of words. Places with too few of the
+items' word pairs to be a match are neither embedded nor verified, which loses nothing.
 
 The benchmark is broadcast in blocks of bounded size, and the search shuffles no document.
 """
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -28,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import GOLDEN, KEEP_LETTERS_AND_DIGITS, Words, bounds_of, chunks, ranges
+from stocktide.llm.arrays import GOLDEN, KEEP_LETTERS_AND_DIGITS, Words, bounds_of, chunks, enumerate_runs, find, ranges
 from stocktide.llm.corpus import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, settle, share
 
 SIGNATURES_PER_EMBEDDING = 8
@@ -37,11 +40,14 @@ EMBEDDING_COUNTS = (4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512
 RECALL_TRIALS = 200
 # Windows that start up to this many words off a match get their chance at it too.
 SLACK = 2
-# Longer items are searched for by pieces, since walks drift apart over long distances.
+# Longer items are searched for by pieces, so that word pairs are counted over short distances.
 MAX_PIECE_WORDS = 63
+WINDOW_WORDS = 8
 BLOCK_BYTES = 1 << 20
 
 _WALKS_AT_ONCE = 1 << 15
+# The words removed and added by a replacement, a deletion and an insertion.
+_EDITS = ((1, 1), (1, 0), (0, 1))
 _LEAK_SCHEMA = f"{KEY_SCHEMA}, item_id bigint, edits bigint, start bigint, end bigint"
 
 
@@ -154,21 +160,51 @@ class SampledWalks:
         return signatures
 
 
+class _HashTable:
+    """Hashes, each with the number of what it stands for. A hash may be held many times."""
+
+    def __init__(self, hashes: np.ndarray, owners: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        self._hashes, self._owners, self._bits = hashes[order], owners[order].astype(np.int32), _HashBits(hashes)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The owner of every entry that equals one of ``hashes``, and the place of that one."""
+        likely = np.flatnonzero(self._bits.may_hold(hashes))
+        low, high = (np.searchsorted(self._hashes, hashes[likely], side) for side in ("left", "right"))
+        return self._owners[ranges(low, high - low)].astype(np.int64), np.repeat(likely, high - low)
+
+
+class _Signatures:
+    """The signatures of windows that cover some sequences. A sequence's last window ends where it does."""
+
+    def __init__(self, walks: SampledWalks, sequences: Sequence[np.ndarray]) -> None:
+        bounds = bounds_of([len(sequence) for sequence in sequences])
+        owners, places = enumerate_runs(-(-np.diff(bounds) // walks.width))
+        ends = np.minimum(bounds[owners] + (places + 1) * walks.width, bounds[owners + 1])
+        signatures = walks.signatures(np.concatenate(sequences), ends - walks.width, ends)
+        self.walks, self._table = walks, _HashTable(signatures.ravel(), np.tile(owners, len(signatures)))
+
+    def collisions(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Columns ``(sequence, text, start)`` for those of the windows that share a signature with a sequence."""
+        at_once = _WALKS_AT_ONCE // self.walks.embeddings
+        for first in range(0, len(starts), at_once):
+            some = starts[first : first + at_once]
+            texts = np.searchsorted(bounds, some, "right") - 1
+            owners, places = self._table.look_up(self.walks.signatures(words, some, bounds[texts + 1]).ravel())
+            owners, windows = np.divmod(np.unique(owners * len(some) + places % len(some)), len(some))
+            yield owners, texts[windows], some[windows]
+
+
 class _SizeClass:
-    """The signatures of those items, or pieces of items, that fill windows of one width."""
+    """The word pairs and signatures of those items, or pieces of items, that have ``size`` words or a few more."""
 
-    def __init__(self, width: int, pieces: list[tuple[int, np.ndarray]], matching: Matching) -> None:
+    def __init__(self, size: int, pieces: list[tuple[int, np.ndarray]], matching: Matching) -> None:
         items, sequences = zip(*pieces, strict=True)
         sizes = np.array([len(sequence) for sequence in sequences])
-        self.walks = _calibrated_walks(width, sequences, matching)
-        bounds = bounds_of(sizes)
-        signatures = self.walks.signatures(np.concatenate(sequences), bounds[:-1], bounds[1:]).ravel()
-        order = np.argsort(signatures)
-        self.signatures, self.items = signatures[order], np.array(items, np.int32)[order % len(items)]
-        self.signature_bits = _HashBits(signatures)
+        self.items = np.array(items)
+        self.signatures = _Signatures(_calibrated_walks(size, sequences, matching), sequences)
         self.pair_bits = _HashBits(np.concatenate([_pairs(sequence) for sequence in sequences]))
-        # An edit spoils at most two pairs of words, and adds at most one word.
-        self.pairs_needed = (sizes - 1 - 2 * matching.allowed_edits(sizes)).min()
+        self.pairs_needed = _pairs_left(sizes, matching.allowed_edits(sizes)).min()
         self.longest_match = (sizes + matching.allowed_edits(sizes)).max()
 
     def collisions(self, words: Words, pairs: np.ndarray) -> Iterator[np.ndarray]:
@@ -176,41 +212,62 @@ class _SizeClass:
         span = self.longest_match + 2 * SLACK
         hits = np.cumsum(np.pad(self.pair_bits.may_hold(pairs), (SLACK + 1, span)), dtype=np.int32)
         possible = np.flatnonzero((hits[span:] - hits[:-span])[: len(pairs)] >= self.pairs_needed)
-        at_once = _WALKS_AT_ONCE // self.walks.embeddings
-        for first in range(0, len(possible), at_once):
-            starts = possible[first : first + at_once]
-            docs = np.searchsorted(words.bounds, starts, "right") - 1
-            signatures = self.walks.signatures(words.hashes, starts, words.bounds[docs + 1]).ravel()
-            likely = np.flatnonzero(self.signature_bits.may_hold(signatures))
-            low, high = (np.searchsorted(self.signatures, signatures[likely], side) for side in ("left", "right"))
-            windows = np.repeat(likely % len(starts), high - low)
-            items = self.items[ranges(low, high - low)].astype(np.int64)
-            items, windows = np.divmod(np.unique(items * len(starts) + windows), len(starts))
-            yield np.column_stack([items, docs[windows], starts[windows]])
-
-
-def _calibrated_walks(width: int, sequences: tuple[np.ndarray, ...], matching: Matching) -> SampledWalks:
-    """The fewest embeddings with which randomly edited sequences are found at the target recall."""
-    random = np.random.default_rng([matching.seed, width])
-    originals = [sequences[number] for number in random.integers(len(sequences), size=RECALL_TRIALS)]
-    before, after = _random_words(random, SLACK), _random_words(random, width)
-    trials = [np.concatenate([before, _edited(original, matching, random), after]) for original in originals]
-    words, bounds = np.concatenate(originals + trials), bounds_of([len(each) for each in originals + trials])
-    (starts, trial_starts), (ends, trial_ends) = np.split(bounds[:-1], 2), np.split(bounds[1:], 2)
+        inside = ranges(possible, np.minimum(np.diff(possible, append=len(pairs)), self.longest_match))
+        for pieces, docs, starts in self.signatures.collisions(words.hashes, words.bounds, inside):
+            yield np.column_stack([self.items[pieces], docs, starts])
+
+
+def _pairs_left(words: int, edits: int) -> int:
+    """The fewest pairs of neighbouring words that outlast the edits, of which each spoils at most two."""
+    return words - 1 - 2 * edits
+
+
+def _calibrated_walks(size: int, sequences: tuple[np.ndarray, ...], matching: Matching) -> SampledWalks:
+    """The fewest embeddings with which edited sequences are found at the target recall, for each kind of edit."""
+    random = np.random.default_rng([matching.seed, size])
+    drawn, sources = np.unique(random.integers(len(sequences), size=RECALL_TRIALS), return_inverse=True)
+    originals = [sequences[number] for number in drawn]
+    limits = [matching.allowed_edits(len(original)) for original in originals]
+    kinds = [*(partial(kind, edit=edit) for kind in (_evenly_spread, _in_one_run) for edit in _EDITS), _scattered]
+    trials = [[kind(originals[source], limits[source], random) for source in sources] for kind in kinds]
     for embeddings in EMBEDDING_COUNTS:
-        walks = SampledWalks(width, embeddings, random)
-        wanted = walks.signatures(words, starts, ends)
-        tried = (walks.signatures(words, trial_starts + shift, trial_ends) for shift in range(2 * SLACK + 1))
-        is_found = np.any([(signatures == wanted).any(axis=0) for signatures in tried], axis=0)
-        if is_found.mean() >= matching.target_recall:
-            return walks
+        signatures = _Signatures(SampledWalks(min(size, WINDOW_WORDS), embeddings, random), originals)
+        if all(_recall(signatures, copies, sources, random) >= matching.target_recall for copies in trials):
+            return signatures.walks
     raise ValueError(f"{embeddings} embeddings do not reach a recall of {matching.target_recall}; allow fewer edits")
 
 
-def _edited(words: np.ndarray, matching: Matching, random: np.random.Generator) -> np.ndarray:
-    for _ in range(matching.allowed_edits(len(words))):
-        at, (removed, added) = random.integers(len(words)), ((1, 1), (1, 0), (0, 1))[random.integers(3)]
-        words = np.concatenate([words[:at], _random_words(random, added), words[at + removed :]])
+def _recall(wanted: _Signatures, copies: list[np.ndarray], sources: np.ndarray, random: np.random.Generator) -> float:
+    """The share of the copies that, set among other words, collide with the sequence they were made from."""
+    before, after = _random_words(random, SLACK), _random_words(random, wanted.walks.width)
+    texts = [np.concatenate([before, copy, after]) for copy in copies]
+    bounds = bounds_of([len(text) for text in texts])
+    starts, is_found = ranges(bounds[:-1], np.diff(bounds) - len(after)), np.zeros(len(copies), bool)
+    for owners, numbers, _ in wanted.collisions(np.concatenate(texts), bounds, starts):
+        is_found[numbers[owners == sources[numbers]]] = True
+    return is_found.mean()
+
+
+def _spliced(words: np.ndarray, at: int, removed: int, added: int, random: np.random.Generator) -> np.ndarray:
+    return np.concatenate([words[:at], _random_words(random, added), words[at + removed :]])
+
+
+def _scattered(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    for _ in range(edits):
+        words = _spliced(words, random.integers(len(words)), *_EDITS[random.integers(len(_EDITS))], random)
+    return words
+
+
+def _in_one_run(words: np.ndarray, edits: int, random: np.random.Generator, edit: tuple[int, int]) -> np.ndarray:
+    removed, added = edit[0] * edits, edit[1] * edits
+    return _spliced(words, random.integers(len(words) - removed + 1), removed, added, random)
+
+
+def _evenly_spread(words: np.ndarray, edits: int, random: np.random.Generator, edit: tuple[int, int]) -> np.ndarray:
+    """The hardest kind for short windows, since it leaves none of them whole."""
+    size, phase = len(words), random.random()
+    for number in reversed(range(edits)):
+        words = _spliced(words, int((number + phase) * size / edits), *edit, random)
     return words
 
 
@@ -225,12 +282,12 @@ class _ItemIndex:
         words = _words(items["text"].combine_chunks())
         self.matching, self.ids = matching, items["item_id"].combine_chunks()
         self.sequences = np.split(words.hashes, words.bounds[1:-1])
-        by_width = defaultdict(list)
+        by_size = defaultdict(list)
         for item in np.flatnonzero(words.counts >= matching.min_item_words):
             for piece in np.array_split(self.sequences[item], math.ceil(words.counts[item] / MAX_PIECE_WORDS)):
                 unit = 1 << (len(piece).bit_length() - 2)
-                by_width[len(piece) // unit * unit].append((item, piece))
-        self.classes = [_SizeClass(width, pieces, matching) for width, pieces in by_width.items()]
+                by_size[len(piece) // unit * unit].append((item, piece))
+        self.classes = [_SizeClass(size, pieces, matching) for size, pieces in by_size.items()]
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """``(document, item, edits, start, end)`` for each stretch of colliding windows that holds a true match."""
@@ -244,8 +301,11 @@ class _ItemIndex:
             (item, doc, first), last = stretch[0], stretch[-1, 2]
             sequence, origin = self.sequences[item], words.bounds[doc]
             low, high = max(first - 2 * len(sequence), origin), min(last + 2 * len(sequence), words.bounds[doc + 1])
+            limit, nearby = self.matching.allowed_edits(len(sequence)), np.sort(pairs[low : high - 1])
+            if find(nearby, _pairs(sequence))[0].sum() < _pairs_left(len(sequence), limit):
+                continue
             edits, start, end = closest_run(sequence, words.hashes[low:high])
-            if edits <= self.matching.allowed_edits(len(sequence)):
+            if edits <= limit:
                 yield doc, item, edits, low - origin + start, low - origin + end
 
 

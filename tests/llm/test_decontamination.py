@@ -57,6 +57,24 @@ def test_recall_reaches_its_target_at_the_edit_limit_and_nothing_beyond_is_repor
     assert 480 <= len(within_limit) < 600 and len(found) >= 0.97 * len(within_limit)
 
 
+@pytest.mark.parametrize("runs", [1, 2])
+@pytest.mark.parametrize(("removed", "added"), [(1, 0), (0, 1), (1, 1)], ids=["deleted", "inserted", "replaced"])
+def test_recall_reaches_its_target_when_whole_runs_of_words_are_edited(spark, removed, added, runs):
+    chance = random.Random(17)
+    items = [random_words(chance, size) for size in [10, 15, 25, 35, 40, 50, 55, 60, 150] * 5]
+    rows = []
+    for doc_id, item in enumerate(items * 10):
+        copy, length, part = list(item), len(item) // 5 // runs, len(item) // runs
+        for run in reversed(range(runs)):
+            at = run * part + chance.randrange(part - length + 1)
+            copy[at : at + removed * length] = random_words(chance, added * length)
+        rows.append((doc_id, " ".join(random_words(chance, chance.randrange(9)) + copy + random_words(chance, 9))))
+    results = leaks(documents(spark, rows), benchmark(spark, enumerate(map(" ".join, items))))
+    found = [(doc_id, leak[0]) for doc_id, own in results for leak in own]
+    assert all(item_id == doc_id % len(items) for doc_id, item_id in found)
+    assert len(found) >= 0.99 * len(rows)
+
+
 def test_odd_rows_on_either_side(spark):
     chance = random.Random(15)
     item, other = random_words(chance, 20), prose(chance, 12)
