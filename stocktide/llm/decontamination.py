@@ -48,6 +48,8 @@ BLOCK_BYTES = 1 << 20
 _WALKS_AT_ONCE = 1 << 15
 # The words removed and added by a replacement, a deletion and an insertion.
 _EDITS = ((1, 1), (1, 0), (0, 1))
+_WIDE_SEPARATOR = r"[^\x00-\x7f\PP]|[^\x00-\x7f\PZ]"
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]"
 _LEAK_SCHEMA = f"{KEY_SCHEMA}, item_id bigint, edits bigint, start bigint, end bigint"
 
 
@@ -55,7 +57,7 @@ _LEAK_SCHEMA = f"{KEY_SCHEMA}, item_id bigint, edits bigint, start bigint, end b
 class Matching:
     """A document leaks an item if a run of its words is within ``max_edit_percent`` of the item's words in edits.
 
-    Items of fewer than ``min_item_words`` words would match by chance, and are not searched for.
+    Items of fewer than ``min_item_words`` words would match by chance if edited, so they must occur word for word.
     """
 
     max_edit_percent: int = 20
@@ -76,8 +78,9 @@ def find_leaks(
 ) -> DataFrame:
     """Each input row's ``doc_id``, and its ``leaks``: ``(item_id, edits, start, end)`` for every item it holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case, without ASCII punctuation, and
-    positions count such words, end exclusive. An unedited item is always found, and nothing beyond the edit
+    ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case, without punctuation. In
+    scripts written without spaces, such as Chinese, Japanese and Thai, each character is a word.
+    Positions count such words, end exclusive. An unedited item is always found, and nothing beyond the edit
     limit is ever reported. Of an item's matches the closest is given, and of tied ones the first. Null or
     empty texts match nothing, on either side, and repeated rows change no answer. Other columns are ignored.
     No documents give no rows, and an empty benchmark gives no leaks.
@@ -111,7 +114,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching, block_byt
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), KEEP_LETTERS_AND_DIGITS)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"{_WIDE_SEPARATOR}|({_UNSPACED_CHARACTER})", r" \1 ")
+    return Words(spaced, KEEP_LETTERS_AND_DIGITS)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -217,6 +221,22 @@ class _SizeClass:
             yield np.column_stack([self.items[pieces], docs, starts])
 
 
+class _ShortItems:
+    """The hashes of those items of exactly ``size`` words that must occur word for word."""
+
+    def __init__(self, size: int, benchmark: Words) -> None:
+        items = np.flatnonzero(benchmark.counts == size)
+        self.size, self.first_words = size, _HashBits(benchmark.hashes[benchmark.bounds[items]])
+        self.table = _HashTable(benchmark.window_hashes(benchmark.bounds[items], size), items)
+
+    def collisions(self, words: Words, pairs: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows ``(item, document, start)`` for the windows that have an item's hash."""
+        starts = np.flatnonzero(self.first_words.may_hold(words.hashes))
+        starts = starts[starts + self.size <= len(words.hashes)]
+        items, places = self.table.look_up(words.window_hashes(starts, self.size))
+        yield np.column_stack([items, np.searchsorted(words.bounds, starts[places], "right") - 1, starts[places]])
+
+
 def _pairs_left(words: int, edits: int) -> int:
     """The fewest pairs of neighbouring words that outlast the edits, of which each spoils at most two."""
     return words - 1 - 2 * edits
@@ -280,14 +300,17 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words = _words(items["text"].combine_chunks())
-        self.matching, self.ids = matching, items["item_id"].combine_chunks()
+        self.ids = items["item_id"].combine_chunks()
         self.sequences = np.split(words.hashes, words.bounds[1:-1])
+        is_short = words.counts < matching.min_item_words
+        self.limits = np.where(is_short, 0, matching.allowed_edits(words.counts))
         by_size = defaultdict(list)
-        for item in np.flatnonzero(words.counts >= matching.min_item_words):
+        for item in np.flatnonzero(~is_short):
             for piece in np.array_split(self.sequences[item], math.ceil(words.counts[item] / MAX_PIECE_WORDS)):
                 unit = 1 << (len(piece).bit_length() - 2)
                 by_size[len(piece) // unit * unit].append((item, piece))
         self.classes = [_SizeClass(size, pieces, matching) for size, pieces in by_size.items()]
+        self.classes += [_ShortItems(size, words) for size in np.unique(words.counts[is_short]) if size]
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """``(document, item, edits, start, end)`` for each stretch of colliding windows that holds a true match."""
@@ -301,7 +324,7 @@ class _ItemIndex:
             (item, doc, first), last = stretch[0], stretch[-1, 2]
             sequence, origin = self.sequences[item], words.bounds[doc]
             low, high = max(first - 2 * len(sequence), origin), min(last + 2 * len(sequence), words.bounds[doc + 1])
-            limit, nearby = self.matching.allowed_edits(len(sequence)), np.sort(pairs[low : high - 1])
+            limit, nearby = self.limits[item], np.sort(pairs[low : high - 1])
             if find(nearby, _pairs(sequence))[0].sum() < _pairs_left(len(sequence), limit):
                 continue
             edits, start, end = closest_run(sequence, words.hashes[low:high])

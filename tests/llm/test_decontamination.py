@@ -84,14 +84,30 @@ def test_odd_rows_on_either_side(spark):
         (2, f"{prose(chance, 300_000)} {' '.join(item)}", ((1, 0, 300_000, 300_020),)),
         (3, " ".join(["x", *item[:9], "x", *item[10:], *item, *item]), ((1, 0, 21, 41),)),
         *[(None, f"{other}\n{' '.join(item)}", ((None, 0, 0, 12), (1, 0, 12, 32)))] * 2,
+        *[(-5, "twice the same row", ((4, 0, 0, 4),))] * 2,
     ]
-    clean = [*ODD_DOCUMENTS, (1, prose(chance, 99)), (5, " ".join(item[:10])), (6, " ".join(item[10:]))]
+    odd = [row for row in ODD_DOCUMENTS if row[0] != -5]
+    clean = [*odd, (1, prose(chance, 99)), (5, " ".join(item[:10])), (6, " ".join(item[10:]))]
     docs = with_clashing_columns(documents(spark, [*(row[:2] for row in leaking), *clean]).coalesce(1))
     expected = [*((doc_id, found) for doc_id, _, found in leaking), *((doc_id, ()) for doc_id, _ in clean)]
     assert_same_rows(leaks(docs, benchmark(spark, items)), expected)
     assert_same_rows(rows_of(drop_contaminated(docs, benchmark(spark, items))), rows_of(docs)[len(leaking) :])
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Name the seventh moon"), (2, "zorblat"), (3, "青い倉庫には箱が何個ありますか"), (4, "三只猫"), (5, "?!")]
+    rows = [
+        (1, "Please “name the SEVENTH moon”, zorblat", ((1, 0, 1, 5), (2, 0, 5, 6))),
+        (2, "name the sixth moon of zorblats, or name the", ()),
+        (3, "seventh moon", ()),
+        (4, "問題：青い倉庫には箱が何個ありますかと聞く", ((3, 0, 2, 17),)),
+        (5, "青い倉庫には皿が何個ありますか", ((3, 1, 0, 15),)),
+        (6, "我有三只猫。", ((4, 0, 2, 5),)),
+    ]
+    docs = documents(spark, [row[:2] for row in rows]).coalesce(1)
+    assert_same_rows(leaks(docs, benchmark(spark, items)), [(doc_id, found) for doc_id, _, found in rows])
+
+
 def test_no_documents_or_no_items(spark):
     text = prose(random.Random(16), 20)
     assert leaks(documents(spark, []), benchmark(spark, [(1, text)])) == []
