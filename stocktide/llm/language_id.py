@@ -5,9 +5,9 @@ paying an escape for every longer context that has not. Escapes follow method C
 "Implementing the PPM data compression scheme", 1990). The statistics are frozen after training, so code
 lengths are exact and do not depend on the order or the company in which texts are scored.
 
-Spark counts byte sequences over all labelled documents. The trees are of bounded size and are broadcast,
-so scoring shuffles nothing. Texts are modelled in lower case, with every run of ASCII characters other
-than letters as one space.
+Spark counts byte sequences over all labelled documents. Only the longest contexts are ever pruned. The
+trees are broadcast, so scoring shuffles nothing. Texts are modelled in lower case, with every run of ASCII
+characters other than letters as one space.
 """
 
 from __future__ import annotations
@@ -62,10 +62,10 @@ class _Level:
 
 
 class ContextTree:
-    """One language's frozen statistics, from the counts of its sequences of ``order + 1`` bytes."""
+    """One language's frozen statistics, from its sequences of ``order + 1`` and of ``order`` bytes, with counts."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        self.levels = [_Level(grams, counts, length) for length in range(order, -1, -1)]
+    def __init__(self, longest: tuple[np.ndarray, ...], shortened: tuple[np.ndarray, ...], order: int) -> None:
+        self.levels = [_Level(*longest, order), *(_Level(*shortened, length) for length in reversed(range(order)))]
         for longer, shorter in pairwise([*self.levels, None]):
             longer.exclude_from(shorter)
 
@@ -124,8 +124,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, order: int = 3, max_sequences: int = 2_000_000) -> LanguageModel:
     """Count the byte sequences of every whole ``text`` under its ``lang``; a row with a null in either is passed over.
 
-    ``max_sequences`` bounds the model, and is shared evenly among the languages. A language with more
+    ``max_sequences`` bounds the longest contexts, and is shared evenly among the languages. A language with more
     distinct sequences keeps those that occur at least ``2**n`` times, for the smallest ``n`` that fits.
+    All shorter contexts keep their full counts, so a rarer sequence is still coded by what was seen of it there.
     A repeated row counts each time. Without any letters to learn from, the model knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
@@ -134,11 +135,12 @@ def train_language_model(docs: DataFrame, order: int = 3, max_sequences: int = 2
     partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
     counts = settle(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     kept = counts.where(F.col("count") >= _count_floor(counts, max_sequences)).toArrow()
+    ending = F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")
+    shortened = counts.groupBy("lang", ending).agg(F.sum("count").alias("count")).toArrow()
     discard(counts)
     trees = {}
-    for language in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+    for language in sorted(pc.unique(shortened["lang"]).to_pylist()):
+        trees[language] = ContextTree(_counts_of(kept, language), _counts_of(shortened, language), order)
     return LanguageModel(order, trees)
 
 
@@ -197,6 +199,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": languages, "gram": grams, "count": np.bincount(codes)})
 
 
+def _counts_of(counts: pa.Table, language: str) -> tuple[np.ndarray, np.ndarray]:
+    own = counts.filter(pc.equal(counts["lang"], language))
+    return own["gram"].to_numpy(), own["count"].to_numpy()
+
+
 def _count_floor(counts: DataFrame, max_sequences: int) -> Column:
     """How often a sequence must occur to be kept. The histogram behind it has at most 64 rows per language."""
     histograms = defaultdict(dict)

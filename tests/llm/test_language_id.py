@@ -110,6 +110,19 @@ def test_the_model_stays_within_its_bound(spark, training):
     assert tuple(small.predict(pa.array(texts)).field("lang_pred").to_pylist()) == languages
 
 
+@pytest.mark.parametrize("max_sequences", [600, 1])
+def test_pruning_leaves_the_shorter_contexts_their_full_counts(spark, model, training, max_sequences):
+    small = train_language_model(labelled(spark, training), ORDER, max_sequences)
+    assert list(small.trees) == list(model.trees)
+    for language, tree in small.trees.items():
+        whole = model.trees[language]
+        assert len(tree.levels[0].grams) < len(whole.levels[0].grams)
+        for level, expected in zip(tree.levels[1:], whole.levels[1:], strict=True):
+            assert np.array_equal(level.grams, expected.grams) and np.array_equal(level.counts, expected.counts)
+        grams = (int.from_bytes(b" th") << 8) + np.arange(256)
+        assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
+
+
 def test_no_rows(spark, model):
     assert rows_of(identify_languages(documents(spark, []), model)) == []
     untrained = train_language_model(labelled(spark, []))
