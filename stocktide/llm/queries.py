@@ -25,8 +25,9 @@ URL_RULES = (
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 )
-# Gambling and pharmacy spam sites.
-BLOCKED_DOMAINS = ("casino-win.example.com", "cheap-pills.example.com", "free-bets.example.com")
+# Tracking, adult, gambling, pharmacy and link spam sites, which move between top-level domains.
+SPAM_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+BLOCKED_DOMAINS = tuple(f"{site}.example.{ending}" for site in SPAM_SITES for ending in ("com", "net", "org"))
 
 # The corpus names only each document's source, so sources are assigned to domains here.
 DOMAIN_OF_SOURCE = """

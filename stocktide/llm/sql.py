@@ -49,8 +49,9 @@ split AS (
   SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
 addresses AS (SELECT page_id, {_ascii_lower("part.host")} AS host, part.path FROM split),
 listed AS (
-  SELECT *, nullif(regexp_extract(host, '(?:^|\.)((?:casino-win|cheap-pills|free-bets)\.example\.com)$', 1), '')
-              AS blocked_domain
+  SELECT *, nullif(regexp_extract(
+    host, '(?:^|\.)((?:ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(?:com|net|org))$', 1
+  ), '') AS blocked_domain
   FROM addresses)
 SELECT DISTINCT ON (page_id) page_id, host, path, rule_host || rule_path AS rule,
        coalesce(ruling, IF(blocked_domain IS NULL, 'allow', 'block')) AS verdict, blocked_domain

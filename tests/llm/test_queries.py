@@ -37,6 +37,15 @@ def test_query_matches_sql(spark, request, query, data):
     assert_matches_sql(query(spark, data_dir).select(stated), data_dir, WITH_SQL[query])
 
 
+def test_spam_sites_are_blocked_under_every_top_level_domain(spark, tmp_path):
+    # The addresses are made up for the test.
+    sites = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm", "no-spam-farm"]
+    hosts = [f"www.{site}.example.{ending}" for site in sites for ending in ("com", "net", "org")]
+    pages = [(number, f"https://{host}", "") for number, host in enumerate(hosts)]
+    found = queries.url_filter(spark, write_corpus(tmp_path, pages=pages)).select("host", "verdict")
+    assert dict(rows_of(found)) == {host: "allow" if "no-spam" in host else "block" for host in hosts}
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     labels = dict(sql_rows(sample_dir, "SELECT doc_id, lang FROM documents"))
     found = queries.language_id(spark, sample_dir).collect()
