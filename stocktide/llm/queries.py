@@ -57,7 +57,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_corpus(spark, data_dir)).select(
+    return scan_secrets(read_corpus(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong_kinds),
         F.sha2(spelled(of_kinds(*strong_kinds)), 256).alias("base_sha256"),

@@ -24,7 +24,7 @@ spans AS (
   FROM matches QUALIFY size >= least)
 SELECT doc_id, count(*) FILTER (WHERE kind = 'assign') AS n_assign, count(*) FILTER (WHERE kind = 'access') AS n_access,
        count(*) FILTER (WHERE kind = 'hex') AS n_hex,
-       sha256(coalesce(string_agg(kind || ':' || (stop - size) || ':' || stop, ',' ORDER BY stop - size, place), ''))
+       sha256(coalesce(string_agg(kind || ':' || (stop - whole) || ':' || stop, ',' ORDER BY stop - whole, place), ''))
          AS base_sha256
 FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
 """

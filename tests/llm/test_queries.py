@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from hashlib import sha256
 
 import pytest
 
@@ -37,6 +38,27 @@ def test_query_matches_sql(spark, request, query, data):
     assert_matches_sql(query(spark, data_dir).select(stated), data_dir, WITH_SQL[query])
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    hex_key, access_key = "0123abcd" * 3, "AKIA" + "MADEUP0123456789"
+    cases = [
+        (f'😀 token = "{hex_key}"', (1, 0, 1), "assign:2:35,hex:11:35", ""),
+        (f"{{'API_Key': '{access_key}'}}", (1, 1, 0), "assign:2:33,access:13:33", ""),
+        (f"{hex_key}apikey=made-up", (1, 0, 1), "hex:0:25,assign:24:38", ""),
+        ("token=short token=token=longer", (1, 0, 0), "assign:12:30", ""),
+        ("passwd=madeup user=nobody", (1, 0, 0), "assign:0:13", ",account:19:25"),
+        ("password = short", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    data_dir = write_corpus(tmp_path, documents=[(number, text) for number, (text, *_) in enumerate(cases)])
+    found = queries.secret_scan(spark, data_dir).drop("n_linked")
+    assert sorted(rows_of(found)) == [
+        (number, *counts, sha256(strong.encode()).hexdigest(), strong + weak)
+        for number, (_, counts, strong, weak) in enumerate(cases)
+    ]
+    assert_matches_sql(found.drop("spans"), data_dir, sql.STRONG_SECRETS_SQL)
+
+
 def test_spam_sites_are_blocked_under_every_top_level_domain(spark, tmp_path):
     # The addresses are made up for the test.
     sites = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm", "no-spam-farm"]
