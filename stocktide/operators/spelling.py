@@ -42,8 +42,9 @@ def nearest_entries(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
         ("i = 0", _SHORTENED, "word"),
         ("i > 0", "i", _WITHOUT),
     )
+    # Spark takes exploded rows to be as few as their source's, and would broadcast dozens of forms per word.
     return (
-        probes.join(index, ["form", "spelling"])
+        probes.join(index.hint("merge"), ["form", "spelling"])
         .groupBy("id", F.expr(f"IF(i = 0 AND form = {_WHOLE}, 0, 1)").alias("distance"))
         .agg(F.sum("entries").alias("candidates"), F.min("lowest").alias("suggestion"))
         .groupBy("id")

@@ -192,6 +192,15 @@ def test_nearest_entries_miss_no_match(spark):
     assert_same_rows(rows_of(nearest_entries(queries, dictionary)), expected)
 
 
+@pytest.mark.parametrize(("query_count", "entry_count"), [(3, 300), (300, 3)])
+def test_the_forms_of_words_are_not_broadcast_however_few_the_words(spark, query_count, entry_count):
+    queries = spark.range(query_count).selectExpr("id", "concat(md5(string(id)), 'x') AS word")
+    dictionary = spark.range(entry_count).selectExpr("id", "md5(string(id)) AS word")
+    nearest = nearest_entries(queries, dictionary)
+    assert_same_rows(rows_of(nearest), [(number, 1, 1, number) for number in range(3)])
+    assert "Broadcast" not in nearest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_transfer_is_the_greatest_possible_and_each_network_is_planned_by_itself(spark):
     chance = random.Random(11)
     spare = {f"g{number}": chance.randint(1, 9) for number in range(40)}
