load_then_export: shuffle keyed sheet rows once, raw

Symptom: Loading 0.021 GB of sheets wrote and read 346 MB of shuffle.
Evidence: Keeping the first line per estimate and part sent every order row through two windows, 133 and 142 MB, with each cell held both raw and cleaned. Products went the same way.
Fix: Clean only the key, shuffle the raw rows once by it, and check them afterwards. A count of the keys finds the hot ones; only those are scattered, and one row for each is broadcast.
Effect: at 1 GB of input CPU 803 -> 897 s, shuffle 3.44 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.76 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 277 -> 319 MB; at 6 GB of input CPU 2353 -> 2627 s, shuffle 22.15 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.64 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 787 -> 968 s, shuffle 3.40 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.76 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 277 -> 319 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.operators.skew import salt
+from stocktide.operators.skew import SALTS_PER_PARTITION, hot_keys, salt
+
+_HEAT, _FIRST_HEAT = "_heat", "_first_heat"
 
 
 def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]) -> DataFrame:
@@ -19,17 +21,35 @@ def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def flag_first(df: DataFrame, name: str, keys: Sequence[str | Column], row_id: str, eligible: Column) -> DataFrame:
+def flag_first(
+    df: DataFrame,
+    name: str,
+    keys: Sequence[str | Column],
+    row_id: str,
+    eligible: Column,
+    check: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Keep every row, and mark in ``name`` the eligible one with the lowest ``row_id`` per key.
 
-    Rows first compete within scattered heats. Only the winners of those then meet, while all other
-    rows stay scattered, so no task receives all the copies of a key.
-    """
-    heat = salt(df, row_id)
-
-    def wins(contender: Column, group: Column) -> Column:
-        window = Window.partitionBy(*keys, group).orderBy(~contender, row_id)
-        return contender & (F.row_number().over(window) == 1)
+    The keys are counted, and the rows then shuffled once. Those of a hot key are scattered over heats, so no
+    task receives all its copies, and are told which heat holds the first of them.
 
-    won_heat = F.col(name)
-    return df.withColumn(name, wins(eligible, heat)).withColumn(name, wins(won_heat, F.when(~won_heat, heat)))
+    A row-wise ``check`` may add what ``eligible`` reads, and must keep any columns that it does not know.
+    It runs after the shuffle and the sort, so neither has to carry what it adds.
+    """
+    names = [f"_key_{number}" for number in range(len(keys))]
+    keyed = df.select("*", *keys).toDF(*df.columns, *names)
+    hot = hot_keys(keyed, names, shares_per_task=SALTS_PER_PARTITION)
+    is_hot = F.xxhash64(*names).isin(list(hot))
+    heats = keyed.withColumn(_HEAT, F.when(is_hot, salt(df, row_id)))
+    group = [*names, _HEAT] if hot else names
+    so_far = Window.partitionBy(*group).orderBy(row_id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gathered = check(heats.repartition(*group).sortWithinPartitions(*group, row_id))
+    flagged = gathered.withColumn(name, eligible & (F.count_if(eligible).over(so_far) == 1))
+    if hot:
+        # One row per hot key, and their number is limited. Structs compare their nulls as equal.
+        firsts = keep_first(check(heats.where(is_hot)).where(eligible), names, [row_id])
+        first_heats = F.broadcast(firsts.select(F.struct(*group).alias(_FIRST_HEAT)))
+        told = flagged.join(first_heats, F.struct(*group) == F.col(_FIRST_HEAT), "left")
+        flagged = told.withColumn(name, F.col(name) & (F.isnull(_HEAT) | F.isnotnull(_FIRST_HEAT)))
+    return flagged.drop(*names, _HEAT, _FIRST_HEAT)

@@ -61,12 +61,15 @@ def lookup(
     return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def hot_keys(facts: DataFrame, on: str | Sequence[str], weight: str | None = None) -> dict[int, int]:
+def hot_keys(
+    facts: DataFrame, on: str | Sequence[str], weight: str | None = None, shares_per_task: int = 1
+) -> dict[int, int]:
     """By hash, the keys with more than one task's share of the facts, and into how many parts to split each.
 
     If the facts are already counted, ``weight`` names the column that says how many a row stands for.
+    With several ``shares_per_task``, a key is hot as if there were that many times more tasks.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
+    tasks = shares_per_task * shuffle_partitions(facts.sparkSession)
     weighed = facts.select(F.xxhash64(*_names(on)).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("facts"))
     # The rollup's total sorts first, and fewer keys than tasks can exceed a task's share.
     counts = weighed.rollup("key").agg(F.sum("facts").alias("facts")).orderBy(F.desc("facts"), "key")

@@ -32,10 +32,11 @@ def is_accepted() -> Column:
     return F.col(FAULTS) == ""
 
 
-def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
+def check_rows(sheet: DataFrame, spec: TableSpec, is_mapped: bool = False) -> DataFrame:
     """Clean and type a sheet, and find the cells that do not fit their column.
 
-    If the table consolidates its rows, they merge first and the merged rows are checked.
+    If the table consolidates its rows, they merge first and the merged rows are checked. Otherwise a
+    sheet that ``is_mapped`` already keeps any columns that were added to it since.
     """
     if spec.consolidation:
         return _check_merged(consolidate(coerce_cells(sheet, spec), spec), spec)
@@ -45,7 +46,7 @@ def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     is_suspect = F.expr(" OR ".join(_suspicion(name, typed.get(name)) for name in spec.column_names))
     faults = F.array_compact(F.array(*(_fault(column, typed.get(column.name)) for column in spec.columns)))
     return (
-        _cleaned(sheet, spec)
+        _cleaned(sheet, spec, is_mapped)
         .withColumns(readings)
         .withColumn(FAULTS, F.when(is_suspect, F.array_join(faults, ",")).otherwise(""))
         .withColumns({name: F.col(quoted(reading)) for name, reading in typed.items()})
@@ -67,9 +68,10 @@ def precheck_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     return clean_columns(narrow, list(typed)).select("row_id", F.when(is_faulty, "unnamed").otherwise("").alias(FAULTS))
 
 
-def _cleaned(sheet: DataFrame, spec: TableSpec) -> DataFrame:
+def _cleaned(sheet: DataFrame, spec: TableSpec, is_mapped: bool = False) -> DataFrame:
+    cells = sheet if is_mapped else map_columns(sheet, spec)
     raw = F.expr(f"array({', '.join(map(quoted, spec.column_names))})")
-    return clean_columns(map_columns(sheet, spec).withColumn(RAW, raw), spec.column_names)
+    return clean_columns(cells.withColumn(RAW, raw), spec.column_names)
 
 
 def _suspicion(name: str, reading: str | None) -> str:
@@ -152,21 +154,38 @@ def require_values(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checked.withColumn(FAULTS, F.when(is_accepted(), missing).otherwise(F.col(FAULTS)))
 
 
-def enforce_key(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Fault rows without the table's key, and all but the first per key. A faulty row takes no key."""
+def enforce_key(rows: DataFrame, spec: TableSpec, is_checked: bool = True) -> DataFrame:
+    """Fault rows without the table's key, and all but the first per key. A faulty row takes no key.
+
+    Unless it ``is_checked``, the frame is a sheet, and is checked here once its rows have met by key. That
+    shuffles far less, since a checked row holds each cell twice.
+    """
     if not spec.distinct_columns:
-        return checked
-    keyed = require_values(checked, [spec.key]) if spec.key else checked
+        return rows if is_checked else check_rows(rows, spec)
+
+    def check(cells: DataFrame) -> DataFrame:
+        checked = cells if is_checked else check_rows(cells, spec, is_mapped=True)
+        return require_values(checked, [spec.key]) if spec.key else checked
+
+    keyed, keys = (rows, spec.distinct_columns) if is_checked else _with_key_values(map_columns(rows, spec), spec)
     repeated = ",".join(f"{name}:repeated_key" for name in spec.distinct_columns)
     return (
-        flag_first(keyed, "_first", _compared_keys(spec), "row_id", eligible=is_accepted())
+        flag_first(keyed, "_first", _compared_keys(spec, keys), "row_id", is_accepted(), check)
         .withColumn(FAULTS, F.when(is_accepted() & ~F.col("_first"), repeated).otherwise(F.col(FAULTS)))
-        .drop("_first")
+        .drop("_first", *(() if is_checked else keys))
     )
 
 
-def _compared_keys(spec: TableSpec) -> list[Column]:
-    return [F.lower(name) if spec.ignore_key_case else F.col(name) for name in spec.distinct_columns]
+def _with_key_values(cells: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[str]]:
+    """Raw cells with the cleaned and typed values of the key beside them, and the names of those columns."""
+    keys = {f"_value_{column.name}": column for column in spec.columns if column.name in spec.distinct_columns}
+    copied = cells.withColumns({name: F.col(quoted(column.name)) for name, column in keys.items()})
+    readings = {name: read_as(name, column.type) for name, column in keys.items()}
+    return clean_columns(copied, list(keys)).withColumns(readings), list(keys)
+
+
+def _compared_keys(spec: TableSpec, columns: Sequence[str] = ()) -> list[Column]:
+    return [F.lower(name) if spec.ignore_key_case else F.col(name) for name in columns or spec.distinct_columns]
 
 
 def explain_faults(checked: DataFrame, spec: TableSpec) -> DataFrame:

@@ -53,7 +53,7 @@ def adopt_tables(store: TableStore, data_dir: str, specs: Sequence[TableSpec] =
 def screen_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """A checked frame of a whole sheet, with the table's key enforced or its serial numbers given."""
     if not spec.serial:
-        return enforce_key(check_rows(spread(sheet, "row_id"), spec), spec)
+        return enforce_key(spread(sheet, "row_id"), spec, is_checked=False)
     check, precheck = partial(check_rows, spec=spec), partial(precheck_rows, spec=spec)
     return number_passing(sheet, spec.serial, "row_id", check, is_accepted(), precheck)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from stocktide.operators.validation import check_rows, is_accepted, precheck_rows
+from stocktide.operators.validation import FAULTS, RAW, check_rows, is_accepted, precheck_rows
 from stocktide.plans.loading import queries, sql
 from stocktide.plans.loading.audit import AUDIT, table_totals
 from stocktide.plans.loading.refresh import SheetUnavailable, adopt_tables, refresh, refresh_from_folder, screen_rows
@@ -19,6 +19,7 @@ from stocktide.sources.tables import read_sheet
 from stocktide.specs import CUSTOMERS, ORDERS, PRICE_LIST, PRODUCTS, SHIPMENTS, STORED_TABLES, UNIQUE_ORDERS
 from tests.awkward import add_file, sheet_of, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.plans import shuffled_columns
 
 
 def load(store, tmp_path, spec, rows):
@@ -112,6 +113,39 @@ def test_the_older_order_rule_keeps_the_first_line_and_records_repeats(store, tm
     assert [(row.row_id, row.reasons["part_no"]) for row in rejects] == [(2, "repeated_key")]
 
 
+@pytest.mark.parametrize("copies", [1, 100], ids=["rare keys", "hot keys"])
+def test_keyed_rows_are_shuffled_once_and_raw_and_the_first_storable_one_loads(wide_spark, tmp_path, copies):
+    # Made up for the test: missing and wide keys, unreadable quantities, and every row twice under one id.
+    keys = [(None, "N/A"), ("Ｅ1 ", None), (None, "E1"), ("E1", "A")]
+    lines = [
+        {"estimate_no": estimate_no, "part_no": part_no, "quantity": quantity}
+        for quantity in ["many", *["2"] * copies]
+        for estimate_no, part_no in keys
+    ]
+    lines += [{"estimate_no": "never stored", "quantity": "many"}] * copies + [{"estimate_no": "last"}]
+    data_dir = write_tables(tmp_path, {ORDERS.sheet_table: sheet_of(lines) * 2}, files=2)
+    screened = screen_rows(read_sheet(wide_spark, data_dir, ORDERS), UNIQUE_ORDERS)
+    (shuffled,) = [columns for columns in shuffled_columns(screened) if "recipient" in columns]
+    assert RAW not in shuffled
+
+    loaded = screened.where(is_accepted()).select("row_id", "estimate_no", "part_no")
+    firsts = [(5, None, None), (6, "E1", None), (7, None, "E1"), (8, "E1", "A"), (len(lines), "last", None)]
+    assert_same_rows(rows_of(loaded), firsts)
+    assert dict(rows_of(screened.groupBy(FAULTS).count())) == {
+        "": 5,
+        "quantity:bad_number": 2 * (4 + copies),
+        "estimate_no:repeated_key,part_no:repeated_key": 2 * (4 * copies + 1) - 5,
+    }
+
+
+def test_keys_are_compared_as_typed_values(store, tmp_path):
+    spec = replace(UNIQUE_ORDERS, unique=("quantity", "order_date"))
+    lines = [("2", "2025/3/1"), ("2.9", "45717"), ("2", "2025-03-02")]
+    loaded, rejects = load(store, tmp_path, spec, [dict(zip(spec.unique, line, strict=True)) for line in lines])
+    assert sorted(row.row_id for row in loaded.collect()) == [1, 3]
+    assert [(row.row_id, row.raw_cells["quantity"]) for row in rejects] == [(2, "2.9")]
+
+
 def test_a_run_that_stops_midway_changes_nothing_and_can_be_repeated(spark, store, awkward_dir):
     before = stored_files(adopt_tables(store, awkward_dir))
     sheets = {spec.name: read_sheet(spark, awkward_dir, spec) for spec in STORED_TABLES}
