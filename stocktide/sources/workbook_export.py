contractor_workbooks: keep file bookkeeping out of the shuffle

Symptom: Exporting 0.034 GB of order lines wrote and read 145 MB of shuffle.
Evidence: All of it is the exchange that brings lines to their file's task, where each line also carried its file's stem and full name. One contractor outgrowing a file would have sent every line through two more shuffles to be numbered.
Fix: Shuffle and sort the lines' own columns and name the file afterwards. Only the lines of a contractor that outgrows a file still get a stem and a rank.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 948 s, shuffle 1.36 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 6551 -> 5546 s, shuffle 23.84 -> 11.15 GB, spill 0.22 -> 0.22 GB, read 7.18 -> 6.91 GB, longest task 108 -> 105 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1103 -> 1020 s, shuffle 1.37 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 352 -> 319 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktide.functions.cells import SERIAL_EPOCH, quoted
-from stocktide.operators.ordering import Running, in_blocks, running
+from stocktide.operators.ordering import BLOCK, Running, in_blocks, running
 from stocktide.operators.reshape import COLUMN_PADDING
 from stocktide.session import materialize, shuffle_partitions
 from stocktide.sources.files import Folder, replacing_file
@@ -79,14 +79,16 @@ def write_workbooks(
     """
     spark, shown = rows.sparkSession, rows.drop(*layout.hidden)
     folder_uri = Folder(spark, folder).uri
-    filed = _with_file_no(rows.withColumn("_stem", _file_stem(layout.name, by)), order, layout.rows_per_file)
+    group, stem = _group_text(by), _file_stem(layout.name, by)
+    filed = _with_file_no(rows, group, stem, order, layout.rows_per_file)
     # The full files of one large group go to consecutive tasks, and so never queue behind each other.
     tasks = shuffle_partitions(spark)
-    task = F.pmod(F.hash("_stem").cast("long") + F.col("_file_no"), F.lit(tasks)).cast("int")
+    task = F.pmod(F.hash(stem).cast("long") + F.col("_file_no"), F.lit(tasks)).cast("int")
+    # A file's name is long and follows from the row, so it is added only after the shuffle and the sort.
     rendered = (
-        filed.withColumn("_file", F.format_string("%s-%d.xlsx", "_stem", "_file_no"))
-        .repartitionById(tasks, task)
-        .sortWithinPartitions("_file", *order)
+        filed.repartitionById(tasks, task)
+        .sortWithinPartitions(group, "_file_no", *order)
+        .withColumn("_file", F.format_string("%s-%d.xlsx", stem, "_file_no"))
         .select("_file", _row_xml(shown.schema, layout.styles).alias("xml"))
     )
     header = _header_xml([layout.date_headers.get(name, name) for name in shown.columns])
@@ -102,6 +104,11 @@ def write_workbooks(
     return materialize(rendered.mapInArrow(write_files, "file_name string"))
 
 
+def _group_text(by: str | None) -> Column:
+    """The exact text that the rows of a group share."""
+    return F.lit("") if by is None else F.collate(F.col(quoted(by)).cast("string"), "UTF8_BINARY")
+
+
 def _file_stem(sheet_name: str, by: str | None) -> Column:
     """A readable file name, with a digest that keeps apart values which differ only in what it leaves out."""
     if by is None:
@@ -121,12 +128,21 @@ def is_for_empty_text(file_name: str) -> Column:
     return F.col(file_name).contains(F.md5(F.lit("")))
 
 
-def _with_file_no(rows: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
-    """Rank the rows of each group across the cluster, but only if some group overflows a file."""
-    if rows.groupBy("_stem").count().where(F.col("count") > rows_per_file).isEmpty():
-        return rows.withColumn("_file_no", F.lit(1))
-    ranked = running(in_blocks(rows, ["_stem", *order]), ["_stem"], order, _rank=Running(F.sum, F.lit(1)))
-    return ranked.withColumn("_file_no", F.expr(f"CAST((_rank - 1) DIV {rows_per_file} + 1 AS INT)"))
+def _with_file_no(rows: DataFrame, group: Column, stem: Column, order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Rank the rows of a group across the cluster, but only if that group overflows a file.
+
+    One hash is collected per such group. A smaller one that shares the hash is ranked too, which is harmless.
+    """
+    sizes = rows.groupBy(F.xxhash64(group)).count()
+    overflowing = [key for key, _ in sizes.where(F.col("count") > rows_per_file).collect()]
+    in_one_file = rows.withColumn("_file_no", F.lit(1))
+    if not overflowing:
+        return in_one_file
+    overflows = F.xxhash64(group).isin(overflowing)
+    blocks = in_blocks(rows.where(overflows).withColumn("_stem", stem), ["_stem", *order])
+    ranked = running(blocks, ["_stem"], order, _rank=Running(F.sum, F.lit(1)))
+    numbered = ranked.withColumn("_file_no", F.expr(f"CAST((_rank - 1) DIV {rows_per_file} + 1 AS INT)"))
+    return in_one_file.where(~overflows).unionByName(numbered.drop("_stem", BLOCK, "_rank"))
 
 
 def _header_xml(headers: Sequence[str | date]) -> str:

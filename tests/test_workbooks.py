@@ -7,6 +7,7 @@ from datetime import datetime
 from io import BytesIO
 from itertools import batched
 from pathlib import Path
+from unittest.mock import patch
 from zipfile import ZipFile
 
 import pytest
@@ -20,6 +21,7 @@ from stocktide.plans.quality.workbooks import rewrite_date_cells
 from stocktide.plans.reports.contractors import CONTRACTOR_WORKBOOKS, export_contractor_workbooks
 from stocktide.plans.reports.queries import inventory_report
 from stocktide.plans.steps import queries as steps
+from stocktide.sources import workbook_export
 from stocktide.sources.store import TableStore
 from stocktide.sources.tables import literal_rows, read_table
 from stocktide.sources.workbook_export import SheetLayout, publish_workbooks
@@ -30,6 +32,7 @@ from stocktide.specs import ORDERS, PRODUCTS, STORED_TABLES
 from tests.awkward import TEXTS, sheet_of, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.plain_cells import to_date
+from tests.plans import shuffled_columns
 from tests.xlsx_samples import books_of, is_complete, mapped_rows, package, read_cells, sheet_for, unpack, workbook_of
 
 STYLES = """<numFmts><numFmt numFmtId="164" formatCode="yyyy/m/d;@"/>
@@ -245,6 +248,29 @@ def test_contractor_workbooks_hold_every_line_once_and_in_order(wide_spark, awkw
         assert row.unshipped == sum(line["actual_ship_date"] is None for line in filed)
 
 
+def test_exported_rows_are_shuffled_once_and_without_their_file_name(spark, store):
+    rows = literal_rows(spark, enumerate(["a", "b", None]), "id int, owner string")
+    with patch.object(workbook_export, "materialize", wraps=workbook_export.materialize) as written:
+        publish_workbooks(rows, store, "set", SheetLayout("s"), ["id"], by="owner")
+    (shuffled,) = shuffled_columns(written.call_args.args[0])
+    assert set(shuffled) <= {"id", "owner", "_file_no"}
+
+
+@pytest.mark.parametrize("collation", ["UTF8_BINARY", "UTF8_LCASE"])
+def test_only_groups_that_overflow_a_file_are_ranked(wide_spark, collation):
+    # Made up for the test: an id repeated across the end of a file, and owners that are missing or look alike.
+    files = [(None, [1, 2, 3]), (None, [3, 4]), ("", [5]), ("a b", [6, 8, 10]), ("A B", [7, 9]), ("a-b", [7, 7])]
+    lines = [(number, owner) for owner, numbers in files for number in numbers]
+    rows = literal_rows(wide_spark, lines[::-1], "id int, owner string")
+    rows, reports = rows.selectExpr("id", f"owner COLLATE {collation} AS owner"), TableStore(wide_spark)
+    with patch.object(workbook_export, "in_blocks", wraps=workbook_export.in_blocks) as ranked:
+        publish_workbooks(rows, reports, "set", SheetLayout("s", hidden=["owner"], rows_per_file=3), ["id"], "owner")
+    sheets = (Workbook(file.content).rows("s") for file in reports.read("set").collect())
+    written = [[int(cells[0]) for row_no, cells in sheet if row_no > 1] for sheet in sheets]
+    assert sorted(written) == sorted(numbers for _, numbers in files)
+    assert rows_of(ranked.call_args.args[0].select("owner")) == [(None,)] * 5
+
+
 def test_text_survives_as_text_and_a_repeated_export_replaces_the_set(spark, store):
     texts = [text for text in (*TEXTS, "\x00\x1f\uffff", "_x0041_", "_x0041\x01", "a_b", "</t>&amp;", "007") if text]
     rows = literal_rows(spark, enumerate(texts), "id int, `a<b` string")
