projection_backtest: expand entries after they meet by part

Symptom: A backtest over 0.067 GB wrote and read 266 MB of shuffle.
Evidence: Movements were copied for every month end that saw them, then shuffled with the counts three times: to sum them (65 MB), to merge aliases (49 MB) and to gather each part (41 MB).
Fix: Keep each movement as a span of the period's months and expand it after one shuffle by part, which also serves the joins with the master. Aliases are then merged on one row per part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 626 s, shuffle 2.91 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 688 -> 352 MB; at 6 GB of input CPU 3022 -> 1759 s, shuffle 20.84 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.32 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 673 -> 503 MB; with hot keys, at 1 GB of input CPU 720 -> 655 s, shuffle 2.85 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 688 -> 352 MB.

@@ -6,9 +6,9 @@ so a part, line or shipment has no more rows than the calendar has days.
 
 from __future__ import annotations
 
-from datetime import date
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import total
@@ -18,6 +18,8 @@ from stocktide.operators.reshape import stack
 from stocktide.plans.stock.projection import StockPlan, by_part_and_day
 from stocktide.session import shuffle_partitions
 
+_OUTCOMES = "array<struct<as_of date, month_end date, projected bigint, counted bigint>>"
+
 
 def final_counts(counts: DataFrame) -> DataFrame:
     """What was ``counted`` of each part on each ``day``: the last recount that states a quantity."""
@@ -58,44 +60,82 @@ def backtest_projection(
     A projection starts from the counts ``as_of`` that day, and expects what had not happened yet at the status
     and arrival estimate that it had then. ``error`` is what it ``projected`` minus what was ``counted``.
     """
-    month_ends = period.month_ends()
-    statuses = _on_month_ends(status_history, "line_id", "status", "changed_at", "change_id", month_ends)
-    lines = statuses.where(plan.statuses.is_firm()).join(plan.orders.drop("status"), "line_id")
-    estimates = _on_month_ends(eta_history, "shipment_key", "eta", "revised_at", "revision_id", month_ends)
-    shipments = estimates.join(plan.shipments.withColumnRenamed("eta", "done"), "shipment_key")
-    leaving = ("estimated_ship_date AS due", "actual_ship_date AS done", "-bigint(quantity) AS units")
-    expected = (
-        lines.selectExpr("part_no", "held_on", *leaving)
-        .union(shipments.select("part_no", "held_on", "eta", "done", "qty"))
-        .withColumn("as_of", F.explode("held_on"))
-        .where(F.datediff("due", "as_of").between(1, plan.days) & F.expr("done IS NULL OR done > as_of"))
-        .selectExpr("part_no", "as_of", "last_day(due) AS due", "units")
+    ends = period.month_ends()
+    pairs = [(a, b) for a, b in combinations(range(len(ends)), 2) if (ends[b] - ends[a]).days <= plan.days]
+    reach = max((b - a for a, b in pairs), default=0)
+    # A count is the one kind of entry that is due in its own month.
+    counted = final_counts(counts.where(F.col("month_end").isin(ends))).withColumn("due", _month_no("day", period))
+    entries = stack(
+        [
+            _expected(plan, status_history, eta_history, period, reach),
+            counted.selectExpr("part_no", "due AS since", "due AS through", "due", "bigint(counted) AS units"),
+            plan.products.selectExpr("part_no", "0 AS since", "0 AS through"),
+        ]
+    )
+    balances = (F.expr(f"sum(IF(due <= as_of + {ahead}, units, NULL))") for ahead in range(reach + 1))
+    # One shuffle serves the sums and the joins with the master, and leaves a single row per part to be merged.
+    # It has a fixed width, since Spark would size tasks by the entries and not by the months they span.
+    own = (
+        entries.repartition(shuffle_partitions(counts.sparkSession), "part_no")
+        .withColumn("as_of", F.explode(F.sequence("since", "through")))
+        .groupBy("part_no", "as_of")
+        .agg(F.array(*balances).alias("by_months_ahead"))
+        .groupBy("part_no")
+        .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "by_months_ahead"))).alias("stock"))
+    )
+    outcomes = ", ".join(
+        f"(DATE '{ends[a]}', DATE '{ends[b]}', zeroifnull(sum(stock[{a}][{b - a}])), sum(stock[{b}][0]))"
+        for a, b in pairs
     )
-    # A count is the one kind of entry that is due on its own day.
-    counted = final_counts(counts).selectExpr("part_no", "day AS as_of", "day AS due", "bigint(counted) AS units")
-    keys, units = ("part_no", "as_of", "due"), total("units").alias("units")
-    own = stack([expected, counted, plan.products.select("part_no")]).groupBy(*keys).agg(units)
-    merged = plan.merge_parts(own).groupBy(*keys).agg(units)
-    # A fixed width, since Spark would size tasks by the entries and not by the pairs of month ends.
-    parts = merged.repartition(shuffle_partitions(counts.sparkSession), "part_no").groupBy("part_no")
     return (
-        parts.agg(F.collect_list(F.struct("as_of", "due", "units")).alias("entries"))
-        .withColumn("counts", F.expr("filter(entries, e -> e.as_of = e.due)"))
-        .withColumn("as_of", F.explode(F.lit(month_ends)))
-        .withColumn("entries", F.expr("filter(entries, e -> e.as_of = as_of)"))
-        .withColumn("month_end", F.explode(F.lit(month_ends)))
-        .where(F.datediff("month_end", "as_of").between(1, plan.days))
-        .withColumn("projected", F.expr("aggregate(entries, 0L, (sum, e) -> sum + IF(e.due <= month_end, e.units, 0))"))
-        .withColumn("counted", F.expr("get(filter(counts, e -> e.due = month_end), 0).units"))
-        .selectExpr("part_no", "as_of", "month_end", "projected", "counted", "projected - counted AS error")
+        plan.merge_parts(own)
+        .groupBy("part_no")
+        .agg(F.expr(f"array({outcomes})").cast(_OUTCOMES).alias("outcomes"))
+        .select("part_no", F.inline("outcomes"))
+        .withColumn("error", F.expr("projected - counted"))
     )
 
 
-def _on_month_ends(history: DataFrame, key: str, value: str, time: str, entry: str, days: list[date]) -> DataFrame:
-    """Each ``value`` that a key has had at a month's end, and which of those ``days`` it was ``held_on``."""
+def _expected(
+    plan: StockPlan, status_history: DataFrame, eta_history: DataFrame, period: Period, reach: int
+) -> DataFrame:
+    """Each part's ``units`` that were ``due`` in a month, as seen from the months ``since`` one and ``through`` one.
+
+    Months go by their number, and none looks further than ``reach`` months ahead.
+    """
+    firmness = status_history.withColumn("is_firm", plan.statuses.is_firm())
+    statuses = _on_month_ends(firmness, "line_id", "is_firm", "changed_at", "change_id", period)
+    lines = plan.orders.withColumns(
+        {"due": _month_no("estimated_ship_date", period), "done": _month_no("actual_ship_date", period)}
+    ).selectExpr("line_id", "part_no", "due", "done", "-bigint(quantity) AS units")
+    arrivals = eta_history.withColumn("due", _month_no("eta", period))
+    estimates = _on_month_ends(arrivals, "shipment_key", "due", "revised_at", "revision_id", period)
+    shipments = plan.shipments.withColumn("done", _month_no("eta", period)).selectExpr(
+        "shipment_key", "part_no", "done", "bigint(qty) AS units"
+    )
+    return (
+        stack([statuses.where("is_firm").join(lines, "line_id"), estimates.join(shipments, "shipment_key")])
+        .where(F.col("due").between(1, len(period.month_ends()) - 1))
+        .withColumn("since", F.greatest("since", F.col("due") - reach, F.lit(0)))
+        .withColumn("through", F.least("until", "done", "due") - 1)
+        .where("since <= through")
+        .groupBy("part_no", "since", "through", "due")
+        .agg(total("units").alias("units"))
+    )
+
+
+def _on_month_ends(history: DataFrame, key: str, value: str, time: str, entry: str, period: Period) -> DataFrame:
+    """Each ``value`` that a key has had at a month's end, ``since`` which month and ``until`` which, by number.
+
+    Entries from the period's last month on are left out, as no projection starts there.
+    """
     last = F.max_by(value, F.struct(time, entry)).alias(value)
-    monthly = history.groupBy(key, F.last_day(time).alias("since")).agg(last)
-    spans = monthly.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since")))
-    until = F.coalesce("until", F.lit(date.max))
-    held_on = F.filter(F.lit(days), lambda day: (F.col("since") <= day) & (day < until))
-    return spans.select(key, value, held_on.alias("held_on"))
+    dated = history.withColumn("since", _month_no(time, period)).where(F.col("since") < len(period.month_ends()) - 1)
+    # A fixed width, since these rows compress so well that Spark would give one task too many to sort.
+    monthly = dated.groupBy(key, "since").agg(last).repartition(shuffle_partitions(history.sparkSession), key)
+    return monthly.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since")))
+
+
+def _month_no(day: str, period: Period) -> Column:
+    """The number of a day's month, counting the period's first as 0."""
+    return 12 * (F.year(day) - period.start.year) + F.month(day) - period.start.month

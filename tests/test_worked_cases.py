@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from stocktide.operators.reshape import format_values
 from stocktide.plans.orders.queries import quotation_conversion
 from stocktide.plans.steps.queries import densify_movements
 from stocktide.plans.stock import queries
 from stocktide.sources.tables import literal_rows
 from tests.awkward import write_tables
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
+from tests.plans import shuffled_columns
 
 MASTER = {"product_info": [{"part_no": "A", "month_end_stock": 7, "src_row": 1}]}
 FIRST_DAY, DUE = date(2025, 3, 1), date(2025, 4, 1)
@@ -102,6 +105,64 @@ def test_counts_are_reconciled_and_projections_use_only_what_was_known(spark, tm
     ]
 
 
+def test_a_backtest_merges_parts_through_missing_and_repeated_values(wide_spark, tmp_path):
+    november, december, january = date(2024, 11, 30), date(2024, 12, 31), date(2025, 1, 31)
+    long_ago, advent = datetime(2020, 1, 1), datetime(2024, 12, 1)
+    # Made up for the test: missing keys and dates, rows that come twice, and a count between month ends.
+    tables = {
+        "product_info": table("part_no", ("A",), ("A",), ("A(free)",), ("idle",), (None,)),
+        "product_aliases": table("variant_no main_no", ("A(free)", "A")),
+        "stock_counts": table(
+            "count_id part_no month_end counted_qty",
+            (1, "A", november, 1000),
+            (1, "A", november, 1000),
+            (2, "A(free)", november, 2000),
+            (3, "A(free)", january, 0),
+            (4, "A", date(2024, 12, 30), 7),
+            (5, "A", None, 7),
+            (6, None, december, 7),
+        ),
+        "order_info": table(
+            "line_id part_no quantity estimated_ship_date actual_ship_date",
+            (1, "A", 1, january, None),
+            (1, "A", 1, january, None),
+            (2, "A(free)", 10, january, december),
+            (3, "A", 7, None, None),
+            (4, "A", None, december, None),
+            (5, "A", 7, december, None),
+            (None, "A", 7, december, None),
+        ),
+        "order_status_history": table(
+            "change_id line_id status changed_at",
+            *((line, line, None, long_ago) for line in (1, 2, 2, 3, 4, None)),
+            (5, 5, None, None),
+        ),
+        "factory_shipment": table("shipment_key part_no eta qty", ("withdrawn", "A", None, 100)),
+        "eta_history": table(
+            "revision_id shipment_key eta revised_at",
+            (1, "withdrawn", january, long_ago),
+            (2, "withdrawn", None, advent),
+        ),
+    }
+    expected = [
+        ("A", november, december, 3000, None, None),
+        ("A", november, january, 3088, 0, 3088),
+        ("A", december, january, -2, 0, -2),
+    ]
+    expected += [("idle", as_of, month_end, 0, None, None) for _, as_of, month_end, *_ in expected]
+    assert_same_rows(rows_of(queries.projection_backtest(wide_spark, write_tables(tmp_path, tables), 3)), expected)
+
+
+@pytest.mark.parametrize("rules", [{"months": 1}, {"days": 27}], ids=["one month", "short horizon"])
+def test_a_backtest_that_reaches_no_month_end_is_empty(spark, tmp_path, rules):
+    assert queries.projection_backtest(spark, write_tables(tmp_path, MASTER), **rules).collect() == []
+
+
+def test_a_backtest_shuffles_its_entries_only_to_sum_and_to_gather_them(wide_spark, awkward_dir):
+    shuffles = shuffled_columns(queries.projection_backtest(wide_spark, awkward_dir))
+    assert len([names for names in shuffles if {"part_no", "due"} <= set(names) and "line_id" not in names]) == 2
+
+
 def test_a_quotation_is_decided_by_its_first_later_status(spark, tmp_path):
     courses = [
         ["cancel", "quotation", "confirming", None, "cancel"],
